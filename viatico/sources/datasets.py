@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder per dataset, named as in ``schemas.DATASETS``."""
+"""A data folder: one Parquet file or folder per dataset, named as in ``schemas.DATASETS``.
+
+A store that the jobs have loaded can be read as a data folder too.
+"""
 
 from functools import cached_property
 
@@ -6,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatico.operators.columns import select_required
-from viatico.schemas import DATASETS, PRICE_COLLECTION
+from viatico.schemas import COST_COLLECTIONS, DATASETS, PRICE_COLLECTION
+from viatico.storage.store import Store
+from viatico.storage.tables import read_table
+
+_COLLECTIONS_OF = {"cost_docs": COST_COLLECTIONS, "price_docs": (PRICE_COLLECTION,)}
 
 # Datasets whose rows hold text that takes far longer to parse than to read.
 _RAW_TEXT = {"csv_files", "json_files", "cost_docs", "price_docs", "snapshot_records"}
@@ -24,13 +31,20 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._store = Store(spark, self.path)
 
     def path_of(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        """Where a dataset lies: in ``NAME.parquet`` or, if the folder is a store, in its table of that name."""
+        table = self._store.table(name)
+        return table.path if table.exists() else f"{self.path}/{name}.parquet"
 
     def scan(self, name: str) -> DataFrame:
         """A dataset as it is stored. Fails if it is absent or lacks a column."""
-        return select_required(self.spark.read.parquet(self.path_of(name)), DATASETS[name].names)
+        if name in _COLLECTIONS_OF and self._store.documents.exists():
+            rows = self._store.collections(*_COLLECTIONS_OF[name]).withColumn("pos", F.struct("file_id", "pos"))
+        else:
+            rows = read_table(self.spark, self.path_of(name))
+        return select_required(rows, DATASETS[name].names)
 
     def read(self, name: str) -> DataFrame:
         """A dataset, ready to be worked on by all cores."""
