@@ -42,12 +42,6 @@ def strip_key(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def usable_key(text: Column | str) -> Column:
-    """The stripped text, or null if nothing is left of it."""
-    stripped = strip_key(text)
-    return F.when(stripped != "", stripped)
-
-
 def null_if_missing(text: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Null where the text is exactly one of the tokens."""
     return F.when(~text.isin(*tokens), text)

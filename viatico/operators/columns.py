@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from viatico.errors import SchemaMismatch
-from viatico.functions.text import MISSING_TOKENS, WHITE_SPACE, null_if_missing
+from viatico.functions.text import MISSING_TOKENS, WHITE_SPACE, null_if_missing, strip_key
 
 
 def named(name: str) -> Column:
@@ -31,6 +31,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def with_stripped_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, with that key stripped of Unicode white space."""
+    stripped = with_column_once(filter_not_null(rows, [key]), "_stripped", strip_key(key))
+    return stripped.select([F.col("_stripped").alias(key) if name == key else name for name in rows.columns])
+
+
 def stack(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per variant: its name in the column ``label``, and its columns."""
     structs = [

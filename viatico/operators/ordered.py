@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatico.session import shuffle_partitions
+from viatico.storage.scratch import materialize
 
 SLICE = "_slice"
 
 # Slices reach tasks by hash, so several per task even out the load.
 _SLICES_PER_TASK = 4
 
+# The values of this many rows take under 1 MB per measure.
+SMALL_GROUP = 10_000
+
 
 def with_slice(rows: DataFrame, position: Column) -> DataFrame:
     """Add the column ``SLICE``, which never falls as the non-null number ``position`` rises."""
@@ -97,6 +101,29 @@ def exact_median(rows: DataFrame, groups: Sequence[str], value: str) -> DataFram
     )
 
 
+def medians_per_key(rows: DataFrame, key: str, measures: Sequence[str], small: int = SMALL_GROUP) -> DataFrame:
+    """For many keys, most of them with few rows: ``n_values`` and ``median`` of each ``measure`` that has values.
+
+    The keys are counted first. Those with at most ``small`` rows are sorted in memory, which takes a single
+    shuffle, and only the others are sliced.
+    """
+    hot_keys = materialize(rows.groupBy(key).count().where(F.col("count") > small).select(key))
+    hot = rows.join(hot_keys, key, "left_semi").unpivot(key, list(measures), "measure", "value")
+    lists = (
+        rows.join(hot_keys, key, "left_anti")
+        .repartition(key)
+        .groupBy(key)
+        .agg(*(F.sort_array(F.collect_list(F.col(name).cast("double"))).alias(name) for name in measures))
+        .unpivot(key, list(measures), "measure", "values")
+    )
+    n = F.size("values")
+    middle = (F.get("values", F.shiftright(n - 1, 1)) + F.get("values", F.shiftright(n, 1))) / 2
+    ordinary = lists.where(n > 0).select(key, "measure", n.cast("bigint").alias("n_values"), middle.alias("median"))
+    if hot_keys.isEmpty():
+        return ordinary
+    return ordinary.unionByName(exact_median(hot, [key, "measure"], "value").drop("mean"))
+
+
 def _value_at(value: str, position: Column) -> Column:
     covers = (F.col("preceding") < position) & (position <= F.col("preceding") + F.col("n"))
     return F.max(F.when(covers, F.col(value)))

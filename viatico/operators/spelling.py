@@ -1,14 +1,15 @@
 """Finding the texts within one edit of each other, exactly and without comparing pairs.
 
-Write ``?`` for any one character. 'peru' has the patterns '?eru', 'p?ru', 'pe?u' and 'per?', which it
-shares with exactly the texts that differ by one substitution. Deleting a character gives 'eru', 'pru',
-'peu' and 'per', the texts one insertion away. Texts are grouped by these signatures, and a group is only
-ever counted or linked to its least member, so the work grows with the total length of the texts.
+The signatures of 'peru' are the text itself and what is left without one character: 'eru', 'pru', 'peu' and
+'per'. Two texts differ by a substitution if they share a signature with the gap in the same place, and by an
+insertion if one of them is a signature of the other. Distinct texts are grouped by signature, and a group
+is only counted or linked to its least member. It cannot be hot: its texts differ from the signature by one
+character, so there are no more of them than places times letters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viatico.operators.joins import splittable
@@ -19,14 +20,10 @@ _WHOLE = 0
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Edges ``a``, ``b`` between distinct texts that connect exactly what chains of single edits connect.
-
-    The texts with one signature differ from it by one character at one place, so there are no more of
-    them than places times letters, however large the input.
-    """
+    """Edges ``a``, ``b`` between distinct texts that connect exactly what chains of single edits connect."""
     signatures = _with_signatures(texts, text)
-    whole = F.min(F.when(F.col("_at") == _WHOLE, F.col(node))).over(Window.partitionBy(*_SIGNATURE))
-    substituted = F.min(node).over(Window.partitionBy(*_SIGNATURE).orderBy("_at").rangeBetween(0, 0))
+    whole = F.min(F.when(F.col("_at") == _WHOLE, F.col(node))).over(_same_signature())
+    substituted = F.min(node).over(_same_gap())
     links = signatures.select(F.col(node).alias("a"), F.coalesce(whole, substituted).alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
@@ -39,47 +36,56 @@ def nearest_within_one_edit(
     Names are distinct within a group on either side. Gives the ``suggestion`` (the nearest, then the
     lowest), its ``distance`` and ``n_candidates``; a name without candidates gives no row.
     """
-    keys = [*groups, *_SIGNATURE, "_relation"]
-    offers = (
-        _relations(offered, groups, name, text, is_offer=True)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.min(name).alias("lowest"))
-    )
-    wishes = _relations(wanted, groups, name, text, is_offer=False)
-    matches = wishes.join(splittable(offers, _SIGNATURE[0]), keys)
-    is_equal = F.col("_relation") == _WHOLE
-    # An equal text also meets the name in each of its substitution patterns, which must not count.
-    weight = F.when(is_equal, 1 - F.col("_length")).otherwise(1)
-    return matches.groupBy(*groups, name).agg(
-        F.coalesce(F.min(F.when(is_equal, F.col("lowest"))), F.min("lowest")).alias("suggestion"),
-        F.min(F.when(is_equal, 0).otherwise(1)).alias("distance"),
-        F.sum(weight * F.col("n")).alias("n_candidates"),
+    keys = [*groups, text]
+    offers = offered.groupBy(*keys).agg(F.count("*").alias("n"), F.min(name).alias("lowest"))
+    wishes = wanted.select(*keys).distinct().withColumn("wish", F.struct(*keys))
+    at, letters = F.col("_at"), F.col(text)
+    is_whole = at == _WHOLE
+    # Deleting either of two equal neighbours gives the same text, which must count only once.
+    is_new = (at == 1) | (letters.substr(at, F.lit(1)) != letters.substr(at - 1, F.lit(1)))
+    signatures = _with_signatures(offers.unionByName(wishes, allowMissingColumns=True), text, groups).select(
+        *_SIGNATURE, at, (~is_whole & is_new).alias("is_deletion"), "n", "lowest", "wish"
     )
 
+    def offers_met(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
+        """Over the offers with the same gap (or, for a whole text, equal), and over those of another length."""
+        shorter, longer = (
+            aggregate(F.when(kind, F.col(column))).over(_same_signature()) for kind in (is_whole, F.col("is_deletion"))
+        )
+        return aggregate(F.col(column)).over(_same_gap()), F.when(is_whole, longer).when(F.col("is_deletion"), shorter)
 
-def _relations(names: DataFrame, groups: Sequence[str], name: str, text: str, is_offer: bool) -> DataFrame:
-    """Signatures with the ``_relation`` under which they meet the other side, each near pair just once.
-
-    The relation is 0 for equal texts, the position for a substitution, -1 if the offered text is the
-    shorter one and -2 if it is the longer one.
-    """
-    as_shorter, as_longer = (-1, -2) if is_offer else (-2, -1)
-    at, letters = F.col("_at"), F.col(text)
-    # Deleting either of two equal neighbours gives the same text.
-    doubles_previous = (at > 1) & (letters.substr(at, F.lit(1)) == letters.substr(at - 1, F.lit(1)))
-    relations = (
-        F.when(at == _WHOLE, F.array(at, F.lit(as_shorter)))
-        .when(doubles_previous, F.array(at))
-        .otherwise(F.array(at, F.lit(as_longer)))
+    met = signatures.select("wish", at, *offers_met(F.sum, "n"), *offers_met(F.min, "lowest")).toDF(
+        "wish", "_at", "n_same_length", "n_other_length", "same_length", "other_length"
     )
-    return _with_signatures(names, text).select(
-        *groups, name, *_SIGNATURE, F.length(text).alias("_length"), F.explode(relations).alias("_relation")
+    met = met.where(F.col("wish").isNotNull() & F.coalesce("same_length", "other_length").isNotNull())
+    equal = F.min(F.when(is_whole, F.col("same_length")))
+    # An equal text is also met once at each gap; the whole text makes up for that.
+    n_same_length = F.col("n_same_length") * F.when(is_whole, 1 - F.length(text)).otherwise(1)
+    nearest = (
+        met.fillna(0)
+        .select("*", "wish.*")
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(equal, F.min(F.least("same_length", "other_length"))).alias("suggestion"),
+            equal.isNull().cast("int").alias("distance"),
+            F.sum(n_same_length + F.col("n_other_length")).alias("n_candidates"),
+        )
     )
+    return wanted.select(*keys, name).join(splittable(nearest, text), keys).drop(text)
+
+
+def _same_signature() -> WindowSpec:
+    return Window.partitionBy(*_SIGNATURE).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _same_gap() -> WindowSpec:
+    return _same_signature().rangeBetween(Window.currentRow, Window.currentRow)
 
 
-def _with_signatures(rows: DataFrame, text: str) -> DataFrame:
+def _with_signatures(rows: DataFrame, text: str, groups: Sequence[str] = ()) -> DataFrame:
     """One row per position ``_at``: the text without that character, or whole for position 0."""
     at = F.col("_at")
     positions = rows.withColumn("_at", F.explode(F.sequence(F.lit(_WHOLE), F.length(text))))
     rest = F.concat(F.left(text, at - 1), F.substr(text, at + 1))
-    return positions.withColumns({name: F.xxhash64(F.lit(seed), rest) for seed, name in enumerate(_SIGNATURE)})
+    hashes = {name: F.xxhash64(F.lit(seed), *groups, rest) for seed, name in enumerate(_SIGNATURE)}
+    return positions.withColumns(hashes)

@@ -10,57 +10,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import flat_costs
-from viatico.functions.text import strip_key, usable_key
 from viatico.functions.times import as_utc, utc_date
-from viatico.operators.columns import filter_not_null, union_by_name
+from viatico.operators.columns import filter_nonempty_key, filter_not_null, with_stripped_key
 from viatico.operators.periods import state_periods
-from viatico.operators.ranking import latest_per_key
 from viatico.plans.extracts import Extracts
-from viatico.plans.integration import line_up, source_rows, unique_matches
-from viatico.schemas import PRICE, PRICE_SOURCE, SOURCE_COLUMNS, VALUE_COLUMNS
+from viatico.plans.integration import COUNT_COLUMNS, line_up, source_rows, unique_matches
+from viatico.schemas import PRICE, PRICE_SOURCE, SOURCE_CHANGES, SOURCE_COLUMNS
 
-RECORD_KEY = ["fuente", "pais"]
 EDIT_ORDER = ["changed_at", "change_id"]
 
 
 def named_changes(changes: DataFrame) -> DataFrame:
     """The edits that name a country, with that name stripped."""
-    return filter_not_null(changes.withColumn("pais", usable_key("pais")), ["pais"])
+    return filter_nonempty_key(with_stripped_key(changes, "pais"), "pais")
 
 
 def price_changes(changes: DataFrame) -> DataFrame:
     """The edits of burger prices, with stripped names."""
-    edits = filter_not_null(changes, ["pais"]).where(F.col("fuente") == PRICE_SOURCE)
-    return edits.select("fuente", strip_key("pais").alias("pais"), *EDIT_ORDER, "is_delete", PRICE)
+    edits = with_stripped_key(changes.where(F.col("fuente") == PRICE_SOURCE), "pais")
+    return edits.select("pais", *EDIT_ORDER, "is_delete", PRICE)
 
 
 def edited_records(changes: DataFrame) -> DataFrame:
-    """The edits in the shape of ``source_rows``, plus their order. A delete leaves ``n_rows`` at 0."""
+    """Each edit as ``pais`` and one column per source, null but for its own.
+
+    That column holds a record: the edit's order, ``n_rows`` (0 for a delete) and the source's values. The
+    order comes first, so of two records the greater one wins.
+    """
     flat = named_changes(changes).withColumns(flat_costs(F.col("costos")))
-    values = [
-        F.when(F.col("fuente") == source, F.col(name)).alias(name)
-        for source, names in SOURCE_COLUMNS.items()
-        for name in names
+    n_rows = (~F.col("is_delete")).cast("bigint").alias("n_rows")
+    records = [
+        F.when(F.col("fuente") == source, F.struct(*EDIT_ORDER, n_rows, *values)).alias(source)
+        for source, values in SOURCE_COLUMNS.items()
     ]
-    return flat.select(*RECORD_KEY, *EDIT_ORDER, (~F.col("is_delete")).cast("bigint").alias("n_rows"), *values)
+    return flat.select("pais", *records)
 
 
 def initial_records(extracts: Extracts) -> DataFrame:
-    """The state before any edit, in the shape of ``edited_records``: one row per source and name."""
-    no_edit = [F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id")]
-    values = [F.max(name).alias(name) for name in VALUE_COLUMNS]
-    return source_rows(extracts).groupBy(*RECORD_KEY).agg(*no_edit, F.sum("n_rows").alias("n_rows"), *values)
+    """The sources before any edit, as records that every edit beats; one row per country."""
+    no_edit = [F.lit(None).cast(SOURCE_CHANGES[name].dataType).alias(name) for name in EDIT_ORDER]
+    records = [
+        F.struct(*no_edit, F.col(COUNT_COLUMNS[source]).alias("n_rows"), *values).alias(source)
+        for source, values in SOURCE_COLUMNS.items()
+    ]
+    return line_up(source_rows(extracts)).select("pais", *records)
+
+
+def winning_records(records: DataFrame) -> DataFrame:
+    """One row per country, with the greatest record in each column."""
+    return records.groupBy("pais").agg(*(F.max(name).alias(name) for name in records.columns if name != "pais"))
 
 
-def current_records(*records: DataFrame) -> DataFrame:
-    """The winning record of each source and name."""
-    return latest_per_key(union_by_name(records), RECORD_KEY, EDIT_ORDER)
+def as_line_up(winners: DataFrame) -> DataFrame:
+    """The winning records of all three sources in the shape of ``line_up``."""
+    counts = [F.coalesce(F.col(source)["n_rows"], F.lit(0)).alias(name) for source, name in COUNT_COLUMNS.items()]
+    values = [F.col(source)[name].alias(name) for source, names in SOURCE_COLUMNS.items() for name in names]
+    return winners.select("pais", *counts, *values)
 
 
 def warehouse_as_of(extracts: Extracts, changes: DataFrame, moment: datetime) -> DataFrame:
     """The integrated rows that a refresh would have built from the edits received up to a moment."""
-    received = edited_records(changes.where(F.col("received_at") <= F.lit(as_utc(moment))))
-    return unique_matches(line_up(current_records(initial_records(extracts), received)))
+    received = changes.where(F.col("received_at") <= F.lit(as_utc(moment)))
+    edited, initial = winning_records(edited_records(received)), initial_records(extracts)
+    winners = [F.coalesce(edited[source], initial[source]).alias(source) for source in SOURCE_COLUMNS]
+    return unique_matches(as_line_up(edited.join(initial, "pais", "full").select("pais", *winners)))
 
 
 def price_history(changes: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.functions.text import fold_name, usable_key
-from viatico.operators.columns import filter_nonempty_key, filter_not_null, stack, union_by_name
+from viatico.functions.text import fold_name, strip_key
+from viatico.operators.columns import filter_nonempty_key, stack, union_by_name
 from viatico.operators.components import connected_components
 from viatico.operators.joins import join_same_key
 from viatico.operators.spelling import nearest_within_one_edit, one_edit_links
@@ -69,11 +69,11 @@ def name_clusters(sources: Iterable[DataFrame]) -> DataFrame:
     Spellings are one country if a chain of single typos connects them, ignoring case and accents. A
     cluster is named after its lowest spelling.
     """
-    names = union_by_name(rows.select(usable_key("pais").alias("spelling")) for rows in sources)
+    names = union_by_name(rows.select(strip_key("pais").alias("spelling")) for rows in sources)
     scratch = Scratch(names.sparkSession)
     # The ids are arbitrary, so they are saved before anything depends on them.
     spellings = scratch.save(
-        filter_not_null(names, ["spelling"])
+        filter_nonempty_key(names, "spelling")
         .distinct()
         .withColumns({"folded": fold_name("spelling"), "id": F.monotonically_increasing_id()})
     )

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import daily_total
-from viatico.functions.text import usable_key
 from viatico.functions.times import utc_date
-from viatico.operators.columns import filter_nonempty_key, filter_not_null, stack, union_by_name
+from viatico.operators.columns import filter_nonempty_key, filter_not_null, stack, union_by_name, with_stripped_key
 from viatico.plans.changes import named_changes
 from viatico.plans.extracts import Extracts
 from viatico.plans.integration import source_rows
@@ -62,7 +61,7 @@ def frequent_countries(datasets: Mapping[str, DataFrame], share: float = 0.01) -
     n_listed, n_tracked = round(2 / share), round(40 / share)
     top = F.call_function("approx_top_k", F.col("pais"), F.lit(n_listed), F.lit(n_tracked))
     summaries = union_by_name(
-        rows.select(usable_key("pais").alias("pais")).agg(
+        filter_nonempty_key(with_stripped_key(rows, "pais"), "pais").agg(
             F.lit(name).alias("dataset"), F.count("pais").alias("n"), top.alias("top")
         )
         for name, rows in datasets.items()

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import daily_total
-from viatico.functions.text import usable_key
-from viatico.operators.columns import rename_columns, union_by_name
+from viatico.operators.columns import filter_nonempty_key, rename_columns, union_by_name, with_stripped_key
 from viatico.operators.joins import drop_collision_columns, join_mapped_key, join_same_key, keep_matching
 from viatico.plans.extracts import Extracts
 from viatico.schemas import (
@@ -59,8 +58,8 @@ def pair_costs_with_prices(costs: DataFrame, prices: DataFrame) -> DataFrame:
 def join_relational_tables(population_costs: DataFrame, ageing: DataFrame) -> DataFrame:
     """The two relational tables joined by stripped name, without the columns that both of them have."""
     joined = join_mapped_key(
-        population_costs.withColumn("pais", usable_key("pais")),
-        ageing.withColumn("nombre_pais", usable_key("nombre_pais")),
+        filter_nonempty_key(with_stripped_key(population_costs, "pais"), "pais"),
+        filter_nonempty_key(with_stripped_key(ageing, "nombre_pais"), "nombre_pais"),
         left_on="pais",
         right_on="nombre_pais",
     )
@@ -90,7 +89,9 @@ def line_up(rows: DataFrame, by: Sequence[str] = ("pais",), extra: Sequence[Colu
         F.sum(F.when(F.col("fuente") == source, F.col("n_rows")).otherwise(0)).alias(name)
         for source, name in COUNT_COLUMNS.items()
     ]
-    return rows.groupBy(*by).agg(*counts, *(F.max(name).alias(name) for name in VALUE_COLUMNS), *extra)
+    cost_values = F.when(F.col("fuente") == COST_SOURCE, F.struct(*SOURCE_COLUMNS[COST_SOURCE]))
+    values = [F.any_value(cost_values, True).alias("_costs"), F.max(PRICE).alias(PRICE), F.max(RATE).alias(RATE)]
+    return rows.groupBy(*by).agg(*counts, *values, *extra).select("*", "_costs.*").drop("_costs")
 
 
 def joins() -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from viatico.functions.numbers import denoise
 from viatico.functions.text import strip_key
-from viatico.operators.columns import filter_nonempty_key, filter_not_null, stack
+from viatico.operators.columns import filter_nonempty_key, filter_not_null, stack, with_stripped_key
 from viatico.operators.joins import join_same_key
-from viatico.operators.ordered import exact_median, exact_quantiles
+from viatico.operators.ordered import exact_quantiles, medians_per_key
 from viatico.schemas import CATEGORIES, COST_COLUMNS, POPULATION_COSTS, TIERS, cost_column
 from viatico.storage.scratch import materialize
 
@@ -75,8 +75,7 @@ def attribute_conflicts(ageing: DataFrame, warehouse: DataFrame) -> DataFrame:
 def reconcile_population_costs(population_costs: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The warehouse's costs beside the median of each country's relational cost records."""
     measures = [name for name in POPULATION_COSTS.names if name in COST_COLUMNS]
-    records = filter_not_null(population_costs, ["pais"]).withColumn("pais", strip_key("pais"))
-    medians = exact_median(records.unpivot("pais", measures, "measure", "amount"), ["pais", "measure"], "amount")
+    medians = medians_per_key(with_stripped_key(population_costs, "pais"), "pais", measures)
     own_value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in measures))
     return medians.join(warehouse, "pais").select(
         "pais",

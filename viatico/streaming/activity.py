@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.operators.columns import union_by_name
-from viatico.plans.changes import named_changes
-from viatico.session import shuffle_partitions
+from viatico.functions.text import strip_key
+from viatico.operators.columns import filter_nonempty_key, union_by_name
+from viatico.storage.scratch import Scratch
 from viatico.storage.tables import Table
-from viatico.streaming.inbox import REFRESH_INTERVAL, Schedule, apply_batches, batch_notes, lacks_batch
+from viatico.streaming.inbox import REFRESH_INTERVAL, Schedule, apply_batches, batch_notes, lacks_batch, state_table
 
 _INTERVAL = ["window_start", "fuente"]
 _COUNTS = ["n_changes", "n_deletes", "n_countries", "n_missed"]
@@ -16,33 +16,48 @@ _COUNTS = ["n_changes", "n_deletes", "n_countries", "n_missed"]
 def maintain_activity(changes: DataFrame, target: Table, schedule: Schedule | None = None) -> None:
     """Keep the counts of edits, deletes, countries and missed edits per half hour and source.
 
-    An edit counts once, in the half hour in which it was made, however late it arrives. There is therefore
-    no watermark, and the stream's state grows with the feed; use the RocksDB state store on a cluster.
+    An edit counts once, in the half hour in which it was made, however late it arrives. No watermark could
+    ever expire such state, so the edits counted so far are kept in a table instead of on the executors, and a
+    batch looks only at the stretch of time that it touches.
     """
-
-    def add_up(increments: DataFrame, batch_id: int) -> None:
-        if lacks_batch(target, batch_id):
-            rows = increments.unionByName(target.read()) if target.exists() else increments
-            totals = rows.groupBy(*_INTERVAL).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            target.replace(totals, notes=batch_notes(batch_id))
-
-    apply_batches(_increments(changes), target, add_up, schedule)
-
-
-def _increments(changes: DataFrame) -> DataFrame:
-    """A row for each first sight of an edit, and of a country in an interval. Their sums are the counts."""
+    edits = _placed_edits(changes)
+    counted = state_table(target, "counted", edits.schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not lacks_batch(counted, batch_id):
+            return
+        first, last = batch.agg(F.min("window_start"), F.max("window_start")).toArrow().to_pylist()[0].values()
+        earlier = counted.read().where(F.col("window_start").between(F.lit(first), F.lit(last)))
+        with Scratch(target.spark) as scratch:
+            fresh = scratch.save(_unseen(batch, earlier, ["change_id"]))
+            if lacks_batch(target, batch_id):
+                named = filter_nonempty_key(fresh, "pais").select(*_INTERVAL, "pais")
+                countries = _unseen(named, earlier, named.columns).withColumn("n_countries", F.lit(1))
+                increments = union_by_name([fresh, countries, *([target.read()] if target.exists() else [])])
+                sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+                target.replace(increments.groupBy(*_INTERVAL).agg(*sums), notes=batch_notes(batch_id))
+            # The edits are remembered last: until then, a replay finds the same ones fresh.
+            counted.append(fresh, batch_notes(batch_id))
+
+    apply_batches(edits, target, apply, schedule)
+
+
+def _placed_edits(changes: DataFrame) -> DataFrame:
+    """Each edit with its interval, and with what it adds to that interval's counts."""
     seconds = int(REFRESH_INTERVAL.total_seconds())
     start = F.unix_seconds("changed_at") - F.pmod(F.unix_seconds("changed_at"), F.lit(seconds))
-    placed = changes.withColumn("window_start", F.timestamp_seconds(start))
-    edits = placed.select(
+    return changes.select(
         "change_id",
-        *_INTERVAL,
+        F.timestamp_seconds(start).alias("window_start"),
+        "fuente",
+        strip_key("pais").alias("pais"),
         F.lit(1).alias("n_changes"),
         F.col("is_delete").cast("int").alias("n_deletes"),
         (F.unix_seconds("received_at") >= start + seconds).cast("int").alias("n_missed"),
     )
-    # A stream's de-duplication does not combine rows before its shuffle, so a busy country is salted first.
-    salt = F.pmod(F.xxhash64("change_id"), F.lit(shuffle_partitions(changes.sparkSession)))
-    salted = named_changes(placed).select(*_INTERVAL, "pais", salt.alias("salt")).dropDuplicates()
-    countries = salted.drop("salt").dropDuplicates().select(*_INTERVAL, F.lit(1).alias("n_countries"))
-    return union_by_name([edits.dropDuplicates(["change_id"]).drop("change_id"), countries]).fillna(0, _COUNTS)
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct rows with a new key. The history is narrowed first, so a small batch does not shuffle it."""
+    seen = earlier.select(key).join(rows.select(key).distinct(), key, "left_semi").distinct()
+    return rows.distinct().join(seen, key, "left_anti")

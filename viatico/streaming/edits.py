@@ -10,21 +10,29 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.functions.costs import daily_total
+from viatico.functions.costs import daily_total, flat_costs
 from viatico.functions.numbers import round_measure
 from viatico.functions.times import utc_stamp
 from viatico.jobs.extraction import MALFORMED_REPORT, run_extracts
 from viatico.operators.columns import filter_not_null
-from viatico.operators.ranking import bottom_k, latest_per_key, with_place
-from viatico.plans.changes import EDIT_ORDER, RECORD_KEY, edited_records, initial_records, price_changes
+from viatico.operators.ranking import bottom_k, with_place
+from viatico.plans.changes import (
+    EDIT_ORDER,
+    as_line_up,
+    edited_records,
+    initial_records,
+    named_changes,
+    price_changes,
+    winning_records,
+)
 from viatico.plans.extracts import Sources
 from viatico.plans.insights import ANALYST_ROWS, continent_means
-from viatico.plans.integration import COUNT_COLUMNS, joins, joins_once, line_up, repeats
+from viatico.plans.integration import COUNT_COLUMNS, joins, joins_once, repeats
 from viatico.schemas import COST_SOURCE, INTEGRATED, PRICE, STAMP
 from viatico.session import run_concurrently
 from viatico.storage.scratch import Scratch
 from viatico.storage.tables import DELETED, Table
-from viatico.streaming.inbox import Schedule, apply_batches
+from viatico.streaming.inbox import Schedule, apply_batches, state_table
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +43,10 @@ def maintain_warehouse(changes: DataFrame, sources: Sources, target: Table, sche
     The first run builds it from the sources. Countries held back because a source repeats them are in
     the target's report ``held_back`` until an edit settles them.
     """
-    winners, held_back = _state(target, "winners"), target.report("held_back")
+    winners, held_back = state_table(target, "winners"), target.report("held_back")
 
     def publish(records: DataFrame) -> None:
-        lined_up = line_up(records)
+        lined_up = as_line_up(records)
         contested = lined_up.select("pais", *COUNT_COLUMNS.values(), (~(joins() & repeats())).alias(DELETED))
         _, n_held = run_concurrently(
             target.spark,
@@ -61,10 +69,10 @@ def maintain_continent_summary(changes: DataFrame, target: Table, schedule: Sche
 
     The means are taken afresh from the maintained countries, because running sums would drift.
     """
-    winners, countries = _state(target, "winners"), _state(target, "countries")
+    winners, countries = state_table(target, "winners"), state_table(target, "countries")
 
     def apply(batch: DataFrame, _: int) -> None:
-        _upsert_countries(line_up(_advance(winners, batch)), countries)
+        _upsert_countries(as_line_up(_advance(winners, batch)), countries)
         target.replace(continent_means(countries.read()))
 
     apply_batches(edited_records(changes), target, apply, schedule)
@@ -74,22 +82,18 @@ def maintain_cheapest_destinations(
     changes: DataFrame, target: Table, schedule: Schedule | None = None, k: int = ANALYST_ROWS
 ) -> None:
     """Keep the ``k`` cheapest destinations. All countries are remembered, as any may have to move up."""
-    winners = _state(target, "winners")
+    winners = state_table(target, "winners")
     cost = "costo_diario_minimo_usd"
-    budgets = edited_records(changes.where(F.col("fuente") == COST_SOURCE)).select(
-        *RECORD_KEY,
-        *EDIT_ORDER,
-        "continente",
-        "region",
-        F.when(F.col("n_rows") > 0, round_measure(daily_total("bajo"))).alias(cost),
-    )
+    budget = F.when(~F.col("is_delete"), daily_total("bajo")).alias(cost)
+    edits = named_changes(changes.where(F.col("fuente") == COST_SOURCE)).withColumns(flat_costs(F.col("costos")))
+    records = edits.select("pais", F.struct(*EDIT_ORDER, "continente", "region", budget).alias("edit"))
 
     def apply(batch: DataFrame, _: int) -> None:
         _advance(winners, batch)
-        cheapest = bottom_k(filter_not_null(winners.read(), [cost]), F.col(cost), k, "pais")
-        target.replace(with_place(cheapest.select("pais", "continente", "region", cost)))
+        listed = filter_not_null(winners.read().select("pais", "edit.*"), [cost]).drop(*EDIT_ORDER)
+        target.replace(with_place(bottom_k(listed.withColumn(cost, round_measure(cost)), F.col(cost), k, "pais")))
 
-    apply_batches(budgets, target, apply, schedule)
+    apply_batches(records, target, apply, schedule)
 
 
 def apply_price_edits(changes: DataFrame, target: Table, schedule: Schedule | None = None) -> None:
@@ -98,28 +102,24 @@ def apply_price_edits(changes: DataFrame, target: Table, schedule: Schedule | No
     An updated row is stamped with the time of its edit. A country that returns after a delete gets back
     the other values that it had before the first run.
     """
-    winners, original = _state(target, "winners"), _state(target, "original")
+    winners, original = state_table(target, "winners"), state_table(target, "original")
     if not original.exists():
         original.start_from(target.path)
 
     def apply(batch: DataFrame, _: int) -> None:
-        edits = _advance(winners, batch).select(
-            "pais", PRICE, utc_stamp("changed_at").alias(STAMP), F.col("is_delete").alias(DELETED)
-        )
-        target.upsert(original.read().drop(PRICE, STAMP).join(edits, "pais"), ["pais"])
-
-    apply_batches(price_changes(changes), target, apply, schedule)
-
+        edits = _advance(winners, batch).select("pais", "edit.*")
+        updates = edits.select("pais", PRICE, utc_stamp("changed_at").alias(STAMP), F.col("is_delete").alias(DELETED))
+        target.upsert(original.read().drop(PRICE, STAMP).join(updates, "pais"), ["pais"])
 
-def _state(target: Table, name: str) -> Table:
-    return Table(target.spark, f"{target.path}/state/{name}")
+    records = price_changes(changes).select("pais", F.struct(*EDIT_ORDER, "is_delete", PRICE).alias("edit"))
+    apply_batches(records, target, apply, schedule)
 
 
 def _advance(winners: Table, batch: DataFrame) -> DataFrame:
-    """Let a batch compete with the stored winners, and return all winners of the countries it touches."""
+    """Let a batch compete with the stored winners, and return the winners of the countries it touches."""
     if winners.exists():
         batch = batch.unionByName(winners.read().join(batch.select("pais").distinct(), "pais", "left_semi"))
-    return winners.upsert(latest_per_key(batch, RECORD_KEY, EDIT_ORDER), RECORD_KEY)
+    return winners.upsert(winning_records(batch), ["pais"])
 
 
 def _upsert_countries(lined_up: DataFrame, table: Table) -> None:
