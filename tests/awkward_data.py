@@ -28,8 +28,9 @@ _REGIONS = ["Norte", "Norte", "Norte", "Sur", "norte", "", None]
 _PADDING = ["", "", "", " ", "\t", "\xa0", "\u3000", "\x85\x1f", " "]
 _AMOUNTS = [0.0, -1.0, 1.005, 0.285, 10.075, 2.675, 5.0, 5.0, 10.0, 12.5, 0.1, 0.2, 4000.0]
 _NOT_OBJECTS = [None, 7, "pendiente", '{"comida": {}}', [], [{}], True]
-_ODD_NUMBERS = [None, "12.5", "-3", "1e2", "4,5", " 7", "7\n", "NaN", "Infinity", "1d", "0x10", "", True, [1], {"usd": 1}]
-_BROKEN_JSON = ['{"país": "Cort', "", "null", "[]", '[{"país": "Lista"}]', '"texto"', '{"país": "A"} x', "{'pais': 'A'}"]
+_ODD_NUMBERS = [None, "12.5", "-3", "1e2", "4,5", " 7", "7\n", "NaN", "Infinity", "1d", "0x10", "", True, [1], {"a": 1}]
+_UNKNOWN_MEMBERS = [{"a.b": 1, "a": {"b": 2, "": {"c": {"d": {"e": [{"f": 1}]}}}}}, {"o": {"_id": 1}}]
+_BROKEN_JSON = ['{"país": "Cort', "", "null", "[]", '[{"país": "A"}]', '"texto"', '{"país": "A"} x', "{'pais': 'A'}"]
 
 
 def awkward_datasets(seed: int) -> dict[str, list[dict]]:
@@ -102,7 +103,8 @@ class _Maker(random.Random):
 
     def country(self, name: str) -> dict:
         usual = {self.choice(["país", "pais"]): self.padded(name)}
-        odd = [{}, {"país": None, "pais": name}, {"país": 5}, {"pais": [name]}, {"pais": 5, "país": name}, {"PAÍS": name}]
+        odd = [{}, {"país": None, "pais": name}, {"país": 5}]
+        odd += [{"pais": [name]}, {"pais": 5, "país": name}, {"PAÍS": name}]
         return self.sometimes(usual, odd, 0.1)
 
     def cost_document(self, name: str) -> dict:
@@ -120,7 +122,7 @@ class _Maker(random.Random):
             "población": self.sometimes(self.randrange(10**9), _ODD_NUMBERS, 0.2),
             "poblacion": 1500.5,
             self.sometimes(COSTS, [COSTS.replace("ó", "o")]): self.sometimes(costs, _NOT_OBJECTS),
-            **self.sometimes({}, [{"a.b": 1, "a": {"b": 2, "": {"c": {"d": {"e": [{"f": 1}]}}}}}, {"o": {"_id": 1}}], 0.2),
+            **self.sometimes({}, _UNKNOWN_MEMBERS, 0.2),
         }
         return {key: members[key] for key in self.shuffled(list(members)) if "pa" in key or self.random() > 0.1}
 
@@ -224,7 +226,8 @@ class _Maker(random.Random):
             header = self.sample([*POPULATION_COSTS.names, "población"], 7)
             population = [{**self.population_row(name), "_id": key} for key, name in zip(keys, names)]
             files.append(("poblacion_costos", self.csv_text(header, population)))
-        damaged = ["", "\n\r\n", "\ufeff", "pais\n", 'pais\n""', "pais,PAIS\na,b", "pais\na,b", 'pais\n"a', 'pais\n"a"b']
+        damaged = ["", "\n\r\n", "\ufeff", "pais\n", 'pais\n""']
+        damaged += ["pais,PAIS\na,b", "pais\na,b", 'pais\n"a', 'pais\n"a"b']
         files += [(table, text) for text in damaged for table in ("envejecimiento", "poblacion_costos")]
         files += [files[0], files[1], ("otra", "a\n1")]
         return [
@@ -244,7 +247,8 @@ class _Maker(random.Random):
                 documents.append(self.choice([document, {"_id": given, **document}, {**document, "_id": given}]))
             wrapper = {"nota": "[no]", "meta": {"lista": [1]}, "z": documents, "a": [{"país": "Anulado"}]}
             files.append((collection, self.dump(self.choice([documents, documents, wrapper]))))
-        damaged = [None, "[]", "42", "null", '{"e": [], "z": [{}]}', "[{}, 1]", "[{}, null]", '["{}"]', "[{}]]", "{}{}", ""]
+        damaged = [None, "[]", "42", "null", '{"e": [], "z": [{}]}']
+        damaged += ["[{}, 1]", "[{}, null]", '["{}"]', "[{}]]", "{}{}", ""]
         files += [("asia", text) for text in [*damaged, '{"país": "A", "tags": ["x"]}', files[0][1][:-9]]]
         files += [files[2], ("otra/rara", '{"_id": 5}'), ("otra/rara", " {} \n"), ("", '[{"\\u005fid": 5, "b": null}]')]
         return [

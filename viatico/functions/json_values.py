@@ -55,12 +55,8 @@ class JsonValue:
         return F.coalesce(self.string(), other)
 
     def number(self) -> Column:
-        """The value of a JSON number or of a string that holds just a decimal number, else null."""
-        return parse_double(self.cast("string"))
-
-    def unquoted_number(self) -> Column:
         """The value of a JSON number, else null."""
-        return F.when(self.string().isNull(), self.number())
+        return F.when(self.string().isNull(), parse_double(self.cast("string")))
 
 
 def with_parsed_json(rows: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.json_values import with_parsed_json
+from viatico.operators.columns import union_by_name
 from viatico.operators.keys import repeated_positions
 from viatico.session import run_concurrently
 from viatico.sources.json_files import file_statuses, only_documents, unwrap_files, without_id
@@ -25,23 +26,24 @@ def load_document_collections(files: DataFrame, store: Store) -> DataFrame:
     """Replace every collection for which a document arrives; the others keep their documents.
 
     Of arrivals with one ``_id`` in a collection the first is stored. The store's documents get the reports
-    ``files``, ``repeated_ids`` and ``collections``; the last, with each collection's size and the fields
-    of its first document, is returned.
+    ``files``, ``repeated_ids`` and ``collections``; the last is returned.
     """
     table = store.documents
     with Scratch(store.spark) as scratch:
         unwrapped = scratch.save(unwrap_files(files))
         documents = only_documents(unwrapped)
-        repeats = scratch.save(repeated_positions(documents, DOCUMENT_KEY, ORIGIN))
-        _, n_rejected, n_skipped = run_concurrently(
+        kept, repeated = split_off(documents, scratch.save(repeated_positions(documents, DOCUMENT_KEY, ORIGIN)))
+        _, rejects, statuses = run_concurrently(
             store.spark,
-            lambda: table.replace_groups(as_stored(documents.join(repeats, ORIGIN, "left_anti")), "coleccion"),
-            lambda: table.report("repeated_ids").replace(documents.join(repeats, ORIGIN, "left_semi")).count(),
-            lambda: table.report("files").replace(file_statuses(unwrapped)).where("n_documents = 0").count(),
+            lambda: table.replace_groups(as_stored(kept), "coleccion"),
+            lambda: table.report("repeated_ids").replace(repeated),
+            lambda: table.report("files").replace(file_statuses(unwrapped)),
         )
-    if n_rejected or n_skipped:
+    outcomes = table.report("collections").replace(collection_outcomes(table.read(), statuses, rejects))
+    n_skipped, n_rejected = outcomes.agg(F.sum("n_skipped_files"), F.sum("n_rejected")).first()
+    if n_skipped or n_rejected:
         log.warning("skipped %d files and rejected %d repeated ids; see %s/reports", n_skipped, n_rejected, table.path)
-    return table.report("collections").replace(describe_collections(table.read()))
+    return outcomes
 
 
 def import_collections(docs: DataFrame, store: Store) -> None:
@@ -53,6 +55,11 @@ def import_collections(docs: DataFrame, store: Store) -> None:
     store.documents.replace_groups(stored, "coleccion")
 
 
+def split_off(documents: DataFrame, origins: DataFrame) -> list[DataFrame]:
+    """The documents that are not at the given origins, and those that are. Few origins mean no shuffle."""
+    return [documents.join(origins, ORIGIN, how).select(documents.columns) for how in ("left_anti", "left_semi")]
+
+
 def as_stored(documents: DataFrame) -> DataFrame:
     """Delivered documents in the store's layout. A generated id is the same whenever the load is repeated."""
     generated = F.md5(F.concat_ws("/", *ORIGIN, "doc"))
@@ -66,12 +73,25 @@ def as_stored(documents: DataFrame) -> DataFrame:
     )
 
 
-def describe_collections(stored: DataFrame) -> DataFrame:
-    """Each collection's ``n_documents`` and the ``first_fields``, those of its first document."""
-    first = F.min_by("doc", F.struct("file_id", "pos", "_id"))
-    return stored.groupBy("coleccion").agg(
-        F.count("*").alias("n_documents"), F.json_object_keys(first).alias("first_fields")
+def collection_totals(stored: DataFrame, statuses: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per collection, ``n_files``, ``n_skipped_files``, ``n_stored`` and ``n_rejected``."""
+    one, is_skipped = F.lit(1), (F.col("n_documents") == 0).cast("int")
+    marks = union_by_name(
+        [
+            statuses.select("coleccion", one.alias("n_files"), is_skipped.alias("n_skipped_files")),
+            stored.select("coleccion", one.alias("n_stored")),
+            rejects.select("coleccion", one.alias("n_rejected")),
+        ]
     )
+    return marks.fillna(0).groupBy("coleccion").agg(*(F.sum(name).alias(name) for name in marks.columns[1:]))
+
+
+def collection_outcomes(stored: DataFrame, statuses: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``collection_totals``, a ``status`` ('replaced' or 'kept') and the first document's ``first_fields``."""
+    fields = F.json_object_keys(F.min_by("doc", F.struct("file_id", "pos", "_id")))
+    firsts = stored.groupBy("coleccion").agg(F.array_join(fields, ",").alias("first_fields"))
+    status = F.when(F.col("n_skipped_files") < F.col("n_files"), "replaced").otherwise("kept")
+    return collection_totals(stored, statuses, rejects).withColumn("status", status).join(firsts, "coleccion", "left")
 
 
 def list_documents(stored: DataFrame) -> DataFrame:

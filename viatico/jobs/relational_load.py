@@ -1,19 +1,18 @@
 """Load delivered CSV files into the two typed relational tables. A file loads whole or not at all."""
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viatico.operators.columns import union_by_name
-from viatico.operators.keys import fill_missing_keys, repeats_per_file
+from viatico.operators.keys import fill_missing_keys
 from viatico.operators.profiling import preview
-from viatico.schemas import AGEING, INTEGER, POPULATION_COSTS
+from viatico.plans.table_rules import ALL_RULES, TableRules, judge_files
+from viatico.schemas import INTEGER
 from viatico.session import run_concurrently
-from viatico.sources.csv_files import split_files, typed_records, value_profile
+from viatico.sources.csv_files import value_profile
 from viatico.storage.scratch import Scratch
 from viatico.storage.store import Store
 from viatico.storage.tables import Table
@@ -23,25 +22,6 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 3
 
 
-@dataclass(frozen=True)
-class TableRules:
-    """What a table asks of its files. A missing integer key is generated; a missing text key stays null."""
-
-    name: str
-    schema: StructType
-    key: str
-    requires_all_columns: bool
-
-    def records_in(self, files: DataFrame) -> DataFrame:
-        """The ``typed_records`` of the files addressed to this table."""
-        return typed_records(split_files(files.where(F.col("tabla") == self.name)), self.schema)
-
-
-AGEING_RULES = TableRules("envejecimiento", AGEING, key="id_pais", requires_all_columns=True)
-POPULATION_RULES = TableRules("poblacion_costos", POPULATION_COSTS, key="_id", requires_all_columns=False)
-ALL_RULES = (AGEING_RULES, POPULATION_RULES)
-
-
 def load_relational_sources(files: DataFrame, store: Store) -> DataFrame:
     """Replace both tables from a delivery, and return each file's ``status``, ``n_records`` and ``n_loaded``."""
     tables = run_concurrently(store.spark, *(partial(load_table, files, rules, store) for rules in ALL_RULES))
@@ -71,34 +51,6 @@ def load_table(files: DataFrame, rules: TableRules, store: Store) -> Table:
     return table
 
 
-def profile_delivery(files: DataFrame) -> DataFrame:
-    """The ``value_profile`` of both tables' readable files, without loading anything."""
-    return union_by_name(
-        value_profile(rules.records_in(files), rules.schema).select(F.lit(rules.name).alias("tabla"), "*")
-        for rules in ALL_RULES
-    )
-
-
-def judge_files(records: DataFrame, rules: TableRules) -> DataFrame:
-    """One verdict per file. A key counts as taken even if the file that first held it is refused."""
-    status = (
-        F.when(F.col("problem").isNotNull(), "unreadable")
-        .when(F.lit(rules.requires_all_columns) & (F.size("absent") > 0), "missing_column")
-        .when(F.col("n_repeats") > 0, "repeated_key")
-        .otherwise("loaded")
-    )
-    files = records.groupBy("file_id", "problem", "absent").agg(F.count("record_no").alias("n"))
-    return files.join(repeats_per_file(records, [rules.key], "file_id"), "file_id", "left").select(
-        "file_id",
-        F.lit(rules.name).alias("tabla"),
-        status.alias("status"),
-        F.when(F.col("problem").isNull(), F.col("n")).alias("n_records"),
-        F.when(status == "loaded", F.col("n")).otherwise(0).alias("n_loaded"),
-        "problem",
-        F.col("absent").alias("absent_columns"),
-    )
-
-
 def _load_sound_files(records: DataFrame, rules: TableRules, table: Table) -> None:
     verdicts = table.report("files").replace(judge_files(records, rules))
     refused = verdicts.where(F.col("status") != "loaded")

@@ -16,7 +16,7 @@ from viatico.errors import LoadRefused
 from viatico.jobs.extraction import MALFORMED_REPORT, set_aside_malformed
 from viatico.jobs.refresh import load_warehouse, observed_counts, require_loadable
 from viatico.plans.extracts import Extracts, Sources, extract_ageing, flatten_costs, flatten_prices
-from viatico.plans.integration import line_up, source_rows, stage_totals, unique_matches
+from viatico.plans.integration import STAGES, line_up, source_rows, stage_totals, unique_matches
 from viatico.schemas import INTEGER, TEXT, struct_of
 from viatico.session import local_frame, run_concurrently
 from viatico.storage.filesystem import Location
@@ -27,7 +27,6 @@ log = logging.getLogger(__name__)
 
 EXTRACT_TASKS = ("ageing", "costs", "prices")
 TASKS = (*EXTRACT_TASKS, "integrate", "load")
-STAGES = ("ageing", "costs", "prices", "costs_prices", "integrated", "warehouse")
 
 RETRY_DELAY = timedelta(minutes=5)
 
@@ -54,7 +53,7 @@ class StagedRefresh:
         self.run_task("integrate")
         self.run_task("load")
         outcome = self.outcome()
-        counts = [(stage, outcome[stage]) for stage in STAGES]
+        counts = [(stage, outcome[stage]) for stage in (*STAGES, "warehouse")]
         return local_frame(self._spark, counts, struct_of(stage=TEXT, n_rows=INTEGER))
 
     def run_task(self, task: str) -> None:
@@ -97,10 +96,10 @@ class StagedRefresh:
 
     def _load(self) -> None:
         integrated = self._saved["integrate"]
-        totals = integrated.version().notes
+        rows, totals = integrated.read(), integrated.version().notes
         try:
             require_loadable(totals)
-            report = load_warehouse(integrated.read(), self._target, self._run_time)
+            report = load_warehouse(rows, self._target, self._run_time)
             refusal, n_rows = report.refusal, report.n_rows
         except LoadRefused as refused:
             refusal, n_rows = str(refused), self._target.read().count()

@@ -75,7 +75,8 @@ def nearest_within_one_edit(
 
 
 def _same_signature() -> WindowSpec:
-    return Window.partitionBy(*_SIGNATURE).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_gap = Window.partitionBy(*_SIGNATURE).orderBy("_at")
+    return by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _same_gap() -> WindowSpec:

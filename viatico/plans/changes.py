@@ -5,6 +5,7 @@ wins, and then the greatest ``change_id``.
 """
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from viatico.functions.costs import flat_costs
 from viatico.functions.times import as_utc, utc_date
 from viatico.operators.columns import filter_nonempty_key, filter_not_null, with_stripped_key
+from viatico.operators.ordered import exact_quantiles, with_slice
 from viatico.operators.periods import state_periods
 from viatico.plans.extracts import Extracts
 from viatico.plans.integration import COUNT_COLUMNS, line_up, source_rows, unique_matches
@@ -76,6 +78,18 @@ def warehouse_as_of(extracts: Extracts, changes: DataFrame, moment: datetime) ->
     return unique_matches(as_line_up(edited.join(initial, "pais", "full").select("pais", *winners)))
 
 
+def edit_delays(changes: DataFrame) -> DataFrame:
+    """Per source, the whole seconds within which half, 90%, 99% and all of its edits arrived.
+
+    They tell how long after a moment a refresh can be trusted to show it. A redelivery counts once.
+    """
+    delay = (F.unix_seconds("received_at") - F.unix_seconds("changed_at")).alias("delay")
+    edits = changes.select("change_id", "fuente", delay)
+    shares = {f"p{percent}_seconds": Fraction(percent, 100) for percent in (50, 90, 99, 100)}
+    quantiles = exact_quantiles(with_slice(edits, F.col("delay")).distinct(), ["fuente"], "delay", shares)
+    return quantiles.withColumnRenamed("n_values", "n_changes")
+
+
 def price_history(changes: DataFrame) -> DataFrame:
     """The periods during which each country was listed at one burger price, which may be null."""
     # A delete is a null state, as distinct from a state with a null price.

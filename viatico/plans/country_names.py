@@ -11,8 +11,17 @@ from viatico.operators.components import connected_components
 from viatico.operators.joins import join_same_key
 from viatico.operators.spelling import nearest_within_one_edit, one_edit_links
 from viatico.plans.extracts import Extracts
-from viatico.plans.integration import COUNT_COLUMNS, joins, joins_once, line_up, n_joined, repeats, source_rows
-from viatico.schemas import COST_SOURCE, INTEGRATED
+from viatico.plans.integration import (
+    COUNT_COLUMNS,
+    joins,
+    joins_once,
+    line_up,
+    n_joined,
+    repeats,
+    source_rows,
+    unique_matches,
+)
+from viatico.schemas import COST_SOURCE, INTEGRATED, VALUE_COLUMNS
 from viatico.storage.scratch import Scratch, materialize
 
 
@@ -85,3 +94,24 @@ def name_clusters(sources: Iterable[DataFrame]) -> DataFrame:
         F.min("spelling").alias("cluster_name"), F.count("*").alias("cluster_size")
     )
     return join_same_key(members, clusters, "cluster").drop("cluster")
+
+
+def integrate_repaired_names(extracts: Extracts) -> DataFrame:
+    """The countries with exactly one row in each source, after repairing the names that the join loses.
+
+    Only those names are clustered, so a country that joins is never confused with a similar one. A cluster is
+    ``recovered``, under its cost document's spelling, if it has exactly one row in each source.
+    """
+    lined_up = materialize(filter_nonempty_key(line_up(source_rows(extracts)), "pais"))
+    lost = lined_up.where(~joins())
+    clusters = (
+        lost.join(name_clusters([lost]).withColumnRenamed("spelling", "pais"), "pais")
+        .groupBy("cluster_name")
+        .agg(
+            F.max(F.when(F.col("n_costs") > 0, F.col("pais"))).alias("pais"),
+            *(F.sum(name).alias(name) for name in COUNT_COLUMNS.values()),
+            *(F.max(name).alias(name) for name in VALUE_COLUMNS),
+        )
+    )
+    exact = unique_matches(lined_up).withColumn("recovered", F.lit(False))
+    return exact.unionByName(unique_matches(clusters).withColumn("recovered", F.lit(True)))

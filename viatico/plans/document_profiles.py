@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.json_values import with_parsed_json
+from viatico.functions.numbers import parse_double
+from viatico.functions.text import strip_key
+from viatico.operators.columns import filter_nonempty_key, filter_not_null, union_by_name
 from viatico.operators.joins import join_same_key
+from viatico.plans.extracts import Sources, accepted, flatten_costs, flatten_prices
+from viatico.schemas import COST_COLUMNS, PRICE
 
 
 def collection_sizes(docs: DataFrame, collections: tuple[str, ...]) -> DataFrame:
@@ -53,6 +58,27 @@ def document_schema_profile(docs: DataFrame) -> DataFrame:
     )
 
 
+def unusable_numbers(sources: Sources) -> DataFrame:
+    """The values of accepted documents that the extracts turn into null for not being numbers."""
+
+    def keep_if_unusable(text: Column) -> Column:
+        return F.when(parse_double(text).isNull(), text)
+
+    costs = accepted(flatten_costs(sources.cost_docs, read_number=keep_if_unusable))
+    prices = accepted(flatten_prices(sources.price_docs, read_number=keep_if_unusable))
+    values = union_by_name(
+        rows.unpivot(["coleccion", "_id", "pais"], numbers, "column_name", "found")
+        for rows, numbers in [(costs, ["poblacion", *COST_COLUMNS]), (prices, [PRICE])]
+    )
+    return filter_not_null(values, ["found"])
+
+
+def misfiled_documents(costs: DataFrame) -> DataFrame:
+    """The cost rows that name a continent other than their collection's, ignoring case and accents."""
+    placed = filter_nonempty_key(costs, "continente").select("coleccion", "_id", "pais", "continente")
+    return placed.where(F.collate(strip_key("continente"), "UNICODE_CI_AI") != F.col("coleccion"))
+
+
 def _typed_paths(doc: str) -> Column:
     """The distinct paths and types of a JSON object, to any depth, which no built-in function reaches."""
     json_types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}

@@ -1,5 +1,6 @@
 """The three extracts: ageing rows, cost documents and price documents as flat rows keyed by country."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -23,6 +24,9 @@ COSTS_MEMBER = "costos_diarios_estimados_en_dólares"
 
 AGEING_COLUMNS = ("nombre_pais", "continente", "region", "capital", "poblacion", RATE)
 
+# Turns the text of a member that should be a number into its column.
+NumberReader = Callable[[Column], Column]
+
 
 class Sources(Protocol):
     """The raw inputs of a refresh. Documents have the columns ``coleccion``, ``_id`` and ``doc``."""
@@ -65,7 +69,7 @@ def extract_ageing(table: DataFrame) -> DataFrame:
     return filter_not_null(rows, ["nombre_pais"]).withColumn("nombre_pais", strip_key("nombre_pais"))
 
 
-def flatten_costs(docs: DataFrame) -> DataFrame:
+def flatten_costs(docs: DataFrame, read_number: NumberReader = parse_double) -> DataFrame:
     """Add to each cost document its 17 flat columns, and the ``reason`` why it is malformed, if it is.
 
     A text member that is absent gives '' and an unusable number gives null; neither is a reason.
@@ -77,7 +81,8 @@ def flatten_costs(docs: DataFrame) -> DataFrame:
         .when(_is_other_than_object(costs), "bad_costs")
         .when(reduce(or_, (_is_other_than_object(costs[name]) for name in CATEGORIES)), "bad_category")
     )
-    rows = rows.withColumn("_amounts", costs.cast(nested_costs(TEXT).simpleString()))
+    population = resolve_field(doc, POPULATION_MEMBER, lambda value: value.cast("string"))
+    rows = rows.withColumns({"_population": population, "_amounts": costs.cast(nested_costs(TEXT).simpleString())})
     return rows.select(
         *docs.columns,
         reason.alias("reason"),
@@ -86,19 +91,20 @@ def flatten_costs(docs: DataFrame) -> DataFrame:
             resolve_field(doc, spellings, JsonValue.any_text, default="").alias(name)
             for name, spellings in TEXT_MEMBERS.items()
         ),
-        resolve_field(doc, POPULATION_MEMBER, JsonValue.number).alias("poblacion"),
-        *(parse_double(text).alias(name) for name, text in flat_costs(F.col("_amounts")).items()),
+        read_number(F.col("_population")).alias("poblacion"),
+        *(read_number(text).alias(name) for name, text in flat_costs(F.col("_amounts")).items()),
     )
 
 
-def flatten_prices(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
+def flatten_prices(docs: DataFrame, keep_empty: bool = False, read_number: NumberReader = parse_double) -> DataFrame:
     """Add to each price document its country and price, and the ``reason`` why it is malformed, if it is.
 
     A document without a name is malformed unless ``keep_empty``. One without a usable price is not.
     """
     rows, doc = _with_country(docs)
     reason = _unusable(doc) if keep_empty else _unusable(doc).when(F.col("pais") == "", "blank_country")
-    return rows.select(*docs.columns, reason.alias("reason"), "pais", doc[PRICE].number().alias(PRICE))
+    price = read_number(doc[PRICE].cast("string"))
+    return rows.select(*docs.columns, reason.alias("reason"), "pais", price.alias(PRICE))
 
 
 def accepted(flattened: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from viatico.operators.columns import filter_not_null, is_floating, stack, union
 from viatico.operators.ordered import with_row_number
 from viatico.operators.ranking import bottom_k, sort_by, top_k, with_place
 from viatico.schemas import PRICE, RATE
+from viatico.session import temporary_view
 
 ANALYST_ROWS = 15
 REPORT_ROWS = 12
@@ -179,13 +180,9 @@ def long_form(numbered_parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sql_report(warehouse: DataFrame, query: str, scale: int = 2) -> DataFrame:
-    """Run a query over the view ``datos_integrados`` and round its floating-point columns, halves to even.
-
-    The view exists only within the query, so the session's own views are left alone.
-    """
-    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    scoped = f"WITH {WAREHOUSE_VIEW} AS (SELECT * FROM {{warehouse}}) (\n{body}\n)"
-    result = warehouse.sparkSession.sql(scoped, warehouse=warehouse)
+    """Run a query over the view ``datos_integrados`` and round its floating-point columns, halves to even."""
+    with temporary_view(warehouse, WAREHOUSE_VIEW):
+        result = warehouse.sparkSession.sql(query)
     # A query may give two columns one name, so they are addressed by position.
     positions = [f"_{index}" for index in range(len(result.columns))]
     columns = [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import daily_total
-from viatico.operators.columns import filter_nonempty_key, rename_columns, union_by_name, with_stripped_key
+from viatico.operators.columns import filter_nonempty_key, rename_columns, stack, union_by_name, with_stripped_key
 from viatico.operators.joins import drop_collision_columns, join_mapped_key, join_same_key, keep_matching
 from viatico.plans.extracts import Extracts
 from viatico.schemas import (
@@ -29,6 +29,9 @@ from viatico.schemas import (
 # The column of a line-up that counts the rows of each source.
 COUNT_COLUMNS = {COST_SOURCE: "n_costs", PRICE_SOURCE: "n_prices", AGEING_SOURCE: "n_ageing"}
 
+# The three extracts and the two joins.
+STAGES = ("ageing", "costs", "prices", "costs_prices", "integrated")
+
 
 def integrate(extracts: Extracts) -> DataFrame:
     """The 19 warehouse columns for every triple of a cost, a price and an ageing row with one name."""
@@ -137,6 +140,12 @@ def stage_totals() -> list[Column]:
     return [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in per_name.items()]
 
 
+def stage_counts(lined_up: DataFrame) -> DataFrame:
+    """``n_rows`` after each ``stage``, which shows what the inner joins lose; null if beyond 64 bits."""
+    counts = {stage: {"n_rows": F.col(stage).try_cast("bigint")} for stage in STAGES}
+    return lined_up.agg(*stage_totals()).select(stack("stage", counts))
+
+
 def compare_with_warehouse(lined_up: DataFrame, warehouse: DataFrame) -> DataFrame:
     """A line-up beside the standing warehouse, with one row per name in either.
 
@@ -164,8 +173,6 @@ def compare_with_warehouse(lined_up: DataFrame, warehouse: DataFrame) -> DataFra
 def pending_changes(lined_up: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The countries that a refresh would add, remove, alter or stumble over."""
     change_type = F.col("change_type")
-    return (
-        compare_with_warehouse(lined_up, warehouse)
-        .where(change_type != "unchanged")
-        .select("pais", change_type, F.when(change_type == "changed", F.col("changed_columns")).alias("changed_columns"))
-    )
+    columns = F.when(change_type == "changed", F.col("changed_columns")).alias("changed_columns")
+    differing = compare_with_warehouse(lined_up, warehouse).where(change_type != "unchanged")
+    return differing.select("pais", change_type, columns)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viatico.functions.json_values import with_parsed_json
@@ -71,10 +71,36 @@ def warehouse_history(notices: DataFrame, records: DataFrame, scratch: Scratch)
 
     An absence ends a version too. The result is read from ``scratch``.
     """
+    appearances = _appearances(notices, records, scratch)
+    return (
+        appearances.withColumn("version", F.count_if(F.col("change_type") != "unchanged").over(_per_country()))
+        .groupBy(*INTEGRATED.names, "version")
+        .agg(
+            F.min_by("snapshot_id", "step").alias("first_snapshot_id"),
+            F.min("taken_at").alias("valid_from"),
+            F.max_by("superseded_at", "step").alias("valid_to"),
+        )
+        .drop("version")
+    )
+
+
+def snapshot_churn(notices: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many countries each loadable snapshot adds, changes, keeps and removes, against the one before.
+
+    A copy that was cut short passes the load guards, and shows here. The result is read from ``scratch``.
+    """
+    appearances = _appearances(notices, records, scratch)
+    kinds = [F.count_if(F.col("change_type") == kind).alias(f"n_{kind}") for kind in ("added", "changed", "unchanged")]
+    counts = appearances.groupBy("snapshot_id", "taken_at", "n_before").agg(*kinds)
+    n_removed = F.col("n_before") - F.col("n_changed") - F.col("n_unchanged")
+    return counts.withColumn("n_removed", n_removed).drop("n_before")
+
+
+def _appearances(notices: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The integrated rows of the loadable snapshots, with their place in time and their ``change_type``."""
     lined_up = scratch.save(line_up_snapshots(notices, records))
-    # These windows hold one row per snapshot: the first in all, the second for each country.
+    # This window holds one row per snapshot.
     timeline = Window.partitionBy("status").orderBy("taken_at", "snapshot_id")
-    per_country = Window.partitionBy("pais").orderBy("step")
     loadable = scratch.save(
         run_log(notices, lined_up)
         .where(F.col("status") == "ok")
@@ -83,26 +109,21 @@ def warehouse_history(notices: DataFrame, records: DataFrame, scratch: Scratch)
             "taken_at",
             F.row_number().over(timeline).alias("step"),
             F.lead("taken_at").over(timeline).alias("superseded_at"),
+            F.lag("n_integrated", default=0).over(timeline).alias("n_before"),
         )
     )
     values = F.struct(*VALUE_COLUMNS)
-    follows = F.lag("step").over(per_country).eqNullSafe(F.col("step") - 1)
-    starts_version = ~(follows & F.lag(values).over(per_country).eqNullSafe(values))
-    versioned = (
-        lined_up.where(joins_once())
-        .join(loadable, "snapshot_id")
-        .withColumn("starts_version", starts_version)
-        .withColumn("version", F.count_if("starts_version").over(per_country))
-    )
-    return (
-        versioned.groupBy(*INTEGRATED.names, "version")
-        .agg(
-            F.min_by("snapshot_id", "step").alias("first_snapshot_id"),
-            F.min("taken_at").alias("valid_from"),
-            F.max_by("superseded_at", "step").alias("valid_to"),
-        )
-        .drop("version")
+    change_type = (
+        F.when(~F.lag("step").over(_per_country()).eqNullSafe(F.col("step") - 1), "added")
+        .when(F.lag(values).over(_per_country()).eqNullSafe(values), "unchanged")
+        .otherwise("changed")
     )
+    return lined_up.where(joins_once()).join(loadable, "snapshot_id").withColumn("change_type", change_type)
+
+
+def _per_country() -> WindowSpec:
+    """A country through time. It has at most one row per snapshot."""
+    return Window.partitionBy("pais").orderBy("step")
 
 
 def _by_source(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -112,7 +133,7 @@ def _by_source(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     docs = records.select(*carried, source.alias("coleccion"), F.lit(None).cast("string").alias("_id"), "doc")
     rows, doc = with_parsed_json(records.where(source == AGEING_SOURCE), "doc")
     ageing = rows.select(
-        *carried, strip_key(doc["nombre_pais"].string()).alias("nombre_pais"), doc[RATE].unquoted_number().alias(RATE)
+        *carried, strip_key(doc["nombre_pais"].string()).alias("nombre_pais"), doc[RATE].number().alias(RATE)
     )
     return (
         filter_not_null(ageing, ["nombre_pais"]),

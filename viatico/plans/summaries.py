@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import daily_total, tier_columns
-from viatico.functions.numbers import scale_units
+from viatico.functions.numbers import round_measure, scale_units
 from viatico.functions.statistics import weighted_mean
 from viatico.operators.columns import all_not_null, filter_not_null, stack
 from viatico.operators.ordered import exact_median, exact_quantiles
@@ -25,6 +25,13 @@ REGION_SUMMARY_QUERY = """
 """
 
 
+def daily_budgets(warehouse: DataFrame) -> DataFrame:
+    """Every country's rounded daily total in each tier, beside its population in millions."""
+    totals = [round_measure(daily_total(tier)).alias(f"costo_diario_{tier}_usd") for tier in TIERS]
+    millions = round_measure(scale_units(F.col("poblacion"))).alias("poblacion_millones")
+    return warehouse.select("pais", "continente", "region", millions, *totals)
+
+
 def geography_rollup(warehouse: DataFrame) -> DataFrame:
     """Counts, population and means by region, by continent and for the world.
 

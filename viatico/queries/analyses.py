@@ -68,6 +68,11 @@ def insight_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.insight_rank_correlations(DataFolder(spark, data_dir).warehouse)
 
 
+def daily_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a day costs in every country on the low, the average and the high budget."""
+    return summaries.daily_budgets(DataFolder(spark, data_dir).warehouse)
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse summarised by region, by continent and for the world."""
     return summaries.geography_rollup(DataFolder(spark, data_dir).warehouse)

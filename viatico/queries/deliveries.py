@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatico.jobs import document_load, end_to_end, relational_load
+from viatico.operators.columns import union_by_name
+from viatico.plans import delivery_checks
+from viatico.plans.table_rules import AGEING_RULES, POPULATION_RULES
 from viatico.sources import csv_files, json_files
 from viatico.sources.datasets import DataFolder
 from viatico.storage.scratch import materialize
@@ -25,7 +28,26 @@ def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def csv_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target column, the CSV values that are absent, missing or unfit for its type."""
-    return relational_load.profile_delivery(DataFolder(spark, data_dir).read("csv_files"))
+    return delivery_checks.csv_value_profile(DataFolder(spark, data_dir).read("csv_files"))
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many CSV files and records come with which columns absent or unknown."""
+    return delivery_checks.csv_header_drift(DataFolder(spark, data_dir).read("csv_files"))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the CSV files repeat, and for which a load refuses files."""
+    return delivery_checks.repeated_csv_keys(DataFolder(spark, data_dir).read("csv_files"))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV and JSON files that are exact copies of earlier ones, and would double their keyless rows."""
+    data = DataFolder(spark, data_dir)
+    return union_by_name(
+        delivery_checks.resent_files(data.scan(name), target).select(F.lit(name).alias("delivery"), "*")
+        for name, target in {"csv_files": "tabla", "json_files": "coleccion"}.items()
+    )
 
 
 def load_relational_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,13 +59,13 @@ def load_relational_sources(spark: SparkSession, data_dir: str, out_dir: str | N
 def load_ageing_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the ageing table from its CSV files, generating missing keys, and read it back."""
     files = DataFolder(spark, data_dir).read("csv_files")
-    return relational_load.load_table(files, relational_load.AGEING_RULES, Store(spark, out_dir)).read()
+    return relational_load.load_table(files, AGEING_RULES, Store(spark, out_dir)).read()
 
 
 def load_population_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the population and cost table from its CSV files, and read it back."""
     files = DataFolder(spark, data_dir).read("csv_files")
-    return relational_load.load_table(files, relational_load.POPULATION_RULES, Store(spark, out_dir)).read()
+    return relational_load.load_table(files, POPULATION_RULES, Store(spark, out_dir)).read()
 
 
 def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +89,13 @@ def load_document_collections(spark: SparkSession, data_dir: str, out_dir: str |
     return document_load.list_documents(store.documents.read())
 
 
+def manifest_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the JSON files over a copy of the standing collections, and tell what became of each collection."""
+    data = DataFolder(spark, data_dir)
+    store = _store_with_standing_collections(data, out_dir)
+    return document_load.load_document_collections(data.read("json_files"), store)
+
+
 def files_to_insights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run everything, from the raw files through both stores and the warehouse to the continent summary."""
     data = DataFolder(spark, data_dir)

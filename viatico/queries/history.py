@@ -29,6 +29,12 @@ def warehouse_history(spark: SparkSession, data_dir: str, out_dir: str | None =
         return Store(spark, out_dir).table("warehouse_history").replace(versions)
 
 
+def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many countries each loadable snapshot adds, changes, keeps and removes."""
+    data = DataFolder(spark, data_dir)
+    return snapshots.snapshot_churn(data.read("snapshot_notices"), data.read("snapshot_records"), Scratch(spark))
+
+
 def refresh_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the newest announced snapshot, setting repeated countries aside instead of refusing it."""
     data, target = DataFolder(spark, data_dir), Store(spark, out_dir).warehouse
@@ -44,6 +50,11 @@ def warehouse_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAU
     return changes.warehouse_as_of(extract(data), data.read("source_changes"), moment)
 
 
+def edit_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each source's edits take to arrive, as exact percentiles."""
+    return changes.edit_delays(DataFolder(spark, data_dir).read("source_changes"))
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each country's burger price held."""
     return changes.price_history(DataFolder(spark, data_dir).read("source_changes"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatico.jobs.extraction import MALFORMED_REPORT, write_quarantine
+from viatico.jobs.refresh import PREVIEW_COLUMNS, PREVIEW_ROWS
 from viatico.operators import profiling
 from viatico.operators.columns import union_by_name
 from viatico.plans import country_names, document_profiles, plausibility
-from viatico.plans.extracts import extract, flatten_costs, flatten_prices, rejected
+from viatico.plans.extracts import accepted, extract, flatten_costs, flatten_prices, rejected
 from viatico.plans.integration import source_rows
 from viatico.schemas import COST_COLLECTIONS, PRICE_COLLECTION
 from viatico.sources.datasets import DataFolder
@@ -37,6 +38,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's first five countries by name, with one value from each source."""
+    return profiling.preview(DataFolder(spark, data_dir).warehouse, PREVIEW_ROWS, PREVIEW_COLUMNS, order_by=["pais"])
+
+
 def field_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's top-level fields, and whether its first document would have shown them."""
     return document_profiles.field_listing(DataFolder(spark, data_dir).documents)
@@ -54,6 +60,16 @@ def malformed_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_quarantine(malformed, Store(spark, out_dir).table(MALFORMED_REPORT))
 
 
+def unusable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The costs, prices and populations that the extracts turn into null, with the text found in their place."""
+    return document_profiles.unusable_numbers(DataFolder(spark, data_dir))
+
+
+def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost documents stored in another continent's collection, where its next delivery will wipe them."""
+    return document_profiles.misfiled_documents(accepted(flatten_costs(DataFolder(spark, data_dir).cost_docs)))
+
+
 def repeated_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that repeat within a source, and whether they would stop a load."""
     return country_names.repeated_countries(extract(DataFolder(spark, data_dir)))
@@ -84,6 +100,11 @@ def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_names.name_clusters([source_rows(extract(data)), data.read("poblacion_costos")])
 
 
+def integrate_repaired_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources integrated, also where the names that the join loses differ by typos, case or accents."""
+    return country_names.integrate_repaired_names(extract(DataFolder(spark, data_dir)))
+
+
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ageing rows whose geography or population contradicts the warehouse."""
     data = DataFolder(spark, data_dir)

@@ -1,10 +1,6 @@
 -- The sources with a relation `edits` applied, integrated.
 WITH winners AS (${winning_edits}),
-standing AS (
-    SELECT 'costos' AS fuente, * FROM (${extract_costs})
-    UNION ALL BY NAME SELECT 'big_mac' AS fuente, * FROM (${extract_prices})
-    UNION ALL BY NAME SELECT 'envejecimiento' AS fuente, nombre_pais AS pais, tasa_de_envejecimiento FROM (${extract_ageing})
-),
+standing AS (${standing_records}),
 records AS (
     FROM (FROM standing ANTI JOIN winners USING (fuente, pais) UNION ALL BY NAME FROM winners WHERE NOT is_delete)
     QUALIFY count(*) OVER (PARTITION BY fuente, pais) = 1

@@ -1,10 +1,3 @@
-WITH names AS (${name_counts}),
-stages AS (
-    SELECT 'ageing' AS stage, sum(n_ageing) AS n FROM names
-    UNION ALL SELECT 'costs', sum(n_costs) FROM names
-    UNION ALL SELECT 'prices', sum(n_prices) FROM names
-    UNION ALL SELECT 'costs_prices', sum(n_costs * n_prices) FROM names
-    UNION ALL SELECT 'integrated', sum(n_costs * n_prices * n_ageing) FROM names
-    UNION ALL SELECT 'warehouse', count(*) FROM (${refresh_warehouse})
-)
-SELECT stage, coalesce(n, 0)::BIGINT AS n_rows FROM stages
+SELECT * FROM (${stage_counts})
+UNION ALL
+SELECT 'warehouse', count(*) FROM (${refresh_warehouse})

@@ -1,7 +1,8 @@
 """Session defaults and small helpers that act on a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -45,6 +46,22 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def temporary_view(rows: DataFrame, name: str) -> Iterator[None]:
+    """Let SQL see the rows under a name for the length of a block. A view of that name comes back afterwards."""
+    catalog = rows.sparkSession.catalog
+    is_taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    earlier = rows.sparkSession.table(name) if is_taken else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        if is_taken:
+            earlier.createOrReplaceTempView(name)
+        else:
+            catalog.dropTempView(name)
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps to the cluster at once and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

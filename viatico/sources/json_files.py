@@ -87,13 +87,22 @@ def count_fields(doc: Column) -> Column:
 def without_id(doc: Column) -> Column:
     """A document of ``unwrap_files`` without its top-level ``_id``.
 
-    The id nearly always comes first and is cut out of the text. Elsewhere the document is rebuilt from
-    its other members, which sorts them by name.
+    The id nearly always comes first and is cut out of the text. Otherwise the document is put together again
+    from its other members, in their order.
     """
-    members = F.try_parse_json(doc).try_cast("map<string,variant>")
-    rebuilt = F.to_json(F.map_filter(members, lambda name, _: name != "_id"))
+
+    def write_member(name: Column, text: Column, if_string: Column) -> Column:
+        value = F.when(if_string.isNotNull(), _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
+        return F.when(name != "_id", F.concat(_quoted(name), F.lit(":"), value))
+
+    strings = F.try_parse_json(doc).try_cast("map<string,binary>")
+    members = F.map_values(F.map_zip_with(F.from_json(doc, "map<string,string>"), strings, write_member))
     return (
         F.when(~doc.contains('"_id":'), doc)
         .when(doc.rlike(_LEADING_ID), F.regexp_replace(doc, _LEADING_ID, "{"))
-        .otherwise(rebuilt)
+        .otherwise(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
     )
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.jobs.document_load import DOCUMENT_KEY, ORIGIN, as_stored
+from viatico.jobs.document_load import DOCUMENT_KEY, ORIGIN, as_stored, collection_totals, split_off
 from viatico.jobs.extraction import text_only_if_malformed
-from viatico.operators.columns import filter_not_null, union_by_name
+from viatico.operators.columns import filter_not_null
 from viatico.operators.keys import repeated_positions
 from viatico.plans.extracts import accepted, flatten_costs, rejected
 from viatico.session import run_concurrently
@@ -57,8 +57,7 @@ def ingest_json_files(files: DataFrame, documents: Table, schedule: Schedule | N
             return
         arrivals = only_documents(unwrapped)
         with Scratch(spark) as scratch:
-            refused = scratch.save(_taken_positions(arrivals, documents.read()))
-            rejects = arrivals.join(refused, ORIGIN, "left_semi")
+            kept, rejects = split_off(arrivals, scratch.save(_taken_positions(arrivals, documents.read())))
             *_, n_skipped = run_concurrently(
                 spark,
                 lambda: append_once(documents.report("repeated_ids"), rejects, batch_id),
@@ -66,7 +65,7 @@ def ingest_json_files(files: DataFrame, documents: Table, schedule: Schedule | N
                 unwrapped.where(F.col("doc_no").isNull()).count,
             )
             # The documents go in last: until then, a replay judges the batch as this run did.
-            append_once(documents, as_stored(arrivals.join(refused, ORIGIN, "left_anti")), batch_id)
+            append_once(documents, as_stored(kept), batch_id)
         if n_skipped:
             log.warning("skipped %d files without documents; see %s", n_skipped, documents.report("files").path)
 
@@ -74,17 +73,9 @@ def ingest_json_files(files: DataFrame, documents: Table, schedule: Schedule | N
 
 
 def ingest_totals(documents: Table) -> DataFrame:
-    """Per collection, the files seen and skipped by ``ingest_json_files`` and the documents stored and rejected."""
-    one = F.lit(1)
-    skipped = (F.col("n_documents") == 0).cast("int")
-    marks = union_by_name(
-        [
-            documents.report("files").read().select("coleccion", one.alias("n_files"), skipped.alias("n_skipped_files")),
-            documents.read().select("coleccion", one.alias("n_stored")),
-            documents.report("repeated_ids").read().select("coleccion", one.alias("n_rejected")),
-        ]
-    )
-    return marks.fillna(0).groupBy("coleccion").agg(*(F.sum(name).alias(name) for name in marks.columns[1:]))
+    """The ``collection_totals`` of everything that ``ingest_json_files`` has seen."""
+    statuses, rejects = documents.report("files").read(), documents.report("repeated_ids").read()
+    return collection_totals(documents.read(), statuses, rejects)
 
 
 def _taken_positions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
