@@ -1,10 +1,13 @@
+import json
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests import six_countries
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, frame, tuples
 from viatico.errors import SchemaMismatch
-from viatico.plans.extracts import COSTS_MEMBER, accepted, extract_ageing, flatten_costs, flatten_prices
+from viatico.plans.extracts import COSTS_MEMBER, accepted, extract_ageing, flatten_costs, flatten_prices, inspect_costs
 from viatico.queries import integration
 from viatico.schemas import PRICE
 from viatico.storage.store import Store
@@ -35,6 +38,19 @@ def test_absent_text_is_empty_but_null_stays_null(spark):
     )
 
 
+def test_the_quick_reading_agrees_with_the_careful_one(spark):
+    # Made-up damage: every way to put one odd value into a sound document, and to break its text in one place.
+    sound = json.dumps({**six_countries.COSTS[0], "pais": "B", "región": "r", "capital": "c", "nota": ["n"]})
+    odd_values = ["5", "-0.5", "1E2", '""', '"7"', '"NaN"', "NaN", "true", "null", "[]", "[{}]", "{}", '{"b":1,"a":2}']
+    values = [r'(?<=: )(?:\d+|"[^"]*")', r"\{[^{}]*\}", r"(?<=: )\{.*\}\}"]
+    spans = [match.span() for pattern in values for match in re.finditer(pattern, sound)]
+    texts = [sound[:start] + value + sound[end:] for start, end in spans for value in odd_values]
+    texts += [sound[:cut] + noise + sound[cut + 1 :] for cut in range(len(sound) + 1) for noise in ["", *"\t,'\"]}0"]]
+    texts += [f"[{sound}]", f"{sound},{sound}", f'{sound}],"x":[1', sound.replace("nota", "error"), "{}", ""]
+    docs = frame(spark, "doc string", [(text,) for text in texts])
+    assert_rows(flatten_costs(docs), tuples(inspect_costs(docs)), ordered=True)
+
+
 def test_empty_price_names_are_kept_only_on_request(spark):
     values = [{"país": "A", PRICE: "4,5"}, {"pais": "\xa0", PRICE: "2.5"}, {PRICE: 3}, {"país": 5, PRICE: 4}]
     docs = six_countries.documents(spark, "big_mac", values)

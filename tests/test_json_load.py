@@ -98,7 +98,10 @@ def test_load_reports_rejects_and_spares_untouched_collections(spark, tmp_path):
 
     collections = load_document_collections(delivery(spark, files), store)
 
-    assert_rows(collections, [("asia", 2, ["b"]), ("europa", 3, ["z", "a"])])
+    assert_rows(
+        collections.select("coleccion", "status", "n_skipped_files", "n_stored", "n_rejected", "first_fields"),
+        [("africa", "kept", 1, 0, 0, None), ("asia", "kept", 1, 2, 0, "b"), ("europa", "replaced", 0, 3, 1, "z,a")],
+    )
     assert_rows(store.collections("asia", "africa").select("doc"), [("cut {",), ('{"b":1}',)])
     assert_rows(store.collections("europa").select("doc"), [('{"z":null,"a":1.0}',), ("{}",), ("{}",)])
     assert_rows(store.documents.report("repeated_ids").read(), [(0, "europa", 2, "1", '{"_id":"1"}')])

@@ -49,11 +49,12 @@ def test_the_line_up_takes_one_shuffle_and_combines_before_it(spark):
 
 def test_a_document_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     rows = accepted(flatten_costs(DataFolder(spark, sample_dir).cost_docs)).where("pais <> '' AND poblacion > 0")
-    assert plan_of(rows).count("parseJson") == 1
+    assert plan_of(rows).count("parseJson") == plan_of(rows).count("from_json") == 1
 
 
-def test_counting_names_does_not_convert_the_costs(spark, sample_dir):
-    assert "precio_bajo_usd" not in plan_of(QUERIES["repeated_countries"](spark, sample_dir))
+def test_counting_names_does_not_shuffle_the_costs(spark, sample_dir):
+    plan = plan_of(QUERIES["repeated_countries"](spark, sample_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "costo_" not in plan.split("Union")[0]
 
 
 @pytest.mark.parametrize("analysis", ["price_vs_lodging", "ageing_vs_entertainment", "cheapest_destinations"])

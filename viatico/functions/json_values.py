@@ -10,9 +10,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from viatico.functions.numbers import parse_double
 from viatico.operators.columns import with_column_once
+from viatico.schemas import FLAG, TEXT, struct_of
 
 # Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
 # as the first element of an array: it is one whole value only if this marker comes out second.
@@ -51,8 +53,7 @@ class JsonValue:
 
     def any_text(self) -> Column:
         """A string's value, or the compact JSON text of any other non-null value."""
-        other = F.when(self.cast("string").isNotNull(), F.get_json_object(self.text, f"${self.path}"))
-        return F.coalesce(self.string(), other)
+        return F.coalesce(self.string(), F.get_json_object(self.text, f"${self.path}"))
 
     def number(self) -> Column:
         """The value of a JSON number, else null."""
@@ -68,6 +69,23 @@ def with_parsed_json(rows: DataFrame, column: str) -> tuple[DataFrame, JsonValue
     return rows.drop("_enclosed"), JsonValue(F.col(column), F.col("_parsed"))
 
 
+def with_plain_json(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
+    """Add a text column as a struct where the text is plain, and as null elsewhere.
+
+    A plain text is one whole object with no null in it, whose members have the schema's types. A null field
+    then means an absent member, so a typed read loses nothing, and it is about twice as fast as a variant.
+    """
+    element = StructType([*schema.fields, StructField(_END_MARKER, FLAG)])
+    envelope = struct_of(values=ArrayType(element), error=TEXT)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+    text = F.concat(F.lit('{"values":['), column, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    enclosed = F.when(~F.col(column).contains("null"), F.from_json(text, envelope, strict))
+    values = F.col("_enclosed.values")
+    is_plain = F.col("_enclosed.error").isNull() & F.get(values, 1)[_END_MARKER]
+    rows = rows.withColumn("_enclosed", enclosed)
+    return with_column_once(rows, name, F.when(is_plain, values[0])).drop("_enclosed")
+
+
 def resolve_field(
     document: JsonValue,
     spellings: Sequence[str],

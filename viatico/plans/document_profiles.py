@@ -11,7 +11,7 @@ from viatico.functions.numbers import parse_double
 from viatico.functions.text import strip_key
 from viatico.operators.columns import filter_nonempty_key, filter_not_null, union_by_name
 from viatico.operators.joins import join_same_key
-from viatico.plans.extracts import Sources, accepted, flatten_costs, flatten_prices
+from viatico.plans.extracts import Sources, accepted, flatten_prices, inspect_costs
 from viatico.schemas import COST_COLUMNS, PRICE
 
 
@@ -64,7 +64,7 @@ def unusable_numbers(sources: Sources) -> DataFrame:
     def keep_if_unusable(text: Column) -> Column:
         return F.when(parse_double(text).isNull(), text)
 
-    costs = accepted(flatten_costs(sources.cost_docs, read_number=keep_if_unusable))
+    costs = accepted(inspect_costs(sources.cost_docs, read_number=keep_if_unusable))
     prices = accepted(flatten_prices(sources.price_docs, read_number=keep_if_unusable))
     values = union_by_name(
         rows.unpivot(["coleccion", "_id", "pais"], numbers, "column_name", "found")

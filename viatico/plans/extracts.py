@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import or_
 from typing import Protocol
 
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import flat_costs
-from viatico.functions.json_values import JsonValue, resolve_field, with_parsed_json
+from viatico.functions.json_values import JsonValue, resolve_field, with_parsed_json, with_plain_json
 from viatico.functions.numbers import parse_double
 from viatico.functions.text import strip_key
 from viatico.operators.columns import filter_not_null, normalize_headers, select_required, with_column_once
-from viatico.schemas import CATEGORIES, PRICE, RATE, TEXT, nested_costs
+from viatico.schemas import CATEGORIES, PRICE, RATE, REAL, TEXT, nested_costs, struct_of
 
 # Member names in the documents. Of several spellings, the first that is present wins.
 COUNTRY_MEMBER = ("país", "pais")
@@ -24,6 +25,15 @@ COSTS_MEMBER = "costos_diarios_estimados_en_dólares"
 
 AGEING_COLUMNS = ("nombre_pais", "continente", "region", "capital", "poblacion", RATE)
 
+_PLAIN_COSTS = struct_of(
+    **dict.fromkeys(chain(COUNTRY_MEMBER, *TEXT_MEMBERS.values()), TEXT),
+    **dict.fromkeys(POPULATION_MEMBER, REAL),
+    **{COSTS_MEMBER: nested_costs(REAL)},
+)
+
+# Read as text, a value that is no string comes out as JSON, which starts like this.
+_MAY_BE_NO_STRING = r'\A(?:[-\d"\[{]|true|false)'
+
 # Turns the text of a member that should be a number into its column.
 NumberReader = Callable[[Column], Column]
 
@@ -69,12 +79,26 @@ def extract_ageing(table: DataFrame) -> DataFrame:
     return filter_not_null(rows, ["nombre_pais"]).withColumn("nombre_pais", strip_key("nombre_pais"))
 
 
-def flatten_costs(docs: DataFrame, read_number: NumberReader = parse_double) -> DataFrame:
+def flatten_costs(docs: DataFrame) -> DataFrame:
     """Add to each cost document its 17 flat columns, and the ``reason`` why it is malformed, if it is.
 
-    A text member that is absent gives '' and an unusable number gives null; neither is a reason.
+    A text member that is absent gives '' and an unusable number gives null; neither is a reason. Most
+    documents are plain and are read under a schema. Only the others go through ``inspect_costs``.
     """
-    rows, doc = _with_country(docs)
+    plain = F.col("_plain")
+    quick = _read_plain_costs(plain)
+    is_odd = plain.isNull() | _first_of(plain, COUNTRY_MEMBER).rlike(_MAY_BE_NO_STRING)
+    rows = with_plain_json(docs, "doc", _PLAIN_COSTS, "_plain").withColumn("_odd", F.when(is_odd, F.col("doc")))
+    rows = inspect_costs(rows, "_odd").withColumn("_odd", F.when(F.col("_odd").isNotNull(), F.struct(*quick)))
+    # In one generated method the two readings would be too large for the JVM to compile.
+    rows, inspected = with_column_once(rows, "_inspected", F.col("_odd")), F.col("_inspected")
+    flat = [F.when(inspected.isNull(), value).otherwise(inspected[name]).alias(name) for name, value in quick.items()]
+    return rows.select(*docs.columns, *flat)
+
+
+def inspect_costs(docs: DataFrame, column: str = "doc", read_number: NumberReader = parse_double) -> DataFrame:
+    """``flatten_costs`` member by member, which copes with any text in the column."""
+    rows, doc = _with_country(docs, column)
     costs = doc[COSTS_MEMBER]
     reason = (
         _unusable(doc)
@@ -117,9 +141,23 @@ def rejected(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("reason").isNotNull()).select("coleccion", "_id", "reason", "doc")
 
 
-def _with_country(docs: DataFrame) -> tuple[DataFrame, JsonValue]:
+def _read_plain_costs(plain: Column) -> dict[str, Column]:
+    return {
+        "reason": F.lit(None),
+        "pais": strip_key(_first_of(plain, COUNTRY_MEMBER, default="")),
+        **{name: _first_of(plain, spellings, default="") for name, spellings in TEXT_MEMBERS.items()},
+        "poblacion": _first_of(plain, POPULATION_MEMBER),
+        **flat_costs(plain[COSTS_MEMBER]),
+    }
+
+
+def _first_of(plain: Column, spellings: tuple[str, ...], default: str | None = None) -> Column:
+    return F.coalesce(*(plain[name] for name in spellings), F.lit(default))
+
+
+def _with_country(docs: DataFrame, column: str = "doc") -> tuple[DataFrame, JsonValue]:
     """Parse the documents and add ``pais``: '' if they name no country, null if it is no string."""
-    rows, doc = with_parsed_json(docs, "doc")
+    rows, doc = with_parsed_json(docs, column)
     country = strip_key(resolve_field(doc, COUNTRY_MEMBER, JsonValue.string, default=""))
     return with_column_once(rows, "pais", country), doc
 
