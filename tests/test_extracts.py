@@ -46,6 +46,7 @@ def test_the_quick_reading_agrees_with_the_careful_one(spark):
     spans = [match.span() for pattern in values for match in re.finditer(pattern, sound)]
     texts = [sound[:start] + value + sound[end:] for start, end in spans for value in odd_values]
     texts += [sound[:cut] + noise + sound[cut + 1 :] for cut in range(len(sound) + 1) for noise in ["", *"\t,'\"]}0"]]
+    texts += [sound[:cut] for cut in range(len(sound))]
     texts += [f"[{sound}]", f"{sound},{sound}", f'{sound}],"x":[1', sound.replace("nota", "error"), "{}", ""]
     docs = frame(spark, "doc string", [(text,) for text in texts])
     assert_rows(flatten_costs(docs), tuples(inspect_costs(docs)), ordered=True)

@@ -59,7 +59,8 @@ def test_parse_long_takes_only_whole_numbers_of_64_bits(spark):
         "9223372036854775807": 2**63 - 1,
         "-9.223372036854775808e18": -(2**63),
     }
-    others = ["12.5", "0.1", "0.99", "1e-400", "12." + "0" * 40 + "1", "9223372036854775808", "1e19", "1e999999", "s/d"]
+    others = ["12.5", "0.1", "0.99", "1e-400", "12." + "0" * 40 + "1", "9223372036854775808", "1e19", "s/d"]
+    others += ["1e999999999", "1e-999999999", "1e-99999999", "1e99999999999"]
     assert_maps(spark, parse_long, "string", whole | dict.fromkeys(others))
 
 

@@ -8,6 +8,7 @@ from tests.helpers import assert_rows, dicts, frame, read_records, tuples
 from viatico.jobs.document_load import import_collections, load_document_collections
 from viatico.queries import deliveries
 from viatico.schemas import DATASETS
+from viatico.sources.deliveries import read_json_lines_delivery
 from viatico.sources.json_files import file_statuses, unwrap_files
 from viatico.storage.store import Store
 
@@ -19,17 +20,20 @@ def parsed(text):
         return ("unparsed", text)
 
 
+def documents_of(text) -> list[dict]:
+    root = parsed(text)
+    if isinstance(root, dict):
+        root = next((member for member in root.values() if isinstance(member, list)), [root])
+    return root if isinstance(root, list) and all(isinstance(element, dict) for element in root) else []
+
+
 def documents_in(folder):
     """Every delivered document as (file_id, coleccion, doc_no, given_id, value), in the order of delivery."""
     for file in sorted(read_records(folder, "json_files"), key=lambda file: file["file_id"]):
-        root = parsed(file["file_text"])
-        if isinstance(root, dict):
-            root = next((member for member in root.values() if isinstance(member, list)), [root])
-        if isinstance(root, list) and all(isinstance(element, dict) for element in root):
-            for number, document in enumerate(root, 1):
-                given = document.get("_id")
-                given = given if given is None or isinstance(given, str) else json.dumps(given, separators=(",", ":"))
-                yield file["file_id"], file["coleccion"], number, given, document
+        for number, document in enumerate(documents_of(file["file_text"]), 1):
+            given = document.get("_id")
+            given = given if given is None or isinstance(given, str) else json.dumps(given, separators=(",", ":"))
+            yield file["file_id"], file["coleccion"], number, given, document
 
 
 def without_id(document):
@@ -90,6 +94,20 @@ def test_every_root_shape_gets_its_status(spark):
     assert tuples(statuses.orderBy("file_id").select("status", "n_documents")) == list(outcomes.values())
 
 
+def test_damaged_files_are_judged_as_a_json_parser_would(spark):
+    # Made-up damage: sound files cut short, cut at the start, or with one character changed.
+    sound = ['[{"a": [1, "x"]}, {}] ', '{"n": "\\u005b{}]", "[k": "[{}]", "m": {"l": []}, "l": [{"b": null}], "z": []}']
+    noise = ["", *"\t,:'\"[]{}0\\"]
+    texts = [text[:cut] + other + text[cut + 1 :] for text in sound for cut in range(len(text)) for other in noise]
+    texts += [piece for text in sound for cut in range(len(text)) for piece in (text[:cut], text[cut:])]
+    found = unwrap_files(delivery(spark, [("asia", text) for text in texts]))
+    invalid = {file_id for (file_id,) in tuples(found.where("status = 'invalid'").select("file_id"))}
+    assert invalid == {number for number, text in enumerate(texts) if isinstance(parsed(text), tuple)}
+    documents = tuples(found.where("status = 'loaded'").orderBy("file_id", "doc_no").select("file_id", "doc"))
+    expected = [(number, document) for number, text in enumerate(texts) for document in documents_of(text)]
+    assert [(file_id, json.loads(doc)) for file_id, doc in documents] == expected
+
+
 def test_load_reports_rejects_and_spares_untouched_collections(spark, tmp_path):
     store = Store(spark, tmp_path)
     old = [("1", "asia", 1, "cut {"), ("2", "asia", 0, '{"b": 1, "_id" : 9}'), ("3", "europa", 0, "{}")]
@@ -106,3 +124,12 @@ def test_load_reports_rejects_and_spares_untouched_collections(spark, tmp_path):
     assert_rows(store.collections("europa").select("doc"), [('{"z":null,"a":1.0}',), ("{}",), ("{}",)])
     assert_rows(store.documents.report("repeated_ids").read(), [(0, "europa", 2, "1", '{"_id":"1"}')])
     assert_rows(store.documents.report("files").read().select("status"), [("loaded",), ("empty",), ("missing",)])
+
+
+def test_each_json_line_is_a_document_even_if_it_has_a_list(spark, tmp_path):
+    # The last line is cut short on purpose.
+    (tmp_path / "asia.jsonl").write_text('{"_id": 1, "tags": ["x"]}\n\n{"_id": 1}\r\n{"a": 2}\n{"cut')
+    store = Store(spark, tmp_path / "store")
+    outcome = load_document_collections(read_json_lines_delivery(spark, [("asia", tmp_path / "*.jsonl")]), store)
+    assert_rows(store.collections("asia").select("doc"), [('{"tags":["x"]}',), ('{"a":2}',)])
+    assert_rows(outcome.select("n_skipped_files", "n_rejected"), [(1, 1)])

@@ -62,7 +62,7 @@ def test_null_keys_are_never_repeats(spark):
 def test_missing_keys_continue_after_the_largest(spark, given, first_generated):
     places = [(file, at) for file in (-1, 2**60, 2**60 + 1) for at in range(20)]
     records = [(None, *place) for place in reversed(places)] + [(key, 0, key) for key in given]
-    filled = keys.fill_missing_keys(frame(spark, "id long, file long, at int", records), "id", ["file", "at"])
+    filled = keys.fill_missing_keys(frame(spark, "id long, file long, at int", records), "id", "file", "at")
     generated = [(key, *place) for key, place in enumerate(places, first_generated)]
     assert_rows(filled, generated + [(key, 0, key) for key in given])
 

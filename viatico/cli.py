@@ -21,7 +21,7 @@ from viatico.plans.insights import sql_report
 from viatico.queries.catalog import all_queries
 from viatico.session import build_session
 from viatico.sources.databases import JdbcDatabase, MongoDatabase
-from viatico.sources.deliveries import read_csv_delivery, read_json_delivery
+from viatico.sources.deliveries import read_csv_delivery, read_json_delivery, read_json_lines_delivery
 from viatico.storage.store import Store
 from viatico.storage.tables import Table
 from viatico.streaming.inbox import REFRESH_INTERVAL, Schedule
@@ -60,7 +60,8 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_json(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the collections for which the JSON files hold documents."""
-    _show(load_document_collections(read_json_delivery(spark, options.files), Store(spark, options.store)), options)
+    read = read_json_lines_delivery if options.lines else read_json_delivery
+    _show(load_document_collections(read(spark, options.files), Store(spark, options.store)), options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,7 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add("load-csv", _load_csv).add_argument("files", nargs="+", type=_manifest_entry, metavar="TABLE=PATH")
-    add("load-json", _load_json).add_argument("files", nargs="+", type=_manifest_entry, metavar="COLLECTION=PATH")
+
+    sub = add("load-json", _load_json)
+    sub.add_argument("files", nargs="+", type=_manifest_entry, metavar="COLLECTION=PATH")
+    sub.add_argument("--lines", action="store_true", help="the files hold one document per line")
 
     sub = add("refresh", _refresh)
     sub.add_argument("--mode", choices=_REFRESH_MODES, default="replace")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from viatico.functions.numbers import parse_double
+from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.schemas import FLAG, TEXT, struct_of
 
 # Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
 # as the first element of an array: it is one whole value only if this marker comes out second.
 _END_MARKER = "end of the enclosed text"
+_END_MEMBER = f'"{_END_MARKER}":true'
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,27 @@ class JsonValue:
 
 def with_parsed_json(rows: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
     """Parse a text column once per row. The root is absent unless the text is exactly one JSON value."""
-    enclosed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_MARKER}"]')))
+    enclosed = F.try_parse_json(enclose("[", column, f',"{_END_MARKER}"]'))
     is_whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END_MARKER
     rows = rows.withColumn("_enclosed", enclosed)
     rows = with_column_once(rows, "_parsed", F.when(is_whole, F.col("_enclosed")))
     return rows.drop("_enclosed"), JsonValue(F.col(column), F.col("_parsed"))
 
 
+def strict_from_json(text: Column, schema: StructType) -> Column:
+    """An object as a struct, with a field ``error`` that is null only if it was standard JSON and all fitted."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+    return F.from_json(text, StructType([*schema.fields, StructField("error", TEXT)]), options)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text of any size is exactly one JSON value: it must do both as a member and as one element."""
+    as_member = enclose('{"skipped":', text, f",{_END_MEMBER}}}")
+    # Only the marker is left when the null fields, and so the absence of an error, are not written.
+    found = F.to_json(strict_from_json(as_member, struct_of(**{_END_MARKER: FLAG})), {"ignoreNullFields": "true"})
+    return (found == f"{{{_END_MEMBER}}}") & (F.json_array_length(enclose("[", text, "]")) == 1)
+
+
 def with_plain_json(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
     """Add a text column as a struct where the text is plain, and as null elsewhere.
 
@@ -76,10 +92,8 @@ def with_plain_json(rows: DataFrame, column: str, schema: StructType, name: str)
     then means an absent member, so a typed read loses nothing, and it is about twice as fast as a variant.
     """
     element = StructType([*schema.fields, StructField(_END_MARKER, FLAG)])
-    envelope = struct_of(values=ArrayType(element), error=TEXT)
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-    text = F.concat(F.lit('{"values":['), column, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
-    enclosed = F.when(~F.col(column).contains("null"), F.from_json(text, envelope, strict))
+    text = enclose('{"values":[', column, ",{" + _END_MEMBER + "}]}")
+    enclosed = F.when(~F.col(column).contains("null"), strict_from_json(text, struct_of(values=ArrayType(element))))
     values = F.col("_enclosed.values")
     is_plain = F.col("_enclosed.error").isNull() & F.get(values, 1)[_END_MARKER]
     rows = rows.withColumn("_enclosed", enclosed)

@@ -18,7 +18,9 @@ def parse_double(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """The value of a decimal literal that is whole and fits 64 bits: '12.0' and '1.2e1', not '12.5'."""
-    nearest = text.try_cast("decimal(38,0)").try_cast("bigint")
+    # A cast to decimal would try to write out an extreme exponent in full.
+    is_in_range = F.abs(text.try_cast("double")).between(1, 1e19)
+    nearest = F.when(is_in_range, text.try_cast("decimal(38,0)").try_cast("bigint"))
     digits = _significant_digits(text)
     return (
         F.when(text.rlike(_INTEGER_LITERAL), text.try_cast("bigint"))

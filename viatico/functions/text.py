@@ -47,6 +47,11 @@ def null_if_missing(text: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> C
     return F.when(~text.isin(*tokens), text)
 
 
+def enclose(before: str, text: Column | str, after: str) -> Column:
+    """The text between two fixed strings."""
+    return F.concat(F.lit(before), text, F.lit(after))
+
+
 def header_name(text: Column) -> Column:
     """A header cell as a column name: stripped, lower-cased, each space an underscore. Accents stay."""
     return F.translate(F.lower(strip_key(text)), " ", "_")

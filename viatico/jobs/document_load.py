@@ -88,8 +88,12 @@ def collection_totals(stored: DataFrame, statuses: DataFrame, rejects: DataFrame
 
 def collection_outcomes(stored: DataFrame, statuses: DataFrame, rejects: DataFrame) -> DataFrame:
     """The ``collection_totals``, a ``status`` ('replaced' or 'kept') and the first document's ``first_fields``."""
-    fields = F.json_object_keys(F.min_by("doc", F.struct("file_id", "pos", "_id")))
-    firsts = stored.groupBy("coleccion").agg(F.array_join(fields, ",").alias("first_fields"))
+    # One position per collection is found first, so that only those documents' texts are read.
+    position = F.struct("file_id", "pos", "_id")
+    starts = [start for _, start in stored.groupBy("coleccion").agg(F.min(position)).collect()]
+    near_start = F.col("pos").isin([start.pos for start in starts]) & F.col("_id").isin([start._id for start in starts])
+    fields = F.array_join(F.json_object_keys(F.min_by("doc", position)), ",")
+    firsts = stored.where(near_start).groupBy("coleccion").agg(fields.alias("first_fields"))
     status = F.when(F.col("n_skipped_files") < F.col("n_files"), "replaced").otherwise("kept")
     return collection_totals(stored, statuses, rejects).withColumn("status", status).join(firsts, "coleccion", "left")
 

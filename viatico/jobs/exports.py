@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.plans.insights import report_parts, with_row_no
+from viatico.operators.ranking import with_place
+from viatico.plans.insights import report_parts
 from viatico.session import run_concurrently
 from viatico.storage.store import Store
 from viatico.storage.tables import Table, read_table
@@ -20,7 +21,7 @@ def publish_report(warehouse_path: str, store: Store) -> dict[str, DataFrame]:
     parts = report_parts(read_table(store.spark, warehouse_path))
 
     def publish(name: str) -> DataFrame:
-        return store.table(f"insight_report/{name}").replace(with_row_no(parts[name]))
+        return store.table(f"insight_report/{name}").replace(with_place(parts[name], "row_no"))
 
     return dict(zip(parts, run_concurrently(store.spark, *(partial(publish, name) for name in parts))))
 

@@ -56,7 +56,7 @@ def _load_sound_files(records: DataFrame, rules: TableRules, table: Table) -> No
     refused = verdicts.where(F.col("status") != "loaded")
     rows = records.where(F.col("record_no").isNotNull()).join(refused, "file_id", "left_anti")
     if rules.schema[rules.key].dataType == INTEGER:
-        rows = fill_missing_keys(rows, rules.key, ["file_id", "record_no"])
+        rows = fill_missing_keys(rows, rules.key, "file_id", "record_no")
     loaded = table.replace(rows.select(rules.schema.names))
     if n_refused := refused.count():
         log.warning("%s: refused %d files, listed in %s", rules.name, n_refused, table.report("files").path)

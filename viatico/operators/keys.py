@@ -13,6 +13,9 @@ from viatico.errors import LoadRefused
 from viatico.operators.columns import filter_not_null
 from viatico.operators.ordered import with_row_number
 
+# The records of a file come from one array, which cannot be longer than this.
+_MAX_RECORDS_PER_FILE = 2**31
+
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``n_rows``."""
@@ -47,10 +50,11 @@ def repeated_positions(rows: DataFrame, keys: Sequence[str], position: Sequence[
     return keyed.select(*position).join(firsts, list(position), "left_anti")
 
 
-def fill_missing_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Give rows without an integer key the next free ones, in an order that starts with a numeric column."""
+def fill_missing_keys(rows: DataFrame, key: str, file: str, record: str) -> DataFrame:
+    """Give rows without an integer key the next ones after the largest, by file and then by record number."""
     largest = rows.agg(F.max(key)).first()[0] or 0
-    leading, *others = order_by
-    numbered = with_row_number(rows.where(F.col(key).isNull()), F.col(leading), others, "_number")
+    # With the record as a fraction, even one large file is shared among tasks.
+    position = F.col(file) + F.col(record) / _MAX_RECORDS_PER_FILE
+    numbered = with_row_number(rows.where(F.col(key).isNull()), position, [file, record], "_number")
     generated = numbered.withColumn(key, F.col("_number") + largest).drop("_number")
     return rows.where(F.col(key).isNotNull()).unionByName(generated)

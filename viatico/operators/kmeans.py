@@ -18,6 +18,9 @@ Centre = tuple[float, ...]
 
 # Centres are rounded so that the order in which tasks add up their sums cannot show in them.
 _CENTRE_PLACES = 10
+# A squared distance this small comes from that rounding alone.
+_SAME_POINT = 1e-18
+# The starting groups tell coordinate sums apart to this many places.
 _SUM_PLACES = 4
 
 
@@ -96,5 +99,5 @@ def _step(
 def _farthest_point(points: DataFrame, coordinates: Sequence[str], centres: list[Centre]) -> Centre | None:
     """The point farthest from all centres, to seed an empty group; none if every point is a centre."""
     gap = F.array_min(_squared_distances(coordinates, centres))
-    _, *point = points.agg(F.max(F.struct(gap, *coordinates))).first()[0]
-    return None if _rounded(point) in centres else _rounded(point)
+    widest_gap, *point = points.agg(F.max(F.struct(gap, *coordinates))).first()[0]
+    return _rounded(point) if widest_gap > _SAME_POINT else None

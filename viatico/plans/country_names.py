@@ -89,7 +89,7 @@ def name_clusters(sources: Iterable[DataFrame]) -> DataFrame:
     forms = spellings.groupBy("folded").agg(F.min("id").alias("node"))
     components = connected_components(one_edit_links(forms, "node", "folded"), scratch)
     labelled = forms.join(components, "node", "left").select("folded", F.coalesce("component", "node").alias("cluster"))
-    members = scratch.save(spellings.join(labelled, "folded").select("spelling", "cluster"))
+    members = scratch.save(join_same_key(spellings, labelled, "folded").select("spelling", "cluster"))
     clusters = members.groupBy("cluster").agg(
         F.min("spelling").alias("cluster_name"), F.count("*").alias("cluster_size")
     )

@@ -13,8 +13,7 @@ from pyspark.sql.types import NumericType
 from viatico.functions.costs import daily_total, tier_columns
 from viatico.functions.numbers import round_half_even, round_measure, scale_units
 from viatico.operators.columns import filter_not_null, is_floating, stack, union_by_name
-from viatico.operators.ordered import with_row_number
-from viatico.operators.ranking import bottom_k, sort_by, top_k, with_place
+from viatico.operators.ranking import bottom_k, sort_by, top_k
 from viatico.schemas import PRICE, RATE
 from viatico.session import temporary_view
 
@@ -153,17 +152,8 @@ def report_parts(warehouse: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def with_row_no(part: DataFrame) -> DataFrame:
-    """A part of the report with its order spelt out as ``row_no``, so that it survives being stored."""
-    if "pais" in part.columns:
-        return with_place(part, "row_no")
-    dearest_first = F.coalesce(-F.col("costo_diario_prom_usd"), F.lit(float("inf")))
-    numbered = with_row_number(part, dearest_first, ["continente"], "row_no")
-    return numbered.select(F.col("row_no").cast("int"), *part.columns)
-
-
 def long_form(numbered_parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Numbered parts of the report in one frame, with a row per part, row and numeric column."""
+    """Parts of the report that have a ``row_no``, in one frame with a row per part, row and numeric column."""
 
     def melt(analysis: str, part: DataFrame) -> DataFrame:
         amounts = {

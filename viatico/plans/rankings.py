@@ -10,6 +10,7 @@ from viatico.operators.neighbours import nearest_neighbours
 from viatico.operators.ordered import value_positions, with_slice
 from viatico.operators.ranking import top_per_group
 from viatico.schemas import PRICE, RATE, TIERS
+from viatico.storage.scratch import materialize
 
 
 def cheapest_per_region(warehouse: DataFrame, k: int = 3) -> DataFrame:
@@ -29,20 +30,18 @@ def purchasing_power_ranking(warehouse: DataFrame) -> DataFrame:
     """
     burgers = round_measure(F.try_divide(daily_total("promedio"), PRICE)).alias("big_macs_per_day")
     priced = filter_not_null(warehouse, tier_columns("promedio")).where(F.col(PRICE) > 0)
-    countries = priced.select("pais", "continente", burgers)
+    # In a struct, a null continent is a group like any other.
+    countries = priced.select("pais", "continente", F.struct("continente").alias("group"), burgers)
     sliced = with_slice(countries, F.col("big_macs_per_day"))
 
-    def ranks(rows: DataFrame, groups: list[str], name: str) -> DataFrame:
-        positions = value_positions(rows, groups, "big_macs_per_day")
+    def ranks(groups: list[str], name: str) -> DataFrame:
+        positions = value_positions(sliced, groups, "big_macs_per_day")
         return positions.select(*groups, "big_macs_per_day", (F.col("preceding") + 1).alias(name))
 
-    world = ranks(sliced, [], "world_rank")
-    continents = ranks(filter_not_null(sliced, ["continente"]), ["continente"], "continent_rank")
-    return (
-        countries.join(world, "big_macs_per_day", "left")
-        .join(continents, ["continente", "big_macs_per_day"], "left")
-        .select(*countries.columns, "world_rank", "continent_rank")
-    )
+    lookup = materialize(ranks(["group"], "group_rank").join(ranks([], "world_rank"), "big_macs_per_day"))
+    continent_rank = F.when(F.col("continente").isNotNull(), F.col("group_rank")).alias("continent_rank")
+    ranked = countries.join(lookup, ["group", "big_macs_per_day"], "left")
+    return ranked.select("pais", "continente", "big_macs_per_day", "world_rank", continent_rank)
 
 
 def warehouse_sample(warehouse: DataFrame, per_continent: int = 5, seed: int = 0) -> DataFrame:

@@ -36,7 +36,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, which is how a cluster states the size of its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

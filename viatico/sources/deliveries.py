@@ -7,6 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viatico.functions.text import enclose
+from viatico.operators.columns import union_by_name
 from viatico.schemas import FLAG, INTEGER, TEXT, struct_of
 from viatico.session import local_frame
 from viatico.storage.filesystem import Location
@@ -28,6 +30,24 @@ def read_json_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
     return _read_delivery(spark, manifest).withColumnRenamed("target", "coleccion")
 
 
+def read_json_lines_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    """JSON Lines files in the layout of ``json_files``. Every line counts as a file of its own.
+
+    Spark splits such files among tasks, so they may be of any size. Lines are numbered in the order of the
+    scan, which between files need not be that of their names.
+    """
+    lines = union_by_name(
+        spark.read.text(str(pattern)).select(F.lit(target).alias("coleccion"), "_metadata.file_name", "value")
+        for target, pattern in manifest
+    )
+    return lines.where(F.trim("value") != "").select(
+        F.monotonically_increasing_id().alias("file_id"),
+        "coleccion",
+        "file_name",
+        enclose("[", "value", "]").alias("file_text"),
+    )
+
+
 def _read_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """Files are numbered by manifest entry and then by name. An entry that finds nothing has a null text."""
     entries = [(target, *file) for target, pattern in manifest for file in _list_files(spark, str(pattern))]

@@ -2,17 +2,22 @@
 
 An array holds the documents itself. An object holds them in its first array-valued member, in written
 order; if it has none, it is the only document. A file gives all its documents or none.
+
+Files are read with ``from_json`` and not as variants, whose size is limited.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from viatico.functions.json_values import with_parsed_json
+from viatico.functions.json_values import is_one_json_value, strict_from_json
+from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.operators.keys import repeats_per_file
+from viatico.schemas import struct_of
 
-# Cast to this type, an array keeps its length and has null wherever an element is no object.
-_OUTLINE = "array<struct<>>"
+# The opening quote of a string that starts with a bracket, plain or escaped.
+_STRING_LIKE_A_LIST = r'"(?=\[|\\u005[bB])'
 
 # An `_id` that is the first member of a compactly written document, and a scalar.
 _LEADING_ID = r'\A\{"_id":(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++),?'
@@ -24,30 +29,19 @@ def unwrap_files(files: DataFrame) -> DataFrame:
     A file that gives no document keeps one row, with a null ``doc_no`` and a status that tells why:
     'missing', 'invalid', 'empty' or 'not_documents'. All other rows have the status 'loaded'.
     """
-    rows, root = with_parsed_json(files, "file_text")
-    text, list_name, outline = root.text, F.col("_list_name"), F.col("_outline")
-
-    # A variant sorts its members, so their written order has to come from the text.
-    lists = F.map_filter(root.cast(f"map<string,{_OUTLINE}>"), lambda _, value: value.isNotNull())
-    first_list = F.get(F.array_intersect(F.json_object_keys(text), F.map_keys("_lists")), 0)
-    rows = rows.withColumn("_lists", lists)
-    rows = with_column_once(rows, "_list_name", F.when(F.size("_lists") > 0, first_list))
-    itself = F.when(root.is_object(), F.array(root.cast("struct<>")))
-    rows = with_column_once(rows, "_outline", F.coalesce(root.cast(_OUTLINE), F.col("_lists")[list_name], itself))
-
+    text, listed = F.col("file_text"), F.col("_listed")
+    rows = with_column_once(files, "_listed", F.when(is_one_json_value(text), _document_list(text)))
+    # Read as empty structs, the elements are skipped quickly, and any that is no object fails or is null.
+    outline = strict_from_json(enclose('{"all":', listed, "}"), struct_of(all=ArrayType(struct_of())))
+    rows = with_column_once(rows, "_outline", F.when(listed.isNotNull(), outline))
     status = (
         F.when(text.isNull(), "missing")
-        .when(root.parsed.isNull(), "invalid")
-        .when(outline.isNull() | (F.size(outline) == 0), "empty")
-        .when(F.exists(outline, F.isnull), "not_documents")
+        .when(listed.isNull(), "invalid")
+        .when(F.col("_outline.error").isNotNull() | F.exists("_outline.all", F.isnull), "not_documents")
+        .when(F.size("_outline.all") == 0, "empty")
         .otherwise("loaded")
     )
-    list_text = (
-        F.when(list_name.isNotNull(), F.from_json(text, "map<string,string>")[list_name])
-        .when(root.is_object(), F.concat(F.lit("["), text, F.lit("]")))
-        .otherwise(text)
-    )
-    documents = F.when(F.col("status") == "loaded", F.from_json(list_text, "array<string>"))
+    documents = F.when(F.col("status") == "loaded", F.from_json(listed, "array<string>"))
     file_columns = ["file_id", "coleccion", "status"]
     exploded = rows.withColumn("status", status).select(
         *file_columns, F.posexplode_outer(documents).alias("index", "doc")
@@ -60,6 +54,26 @@ def unwrap_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _document_list(text: Column) -> Column:
+    """The JSON array that holds the documents of a valid file."""
+
+    def member_texts(source: Column) -> Column:
+        return F.map_values(F.from_json(source, "map<string,string>"))
+
+    def first_list(members: Column) -> Column:
+        # As text, a string that starts with a bracket looks like a list, so such strings are defaced.
+        defaced = member_texts(F.regexp_replace(text, _STRING_LIKE_A_LIST, '"_'))
+        looks = F.when(text.rlike(_STRING_LIKE_A_LIST), defaced).otherwise(members)
+        lists = F.zip_with(members, looks, lambda member, look: F.when(look.startswith("["), member))
+        return F.coalesce(F.get(F.array_compact(lists), 0), enclose("[", text, "]"))
+
+    return (
+        F.when(text.rlike(r"\A\s*+\["), text)
+        .when(text.rlike(r"\A\s*+\{"), F.transform(F.array(member_texts(text)), first_list)[0])
+        .otherwise("[]")
+    )
+
+
 def only_documents(unwrapped: DataFrame) -> DataFrame:
     """The rows of ``unwrap_files`` that stand for a document."""
     return unwrapped.where(F.col("doc_no").isNotNull()).drop("status")
@@ -80,15 +94,15 @@ def load_outcomes(unwrapped: DataFrame) -> DataFrame:
 
 
 def count_fields(doc: Column) -> Column:
-    """The number of top-level members other than ``_id`` in a document of ``unwrap_files``."""
-    return F.array_size(F.array_remove(F.json_object_keys(doc), "_id"))
+    """The number of distinct top-level members other than ``_id`` in a document of ``unwrap_files``."""
+    return F.array_size(F.array_except(F.json_object_keys(doc), F.lit(["_id"])))
 
 
 def without_id(doc: Column) -> Column:
     """A document of ``unwrap_files`` without its top-level ``_id``.
 
     The id nearly always comes first and is cut out of the text. Otherwise the document is put together again
-    from its other members, in their order.
+    from its other members, in their order; one that repeats a member name is then left as it is.
     """
 
     def write_member(name: Column, text: Column, if_string: Column) -> Column:
@@ -97,10 +111,11 @@ def without_id(doc: Column) -> Column:
 
     strings = F.try_parse_json(doc).try_cast("map<string,binary>")
     members = F.map_values(F.map_zip_with(F.from_json(doc, "map<string,string>"), strings, write_member))
+    rebuilt = enclose("{", F.array_join(members, ","), "}")
     return (
         F.when(~doc.contains('"_id":'), doc)
         .when(doc.rlike(_LEADING_ID), F.regexp_replace(doc, _LEADING_ID, "{"))
-        .otherwise(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+        .otherwise(F.coalesce(rebuilt, doc))
     )
 
 

@@ -20,26 +20,24 @@ def maintain_activity(changes: DataFrame, target: Table, schedule: Schedule | No
     ever expire such state, so the edits counted so far are kept in a table instead of on the executors, and a
     batch looks only at the stretch of time that it touches.
     """
-    edits = _placed_edits(changes)
-    counted = state_table(target, "counted", edits.schema)
+    counted = state_table(target, "counted")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(counted, batch_id):
             return
-        first, last = batch.agg(F.min("window_start"), F.max("window_start")).toArrow().to_pylist()[0].values()
-        earlier = counted.read().where(F.col("window_start").between(F.lit(first), F.lit(last)))
+        earlier = _in_stretch_of(batch, counted.read()) if counted.exists() else None
         with Scratch(target.spark) as scratch:
-            fresh = scratch.save(_unseen(batch, earlier, ["change_id"]))
+            fresh = scratch.save(_unseen(batch, earlier, ["change_id"], scratch))
             if lacks_batch(target, batch_id):
                 named = filter_nonempty_key(fresh, "pais").select(*_INTERVAL, "pais")
-                countries = _unseen(named, earlier, named.columns).withColumn("n_countries", F.lit(1))
+                countries = _unseen(named, earlier, named.columns, scratch).withColumn("n_countries", F.lit(1))
                 increments = union_by_name([fresh, countries, *([target.read()] if target.exists() else [])])
                 sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
                 target.replace(increments.groupBy(*_INTERVAL).agg(*sums), notes=batch_notes(batch_id))
             # The edits are remembered last: until then, a replay finds the same ones fresh.
             counted.append(fresh, batch_notes(batch_id))
 
-    apply_batches(edits, target, apply, schedule)
+    apply_batches(_placed_edits(changes), target, apply, schedule)
 
 
 def _placed_edits(changes: DataFrame) -> DataFrame:
@@ -57,7 +55,16 @@ def _placed_edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def _unseen(rows: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+def _in_stretch_of(batch: DataFrame, counted: DataFrame) -> DataFrame:
+    start = F.unix_seconds("window_start")
+    first, last = (F.timestamp_seconds(F.lit(second)) for second in batch.agg(F.min(start), F.max(start)).first())
+    return counted.where(F.col("window_start").between(first, last))
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame | None, key: list[str], scratch: Scratch) -> DataFrame:
     """The distinct rows with a new key. The history is narrowed first, so a small batch does not shuffle it."""
-    seen = earlier.select(key).join(rows.select(key).distinct(), key, "left_semi").distinct()
-    return rows.distinct().join(seen, key, "left_anti")
+    if earlier is None:
+        return rows.distinct()
+    rows = scratch.save(rows.distinct())
+    seen = earlier.select(key).join(rows.select(key), key, "left_semi").distinct()
+    return rows.join(seen, key, "left_anti")

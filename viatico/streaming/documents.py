@@ -57,7 +57,7 @@ def ingest_json_files(files: DataFrame, documents: Table, schedule: Schedule | N
             return
         arrivals = only_documents(unwrapped)
         with Scratch(spark) as scratch:
-            kept, rejects = split_off(arrivals, scratch.save(_taken_positions(arrivals, documents.read())))
+            kept, rejects = split_off(arrivals, _taken_origins(arrivals, documents, scratch))
             *_, n_skipped = run_concurrently(
                 spark,
                 lambda: append_once(documents.report("repeated_ids"), rejects, batch_id),
@@ -78,10 +78,13 @@ def ingest_totals(documents: Table) -> DataFrame:
     return collection_totals(documents.read(), statuses, rejects)
 
 
-def _taken_positions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def _taken_origins(arrivals: DataFrame, documents: Table, scratch: Scratch) -> DataFrame:
     """The origin of each arrival whose id an earlier arrival or a stored document has."""
-    repeats = repeated_positions(arrivals, DOCUMENT_KEY, ORIGIN)
+    repeats = scratch.save(repeated_positions(arrivals, DOCUMENT_KEY, ORIGIN))
+    if not documents.exists():
+        return repeats
     # Without the repeats every id occurs once, so the join with the store has no hot key.
-    firsts = filter_not_null(arrivals, ["given_id"]).join(repeats, ORIGIN, "left_anti")
-    known = firsts.join(stored.select("coleccion", F.col("_id").alias("given_id")), DOCUMENT_KEY)
-    return repeats.unionByName(known.select(*ORIGIN))
+    keyed = filter_not_null(arrivals, ["given_id"]).select(*ORIGIN, *DOCUMENT_KEY)
+    firsts = scratch.save(keyed.join(repeats, ORIGIN, "left_anti"))
+    known = firsts.join(documents.read().select("coleccion", F.col("_id").alias("given_id")), DOCUMENT_KEY)
+    return repeats.unionByName(scratch.save(known.select(*ORIGIN)))

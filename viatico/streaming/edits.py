@@ -117,9 +117,13 @@ def apply_price_edits(changes: DataFrame, target: Table, schedule: Schedule | No
 
 def _advance(winners: Table, batch: DataFrame) -> DataFrame:
     """Let a batch compete with the stored winners, and return the winners of the countries it touches."""
-    if winners.exists():
-        batch = batch.unionByName(winners.read().join(batch.select("pais").distinct(), "pais", "left_semi"))
-    return winners.upsert(winning_records(batch), ["pais"])
+    if not winners.exists():
+        return winners.replace(winning_records(batch))
+    with Scratch(winners.spark) as scratch:
+        # Once saved, the batch has a known size, and a small one is matched without shuffling the stored winners.
+        arrived = scratch.save(winning_records(batch))
+        rivals = winners.read().join(arrived.select("pais"), "pais", "left_semi")
+        return winners.upsert(winning_records(arrived.unionByName(rivals)), ["pais"])
 
 
 def _upsert_countries(lined_up: DataFrame, table: Table) -> None:

@@ -14,7 +14,6 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viatico.session import local_frame
 from viatico.storage.filesystem import Location
@@ -97,9 +96,9 @@ def apply_batches(
         apply(local_frame(target.spark, [], stream.schema), 0)
 
 
-def state_table(target: Table, name: str, schema: StructType | None = None) -> Table:
+def state_table(target: Table, name: str) -> Table:
     """A table kept with the target, in which its job remembers things from batch to batch."""
-    return Table(target.spark, f"{target.path}/state/{name}", schema)
+    return Table(target.spark, f"{target.path}/state/{name}")
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
