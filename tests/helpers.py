@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -96,6 +97,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def side_by_side(request, check: Callable) -> Iterator[dict]:
+    """For a fixture: start the check for every selected test that uses it, and yield the futures by test node.
+
+    On data this small a query mostly waits for planning, so several at once take little longer than one.
+    """
+    pool = ThreadPoolExecutor(6)
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    yield {case: pool.submit(check, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_VIEW_LOCK = RLock()
+
 # Settings that only affect speed or display; results do not depend on them.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,16 +53,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def temporary_view(rows: DataFrame, name: str) -> Iterator[None]:
     """Let SQL see the rows under a name for the length of a block. A view of that name comes back afterwards."""
     catalog = rows.sparkSession.catalog
-    is_taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
-    earlier = rows.sparkSession.table(name) if is_taken else None
-    rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        if is_taken:
-            earlier.createOrReplaceTempView(name)
-        else:
-            catalog.dropTempView(name)
+    with _VIEW_LOCK:
+        is_taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+        earlier = rows.sparkSession.table(name) if is_taken else None
+        rows.createOrReplaceTempView(name)
+        try:
+            yield
+        finally:
+            if is_taken:
+                earlier.createOrReplaceTempView(name)
+            else:
+                catalog.dropTempView(name)
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
