@@ -7,7 +7,10 @@ import random
 import pytest
 
 from tests.helpers import assert_rows, frame, tuples
-from viatico.jobs.relational_load import load_relational_sources
+from viatico.cli import main
+from viatico.errors import SchemaMismatch
+from viatico.jobs.relational_load import bulk_load_table, load_relational_sources
+from viatico.plans.table_rules import AGEING_RULES, POPULATION_RULES
 from viatico.schemas import AGEING, DATASETS, POPULATION_COSTS
 from viatico.sources.csv_files import read_csv, split_files
 from viatico.sources.deliveries import read_csv_delivery
@@ -120,7 +123,19 @@ def test_large_uniform_files_go_through_sparks_reader(spark, tmp_path, quoted_li
     with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
         header = [" Pais ", "Costo Bajo Hospedaje", "Notas"]
         csv.writer(file).writerows([header, [name, "12.0", "x"], ["NA", "1.5", ""]])
-    typed = read_csv(spark, tmp_path, POPULATION_COSTS, quoted_line_breaks)
-    assert typed.schema.names == POPULATION_COSTS.names
-    assert_rows(typed.select("pais", "costo_bajo_hospedaje", "_id"), [(name, 12, None), (None, None, None)])
-    assert read_csv(spark, tmp_path).columns == ["pais", "costo_bajo_hospedaje", "notas"]
+    texts = read_csv(spark, [str(tmp_path / "big.csv")], quoted_line_breaks)
+    assert texts.columns == ["pais", "costo_bajo_hospedaje", "notas"]
+    loaded = bulk_load_table(texts, POPULATION_RULES, Store(spark, tmp_path / "store")).read()
+    assert loaded.schema == POPULATION_COSTS
+    assert_rows(loaded.select("pais", "costo_bajo_hospedaje", "_id"), [(name, 12, None), (None, None, None)])
+    with pytest.raises(SchemaMismatch):
+        bulk_load_table(texts, AGEING_RULES, Store(spark, tmp_path / "store"))
+
+
+def test_a_bulk_load_generates_keys_and_is_refused_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{AGEING_HEADER}\n,Alfa\n7,Beta\n,Gama")
+    (tmp_path / "b.csv").write_text(f"{AGEING_HEADER}\n7.0,Delta")
+    command = ["load-bulk-csv", "--store", str(tmp_path / "store"), "--split", "envejecimiento"]
+    assert [main([*command, str(tmp_path / pattern)]) for pattern in ("a.csv", "*.csv")] == [0, 1]
+    loaded = Store(spark, tmp_path / "store").ageing
+    assert_rows(loaded.select("id_pais", "nombre_pais"), [(8, "Alfa"), (7, "Beta"), (9, "Gama")])

@@ -15,11 +15,13 @@ from viatico.jobs import refresh
 from viatico.jobs.document_load import load_document_collections
 from viatico.jobs.exports import publish_report
 from viatico.jobs.live_refresh import refresh_from_live_databases
-from viatico.jobs.relational_load import load_relational_sources
+from viatico.jobs.relational_load import bulk_load_table, load_relational_sources
 from viatico.jobs.staged_refresh import TASKS, StagedRefresh
 from viatico.plans.insights import sql_report
+from viatico.plans.table_rules import ALL_RULES
 from viatico.queries.catalog import all_queries
 from viatico.session import build_session
+from viatico.sources.csv_files import read_csv
 from viatico.sources.databases import JdbcDatabase, MongoDatabase
 from viatico.sources.deliveries import read_csv_delivery, read_json_delivery, read_json_lines_delivery
 from viatico.storage.store import Store
@@ -28,6 +30,8 @@ from viatico.streaming.inbox import REFRESH_INTERVAL, Schedule
 
 log = logging.getLogger(__name__)
 
+_TABLES = {rules.name: rules for rules in ALL_RULES}
+
 _REFRESH_MODES = {
     "replace": refresh.refresh_warehouse,
     "merge": refresh.merge_warehouse,
@@ -58,6 +62,12 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(verdicts.groupBy("tabla", "status").count().orderBy("tabla", "status"), options)
 
 
+def _load_bulk_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace one relational table from large CSV files that share a header."""
+    texts = read_csv(spark, options.paths, quoted_line_breaks=not options.split)
+    _show(bulk_load_table(texts, _TABLES[options.table], Store(spark, options.store)).read(), options)
+
+
 def _load_json(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the collections for which the JSON files hold documents."""
     read = read_json_lines_delivery if options.lines else read_json_delivery
@@ -151,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-csv", _load_csv).add_argument("files", nargs="+", type=_manifest_entry, metavar="TABLE=PATH")
 
+    sub = add("load-bulk-csv", _load_bulk_csv)
+    sub.add_argument("table", choices=_TABLES)
+    sub.add_argument("paths", nargs="+", metavar="PATH")
+    sub.add_argument("--split", action="store_true", help="no value spans lines, so tasks may share a file")
+
     sub = add("load-json", _load_json)
     sub.add_argument("files", nargs="+", type=_manifest_entry, metavar="COLLECTION=PATH")
     sub.add_argument("--lines", action="store_true", help="the files hold one document per line")

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.operators.columns import union_by_name
-from viatico.operators.keys import fill_missing_keys
+from viatico.operators.columns import select_required, union_by_name
+from viatico.operators.keys import fill_missing_keys, require_unique
 from viatico.operators.profiling import preview
 from viatico.plans.table_rules import ALL_RULES, TableRules, judge_files
-from viatico.schemas import INTEGER
 from viatico.session import run_concurrently
-from viatico.sources.csv_files import value_profile
+from viatico.sources.csv_files import parse_columns, value_profile
 from viatico.storage.scratch import Scratch
 from viatico.storage.store import Store
 from viatico.storage.tables import Table
@@ -51,11 +50,29 @@ def load_table(files: DataFrame, rules: TableRules, store: Store) -> Table:
     return table
 
 
+def bulk_load_table(texts: DataFrame, rules: TableRules, store: Store) -> Table:
+    """Replace one table by the rows of ``read_csv``, for files too large to be parsed whole.
+
+    The files stand or fall together: a missing required column or a repeated key refuses the load.
+    """
+    table = store.table(rules.name, rules.schema)
+    checked = select_required(texts, rules.schema.names) if rules.requires_all_columns else texts
+    rows = parse_columns(checked, rules.schema)
+    with Scratch(store.spark) as scratch:
+        if rules.generates_keys:
+            # The upper bits of this id number the split of the input, and the lower 33 the row within it.
+            row_id = F.monotonically_increasing_id()
+            places = {"split": F.spark_partition_id(), "record": row_id.bitwiseAND(2**33 - 1)}
+            rows = fill_missing_keys(scratch.save(rows.withColumns(places)), rules.key, *places).drop(*places)
+        table.replace(rows, check=partial(require_unique, keys=[rules.key]))
+    return table
+
+
 def _load_sound_files(records: DataFrame, rules: TableRules, table: Table) -> None:
     verdicts = table.report("files").replace(judge_files(records, rules))
     refused = verdicts.where(F.col("status") != "loaded")
     rows = records.where(F.col("record_no").isNotNull()).join(refused, "file_id", "left_anti")
-    if rules.schema[rules.key].dataType == INTEGER:
+    if rules.generates_keys:
         rows = fill_missing_keys(rows, rules.key, "file_id", "record_no")
     loaded = table.replace(rows.select(rules.schema.names))
     if n_refused := refused.count():

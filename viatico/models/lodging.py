@@ -9,8 +9,9 @@ from viatico.schemas import PRICE, RATE
 
 LODGING = "costo_promedio_hospedaje"
 
-# A difference this small beside its terms is rounding error, and stands for zero.
-_NEGLIGIBLE = 1e-13
+# Shares of a variance so small that they are rounding error: of the inputs' own, and of the unexplained.
+_COLLINEAR = 1e-11
+_PERFECT_FIT = 1e-13
 
 
 def lodging_regression(warehouse: DataFrame, min_countries: int = 10) -> DataFrame:
@@ -41,13 +42,13 @@ def lodging_regression(warehouse: DataFrame, min_countries: int = 10) -> DataFra
     )
     pp, pr, rr, pl, rl, ll = map(F.col, covariances)
     determinant = pp * rr - pr * pr
-    determinant = F.when(F.col("inputs_vary") & (determinant > _NEGLIGIBLE * pp * rr), determinant)
+    determinant = F.when(F.col("inputs_vary") & (determinant > _COLLINEAR * pp * rr), determinant)
     fitted = moments.withColumns(
         {"price_coef": (pl * rr - rl * pr) / determinant, "ageing_coef": (rl * pp - pl * pr) / determinant}
     )
     price_coef, ageing_coef = F.col("price_coef"), F.col("ageing_coef")
     residual = ll - price_coef * pl - ageing_coef * rl
-    residual = F.when(residual <= _NEGLIGIBLE * ll, 0.0).otherwise(residual)
+    residual = F.when(residual <= _PERFECT_FIT * ll, 0.0).otherwise(residual)
     return fitted.select(
         "continente",
         "n_countries",

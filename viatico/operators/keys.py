@@ -13,8 +13,8 @@ from viatico.errors import LoadRefused
 from viatico.operators.columns import filter_not_null
 from viatico.operators.ordered import with_row_number
 
-# The records of a file come from one array, which cannot be longer than this.
-_MAX_RECORDS_PER_FILE = 2**31
+# Spark can number no more rows than this within an array or a partition.
+_MAX_RECORDS_PER_FILE = 2**33
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

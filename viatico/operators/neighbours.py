@@ -83,11 +83,11 @@ def _search(points: DataFrame, k: int) -> DataFrame:
 
 
 def _cut_into_cells(points: DataFrame) -> _Boxes:
-    n_points, n_axes = points.agg(F.count("*"), F.max(F.size("at"))).first()
+    """The cells, shaped by a sample of bounded size. It decides how the work is shared, not the result."""
+    n_points = max(points.count(), 1)
     n_cells = min(max(n_points // POINTS_PER_CELL, shuffle_partitions(points.sparkSession)), _MAX_CELLS)
-    one_in = max(n_points // (n_cells * _SAMPLES_PER_CELL), 1)
-    sample = points.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).select("at").toArrow()
-    return _Boxes(_coordinates(sample) if len(sample) else np.empty((0, n_axes or 1)), _SAMPLES_PER_CELL)
+    sample = points.select("at").sample(min(n_cells * _SAMPLES_PER_CELL / n_points, 1.0), seed=0).toArrow()
+    return _Boxes(_coordinates(sample) if len(sample) else np.empty((0, 1)), _SAMPLES_PER_CELL)
 
 
 def _coordinates(table: pa.Table) -> np.ndarray:

@@ -19,7 +19,7 @@ def bottom_k(rows: DataFrame, by: Column, k: int, tie_break: str) -> DataFrame:
 
 def with_place(top: DataFrame, name: str = "place") -> DataFrame:
     """Number a short sorted list from 1, in one task. ``ordered.with_row_number`` is for long ones."""
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_order"))
+    place = F.row_number().over(Window.orderBy("_order"))
     return top.withColumn("_order", F.monotonically_increasing_id()).select(place.alias(name), *top.columns)
 
 

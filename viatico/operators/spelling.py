@@ -7,9 +7,9 @@ is only counted or linked to its least member. It cannot be hot: its texts diffe
 character, so there are no more of them than places times letters.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viatico.operators.joins import splittable
@@ -39,41 +39,42 @@ def nearest_within_one_edit(
     keys = [*groups, text]
     offers = offered.groupBy(*keys).agg(F.count("*").alias("n"), F.min(name).alias("lowest"))
     wishes = wanted.select(*keys).distinct().withColumn("wish", F.struct(*keys))
-    at, letters = F.col("_at"), F.col(text)
-    is_whole = at == _WHOLE
-    # Deleting either of two equal neighbours gives the same text, which must count only once.
-    is_new = (at == 1) | (letters.substr(at, F.lit(1)) != letters.substr(at - 1, F.lit(1)))
-    signatures = _with_signatures(offers.unionByName(wishes, allowMissingColumns=True), text, groups).select(
-        *_SIGNATURE, at, (~is_whole & is_new).alias("is_deletion"), "n", "lowest", "wish"
-    )
+    met = _offers_met(_with_signatures(offers.unionByName(wishes, allowMissingColumns=True), text, groups), text)
 
-    def offers_met(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
-        """Over the offers with the same gap (or, for a whole text, equal), and over those of another length."""
-        shorter, longer = (
-            aggregate(F.when(kind, F.col(column))).over(_same_signature()) for kind in (is_whole, F.col("is_deletion"))
-        )
-        return aggregate(F.col(column)).over(_same_gap()), F.when(is_whole, longer).when(F.col("is_deletion"), shorter)
-
-    met = signatures.select("wish", at, *offers_met(F.sum, "n"), *offers_met(F.min, "lowest")).toDF(
-        "wish", "_at", "n_same_length", "n_other_length", "same_length", "other_length"
-    )
-    met = met.where(F.col("wish").isNotNull() & F.coalesce("same_length", "other_length").isNotNull())
-    equal = F.min(F.when(is_whole, F.col("same_length")))
+    is_whole = F.col("_at") == _WHOLE
+    equal = F.min(F.when(is_whole, F.col("lowest_same_length")))
+    near = F.min(F.least("lowest_same_length", "lowest_other_length"))
     # An equal text is also met once at each gap; the whole text makes up for that.
     n_same_length = F.col("n_same_length") * F.when(is_whole, 1 - F.length(text)).otherwise(1)
-    nearest = (
-        met.fillna(0)
-        .select("*", "wish.*")
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(equal, F.min(F.least("same_length", "other_length"))).alias("suggestion"),
-            equal.isNull().cast("int").alias("distance"),
-            F.sum(n_same_length + F.col("n_other_length")).alias("n_candidates"),
-        )
+    nearest = met.groupBy(*keys).agg(
+        F.coalesce(equal, near).alias("suggestion"),
+        equal.isNull().cast("int").alias("distance"),
+        F.sum(n_same_length + F.col("n_other_length")).alias("n_candidates"),
     )
     return wanted.select(*keys, name).join(splittable(nearest, text), keys).drop(text)
 
 
+def _offers_met(signatures: DataFrame, text: str) -> DataFrame:
+    """For each signature of a wish that meets offers: how many, and the lowest, of the same and another length.
+
+    Those of the same length have their gap in the same place. Of another length, a whole text meets the
+    deletions from longer ones, and a deletion meets the whole shorter one.
+    """
+    at, letters = F.col("_at"), F.col(text)
+    is_whole, is_deletion = at == _WHOLE, F.col("is_deletion")
+    # Deleting either of two equal neighbours gives the same text, which must count only once.
+    is_new = (at == 1) | (letters.substr(at, F.lit(1)) != letters.substr(at - 1, F.lit(1)))
+    found = {}
+    for column, aggregate in {"n": F.sum, "lowest": F.min}.items():
+        longer = aggregate(F.when(is_deletion, F.col(column))).over(_same_signature())
+        shorter = aggregate(F.when(is_whole, F.col(column))).over(_same_signature())
+        found[f"{column}_same_length"] = aggregate(column).over(_same_gap())
+        found[f"{column}_other_length"] = F.when(is_whole, longer).when(is_deletion, shorter)
+    met = signatures.withColumn("is_deletion", ~is_whole & is_new).withColumns(found)
+    is_hit = F.col("wish").isNotNull() & F.coalesce("n_same_length", "n_other_length").isNotNull()
+    return met.where(is_hit).select("wish.*", at, *found).fillna(0, ["n_same_length", "n_other_length"])
+
+
 def _same_signature() -> WindowSpec:
     by_gap = Window.partitionBy(*_SIGNATURE).orderBy("_at")
     return by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

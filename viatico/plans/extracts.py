@@ -85,13 +85,14 @@ def flatten_costs(docs: DataFrame) -> DataFrame:
     A text member that is absent gives '' and an unusable number gives null; neither is a reason. Most
     documents are plain and are read under a schema. Only the others go through ``inspect_costs``.
     """
-    plain = F.col("_plain")
+    plain, odd_text, inspected = F.col("_plain"), F.col("_odd_text"), F.col("_inspected")
     quick = _read_plain_costs(plain)
     is_odd = plain.isNull() | _first_of(plain, COUNTRY_MEMBER).rlike(_MAY_BE_NO_STRING)
-    rows = with_plain_json(docs, "doc", _PLAIN_COSTS, "_plain").withColumn("_odd", F.when(is_odd, F.col("doc")))
-    rows = inspect_costs(rows, "_odd").withColumn("_odd", F.when(F.col("_odd").isNotNull(), F.struct(*quick)))
-    # In one generated method the two readings would be too large for the JVM to compile.
-    rows, inspected = with_column_once(rows, "_inspected", F.col("_odd")), F.col("_inspected")
+    rows = with_plain_json(docs, "doc", _PLAIN_COSTS, "_plain")
+    rows = inspect_costs(rows.withColumn("_odd_text", F.when(is_odd, F.coalesce("doc", F.lit("")))), "_odd_text")
+    rows = rows.withColumn("_findings", F.when(odd_text.isNotNull(), F.struct(*quick)))
+    # This keeps the two readings in separate generated methods; as one they are too large for the JIT compiler.
+    rows = with_column_once(rows, "_inspected", F.col("_findings"))
     flat = [F.when(inspected.isNull(), value).otherwise(inspected[name]).alias(name) for name, value in quick.items()]
     return rows.select(*docs.columns, *flat)
 

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viatico.operators.keys import repeats_per_file
-from viatico.schemas import AGEING, POPULATION_COSTS
+from viatico.schemas import AGEING, INTEGER, POPULATION_COSTS
 from viatico.sources.csv_files import split_files, typed_records
 
 
 @dataclass(frozen=True)
 class TableRules:
-    """What a table asks of its files. A missing integer key is generated; a missing text key stays null."""
+    """What a table asks of its files."""
 
     name: str
     schema: StructType
     key: str
     requires_all_columns: bool
 
+    @property
+    def generates_keys(self) -> bool:
+        """A missing integer key is generated, whereas a missing text key stays null."""
+        return self.schema[self.key].dataType == INTEGER
+
     def files_in(self, files: DataFrame) -> DataFrame:
         """The ``split_files`` of a delivery that are addressed to this table."""
         return split_files(files.where(F.col("tabla") == self.name))

@@ -7,7 +7,7 @@ WITH countries AS (
 ),
 with_ageing AS (
     SELECT *,
-        CASE WHEN min(price) OVER c < max(price) OVER c AND var_pop(rate_beyond_price) OVER c > 1e-13 * var_pop(rate) OVER c
+        CASE WHEN min(price) OVER c < max(price) OVER c AND var_pop(rate_beyond_price) OVER c > 1e-11 * var_pop(rate) OVER c
             THEN regr_slope(lodging, rate_beyond_price) OVER c END AS ageing_coef
     FROM (SELECT * REPLACE (if(isfinite(rate_beyond_price), rate_beyond_price, 0) AS rate_beyond_price) FROM countries)
     WINDOW c AS (PARTITION BY continente)

@@ -147,18 +147,17 @@ def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
     return totals.select(stack("column_name", per_column))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Stream CSV files of any size that share one header through Spark's own reader, and clean them.
+def read_csv(spark: SparkSession, paths: list[str], quoted_line_breaks: bool = True) -> DataFrame:
+    """Stream CSV files of any size that share one header through Spark's own reader, as cleaned text columns.
 
-    Without a ``schema`` all columns stay text. Turn ``quoted_line_breaks`` off if no value spans lines:
-    Spark can then split one file among many tasks.
+    Turn ``quoted_line_breaks`` off if no value spans lines: Spark can then split one file among many tasks.
     """
-    raw = spark.read.csv(str(path), header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
-    rows = normalize_nulls(normalize_headers(raw))
-    if schema is None:
-        return rows
-    found = select_available(rows, schema.names)
+    raw = spark.read.csv(paths, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
+    return normalize_nulls(normalize_headers(raw))
+
+
+def parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns under a schema. Other columns are dropped; absent ones and unfit values are null."""
+    found = select_available(texts, schema.names)
     typed = {name: parse_cell(F.col(name), schema[name].dataType) for name in found.columns}
     return conform(found.withColumns(typed), schema)

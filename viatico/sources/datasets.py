@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viatico.operators.columns import select_required
 from viatico.schemas import COST_COLLECTIONS, DATASETS, PRICE_COLLECTION
+from viatico.storage.filesystem import Location
 from viatico.storage.store import Store
 from viatico.storage.tables import read_table
 
@@ -50,13 +51,12 @@ class DataFolder:
         """A dataset, ready to be worked on by all cores."""
         return spread(self.scan(name)) if name in _RAW_TEXT else self.scan(name)
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A dataset as a stream of its present and future files, under its declared schema."""
-        reader = self.spark.readStream.schema(DATASETS[name])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A plain path would have to be a folder; a glob pattern may also match a single file.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        path = f"{self.path}/{name}.parquet"
+        # A stream takes a single file only as the match of a glob pattern.
+        pattern = f"{self.path}/{{{name}.parquet}}" if Location(self.spark, path).is_file() else path
+        return self.spark.readStream.schema(DATASETS[name]).parquet(pattern)
 
     @property
     def warehouse_path(self) -> str:

@@ -23,12 +23,14 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        """As with ``pathlib``, an absolute child stands for itself."""
-        return Location(self._spark, self._hadoop_path(self._path, child).toString())
+        return Location(self._spark, f"{self}/{child}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def matches_anything(self) -> bool:
         """Whether the path, read as a glob pattern, finds a file or folder."""
         return bool(self._files.globStatus(self._path))

@@ -30,6 +30,7 @@ from viatico.session import local_frame
 from viatico.storage.filesystem import Location, OwnFolder
 
 DELETED = "_deleted"
+_FOLDER_PREFIX = "rows"
 _PATCH_FIELDS = struct_of(_deleted=FLAG, _version=INTEGER).fields
 
 # Readers merge the patches of a keyed table; once there are this many, the next write folds them in.
@@ -98,7 +99,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or stopped writes use, for the owner's retention policy."""
         used = self.folders()
-        written = self._paths([name for name in self._root.children() if name.startswith("rows-")])
+        written = self._paths([name for name in self._root.children() if name.startswith(_FOLDER_PREFIX)])
         return [path for path in written if not any(folder.startswith(path) for folder in used)]
 
     def start_from(self, path: str) -> None:
@@ -167,7 +168,8 @@ class Table:
         return conform(rows, self.schema) if self.schema else rows
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
-        return [str(self._root / name) for name in folders]
+        """The table's own folders are listed by name, so that it can be moved; shared ones by full path."""
+        return [f"{self.path}/{name}" if name.startswith(_FOLDER_PREFIX) else name for name in folders]
 
     def _scan(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not folders:
@@ -188,7 +190,7 @@ class Table:
         return untouched.unionByName(newest.where(~F.col(DELETED)).select(schema.names))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
-        folder = OwnFolder(self.spark, self._root, "rows")
+        folder = OwnFolder(self.spark, self._root, _FOLDER_PREFIX)
         with folder.removed_on_error():
             rows.write.partitionBy(*partition_by).save(str(folder), self.file_format, ignoreNullFields=False)
         return folder
