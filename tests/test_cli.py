@@ -40,5 +40,6 @@ def test_from_files_on_disk_to_the_report(spark, tmp_path, capsys):
     assert "137.5" in capsys.readouterr().out
     assert run("sql", "SELECT avg(precio_big_mac_usd) FROM datos_integrados") == 0
     assert "4.67" in capsys.readouterr().out
+    assert run("sql", "SELECT unknown FROM datos_integrados") == 1
     assert main(["run", "unmatched_countries", "--data", store, "--save", str(tmp_path / "lost")]) == 0
     assert_rows(read_table(spark, tmp_path / "lost").select("pais"), [("Zeta",), ("Épsilon",), ("Epsilon",)])

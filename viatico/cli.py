@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from viatico.errors import DatabaseError, LoadRefused, SchemaMismatch
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("viatico").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (LoadRefused, SchemaMismatch, DatabaseError, FileNotFoundError) as problem:
+    except (LoadRefused, SchemaMismatch, DatabaseError, FileNotFoundError, AnalysisException) as problem:
         log.error("%s", problem)
         return 1
     return 0

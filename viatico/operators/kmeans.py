@@ -20,8 +20,8 @@ Centre = tuple[float, ...]
 _CENTRE_PLACES = 10
 # A squared distance this small comes from that rounding alone.
 _SAME_POINT = 1e-18
-# The starting groups tell coordinate sums apart to this many places.
-_SUM_PLACES = 4
+# The starting groups tell coordinate sums apart down to this difference.
+_SUM_STEP = 1e-4
 
 
 def fit_centres(
@@ -67,7 +67,7 @@ def _rounded(values: Sequence[float]) -> Centre:
 
 def _equal_group_means(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
     """The means of ``k`` equally large groups by coordinate sum. Groups share the points at their border."""
-    level = F.round(reduce(add, map(F.col, coordinates)), _SUM_PLACES)
+    level = F.floor(reduce(add, map(F.col, coordinates)) / _SUM_STEP)
     levels = (
         with_slice(points.withColumn("level", level), F.col("level"))
         .groupBy(SLICE, "level")
