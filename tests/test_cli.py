@@ -43,3 +43,14 @@ def test_from_files_on_disk_to_the_report(spark, tmp_path, capsys):
     assert run("sql", "SELECT unknown FROM datos_integrados") == 1
     assert main(["run", "unmatched_countries", "--data", store, "--save", str(tmp_path / "lost")]) == 0
     assert_rows(read_table(spark, tmp_path / "lost").select("pais"), [("Zeta",), ("Épsilon",), ("Epsilon",)])
+
+
+def test_landed_files_are_added_to_a_loaded_collection(spark, tmp_path):
+    landing, store = tmp_path / "landing", ["--store", str(tmp_path / "store")]
+    landing.mkdir()
+    (tmp_path / "first.json").write_text('{"_id": "a"}')
+    assert main(["load-json", f"asia={tmp_path}/first.json", *store]) == 0
+    for name, ids in {"second.json": "ab", "third.json": "bc"}.items():
+        (landing / name).write_text(json.dumps([{"_id": given} for given in ids], indent=1))
+        assert main(["ingest-json", f"asia={landing}", *store]) == 0
+    assert_rows(read_table(spark, tmp_path / "store/documents").select("_id"), [("a",), ("b",), ("c",)])

@@ -63,12 +63,14 @@ def test_append_matches_columns_by_name(spark, table):
     assert_rows(table.read(), [("a", 1), ("b", 2), (None, 3)])
 
 
-def test_replacing_groups_spares_the_others(spark, table):
+def test_replacing_groups_spares_the_others(spark, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA, group_by="name")
     odd_names = ["", "a/b=c", "*[x]{y}", "con espacio%20", "_hidden"]
-    table.replace_groups(rows(spark, ("a", 1), ("a", 2), *((name, 3) for name in odd_names)), "name")
-    table.replace_groups(rows(spark, ("a", 4), ("*[x]{y}", 3), ("new", 5)), "name")
-    table.replace_groups(rows(spark), "name")
-    assert_rows(table.read(), [("a", 4), ("new", 5), *((name, 3) for name in odd_names)])
+    table.replace(rows(spark, ("a", 1), *((name, 3) for name in odd_names)))
+    table.append(rows(spark, ("a", 2), ("b", 2)))
+    table.replace_groups(rows(spark, ("a", 4), ("*[x]{y}", 3), ("new", 5)))
+    table.replace_groups(rows(spark))
+    assert_rows(table.read(), [("a", 4), ("b", 2), ("new", 5), *((name, 3) for name in odd_names)])
 
 
 def test_upserts_write_only_changes_and_are_folded_in_from_time_to_time(spark, table):

@@ -24,9 +24,15 @@ from viatico.queries.catalog import all_queries
 from viatico.session import build_session
 from viatico.sources.csv_files import read_csv
 from viatico.sources.databases import JdbcDatabase, MongoDatabase
-from viatico.sources.deliveries import read_csv_delivery, read_json_delivery, read_json_lines_delivery
+from viatico.sources.deliveries import (
+    read_csv_delivery,
+    read_json_delivery,
+    read_json_lines_delivery,
+    stream_json_delivery,
+)
 from viatico.storage.store import Store
 from viatico.storage.tables import Table
+from viatico.streaming.documents import ingest_json_files, ingest_totals
 from viatico.streaming.inbox import REFRESH_INTERVAL, Schedule
 
 log = logging.getLogger(__name__)
@@ -75,6 +81,13 @@ def _load_json(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(load_document_collections(read(spark, options.files), Store(spark, options.store)), options)
 
 
+def _ingest_json(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the JSON files that have newly landed in some folders to their collections."""
+    documents = Store(spark, options.store).documents
+    ingest_json_files(stream_json_delivery(spark, sorted(options.folders)), documents, Schedule(options.every))
+    _show(ingest_totals(documents), options)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the store's warehouse up to date with its tables and collections."""
     store = Store(spark, options.store)
@@ -150,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries that `run` knows.").set_defaults(command=None)
     time = {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has a zone"}
+    every = {"type": _minutes, "nargs": "?", "const": REFRESH_INTERVAL, "metavar": "MINUTES", "help": "keep running"}
     now = datetime.now(timezone.utc)
 
     def add(name: str, command: Callable, has_store: bool = True) -> argparse.ArgumentParser:
@@ -171,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("files", nargs="+", type=_manifest_entry, metavar="COLLECTION=PATH")
     sub.add_argument("--lines", action="store_true", help="the files hold one document per line")
 
+    sub = add("ingest-json", _ingest_json)
+    sub.add_argument("folders", nargs="+", type=_manifest_entry, metavar="COLLECTION=FOLDER")
+    sub.add_argument("--every", **every)
+
     sub = add("refresh", _refresh)
     sub.add_argument("--mode", choices=_REFRESH_MODES, default="replace")
     sub.add_argument("--time", default=now, **time)
@@ -192,7 +210,5 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--out", help="the store for the tables that the query writes; by default a scratch folder")
     sub.add_argument("--save", metavar="PATH", help="also keep the result as a table at this path")
     sub.add_argument("--time", default=now, **time)
-    sub.add_argument(
-        "--every", type=_minutes, nargs="?", const=REFRESH_INTERVAL, metavar="MINUTES", help="keep a stream running"
-    )
+    sub.add_argument("--every", **every)
     return parser

@@ -35,7 +35,7 @@ def load_document_collections(files: DataFrame, store: Store) -> DataFrame:
         kept, repeated = split_off(documents, scratch.save(repeated_positions(documents, DOCUMENT_KEY, ORIGIN)))
         _, rejects, statuses = run_concurrently(
             store.spark,
-            lambda: table.replace_groups(as_stored(kept), "coleccion"),
+            lambda: table.replace_groups(as_stored(kept)),
             lambda: table.report("repeated_ids").replace(repeated),
             lambda: table.report("files").replace(file_statuses(unwrapped)),
         )
@@ -52,7 +52,7 @@ def import_collections(docs: DataFrame, store: Store) -> None:
     rows, suspect = with_parsed_json(docs.withColumn("suspect", F.when(text.rlike(_MAY_NAME_ID), text)), "suspect")
     bare = F.when(suspect["_id"].is_present(), without_id(F.get_json_object(text, "$"))).otherwise(text)
     stored = rows.select("coleccion", "_id", F.lit(False).alias("id_generated"), "pos", bare.alias("doc"))
-    store.documents.replace_groups(stored, "coleccion")
+    store.documents.replace_groups(stored)
 
 
 def split_off(documents: DataFrame, origins: DataFrame) -> list[DataFrame]:

@@ -42,7 +42,7 @@ def unmatched_countries(extracts: Extracts) -> DataFrame:
 
 def line_up_folded(extracts: Extracts) -> DataFrame:
     """A line-up by the ``folded`` name, with the cost document's spelling and whether the spellings differ."""
-    rows = filter_nonempty_key(source_rows(extracts), "pais").withColumn("folded", fold_name("pais"))
+    rows = source_rows(extracts).withColumn("folded", fold_name("pais"))
     spellings = [
         F.max(F.when(F.col("fuente") == COST_SOURCE, F.col("pais"))).alias("pais"),
         (F.min("pais") != F.max("pais")).alias("recovered"),
@@ -52,12 +52,12 @@ def line_up_folded(extracts: Extracts) -> DataFrame:
 
 def folded_matches(folded: DataFrame) -> DataFrame:
     """The integrated rows of ``line_up_folded``; ``recovered`` marks those that the exact join loses."""
-    return folded.where(joins_once()).select(*INTEGRATED.names, "recovered")
+    return filter_nonempty_key(folded, "folded").where(joins_once()).select(*INTEGRATED.names, "recovered")
 
 
 def ambiguous_names(folded: DataFrame) -> DataFrame:
     """The folded names of ``line_up_folded`` that have several rows in some source."""
-    return folded.where(repeats()).select("folded", *COUNT_COLUMNS.values())
+    return filter_nonempty_key(folded, "folded").where(repeats()).select("folded", *COUNT_COLUMNS.values())
 
 
 def name_match_suggestions(extracts: Extracts) -> DataFrame:

@@ -48,6 +48,19 @@ def read_json_lines_delivery(spark: SparkSession, manifest: Manifest) -> DataFra
     )
 
 
+def stream_json_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    """The files in the manifest's folders as a stream, as they land. A file's id is a hash of its path."""
+    return union_by_name(
+        spark.readStream.text(str(folder), wholetext=True).select(
+            F.xxhash64(F.lit(target), "_metadata.file_path").alias("file_id"),
+            F.lit(target).alias("coleccion"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("value").alias("file_text"),
+        )
+        for target, folder in manifest
+    )
+
+
 def _read_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """Files are numbered by manifest entry and then by name. An entry that finds nothing has a null text."""
     entries = [(target, *file) for target, pattern in manifest for file in _list_files(spark, str(pattern))]

@@ -44,7 +44,7 @@ class Store:
     @property
     def documents(self) -> Table:
         """All collections, each in a folder of its own."""
-        return self.table("documents", STORED_DOCUMENTS)
+        return Table(self.spark, f"{self.path}/documents", STORED_DOCUMENTS, group_by="coleccion")
 
     def collections(self, *names: str) -> DataFrame:
         """The documents of the named collections together. An absent collection is empty."""

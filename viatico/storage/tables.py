@@ -57,8 +57,9 @@ class Table:
     """A table at a path.
 
     With a ``schema``, written rows are matched to it by name and the table reads as empty before its
-    first write. ``notes`` given to a write are published together with its rows; jobs use them to
-    remember what they have already applied.
+    first write. With ``group_by``, each value of that column gets folders of its own and can be replaced
+    alone. ``notes`` given to a write are published together with its rows; jobs use them to remember what
+    they have already applied.
     """
 
     def __init__(
@@ -67,10 +68,12 @@ class Table:
         path: str,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        group_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.file_format = file_format
+        self.group_by = group_by
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
         self.path = str(self._root)
@@ -119,29 +122,28 @@ class Table:
         """
         current, rows = self.version(), self._conform(rows)
         folder = self._write(rows)
-        written = self._scan([folder.name], rows.schema, self.file_format)
+        written = self._scan(self._parts(folder), rows.schema, self.file_format)
         with folder.removed_on_error():
             findings = check(written) if check else None
-        self._commit(current, rows.schema, {**(notes or {}), **(findings or {})}, folders=[folder.name])
+        self._commit(current, rows.schema, {**(notes or {}), **(findings or {})}, folders=self._parts(folder))
         return written
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows by column name: omitted columns become null and an unknown column adds nothing."""
+        """Add rows by column name: omitted columns become null, and an unknown column refuses them all."""
         current = self.version()
         rows = conform(rows, StructType.fromJson(current.schema)) if current.schema else self._conform(rows)
         if current.patches:
             raise ValueError(f"{self.path} is maintained by key; use upsert")
-        self._commit(current, rows.schema, notes, folders=[*current.folders, self._write(rows).name])
+        self._commit(current, rows.schema, notes, folders=[*current.folders, *self._parts(self._write(rows))])
 
-    def replace_groups(self, rows: DataFrame, column: str) -> None:
-        """Replace, all at once, the groups of ``column`` that occur in the rows, and keep the others."""
+    def replace_groups(self, rows: DataFrame) -> None:
+        """Replace, all at once, the groups that occur in the rows, and keep the others."""
         current, rows = self.version(), self._conform(rows)
-        if not all("/group=" in name for name in current.folders):
-            raise ValueError(f"{self.path} was not written group by group")
-        folder = self._write(rows.withColumn("group", F.col(column)), partition_by=["group"])
-        written = [f"{folder.name}/{name}" for name in folder.children() if name.startswith("group=")]
-        newest = {name.rpartition("/")[2]: name for name in [*current.folders, *written]}
-        self._commit(current, rows.schema, None, folders=list(newest.values()))
+        if not (self.group_by and all(map(_group_of, current.folders))):
+            raise ValueError(f"{self.path} is not written group by group")
+        written = self._parts(self._write(rows))
+        kept = [name for name in current.folders if _group_of(name) not in map(_group_of, written)]
+        self._commit(current, rows.schema, current.notes, folders=[*kept, *written])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or update one row per non-null key, or delete it where a column ``DELETED`` is true.
@@ -189,12 +191,20 @@ class Table:
         untouched = rows.join(patches.select(key), key, "left_anti").select(schema.names)
         return untouched.unionByName(newest.where(~F.col(DELETED)).select(schema.names))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+    def _write(self, rows: DataFrame) -> OwnFolder:
+        groups = {"group": F.col(self.group_by)} if self.group_by else {}
+        writer = rows.withColumns(groups).write.partitionBy(*groups) if groups else rows.write
         folder = OwnFolder(self.spark, self._root, _FOLDER_PREFIX)
         with folder.removed_on_error():
-            rows.write.partitionBy(*partition_by).save(str(folder), self.file_format, ignoreNullFields=False)
+            writer.save(str(folder), self.file_format, ignoreNullFields=False)
         return folder
 
+    def _parts(self, folder: OwnFolder) -> list[str]:
+        """A written folder as a version lists it: whole, or group by group."""
+        if not self.group_by:
+            return [folder.name]
+        return list(filter(_group_of, (f"{folder.name}/{name}" for name in folder.children())))
+
     def _commit(self, current: Version, schema: StructType, notes: Notes | None, **layout) -> None:
         self._publish(Version(current.number + 1, schema.jsonValue(), self.file_format, notes=notes or {}, **layout))
 
@@ -208,6 +218,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(str(path))
 
 
+def _group_of(folder: str) -> str:
+    return folder.partition("/group=")[2]
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
