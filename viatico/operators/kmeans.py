@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatico.operators.ordered import SLICE, with_preceding, with_slice
+from viatico.operators.ordered import with_preceding, with_slice
+from viatico.storage.scratch import materialize
 
 Centre = tuple[float, ...]
 
@@ -68,11 +69,8 @@ def _rounded(values: Sequence[float]) -> Centre:
 def _equal_group_means(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
     """The means of ``k`` equally large groups by coordinate sum. Groups share the points at their border."""
     level = F.floor(reduce(add, map(F.col, coordinates)) / _SUM_STEP)
-    levels = (
-        with_slice(points.withColumn("level", level), F.col("level"))
-        .groupBy(SLICE, "level")
-        .agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in coordinates))
-    )
+    summary = [F.count("*").alias("n"), *(F.avg(name).alias(name) for name in coordinates)]
+    levels = with_slice(materialize(points.groupBy(level.alias("level")).agg(*summary)), F.col("level"))
     placed = with_preceding(levels, [], ["level"], F.col("n")).withColumn("group", F.explode(F.lit(list(range(k)))))
     size, group, start = F.col("total") / k, F.col("group"), F.col("preceding")
     overlap = F.least(start + F.col("n"), (group + 1) * size) - F.greatest(start, group * size)

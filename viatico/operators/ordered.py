@@ -40,7 +40,7 @@ def with_slice(rows: DataFrame, position: Column) -> DataFrame:
 def with_preceding(
     sliced: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of the whole group.
+    """Add ``preceding``, the weight of the group's strictly earlier rows, and ``total``, that of the whole group.
 
     The rows carry a ``SLICE`` that follows ``order``, and their group columns are not null.
     """
@@ -52,9 +52,9 @@ def with_preceding(
         (F.sum("size").over(group.orderBy(SLICE)) - F.col("size")).alias("_offset"),
         F.sum("size").over(group).alias("total"),
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    preceding = F.col("_offset") + F.sum(weight).over(so_far) - weight
-    return sliced.join(offsets, keys).withColumn("preceding", preceding).drop("_offset", SLICE)
+    in_slice = Window.partitionBy(*keys).orderBy(*order)
+    with_ties, ties = (F.sum(weight).over(in_slice.rangeBetween(start, 0)) for start in (Window.unboundedPreceding, 0))
+    return sliced.join(offsets, keys).withColumn("preceding", F.col("_offset") + with_ties - ties).drop("_offset")
 
 
 def with_row_number(rows: DataFrame, leading: Column, tie_break: Sequence[str], name: str) -> DataFrame:
@@ -63,16 +63,15 @@ def with_row_number(rows: DataFrame, leading: Column, tie_break: Sequence[str],
     return counted.select(*rows.columns, (F.col("preceding") + 1).alias(name))
 
 
-def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value.
+def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``n``, the rows of each group and non-null value. It is saved, so that the input is scanned only once."""
+    return materialize(rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n")))
 
-    ``n`` counts the rows with that value, ``preceding`` those with a lower one, and ``total`` all in the
-    group. Rows that already carry a ``SLICE`` of the value are not sketched again.
-    """
-    rows = rows.where(F.col(value).isNotNull())
-    sliced = rows if SLICE in rows.columns else with_slice(rows, F.col(value))
-    histogram = sliced.groupBy(*groups, SLICE, value).agg(F.count("*").alias("n"))
-    return with_preceding(histogram, groups, [value], F.col("n"))
+
+def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """The ``value_counts`` with ``preceding``, the group's rows of a lower value, and ``total``, all its rows."""
+    sliced = with_slice(value_counts(rows, groups, value), F.col(value))
+    return with_preceding(sliced, groups, [value], F.col("n"))
 
 
 def exact_quantiles(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viatico.functions.costs import flat_costs
 from viatico.functions.times import as_utc, utc_date
 from viatico.operators.columns import filter_nonempty_key, filter_not_null, with_stripped_key
-from viatico.operators.ordered import exact_quantiles, with_slice
+from viatico.operators.ordered import exact_quantiles
 from viatico.operators.periods import state_periods
 from viatico.plans.extracts import Extracts
 from viatico.plans.integration import COUNT_COLUMNS, line_up, source_rows, unique_matches
@@ -86,7 +86,7 @@ def edit_delays(changes: DataFrame) -> DataFrame:
     delay = (F.unix_seconds("received_at") - F.unix_seconds("changed_at")).alias("delay")
     edits = changes.select("change_id", "fuente", delay)
     shares = {f"p{percent}_seconds": Fraction(percent, 100) for percent in (50, 90, 99, 100)}
-    quantiles = exact_quantiles(with_slice(edits, F.col("delay")).distinct(), ["fuente"], "delay", shares)
+    quantiles = exact_quantiles(edits.distinct(), ["fuente"], "delay", shares)
     return quantiles.withColumnRenamed("n_values", "n_changes")
 
 

@@ -7,7 +7,7 @@ from viatico.functions.costs import daily_total, tier_columns
 from viatico.functions.numbers import round_measure
 from viatico.operators.columns import filter_not_null, stack
 from viatico.operators.neighbours import nearest_neighbours
-from viatico.operators.ordered import value_positions, with_slice
+from viatico.operators.ordered import value_counts, with_preceding, with_slice
 from viatico.operators.ranking import top_per_group
 from viatico.schemas import PRICE, RATE, TIERS
 from viatico.storage.scratch import materialize
@@ -32,13 +32,13 @@ def purchasing_power_ranking(warehouse: DataFrame) -> DataFrame:
     priced = filter_not_null(warehouse, tier_columns("promedio")).where(F.col(PRICE) > 0)
     # In a struct, a null continent is a group like any other.
     countries = priced.select("pais", "continente", F.struct("continente").alias("group"), burgers)
-    sliced = with_slice(countries, F.col("big_macs_per_day"))
+    counts = with_slice(value_counts(countries, ["group"], "big_macs_per_day"), F.col("big_macs_per_day"))
 
-    def ranks(groups: list[str], name: str) -> DataFrame:
-        positions = value_positions(sliced, groups, "big_macs_per_day")
-        return positions.select(*groups, "big_macs_per_day", (F.col("preceding") + 1).alias(name))
+    def with_rank(rows: DataFrame, groups: list[str], name: str) -> DataFrame:
+        counted = with_preceding(rows, groups, ["big_macs_per_day"], F.col("n"))
+        return counted.select(*rows.columns, (F.col("preceding") + 1).alias(name))
 
-    lookup = materialize(ranks(["group"], "group_rank").join(ranks([], "world_rank"), "big_macs_per_day"))
+    lookup = materialize(with_rank(with_rank(counts, [], "world_rank"), ["group"], "group_rank"))
     continent_rank = F.when(F.col("continente").isNotNull(), F.col("group_rank")).alias("continent_rank")
     ranked = countries.join(lookup, ["group", "big_macs_per_day"], "left")
     return ranked.select("pais", "continente", "big_macs_per_day", "world_rank", continent_rank)
