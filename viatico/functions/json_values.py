@@ -1,6 +1,7 @@
 """Typed access to schemaless JSON, keeping an absent member apart from a null one.
 
-``from_json`` loses that difference and turns 5 into '5'. Variants keep both.
+``from_json`` loses that difference and turns 5 into '5'. Variants keep both but are slower, so
+``with_plain_json`` picks out the texts for which ``from_json`` is enough.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.schemas import FLAG, TEXT, struct_of
 
-# Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
-# as the first element of an array: it is one whole value only if this marker comes out second.
+# Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed inside an
+# envelope, with this marker after it: the text is one whole value only if the marker comes out next.
 _END_MARKER = "end of the enclosed text"
 _END_MEMBER = f'"{_END_MARKER}":true'
 
@@ -78,7 +79,7 @@ def strict_from_json(text: Column, schema: StructType) -> Column:
 
 
 def is_one_json_value(text: Column) -> Column:
-    """Whether a text of any size is exactly one JSON value: it must do both as a member and as one element."""
+    """Whether a text of any size is exactly one JSON value, which fits both as a member and as one element."""
     as_member = enclose('{"skipped":', text, f",{_END_MEMBER}}}")
     # Only the marker is left when the null fields, and so the absence of an error, are not written.
     found = F.to_json(strict_from_json(as_member, struct_of(**{_END_MARKER: FLAG})), {"ignoreNullFields": "true"})

@@ -116,7 +116,7 @@ def medians_per_key(rows: DataFrame, key: str, measures: Sequence[str], small: i
         .unpivot(key, list(measures), "measure", "values")
     )
     n = F.size("values")
-    middle = (F.get("values", F.shiftright(n - 1, 1)) + F.get("values", F.shiftright(n, 1))) / 2
+    middle = (F.get("values", ((n - 1) / 2).cast("int")) + F.get("values", (n / 2).cast("int"))) / 2
     ordinary = lists.where(n > 0).select(key, "measure", n.cast("bigint").alias("n_values"), middle.alias("median"))
     if hot_keys.isEmpty():
         return ordinary

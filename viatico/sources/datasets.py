@@ -42,6 +42,7 @@ class DataFolder:
     def scan(self, name: str) -> DataFrame:
         """A dataset as it is stored. Fails if it is absent or lacks a column."""
         if name in _COLLECTIONS_OF and self._store.documents.exists():
+            # In a store, the order of insertion is that of the files and then of the positions within them.
             rows = self._store.collections(*_COLLECTIONS_OF[name]).withColumn("pos", F.struct("file_id", "pos"))
         else:
             rows = read_table(self.spark, self.path_of(name))
