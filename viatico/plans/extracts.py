@@ -107,7 +107,9 @@ def inspect_costs(docs: DataFrame, column: str = "doc", read_number: NumberReade
         .when(reduce(or_, (_is_other_than_object(costs[name]) for name in CATEGORIES)), "bad_category")
     )
     population = resolve_field(doc, POPULATION_MEMBER, lambda value: value.cast("string"))
-    rows = rows.withColumns({"_population": population, "_amounts": costs.cast(nested_costs(TEXT).simpleString())})
+    texts = {"poblacion": population, **flat_costs(F.col("_amounts"))}
+    numbers = F.when(doc.is_object(), F.transform(F.array(*texts.values()), read_number))
+    rows = rows.withColumn("_amounts", costs.cast(nested_costs(TEXT).simpleString())).withColumn("_numbers", numbers)
     return rows.select(
         *docs.columns,
         reason.alias("reason"),
@@ -116,8 +118,7 @@ def inspect_costs(docs: DataFrame, column: str = "doc", read_number: NumberReade
             resolve_field(doc, spellings, JsonValue.any_text, default="").alias(name)
             for name, spellings in TEXT_MEMBERS.items()
         ),
-        read_number(F.col("_population")).alias("poblacion"),
-        *(read_number(text).alias(name) for name, text in flat_costs(F.col("_amounts")).items()),
+        *(F.col("_numbers")[index].alias(name) for index, name in enumerate(texts)),
     )
 
 
