@@ -1,19 +1,22 @@
 """Typed access to schemaless JSON, keeping an absent member apart from a null one.
 
 ``from_json`` loses that difference and turns 5 into '5'. Variants keep both but are slower, so
-``with_plain_json`` picks out the texts for which ``from_json`` is enough.
+``with_plain_json`` picks out the texts for which ``from_json`` is enough. A text that Spark does not turn
+into a variant, being too large, too deep or repeating a name, gets a second reading by ``json_tokens``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from viatico.functions.numbers import parse_double
+from viatico.functions.json_tokens import JsonNode, object_text, read_slowly
+from viatico.functions.numbers import DECIMAL, parse_double
 from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.schemas import FLAG, TEXT, struct_of
@@ -23,6 +26,11 @@ from viatico.schemas import FLAG, TEXT, struct_of
 _END_MARKER = "end of the enclosed text"
 _END_MEMBER = f'"{_END_MARKER}":true'
 
+# Every scalar this long fits a variant.
+_SHORT_SCALAR = 500
+
+_SECOND_READING = struct_of(outline=TEXT, texts=MapType(TEXT, TEXT), names=ArrayType(TEXT))
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -30,6 +38,7 @@ class JsonValue:
 
     text: Column
     parsed: Column
+    second_reading: Column
     path: str = ""
 
     def __getitem__(self, name: str) -> JsonValue:
@@ -48,28 +57,78 @@ class JsonValue:
 
     def member_names(self) -> Column:
         """The sorted member names of an object, else null."""
-        return F.map_keys(self.cast("map<string,struct<>>"))
+        names = F.map_keys(self.cast("map<string,struct<>>"))
+        return names if self.path else F.coalesce(self.second_reading["names"], names)
 
     def string(self) -> Column:
         """The value of a JSON string, else null. Strings alone convert to binary."""
-        return self.cast("binary").cast("string")
+        return F.when(self.cast("binary").isNotNull(), self.literal())
+
+    def literal(self) -> Column:
+        """A string's value, or any other non-null value written out in some way."""
+        return F.coalesce(self.second_reading["texts"][self.path], self.cast("string"))
 
     def any_text(self) -> Column:
         """A string's value, or the compact JSON text of any other non-null value."""
-        return F.coalesce(self.string(), F.get_json_object(self.text, f"${self.path}"))
+        string, compact = self.cast("binary").cast("string"), F.get_json_object(self.text, f"${self.path}")
+        return F.coalesce(self.second_reading["texts"][self.path], string, compact)
 
     def number(self) -> Column:
         """The value of a JSON number, else null."""
-        return F.when(self.string().isNull(), parse_double(self.cast("string")))
+        return F.when(self.cast("binary").isNull(), parse_double(self.literal()))
 
 
-def with_parsed_json(rows: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
-    """Parse a text column once per row. The root is absent unless the text is exactly one JSON value."""
+def with_parsed_json(rows: DataFrame, column: str, paths: Iterable[Sequence[str]] = ()) -> tuple[DataFrame, JsonValue]:
+    """Parse a text column once per row. The root is absent unless the text is exactly one JSON value.
+
+    ``paths`` lists the members that will be read. A second reading keeps no others.
+    """
     enclosed = F.try_parse_json(enclose("[", column, f',"{_END_MARKER}"]'))
     is_whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END_MARKER
     rows = rows.withColumn("_enclosed", enclosed)
-    rows = with_column_once(rows, "_parsed", F.when(is_whole, F.col("_enclosed")))
-    return rows.drop("_enclosed"), JsonValue(F.col(column), F.col("_parsed"))
+    rows = with_column_once(rows, "_first", F.when(is_whole, F.col("_enclosed"))).drop("_enclosed")
+    rows = rows.withColumn("_second", _second_reading(F.when(F.col("_first").isNull(), F.col(column)), paths))
+    rows = with_column_once(rows, "_parsed", F.coalesce("_first", F.parse_json("_second.outline")))
+    return rows.drop("_first"), JsonValue(F.col(column), F.col("_parsed"), F.col("_second"))
+
+
+def _second_reading(text: Column, paths: Iterable[Sequence[str]]) -> Column:
+    """An ``outline`` that fits a variant, the whole ``texts`` of the values at the paths, and the root's ``names``."""
+    wanted = {}
+    for path in paths:
+        branch = wanted
+        for name in path:
+            branch = branch.setdefault(name, {})
+
+    def outline(node: JsonNode, branches: dict, path: str, texts: dict) -> str:
+        if path and not branches:
+            texts[path] = node.as_text()
+        if node.opener == "{":
+            found = [(name, member) for name, member in node.members().items() if name in branches]
+            return object_text({name: outline(at, branches[name], f"{path}['{name}']", texts) for name, at in found})
+        if node.opener == "[":
+            return "[]"
+        if len(node.compact) <= _SHORT_SCALAR:
+            return node.compact
+        # Of a long scalar the outline keeps the type and the numeric value, if it has one.
+        number = repr(float(node.as_text())) if re.fullmatch(DECIMAL, node.as_text(), re.ASCII) else ""
+        number = number.replace("inf", "1e999")
+        return f'"{number}"' if node.opener == '"' else number
+
+    def read(root: JsonNode) -> dict:
+        texts, names = {}, sorted(root.members()) if root.opener == "{" else None
+        return {"outline": f"[{outline(root, wanted, '', texts)}]", "texts": list(texts.items()), "names": names}
+
+    return read_slowly(text, read, _SECOND_READING)
+
+
+def member_names_in_order(text: Column) -> Column:
+    """The member names of an object as they are written, else null."""
+    names = F.json_object_keys(text)
+    unread = F.when(names.isNull(), text)
+    return F.coalesce(
+        names, read_slowly(unread, lambda root: list(root.members()) if root.opener == "{" else None, ArrayType(TEXT))
+    )
 
 
 def strict_from_json(text: Column, schema: StructType) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal floats.
-_DECIMAL_LITERAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_DECIMAL_LITERAL = rf"\A{DECIMAL}\z"
 _INTEGER_LITERAL = r"\A[+-]?+\d++\z"
 
 # Digits beyond this place are noise from binary arithmetic.

@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from viatico.functions.json_values import with_parsed_json
+from viatico.functions.json_tokens import JsonNode, object_text, read_slowly
+from viatico.functions.json_values import member_names_in_order, with_parsed_json
 from viatico.operators.columns import union_by_name
 from viatico.operators.keys import repeated_positions
+from viatico.schemas import TEXT
 from viatico.session import run_concurrently
 from viatico.sources.json_files import file_statuses, only_documents, unwrap_files, without_id
 from viatico.storage.scratch import Scratch
@@ -19,7 +21,7 @@ DOCUMENT_KEY = ["coleccion", "given_id"]
 ORIGIN = ["file_id", "doc_no"]
 
 # Text that could spell the member name `_id`, plainly or with escapes.
-_MAY_NAME_ID = r"_id|\\u00(?:5[fF]|6[49])"
+_MAY_NAME_ID = r"\"_id\"|\\u00(?:5[fF]|6[49])"
 
 
 def load_document_collections(files: DataFrame, store: Store) -> DataFrame:
@@ -39,8 +41,12 @@ def load_document_collections(files: DataFrame, store: Store) -> DataFrame:
             lambda: table.report("repeated_ids").replace(repeated),
             lambda: table.report("files").replace(file_statuses(unwrapped)),
         )
-    outcomes = table.report("collections").replace(collection_outcomes(table.read(), statuses, rejects))
-    n_skipped, n_rejected = outcomes.agg(F.sum("n_skipped_files"), F.sum("n_rejected")).first()
+    totals = Observation()
+    observed = collection_outcomes(table.read(), statuses, rejects).observe(
+        totals, F.sum("n_skipped_files").alias("skipped"), F.sum("n_rejected").alias("rejected")
+    )
+    outcomes = table.report("collections").replace(observed)
+    n_skipped, n_rejected = totals.get["skipped"], totals.get["rejected"]
     if n_skipped or n_rejected:
         log.warning("skipped %d files and rejected %d repeated ids; see %s/reports", n_skipped, n_rejected, table.path)
     return outcomes
@@ -48,10 +54,14 @@ def load_document_collections(files: DataFrame, store: Store) -> DataFrame:
 
 def import_collections(docs: DataFrame, store: Store) -> None:
     """Take over the collections of another document store, given as ``coleccion``, ``_id``, ``pos``, ``doc``."""
+
+    def cut_id(root: JsonNode) -> str | None:
+        members = root.members()
+        return object_text({name: value.compact for name, value in members.items()}) if members.pop("_id", 0) else None
+
     text = F.col("doc")
-    rows, suspect = with_parsed_json(docs.withColumn("suspect", F.when(text.rlike(_MAY_NAME_ID), text)), "suspect")
-    bare = F.when(suspect["_id"].is_present(), without_id(F.get_json_object(text, "$"))).otherwise(text)
-    stored = rows.select("coleccion", "_id", F.lit(False).alias("id_generated"), "pos", bare.alias("doc"))
+    bare = F.coalesce(read_slowly(F.when(text.rlike(_MAY_NAME_ID), text), cut_id, TEXT), text)
+    stored = docs.select("coleccion", "_id", F.lit(False).alias("id_generated"), "pos", bare.alias("doc"))
     store.documents.replace_groups(stored)
 
 
@@ -69,7 +79,7 @@ def as_stored(documents: DataFrame) -> DataFrame:
         F.col("given_id").isNull().alias("id_generated"),
         "file_id",
         F.col("doc_no").alias("pos"),
-        without_id(F.col("doc")).alias("doc"),
+        without_id(F.col("doc"), F.col("given_id")).alias("doc"),
     )
 
 
@@ -92,8 +102,8 @@ def collection_outcomes(stored: DataFrame, statuses: DataFrame, rejects: DataFra
     position = F.struct("file_id", "pos", "_id")
     starts = [start for _, start in stored.groupBy("coleccion").agg(F.min(position)).collect()]
     near_start = F.col("pos").isin([start.pos for start in starts]) & F.col("_id").isin([start._id for start in starts])
-    fields = F.array_join(F.json_object_keys(F.min_by("doc", position)), ",")
-    firsts = stored.where(near_start).groupBy("coleccion").agg(fields.alias("first_fields"))
+    firsts = stored.where(near_start).groupBy("coleccion").agg(F.min_by("doc", position).alias("doc"))
+    firsts = firsts.select("coleccion", F.array_join(member_names_in_order(F.col("doc")), ",").alias("first_fields"))
     status = F.when(F.col("n_skipped_files") < F.col("n_files"), "replaced").otherwise("kept")
     return collection_totals(stored, statuses, rejects).withColumn("status", status).join(firsts, "coleccion", "left")
 

@@ -1,18 +1,20 @@
 """What the schemaless collections actually contain, to expose drift before it breaks an extract."""
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from viatico.functions.json_tokens import JsonNode, read_slowly
 from viatico.functions.json_values import with_parsed_json
 from viatico.functions.numbers import parse_double
 from viatico.functions.text import strip_key
-from viatico.operators.columns import filter_nonempty_key, filter_not_null, union_by_name
+from viatico.operators.columns import filter_not_null, union_by_name
 from viatico.operators.joins import join_same_key
 from viatico.plans.extracts import Sources, accepted, flatten_prices, inspect_costs
-from viatico.schemas import COST_COLUMNS, PRICE
+from viatico.schemas import COST_COLLECTIONS, COST_COLUMNS, PRICE, TEXT, struct_of
+
+# Spark infers a schema recursively, which is safe for a document with no more containers than this.
+_FEW_CONTAINERS = 100
 
 
 def collection_sizes(docs: DataFrame, collections: tuple[str, ...]) -> DataFrame:
@@ -43,12 +45,14 @@ def field_listing(docs: DataFrame) -> DataFrame:
 def document_schema_profile(docs: DataFrame) -> DataFrame:
     """Every path through nested objects, with each JSON type found there and the documents that have it.
 
-    Spark first groups the documents by their inferred schema, so only one of each shape is walked.
+    Spark first groups the documents by their inferred schema, so only one of each shape is walked. An unusually
+    large or deep document is a shape of its own.
     """
     rows, doc = with_parsed_json(docs, "doc")
+    is_usual = doc.second_reading.isNull() & (F.regexp_count("doc", F.lit(r"[{\[]")) <= _FEW_CONTAINERS)
     shapes = (
         rows.where(doc.is_object())
-        .groupBy("coleccion", F.schema_of_variant(doc.cast("variant")))
+        .groupBy("coleccion", F.when(is_usual, F.schema_of_variant(doc.cast("variant"))).otherwise(F.sha2("doc", 256)))
         .agg(F.count("*").alias("n"), F.any_value("doc").alias("example"))
     )
     return (
@@ -74,27 +78,22 @@ def unusable_numbers(sources: Sources) -> DataFrame:
 
 
 def misfiled_documents(costs: DataFrame) -> DataFrame:
-    """The cost rows that name a continent other than their collection's, ignoring case and accents."""
-    placed = filter_nonempty_key(costs, "continente").select("coleccion", "_id", "pais", "continente")
-    return placed.where(F.collate(strip_key("continente"), "UNICODE_CI_AI") != F.col("coleccion"))
+    """The cost rows whose continent is that of another collection, ignoring padding, case and accents."""
+    named = F.collate(strip_key("continente"), "UNICODE_CI_AI")
+    elsewhere = named.isin(*COST_COLLECTIONS) & (named != F.col("coleccion"))
+    return costs.where(elsewhere).select("coleccion", "_id", "pais", "continente")
 
 
 def _typed_paths(doc: str) -> Column:
     """The distinct paths and types of a JSON object, to any depth, which no built-in function reaches."""
-    json_types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    entry = pa.struct([("field_path", pa.string()), ("json_type", pa.string())])
+    json_types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-    def walk(text: str) -> list[tuple[bytes, str]]:
-        found, pending = set(), list(json.loads(text).items())
+    def walk(root: JsonNode) -> list[tuple[str, str]]:
+        found, pending = set(), list(root.members().items())
         while pending:
             path, value = pending.pop()
-            found.add((path.encode(errors="replace"), json_types.get(type(value), "number")))
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{name}", member) for name, member in value.items())
+            found.add((path, json_types.get(value.opener, "number")))
+            pending.extend((f"{path}.{name}", member) for name, member in value.members().items())
         return list(found)
 
-    @F.arrow_udf("array<struct<field_path:string,json_type:string>>")
-    def walk_all(texts: pa.Array) -> pa.Array:
-        return pa.array([walk(text) for text in texts.to_pylist()], pa.list_(entry))
-
-    return walk_all(doc)
+    return read_slowly(F.col(doc), walk, ArrayType(struct_of(field_path=TEXT, json_type=TEXT)))

@@ -15,7 +15,7 @@ from viatico.functions.json_values import JsonValue, resolve_field, with_parsed_
 from viatico.functions.numbers import parse_double
 from viatico.functions.text import strip_key
 from viatico.operators.columns import filter_not_null, normalize_headers, select_required, with_column_once
-from viatico.schemas import CATEGORIES, PRICE, RATE, REAL, TEXT, nested_costs, struct_of
+from viatico.schemas import CATEGORIES, PRICE, RATE, REAL, TEXT, TIERS, nested_costs, struct_of, tier_member
 
 # Member names in the documents. Of several spellings, the first that is present wins.
 COUNTRY_MEMBER = ("país", "pais")
@@ -31,6 +31,12 @@ _PLAIN_COSTS = struct_of(
     **{COSTS_MEMBER: nested_costs(REAL)},
 )
 
+_COST_PATHS = [
+    *([name] for name in _PLAIN_COSTS.names),
+    *([COSTS_MEMBER, category, tier_member(tier)] for category in CATEGORIES for tier in TIERS),
+]
+_PRICE_PATHS = [[name] for name in (*COUNTRY_MEMBER, PRICE)]
+
 # Read as text, a value that is no string comes out as JSON, which starts like this.
 _MAY_BE_NO_STRING = r'\A(?:[-\d"\[{]|true|false)'
 
@@ -99,14 +105,14 @@ def flatten_costs(docs: DataFrame) -> DataFrame:
 
 def inspect_costs(docs: DataFrame, column: str = "doc", read_number: NumberReader = parse_double) -> DataFrame:
     """``flatten_costs`` member by member, which copes with any text in the column."""
-    rows, doc = _with_country(docs, column)
+    rows, doc = _with_country(docs, column, _COST_PATHS)
     costs = doc[COSTS_MEMBER]
     reason = (
         _unusable(doc)
         .when(_is_other_than_object(costs), "bad_costs")
         .when(reduce(or_, (_is_other_than_object(costs[name]) for name in CATEGORIES)), "bad_category")
     )
-    population = resolve_field(doc, POPULATION_MEMBER, lambda value: value.cast("string"))
+    population = resolve_field(doc, POPULATION_MEMBER, JsonValue.literal)
     texts = {"poblacion": population, **flat_costs(F.col("_amounts"))}
     numbers = F.when(doc.is_object(), F.transform(F.array(*texts.values()), read_number))
     rows = rows.withColumn("_amounts", costs.cast(nested_costs(TEXT).simpleString())).withColumn("_numbers", numbers)
@@ -127,9 +133,9 @@ def flatten_prices(docs: DataFrame, keep_empty: bool = False, read_number: Numbe
 
     A document without a name is malformed unless ``keep_empty``. One without a usable price is not.
     """
-    rows, doc = _with_country(docs)
+    rows, doc = _with_country(docs, "doc", _PRICE_PATHS)
     reason = _unusable(doc) if keep_empty else _unusable(doc).when(F.col("pais") == "", "blank_country")
-    price = read_number(doc[PRICE].cast("string"))
+    price = read_number(doc[PRICE].literal())
     return rows.select(*docs.columns, reason.alias("reason"), "pais", price.alias(PRICE))
 
 
@@ -157,9 +163,9 @@ def _first_of(plain: Column, spellings: tuple[str, ...], default: str | None = N
     return F.coalesce(*(plain[name] for name in spellings), F.lit(default))
 
 
-def _with_country(docs: DataFrame, column: str = "doc") -> tuple[DataFrame, JsonValue]:
+def _with_country(docs: DataFrame, column: str, paths: list[list[str]]) -> tuple[DataFrame, JsonValue]:
     """Parse the documents and add ``pais``: '' if they name no country, null if it is no string."""
-    rows, doc = with_parsed_json(docs, column)
+    rows, doc = with_parsed_json(docs, column, paths)
     country = strip_key(resolve_field(doc, COUNTRY_MEMBER, JsonValue.string, default=""))
     return with_column_once(rows, "pais", country), doc
 

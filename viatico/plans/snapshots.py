@@ -48,7 +48,7 @@ def snapshot_sources(records: DataFrame, snapshot_id: int) -> SourceFrames:
 
 
 def line_up_snapshots(notices: DataFrame, records: DataFrame) -> DataFrame:
-    """The line-up of every announced snapshot, by ``snapshot_id`` and name, in one pass."""
+    """The line-up of every announced snapshot, by ``snapshot_id`` and name. Each source is one filtered scan."""
     ageing, cost_docs, price_docs = _by_source(records.join(notices, "snapshot_id", "left_semi"))
     extracts = Extracts(ageing, accepted(flatten_costs(cost_docs)), accepted(flatten_prices(price_docs)))
     return line_up(source_rows(extracts, keep=["snapshot_id"]), ["snapshot_id", "pais"])
@@ -131,7 +131,7 @@ def _by_source(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     source = F.col("fuente")
     carried = [name for name in records.columns if name not in ("fuente", "doc")]
     docs = records.select(*carried, source.alias("coleccion"), F.lit(None).cast("string").alias("_id"), "doc")
-    rows, doc = with_parsed_json(records.where(source == AGEING_SOURCE), "doc")
+    rows, doc = with_parsed_json(records.where(source == AGEING_SOURCE), "doc", [["nombre_pais"], [RATE]])
     ageing = rows.select(
         *carried, strip_key(doc["nombre_pais"].string()).alias("nombre_pais"), doc[RATE].number().alias(RATE)
     )

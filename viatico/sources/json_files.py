@@ -3,57 +3,86 @@
 An array holds the documents itself. An object holds them in its first array-valued member, in written
 order; if it has none, it is the only document. A file gives all its documents or none.
 
-Files are read with ``from_json`` and not as variants, whose size is limited.
+Spark's parser reads a file if it can do so without loss. Any file from which it gets no documents, for whatever
+reason, is judged by ``json_tokens`` instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from viatico.functions.json_values import is_one_json_value, strict_from_json
+from viatico.functions.json_tokens import JsonNode, object_text, read_slowly
+from viatico.functions.json_values import is_one_json_value, member_names_in_order, strict_from_json
 from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.operators.keys import repeats_per_file
-from viatico.schemas import struct_of
+from viatico.schemas import TEXT, struct_of
 
 # The opening quote of a string that starts with a bracket, plain or escaped.
 _STRING_LIKE_A_LIST = r'"(?=\[|\\u005[bB])'
 
+# A double keeps any decimal of 15 digits whose exponent has two.
+_DECIMAL_BEYOND_A_DOUBLE = r"[:,\[]\s*+-?+(?=\d++[.eE])(?:[\d.]{17}|\d{16}|[\d.]++[eE][+-]?+\d{3})"
+
 # An `_id` that is the first member of a compactly written document, and a scalar.
 _LEADING_ID = r'\A\{"_id":(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++),?'
 
+_READING = struct_of(status=TEXT, documents=ArrayType(struct_of(doc=TEXT, given_id=TEXT)))
+
 
 def unwrap_files(files: DataFrame) -> DataFrame:
     """One row per document: ``file_id``, ``coleccion``, ``status``, ``doc_no``, ``given_id`` and ``doc``.
 
     A file that gives no document keeps one row, with a null ``doc_no`` and a status that tells why:
-    'missing', 'invalid', 'empty' or 'not_documents'. All other rows have the status 'loaded'.
+    'missing', 'not_utf8', 'invalid', 'empty' or 'not_documents'. All other rows have the status 'loaded'.
     """
-    text, listed = F.col("file_text"), F.col("_listed")
-    rows = with_column_once(files, "_listed", F.when(is_one_json_value(text), _document_list(text)))
-    # Read as empty structs, the elements are skipped quickly, and any that is no object fails or is null.
-    outline = strict_from_json(enclose('{"all":', listed, "}"), struct_of(all=ArrayType(struct_of())))
-    rows = with_column_once(rows, "_outline", F.when(listed.isNotNull(), outline))
-    status = (
-        F.when(text.isNull(), "missing")
-        .when(listed.isNull(), "invalid")
-        .when(F.col("_outline.error").isNotNull() | F.exists("_outline.all", F.isnull), "not_documents")
-        .when(F.size("_outline.all") == 0, "empty")
-        .otherwise("loaded")
-    )
-    documents = F.when(F.col("status") == "loaded", F.from_json(listed, "array<string>"))
+    text, listed, quick = F.col("file_text"), F.col("_listed"), F.col("_quick")
+    unreadable = F.when(text.isNull(), "missing").when(~F.is_valid_utf8(text), "not_utf8")
+    is_plain = F.col("status").isNull() & ~text.rlike(_DECIMAL_BEYOND_A_DOUBLE) & is_one_json_value(text)
+    rows = with_column_once(files.withColumn("status", unreadable), "_listed", F.when(is_plain, _document_list(text)))
+    rows = with_column_once(rows, "_quick", F.when(_holds_only_objects(listed), F.from_json(listed, "array<string>")))
+    careful = _read_carefully(F.when(quick.isNull() & F.col("status").isNull(), text)).alias("_careful")
+
+    status = F.coalesce("status", F.when(quick.isNotNull(), "loaded"), "_careful.status", F.lit("invalid"))
+    no_ids = F.array().cast("array<string>").alias("given_id")
+    documents = F.coalesce(F.arrays_zip(quick.alias("doc"), no_ids), "_careful.documents")
     file_columns = ["file_id", "coleccion", "status"]
-    exploded = rows.withColumn("status", status).select(
-        *file_columns, F.posexplode_outer(documents).alias("index", "doc")
-    )
-    return exploded.select(
+    judged = rows.select(*file_columns, quick, careful).withColumn("status", status)
+    return judged.select(*file_columns, F.posexplode_outer(documents)).select(
         *file_columns,
-        (F.col("index") + 1).cast("bigint").alias("doc_no"),
-        F.get_json_object("doc", "$._id").alias("given_id"),
-        "doc",
+        (F.col("pos") + 1).cast("bigint").alias("doc_no"),
+        F.coalesce("col.given_id", F.get_json_object("col.doc", "$._id")).alias("given_id"),
+        "col.doc",
+    )
+
+
+def _holds_only_objects(listed: Column) -> Column:
+    """Whether a JSON array has elements and all are objects. Read as empty structs, they are skipped quickly."""
+    outline = strict_from_json(enclose('{"all":', listed, "}"), struct_of(all=ArrayType(struct_of())))
+    return F.exists(
+        F.array(outline),
+        lambda found: found["error"].isNull() & (F.size(found["all"]) > 0) & ~F.exists(found["all"], F.isnull),
     )
 
 
+def _read_carefully(text: Column) -> Column:
+    """The status and documents of a valid file. Each document's ``_id`` comes first, where it is easily cut out."""
+
+    def document(node: JsonNode) -> dict:
+        members = node.members()
+        texts = {name: members[name].compact for name in sorted(members, key=lambda name: name != "_id")}
+        return {"doc": object_text(texts), "given_id": members["_id"].as_text() if "_id" in members else None}
+
+    def read(root: JsonNode) -> dict:
+        holder = next((node for node in [root, *root.members().values()] if node.opener == "["), None)
+        elements = list(holder.children()) if holder else [root] * (root.opener == "{")
+        if any(element.opener != "{" for element in elements):
+            return {"status": "not_documents"}
+        return {"status": "loaded", "documents": list(map(document, elements))} if elements else {"status": "empty"}
+
+    return read_slowly(text, read, _READING)
+
+
 def _document_list(text: Column) -> Column:
     """The JSON array that holds the documents of a valid file."""
 
@@ -95,10 +124,10 @@ def load_outcomes(unwrapped: DataFrame) -> DataFrame:
 
 def count_fields(doc: Column) -> Column:
     """The number of distinct top-level members other than ``_id`` in a document of ``unwrap_files``."""
-    return F.array_size(F.array_except(F.json_object_keys(doc), F.lit(["_id"])))
+    return F.array_size(F.array_except(member_names_in_order(doc), F.lit(["_id"])))
 
 
-def without_id(doc: Column) -> Column:
+def without_id(doc: Column, given_id: Column) -> Column:
     """A document of ``unwrap_files`` without its top-level ``_id``.
 
     The id nearly always comes first and is cut out of the text. Otherwise the document is put together again
@@ -112,9 +141,11 @@ def without_id(doc: Column) -> Column:
     strings = F.try_parse_json(doc).try_cast("map<string,binary>")
     members = F.map_values(F.map_zip_with(F.from_json(doc, "map<string,string>"), strings, write_member))
     rebuilt = enclose("{", F.array_join(members, ","), "}")
+    opening = enclose('{"_id":', given_id, "")
     return (
         F.when(~doc.contains('"_id":'), doc)
         .when(doc.rlike(_LEADING_ID), F.regexp_replace(doc, _LEADING_ID, "{"))
+        .when(doc.startswith(opening), enclose("{", F.ltrim(F.substr(doc, F.length(opening) + 1), F.lit(",")), ""))
         .otherwise(F.coalesce(rebuilt, doc))
     )
 
