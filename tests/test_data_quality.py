@@ -30,13 +30,20 @@ def test_repairs_leave_similar_countries_that_join_alone(spark):
 
 
 def test_typos_chain_into_one_cluster_and_long_names_are_compared_whole(spark):
-    long = "Larga" * 400
+    long = "Larga" * 12_000
     names = frame(spark, "pais string", [(name,) for name in ["abc", " ABD", "xbd", "ba", None, " ", long, long + "s"]])
     clusters = [["ABD", "abc", "xbd"], ["ba"], [long, long + "s"]]
     expected = [(name, cluster[0], len(cluster)) for cluster in clusters for name in cluster]
     assert_rows(country_names.name_clusters([names]), expected)
 
 
+def test_very_long_names_are_matched_without_carrying_their_text(spark):
+    long = "".join(f"ñ{number}" for number in range(12_000))
+    typo = long[:30_000] + long[30_001:]
+    suggestions = country_names.name_match_suggestions(extracts_of(spark, [(long, typo, long)]))
+    assert tuples(suggestions) == [(long, "prices", typo, 1, 1)]
+
+
 def test_the_schema_profile_reaches_any_width_and_depth(spark):
     wide = {f"member {number:03}": number for number in range(300)}
     deep = None

@@ -60,18 +60,17 @@ def header_name(text: Column) -> Column:
 def fold_name(name: Column | str) -> Column:
     """A name without case, accents or Unicode form: decomposed, marks dropped, lower-cased.
 
-    Spark has no Unicode normalisation, so this is an Arrow UDF. It is defined in here so that it
-    travels with the plan and the workers need not have the package installed.
+    Spark has no Unicode normalisation, so names that are not ASCII go to an Arrow UDF. It is defined in here so
+    that it travels with the plan and the workers need not have the package installed.
     """
 
-    def fold(text: str) -> str:
-        if not text.isascii():
-            decomposed = unicodedata.normalize("NFD", text)
-            text = "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))
-        return text.lower()
-
     @F.arrow_udf("string")
-    def fold_all(names: pa.Array) -> pa.Array:
-        return pa.array([text and fold(text) for text in names.to_pylist()], pa.string())
-
-    return fold_all(name)
+    def fold(names: pa.Array) -> pa.Array:
+        decomposed = [text and unicodedata.normalize("NFD", text) for text in names.to_pylist()]
+        letters = set().union(*filter(None, decomposed))
+        marks = {ord(letter): None for letter in letters if unicodedata.category(letter).startswith("M")}
+        return pa.array([text and text.translate(marks).lower() for text in decomposed], pa.string())
+
+    name = F.col(name) if isinstance(name, str) else name
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.when(is_ascii, F.lower(name)).otherwise(fold(F.when(~is_ascii, name)))

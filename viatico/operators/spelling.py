@@ -5,23 +5,25 @@ The signatures of 'peru' are the text itself and what is left without one charac
 insertion if one of them is a signature of the other. Distinct texts are grouped by signature, and a group
 is only counted or linked to its least member. It cannot be hot: its texts differ from the signature by one
 character, so there are no more of them than places times letters.
+
+Time and shuffle are linear in the length of a text: a signature is a pair of running hashes, and it travels with
+numbers that stand for the texts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viatico.operators.joins import splittable
+from viatico.storage.scratch import materialize
 
-# A signature is shuffled as two 64-bit hashes, so its size does not grow with the text.
 _SIGNATURE = ["_hash_1", "_hash_2"]
 _WHOLE = 0
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Edges ``a``, ``b`` between distinct texts that connect exactly what chains of single edits connect."""
-    signatures = _with_signatures(texts, text)
+    signatures = _signatures(texts, node, text)
     whole = F.min(F.when(F.col("_at") == _WHOLE, F.col(node))).over(_same_signature())
     substituted = F.min(node).over(_same_gap())
     links = signatures.select(F.col(node).alias("a"), F.coalesce(whole, substituted).alias("b"))
@@ -38,41 +40,47 @@ def nearest_within_one_edit(
     """
     keys = [*groups, text]
     offers = offered.groupBy(*keys).agg(F.count("*").alias("n"), F.min(name).alias("lowest"))
-    wishes = wanted.select(*keys).distinct().withColumn("wish", F.struct(*keys))
-    met = _offers_met(_with_signatures(offers.unionByName(wishes, allowMissingColumns=True), text, groups), text)
+    wishes = wanted.select(*keys).distinct()
+    # The ids rise with the offers' lowest names, so the least id stands for the least name.
+    sides = offers.unionByName(wishes, allowMissingColumns=True).orderBy("lowest", *keys)
+    entries = materialize(sides.withColumn("id", F.monotonically_increasing_id()))
+    offer_id = F.when(F.col("n").isNotNull(), F.col("id"))
+    met = _offers_met(_signatures(entries.withColumn("lowest", offer_id), "id", text, groups))
 
     is_whole = F.col("_at") == _WHOLE
     equal = F.min(F.when(is_whole, F.col("lowest_same_length")))
     near = F.min(F.least("lowest_same_length", "lowest_other_length"))
     # An equal text is also met once at each gap; the whole text makes up for that.
-    n_same_length = F.col("n_same_length") * F.when(is_whole, 1 - F.length(text)).otherwise(1)
-    nearest = met.groupBy(*keys).agg(
-        F.coalesce(equal, near).alias("suggestion"),
+    n_same_length = F.col("n_same_length") * F.when(is_whole, 1 - F.col("_length")).otherwise(1)
+    nearest = met.groupBy("id").agg(
+        F.coalesce(equal, near).alias("offer"),
         equal.isNull().cast("int").alias("distance"),
         F.sum(n_same_length + F.col("n_other_length")).alias("n_candidates"),
     )
-    return wanted.select(*keys, name).join(splittable(nearest, text), keys).drop(text)
+    suggestions = entries.where("n IS NOT NULL").select(F.col("id").alias("offer"), F.col("lowest").alias("suggestion"))
+    named = nearest.join(entries.where("n IS NULL").select("id", *keys), "id").join(suggestions, "offer")
+    found = wanted.select(*keys, name).join(named, keys)
+    return found.select(*groups, name, "suggestion", "distance", "n_candidates")
 
 
-def _offers_met(signatures: DataFrame, text: str) -> DataFrame:
+def _offers_met(signatures: DataFrame) -> DataFrame:
     """For each signature of a wish that meets offers: how many, and the lowest, of the same and another length.
 
     Those of the same length have their gap in the same place. Of another length, a whole text meets the
     deletions from longer ones, and a deletion meets the whole shorter one.
     """
-    at, letters = F.col("_at"), F.col(text)
-    is_whole, is_deletion = at == _WHOLE, F.col("is_deletion")
     # Deleting either of two equal neighbours gives the same text, which must count only once.
-    is_new = (at == 1) | (letters.substr(at, F.lit(1)) != letters.substr(at - 1, F.lit(1)))
+    is_whole = F.col("_at") == _WHOLE
+    is_deletion = ~is_whole & ~F.col("_repeats")
     found = {}
     for column, aggregate in {"n": F.sum, "lowest": F.min}.items():
         longer = aggregate(F.when(is_deletion, F.col(column))).over(_same_signature())
         shorter = aggregate(F.when(is_whole, F.col(column))).over(_same_signature())
         found[f"{column}_same_length"] = aggregate(column).over(_same_gap())
         found[f"{column}_other_length"] = F.when(is_whole, longer).when(is_deletion, shorter)
-    met = signatures.withColumn("is_deletion", ~is_whole & is_new).withColumns(found)
-    is_hit = F.col("wish").isNotNull() & F.coalesce("n_same_length", "n_other_length").isNotNull()
-    return met.where(is_hit).select("wish.*", at, *found).fillna(0, ["n_same_length", "n_other_length"])
+    is_hit = F.col("n").isNull() & F.coalesce("n_same_length", "n_other_length").isNotNull()
+    met = signatures.withColumns(found).where(is_hit).select("id", "_at", "_length", *found)
+    return met.fillna(0, ["n_same_length", "n_other_length"])
 
 
 def _same_signature() -> WindowSpec:
@@ -84,10 +92,31 @@ def _same_gap() -> WindowSpec:
     return _same_signature().rangeBetween(Window.currentRow, Window.currentRow)
 
 
-def _with_signatures(rows: DataFrame, text: str, groups: Sequence[str] = ()) -> DataFrame:
-    """One row per position ``_at``: the text without that character, or whole for position 0."""
-    at = F.col("_at")
-    positions = rows.withColumn("_at", F.explode(F.sequence(F.lit(_WHOLE), F.length(text))))
-    rest = F.concat(F.left(text, at - 1), F.substr(text, at + 1))
-    hashes = {name: F.xxhash64(F.lit(seed), *groups, rest) for seed, name in enumerate(_SIGNATURE)}
-    return positions.withColumns(hashes)
+def _signatures(rows: DataFrame, node: str, text: str, groups: Sequence[str] = ()) -> DataFrame:
+    """In place of the text and its groups, one row per position ``_at``: without that character, or whole for 0.
+
+    A text's hash is the exclusive or of a hash of each character and its place. In a signature the characters
+    before the gap are in their own places and those after it one place down, so two running values give them all.
+    """
+    kept = [name for name in rows.columns if name not in (text, *groups)]
+    # A null after the last character is the gap that leaves the text whole.
+    letters = F.array_append(F.array_remove(F.split(text, ""), ""), F.lit(None).cast("string"))
+    characters = rows.repartition(node).select(
+        *kept, F.xxhash64(F.lit(0), *groups).alias("_group"), F.length(text).alias("_length"), letters.alias("_letters")
+    )
+    characters = characters.select(*kept, "_group", "_length", F.posexplode("_letters").alias("_place", "_letter"))
+    place, letter, in_text = F.col("_place"), F.col("_letter"), Window.partitionBy(node).orderBy("_place")
+
+    def signature(seed: int) -> Column:
+        own, moved = (F.nvl2(letter, F.xxhash64(F.lit(seed), at, letter), F.lit(0)) for at in (place, place - 1))
+        moved_back = F.bit_xor(own.bitwiseXOR(moved)).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+        all_moved = F.bit_xor(moved).over(in_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return all_moved.bitwiseXOR(moved_back).bitwiseXOR(own).bitwiseXOR(F.col("_group"))
+
+    return characters.select(
+        *kept,
+        "_length",
+        F.when(letter.isNull(), _WHOLE).otherwise(place + 1).alias("_at"),
+        F.lag(letter).over(in_text).eqNullSafe(letter).alias("_repeats"),
+        *(signature(seed).alias(name) for seed, name in enumerate(_SIGNATURE)),
+    )

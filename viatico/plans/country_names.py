@@ -21,7 +21,7 @@ from viatico.plans.integration import (
     source_rows,
     unique_matches,
 )
-from viatico.schemas import COST_SOURCE, INTEGRATED, VALUE_COLUMNS
+from viatico.schemas import INTEGRATED, VALUE_COLUMNS
 from viatico.storage.scratch import Scratch, materialize
 
 
@@ -42,12 +42,18 @@ def unmatched_countries(extracts: Extracts) -> DataFrame:
 
 def line_up_folded(extracts: Extracts) -> DataFrame:
     """A line-up by the ``folded`` name, with the cost document's spelling and whether the spellings differ."""
-    rows = source_rows(extracts).withColumn("folded", fold_name("pais"))
-    spellings = [
-        F.max(F.when(F.col("fuente") == COST_SOURCE, F.col("pais"))).alias("pais"),
-        (F.min("pais") != F.max("pais")).alias("recovered"),
-    ]
-    return line_up(rows, ["folded"], spellings)
+    names = line_up(source_rows(extracts)).withColumn("folded", fold_name("pais"))
+    return _line_up_again(names, "folded").withColumn("recovered", F.col("n_spellings") > 1)
+
+
+def _line_up_again(names: DataFrame, by: str) -> DataFrame:
+    """Merge the lined-up names that agree in a column, under the cost document's spelling."""
+    return names.groupBy(by).agg(
+        F.max(F.when(F.col("n_costs") > 0, F.col("pais"))).alias("pais"),
+        F.count("*").alias("n_spellings"),
+        *(F.sum(name).alias(name) for name in COUNT_COLUMNS.values()),
+        *(F.max(name).alias(name) for name in VALUE_COLUMNS),
+    )
 
 
 def folded_matches(folded: DataFrame) -> DataFrame:
@@ -104,14 +110,7 @@ def integrate_repaired_names(extracts: Extracts) -> DataFrame:
     """
     lined_up = materialize(filter_nonempty_key(line_up(source_rows(extracts)), "pais"))
     lost = lined_up.where(~joins())
-    clusters = (
-        lost.join(name_clusters([lost]).withColumnRenamed("spelling", "pais"), "pais")
-        .groupBy("cluster_name")
-        .agg(
-            F.max(F.when(F.col("n_costs") > 0, F.col("pais"))).alias("pais"),
-            *(F.sum(name).alias(name) for name in COUNT_COLUMNS.values()),
-            *(F.max(name).alias(name) for name in VALUE_COLUMNS),
-        )
-    )
+    clustered = lost.join(name_clusters([lost]).withColumnRenamed("spelling", "pais"), "pais")
+    clusters = _line_up_again(clustered, "cluster_name")
     exact = unique_matches(lined_up).withColumn("recovered", F.lit(False))
     return exact.unionByName(unique_matches(clusters).withColumn("recovered", F.lit(True)))
