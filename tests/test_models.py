@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, dicts, frame, read_records, tuples
 from viatico.functions.costs import tier_columns
 from viatico.models.continents import CONTINENTS, classify_continent
+from viatico.models.features import amount_from_log, log_amount
 from viatico.models.lodging import LODGING, lodging_regression
 from viatico.models.prices import impute_prices
 from viatico.models.segments import spend_segments
@@ -82,6 +83,13 @@ def test_predicted_continents_beat_the_commonest(spark, sample_root, tmp_path, s
     assert Store(spark, tmp_path).table("predicted_continents").version().notes["accuracy"] == pytest.approx(accuracy)
 
 
+def test_every_finite_amount_keeps_its_place_on_the_models_scale(spark):
+    amounts = [-1e300, -2.0, 0.0, 1e-300, 1e-4, 3.0, 1e12, 1e300]
+    rows = frame(spark, "x double", [(amount,) for amount in amounts])
+    logs, back = zip(*tuples(rows.select(log_amount("x"), amount_from_log(log_amount("x")))))
+    assert list(logs) == sorted(set(logs)) and back == pytest.approx(amounts, rel=1e-9, abs=0)
+
+
 def test_every_country_is_scored_whatever_it_lacks(spark, awkward_dir):
     countries = [*read_records(awkward_dir, "datos_integrados"), {"pais": "Vacía"}, {"pais": "Enorme", RATE: 1e300}]
     warehouse = frame(spark, WAREHOUSE, countries)

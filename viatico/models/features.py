@@ -1,5 +1,6 @@
 """What the cross-validated models share: their inputs, their folds and how they score a country."""
 
+import sys
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
@@ -18,9 +19,6 @@ RIDGE = 0.1
 # Fitted numbers are rounded so that the order in which tasks add up their sums cannot show in them.
 _PLACES = 7
 
-# No real cost, price or rate comes near these limits; they keep a typing error from dominating a fit.
-SMALLEST_AMOUNT, LARGEST_AMOUNT = 1e-3, 1e9
-
 
 def fold() -> Column:
     """A country's fold, from its name alone. It is scored by the model trained on the other folds."""
@@ -28,8 +26,13 @@ def fold() -> Column:
 
 
 def log_amount(name: str) -> Column:
-    """The logarithm of an amount, since costs differ by factors; null unless the amount is plausible."""
-    return F.when(F.col(name).between(SMALLEST_AMOUNT, LARGEST_AMOUNT), F.log(name))
+    """An amount on a logarithmic scale, since costs differ by factors. Every finite amount has a place on it."""
+    return F.when(F.abs(name) < float("inf"), F.signum(name) * F.log1p(F.abs(name)))
+
+
+def amount_from_log(log: Column) -> Column:
+    """The inverse of ``log_amount``. What no double can hold becomes the largest one."""
+    return F.signum(log) * F.least(F.expm1(F.abs(log)), F.lit(sys.float_info.max))
 
 
 def log_features(warehouse: DataFrame, names: Sequence[str]) -> list[Column]:

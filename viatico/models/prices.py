@@ -1,12 +1,19 @@
 """Burger prices predicted from costs and ageing, to fill missing prices and to check the known ones."""
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.models.features import LARGEST_AMOUNT, N_FOLDS, RIDGE, fold, linear_score, log_features, pooled
+from viatico.models.features import (
+    N_FOLDS,
+    RIDGE,
+    amount_from_log,
+    fold,
+    linear_score,
+    log_amount,
+    log_features,
+    pooled,
+)
 from viatico.operators.moments import Moments, group_moments
 from viatico.schemas import COST_COLUMNS, PRICE, RATE
 
@@ -17,13 +24,11 @@ def impute_prices(warehouse: DataFrame) -> DataFrame:
     The model is a ridge regression in logarithms. No country is predicted by a model that saw its price.
     """
     features = log_features(warehouse, [*COST_COLUMNS, RATE])
-    price = F.col(PRICE)
-    target = F.log1p(F.least(F.greatest(price, F.lit(0.0)), F.lit(LARGEST_AMOUNT)))
-    moments = group_moments(warehouse.where(price.isNotNull()), fold(), [*features, target])
+    price, target = F.col(PRICE), log_amount(PRICE)
+    moments = group_moments(warehouse.where(target.isNotNull()), fold(), [*features, target])
     training = [pooled(part for number, part in moments.items() if number != own) for own in range(N_FOLDS)]
     if all(training):
-        score = linear_score(features, [_ridge_weights(others) for others in training])
-        prediction = F.expm1(F.least(score, F.lit(math.log(LARGEST_AMOUNT))))
+        prediction = amount_from_log(linear_score(features, [_ridge_weights(others) for others in training]))
     else:
         prediction = F.lit(None).cast("double")
     return warehouse.select("pais", PRICE, prediction.alias("predicted_usd")).withColumns(
