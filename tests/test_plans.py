@@ -24,9 +24,9 @@ AS_IF_LARGE = {
 }
 
 
-def extracts_with_hot_name(spark, hot_source: str) -> Extracts:
+def extracts_with_hot_name(spark, *hot_sources: str, every: int = 3) -> Extracts:
     def rows(source: str):
-        number = F.when((F.col("id") % 3 == 0) & F.lit(source == hot_source), 0).otherwise(F.col("id"))
+        number = F.when((F.col("id") % every == 0) & F.lit(source in hot_sources), 0).otherwise(F.col("id"))
         values = [F.rand(1).alias(name) for name in ("poblacion", "precio_big_mac_usd", "tasa_de_envejecimiento")]
         countries = spark.range(30_000, numPartitions=8).select(number.cast("string").alias("pais"), *values)
         return conform(countries, INTEGRATED)
@@ -42,6 +42,28 @@ def test_a_hot_name_in_any_source_is_split_in_the_join(spark, hot_source):
         assert "skew=true" in plan_of(joined)
 
 
+def test_the_wide_cost_rows_are_shuffled_once(spark):
+    with settings(spark, AS_IF_LARGE):
+        joined = integrate(extracts_with_hot_name(spark))
+        plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(shuffled) == 4 and sum("poblacion" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("hot_sources", [("costs", "prices"), ("prices", "ageing")])
+def test_the_product_of_a_name_repeated_on_two_sides_is_shared_at_default_thresholds(spark, hot_sources):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = integrate(extracts_with_hot_name(spark, *hot_sources, every=20))
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 + 28_500 and max(per_task) < sum(per_task) / 5
+
+
+def test_a_name_without_costs_is_not_multiplied_only_to_vanish(spark):
+    flood = conform(spark.range(300_000).select(F.lit("x").alias("pais")), INTEGRATED)
+    costs = extracts_with_hot_name(spark).costs
+    assert integrate(Extracts(flood.withColumnRenamed("pais", "nombre_pais"), costs, flood)).collect() == []
+
+
 def test_the_line_up_takes_one_shuffle_and_combines_before_it(spark):
     plan = plan_of(line_up(source_rows(extracts_with_hot_name(spark, "costs"))))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Join" not in plan
@@ -49,7 +71,7 @@ def test_the_line_up_takes_one_shuffle_and_combines_before_it(spark):
 
 def test_a_document_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     rows = accepted(flatten_costs(DataFolder(spark, sample_dir).cost_docs)).where("pais <> '' AND poblacion > 0")
-    assert plan_of(rows).count("parseJson") == plan_of(rows).count("from_json") == 1
+    assert [plan_of(rows).count(parse) for parse in ("parseJson(concat", "from_json", "read_unusual_json")] == [1] * 3
 
 
 def test_counting_names_does_not_shuffle_the_costs(spark, sample_dir):
@@ -74,5 +96,6 @@ def test_tops_per_group_are_cut_before_the_shuffle(spark, sample_dir, name):
 @pytest.mark.parametrize(
     "name", ["csv_value_profile", "json_document_scan", "warehouse_changes", "warehouse_as_of", "daily_price_index"]
 )
-def test_parsing_and_integration_stay_in_the_jvm_and_pair_nothing_blindly(spark, sample_dir, name):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, sample_dir)))
+def test_only_unusual_json_leaves_the_jvm_and_nothing_is_paired_blindly(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir)).replace("ArrowEvalPython [read_unusual_json(CASE WHEN", "")
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

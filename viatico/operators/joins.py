@@ -1,18 +1,28 @@
-"""Equi-joins that adaptive execution can split when one key is hot."""
+"""Equi-joins that share a hot key among many tasks."""
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatico.operators.columns import rename_columns
+from viatico.operators.columns import rename_columns, union_by_name
+from viatico.session import run_concurrently, shuffle_partitions
+from viatico.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 # Endings given to the left and the right column when a join meets a name on both sides.
 COLLISION_SUFFIXES = ("_x", "_y")
 
+# Up to this many partners for a row, a join's work follows the size of its input, by which Spark splits it.
+_FEW_PARTNERS = 16
+
+# A key with more partners is shared among as many tasks as give each about this many rows.
+_ROWS_PER_SHARE = 50_000
+
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, set up so that a join on ``key`` can share a hot key among many tasks.
@@ -24,15 +34,66 @@ def splittable(rows: DataFrame, key: str) -> DataFrame:
 
 
 def join_same_key(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Inner join on a column that both sides have; it comes out once. Repeated keys multiply."""
+    """Inner join on a column that both sides have; it comes out once. For keys that repeat on one side at most."""
     left, right = _suffix_collisions(left, right, keep=[on])
     return splittable(left, on).join(splittable(right, on), on)
 
 
+def join_repeating(wide: DataFrame, narrow: Sequence[DataFrame], on: str) -> DataFrame:
+    """Inner join of sides that share only the column ``on``, whose keys may repeat on all sides and multiply.
+
+    The narrow sides are saved, counted and joined first, so the wide rows are shuffled once. A key that has many
+    rows there may be small going in and huge coming out, which adaptive execution cannot see. Such keys are joined
+    apart, in shares that follow the size of their product, and not at all if a side lacks them.
+    """
+    spark, scratch = wide.sparkSession, Scratch(wide.sparkSession)
+    narrow = run_concurrently(spark, *(partial(scratch.save, side) for side in narrow))
+    repeated = _rows_per_side(narrow, on).where(_product(len(narrow)) > _FEW_PARTNERS).select(on)
+    if repeated.isEmpty():
+        return _join_narrow_first(wide, narrow, on)
+
+    sides, repeated = [scratch.save(wide), *narrow], scratch.save(repeated)
+    sizes = _rows_per_side([side.join(repeated, on, "left_semi") for side in sides], on)
+    most = F.array_max("n")
+    n_shares = F.ceil(F.least(_product(len(sides)) / _ROWS_PER_SHARE, most, F.lit(shuffle_partitions(spark))))
+    longest = F.array_position("n", most) - 1
+    shares = scratch.save(sizes.select(on, n_shares.alias("_shares"), longest.alias("_longest")).where("_shares > 0"))
+    dealt = [_in_shares(side, number, shares, on) for number, side in enumerate(sides)]
+    products = reduce(lambda left, right: left.join(right.hint("merge"), [on, "_share"]), dealt).drop("_share")
+    wide, *narrow = (side.join(repeated, on, "left_anti") for side in sides)
+    return _join_narrow_first(wide, narrow, on).unionByName(products)
+
+
+def _join_narrow_first(wide: DataFrame, narrow: Sequence[DataFrame], on: str) -> DataFrame:
+    return join_same_key(wide, reduce(lambda left, right: left.join(right, on), narrow), on)
+
+
+def _rows_per_side(sides: Sequence[DataFrame], on: str) -> DataFrame:
+    """For each key the array ``n`` of its rows on each side."""
+    keys = union_by_name(side.select(on, F.lit(number).alias("_side")) for number, side in enumerate(sides))
+    return keys.groupBy(on).agg(F.array(*(F.count_if(F.col("_side") == n) for n in range(len(sides)))).alias("n"))
+
+
+def _product(n_sides: int) -> Column:
+    return reduce(mul, (F.col("n")[side].cast("double") for side in range(n_sides)))
+
+
+def _in_shares(saved: DataFrame, side: int, shares: DataFrame, on: str) -> DataFrame:
+    """Deal a key's rows out to its shares if this side has the most of them, and else copy them to each.
+
+    A row's place in its saved file is the same in every attempt, and differs even between equal rows.
+    """
+    placed = saved.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index")).join(shares, on)
+    dealt, copied = F.array(F.pmod("_lot", "_shares")), F.sequence(F.lit(0), F.col("_shares") - 1)
+    share = F.explode(F.when(F.col("_longest") == side, dealt).otherwise(copied)).alias("_share")
+    return placed.select(*saved.columns, share).repartition(shuffle_partitions(saved.sparkSession), on, "_share")
+
+
 def join_mapped_key(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Inner join on differently named keys; both come out. Repeated keys multiply."""
     left, right = left.withColumn("_key", F.col(left_on)), right.withColumn("_key", F.col(right_on))
-    return join_same_key(left, right, "_key").drop("_key")
+    left, right = _suffix_collisions(left, right, keep=["_key"])
+    return join_repeating(left, [right], "_key").drop("_key")
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viatico.functions.costs import daily_total
 from viatico.operators.columns import filter_nonempty_key, rename_columns, stack, union_by_name, with_stripped_key
-from viatico.operators.joins import drop_collision_columns, join_mapped_key, join_same_key, keep_matching
+from viatico.operators.joins import drop_collision_columns, join_mapped_key, join_repeating
 from viatico.plans.extracts import Extracts
 from viatico.schemas import (
     AGEING_SOURCE,
@@ -36,17 +36,15 @@ STAGES = ("ageing", "costs", "prices", "costs_prices", "integrated")
 def integrate(extracts: Extracts) -> DataFrame:
     """The 19 warehouse columns for every triple of a cost, a price and an ageing row with one name."""
     rates = extracts.ageing.select(F.col("nombre_pais").alias("pais"), RATE)
-    # Names without a rate go first, lest they multiply in one join only to vanish in the next.
-    prices = keep_matching(extracts.prices.select("pais", PRICE), rates, "pais")
     costs = extracts.costs.select("pais", *SOURCE_COLUMNS[COST_SOURCE])
-    return join_same_key(join_same_key(costs, prices, "pais"), rates, "pais").select(INTEGRATED.names)
+    return join_repeating(costs, [extracts.prices.select("pais", PRICE), rates], "pais").select(INTEGRATED.names)
 
 
 def pair_costs_with_prices(costs: DataFrame, prices: DataFrame) -> DataFrame:
     """Every cost document beside every burger price of its country."""
     costs = rename_columns(costs, {"_id": "cost_id"})
     prices = prices.select(F.col("_id").alias("price_id"), "pais", PRICE)
-    return join_same_key(costs, prices, "pais").select(
+    return join_repeating(costs, [prices], "pais").select(
         "coleccion",
         "cost_id",
         "price_id",
