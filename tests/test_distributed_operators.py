@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, tuples
-from viatico.operators import ordered
+from viatico.operators import ordered, running_means
 from viatico.operators.components import connected_components
 from viatico.operators.moments import group_moments
 from viatico.operators.neighbours import nearest_neighbours
@@ -177,3 +177,15 @@ def test_moments_add_up_over_partitions_and_groups(spark):
     moments = group_moments(rows.repartition(4), F.col("g"), [F.col("x"), F.col("y")])
     assert moments[1].mean == pytest.approx(values[1::2].mean(axis=0))
     assert (moments[0] + moments[1]).scatter == pytest.approx(200 * np.cov(values.T, bias=True))
+
+
+def test_running_means_forget_a_value_of_any_magnitude_exactly(spark):
+    def terms(values, sign):
+        rows = frame(spark, "g string, x double", [("a", value) for value in values])
+        return running_means.terms(rows, "g", {"n_rows": F.lit(1), "x": F.col("x")}, sign)
+
+    staying, leaving = [0.1, -0.25, 0.0, 2.0**-40, None], [1.7e308, -1e17, 5e-324, 0.1, float("inf")]
+    sums = running_means.add_up(terms(staying + leaving, 1), "g")
+    sums = running_means.add_up(sums.unionByName(terms(leaving, -1)), "g")
+    assert_rows(sums, tuples(running_means.add_up(terms(staying, 1), "g")))
+    assert_rows(running_means.counts_and_means(sums, "g", "n_rows", ["x"]), [("a", 5, -0.0375)])

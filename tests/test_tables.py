@@ -11,7 +11,7 @@ from viatico.operators.keys import require_nonempty
 from viatico.schemas import INTEGER, TEXT, struct_of
 from viatico.storage.filesystem import Location
 from viatico.storage.scratch import Scratch, shared_folder
-from viatico.storage.tables import DELETED, MAX_PATCHES, Table, read_table
+from viatico.storage.tables import DELETED, MERGE_AT, Table, read_table
 
 SCHEMA = struct_of(name=TEXT, n=INTEGER)
 
@@ -75,7 +75,7 @@ def test_replacing_groups_spares_the_others(spark, tmp_path):
 
 def test_upserts_write_only_changes_and_are_folded_in_from_time_to_time(spark, table):
     expected = {}
-    for step in range(MAX_PATCHES + 3):
+    for step in range(MERGE_AT + 3):
         written, deleted = f"k{step % 4}", f"k{(step + 2) % 5}x"[: 2 + step % 2]
         changes = {written: (written, step, False), deleted: (deleted, None, True)}
         table.upsert(frame(spark, f"name string, n long, {DELETED} boolean", changes.values()), ["name"])
@@ -85,6 +85,17 @@ def test_upserts_write_only_changes_and_are_folded_in_from_time_to_time(spark, t
     assert len(table.version().patches) == 2
 
 
+@pytest.mark.parametrize("write", [Table.append, lambda table, change: table.upsert(change, ["name"])])
+def test_small_writes_are_merged_with_each_other_and_leave_a_large_table_alone(spark, table, write):
+    table.replace(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("name"), F.lit(0).alias("n")))
+    (large,) = table.folders()
+    for step in range(1, 2 * MERGE_AT + 2):
+        write(table, rows(spark, (f"k{step}", step)))
+        assert table.folders()[0] == large and len(table.folders()) <= MERGE_AT
+    assert_rows(table.read().where("n > 0"), [(f"k{step}", step) for step in range(1, 2 * MERGE_AT + 2)])
+    assert Table(spark, table.path).version().number == 2 * MERGE_AT + 2
+
+
 @pytest.mark.parametrize("is_versioned", [True, False])
 def test_a_copy_shares_files_but_not_changes(spark, tmp_path, table, is_versioned):
     origin = str(tmp_path / "origin")

@@ -107,16 +107,21 @@ def _cheapest(countries: DataFrame, k: int, **measures: str) -> DataFrame:
     return bottom_k(countries, round_measure(low), k, "pais").select("pais", "continente", "region", *columns)
 
 
-def country_means() -> dict[str, Column]:
-    """The four means that summarise a group of countries. An incomplete total drops out of its mean."""
+def country_measures() -> dict[str, Column]:
+    """The four values by which a group of countries is summarised, under the names of their means."""
     return {
-        "tasa_envej_promedio": F.avg(RATE),
-        "big_mac_promedio_usd": F.avg(PRICE),
-        "costo_diario_prom_usd": F.avg(daily_total("promedio")),
-        "costo_diario_min_prom_usd": F.avg(daily_total("bajo")),
+        "tasa_envej_promedio": F.col(RATE),
+        "big_mac_promedio_usd": F.col(PRICE),
+        "costo_diario_prom_usd": daily_total("promedio"),
+        "costo_diario_min_prom_usd": daily_total("bajo"),
     }
 
 
+def country_means() -> dict[str, Column]:
+    """The means of the ``country_measures``. An incomplete total drops out of its mean."""
+    return {name: F.avg(value) for name, value in country_measures().items()}
+
+
 def continent_means(countries: DataFrame) -> DataFrame:
     """The number of countries and their unrounded ``country_means``, for each non-null continent."""
     means = [mean.alias(name) for name, mean in country_means().items()]

@@ -39,10 +39,12 @@ class Location:
         """The names in this folder, sorted; none if it does not exist."""
         return [status.getPath().getName() for status in self._glob("*")]
 
-    def last_child(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[-1].getPath().getName() if found else None
+    def has_child(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -10,13 +10,16 @@ the folders now making up the table::
         rows-5f0c.../part-*.parquet
         rows-a91e.../part-*.parquet
 
+Appends and patches are merged into larger folders as they add up, so a table lists only a logarithmic number of
+them, and a row is rewritten only a logarithmic number of times.
+
 Published data is never moved or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,8 @@ DELETED = "_deleted"
 _FOLDER_PREFIX = "rows"
 _PATCH_FIELDS = struct_of(_deleted=FLAG, _version=INTEGER).fields
 
-# Readers merge the patches of a keyed table; once there are this many, the next write folds them in.
-MAX_PATCHES = 8
+# Folders are merged once this many of them are of a size that makes it worth while.
+MERGE_AT = 8
 
 Notes = Mapping[str, object]
 Check = Callable[[DataFrame], Notes | None]
@@ -76,6 +79,7 @@ class Table:
         self.group_by = group_by
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
+        self._last_seen = 0
         self.path = str(self._root)
 
     def report(self, name: str) -> Table:
@@ -84,16 +88,22 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one."""
-        name = _version_file(number) if number else self._versions.last_child("*.json")
-        return Version(**json.loads((self._versions / name).read_text())) if name else Version()
+        number = number or self._current_number()
+        return Version(**json.loads((self._versions / _version_file(number)).read_text())) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._versions.has_child(_version_file(1))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one. Later writes do not affect them."""
         return self._read_version(self.version(number))
 
+    def read_groups(self, values: Collection[int]) -> DataFrame:
+        """The current rows of some numbered groups. The folders of the others are not even listed."""
+        current, wanted = self.version(), set(map(str, values))
+        folders = [name for name in current.folders if _group_of(name) in wanted]
+        return self._scan(folders, StructType.fromJson(current.schema), current.file_format)
+
     def folders(self) -> list[str]:
         """The full paths of the folders that the current version uses."""
         current = self.version()
@@ -134,7 +144,18 @@ class Table:
         rows = conform(rows, StructType.fromJson(current.schema)) if current.schema else self._conform(rows)
         if current.patches:
             raise ValueError(f"{self.path} is maintained by key; use upsert")
-        self._commit(current, rows.schema, notes, folders=[*current.folders, *self._parts(self._write(rows))])
+        written = self._parts(self._write(rows))
+        folders = [*current.folders, *written]
+        by_group = [[name for name in folders if _group_of(name) == _group_of(new)] for new in written]
+        if small := [name for names in by_group for name in self._worth_merging(names)]:
+            merged = self._write(self._scan(small, rows.schema, self.file_format).hint("rebalance"))
+            folders = [*(name for name in folders if name not in small), *self._parts(merged)]
+        self._commit(current, rows.schema, notes, folders=folders)
+
+    def note(self, notes: Notes) -> None:
+        """Publish other notes with the same rows."""
+        current = self.version()
+        self._publish(Version(**{**asdict(current), "number": current.number + 1, "notes": notes}))
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Replace, all at once, the groups that occur in the rows, and keep the others."""
@@ -145,27 +166,50 @@ class Table:
         kept = [name for name in current.folders if _group_of(name) not in map(_group_of, written)]
         self._commit(current, rows.schema, current.notes, folders=[*kept, *written])
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> DataFrame:
         """Insert or update one row per non-null key, or delete it where a column ``DELETED`` is true.
 
-        Only these rows are written, so the cost follows the change and not the table. Returns those of
-        them that were not deletions, as read back.
+        Only these rows are written, as a patch that readers merge in, so the cost follows the change. The table is
+        rewritten only when its patches have grown as large as itself. Returns the rows that were not deletions.
         """
         current = self.version()
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         if not current.number:
-            return self.replace(rows.where(~deleted).drop(DELETED))
-        if len(current.patches) >= MAX_PATCHES:
-            self.replace(self.read(), notes=current.notes)
-            current = self.version()
-        schema = StructType.fromJson(current.schema)
+            return self.replace(rows.where(~deleted).drop(DELETED), notes=notes)
+        schema, notes = StructType.fromJson(current.schema), notes or current.notes
         marked = rows.withColumns({DELETED: deleted, "_version": F.lit(current.number + 1)})
         patch = self._write(conform(marked, _patch_schema(schema))).name
-        layout = {"key": key, "folders": current.folders, "patches": [*current.patches, patch]}
-        self._commit(current, schema, current.notes, **layout)
+        folders, patches = current.folders, [*current.patches, patch]
+        if small := self._worth_merging(patches):
+            if sum(self._sizes(patches)) >= sum(self._sizes(folders)):
+                patched = Version(current.number, current.schema, self.file_format, key, folders, patches)
+                folders, patches = self._parts(self._write(self._read_version(patched).hint("rebalance"))), []
+            else:
+                newest = latest_per_key(self._scan(small, _patch_schema(schema), self.file_format), key, ["_version"])
+                patches = [*patches[: -len(small)], self._write(newest).name]
+        self._commit(current, schema, notes, key=key, folders=folders, patches=patches)
         written = self._scan([patch], _patch_schema(schema), self.file_format)
         return written.where(~F.col(DELETED)).select(schema.names)
 
+    def _current_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found by doubling and halving a step, not by listing."""
+        step = 1
+        while step:
+            if self._versions.has_child(_version_file(number := self._last_seen + step)):
+                self._last_seen, step = number, 2 * step
+            else:
+                step //= 2
+        return self._last_seen
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [Location(self.spark, path).size() for path in self._paths(folders)]
+
+    def _worth_merging(self, folders: Sequence[str]) -> Sequence[str]:
+        """The folders from the first that is no larger than all later ones together, if they are enough."""
+        sizes = self._sizes(folders) if len(folders) >= MERGE_AT else []
+        outgrown = (at for at in range(len(sizes) - MERGE_AT + 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        return folders[next(outgrown, len(folders)) :]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema) if self.schema else rows
 

@@ -1,5 +1,7 @@
 """How many edits fall into each refresh interval, and how many came too late for that interval's refresh."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +19,25 @@ def maintain_activity(changes: DataFrame, target: Table, schedule: Schedule | No
     """Keep the counts of edits, deletes, countries and missed edits per half hour and source.
 
     An edit counts once, in the half hour in which it was made, however late it arrives. No watermark could
-    ever expire such state, so the edits counted so far are kept in a table instead of on the executors, and a
-    batch looks only at the stretch of time that it touches.
+    ever expire such state, so the edits counted so far are kept in a table instead of on the executors. It is
+    partitioned by day, and a batch reads only the days and rewrites only the half hours that it touches.
     """
-    counted = state_table(target, "counted")
+    counted = Table(target.spark, state_table(target, "counted").path, group_by="day")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(counted, batch_id):
             return
-        earlier = _in_stretch_of(batch, counted.read()) if counted.exists() else None
+        earlier = _on_days_of(batch, counted) if counted.exists() else None
         with Scratch(target.spark) as scratch:
             fresh = scratch.save(_unseen(batch, earlier, ["change_id"], scratch))
             if lacks_batch(target, batch_id):
                 named = filter_nonempty_key(fresh, "pais").select(*_INTERVAL, "pais")
                 countries = _unseen(named, earlier, named.columns, scratch).withColumn("n_countries", F.lit(1))
-                increments = union_by_name([fresh, countries, *([target.read()] if target.exists() else [])])
+                touched = fresh.select(_INTERVAL).distinct()
+                before = [target.read().join(touched, _INTERVAL, "left_semi")] if target.exists() else []
                 sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-                target.replace(increments.groupBy(*_INTERVAL).agg(*sums), notes=batch_notes(batch_id))
+                totals = union_by_name([fresh, countries, *before]).groupBy(*_INTERVAL).agg(*sums)
+                target.upsert(totals, _INTERVAL, batch_notes(batch_id))
             # The edits are remembered last: until then, a replay finds the same ones fresh.
             counted.append(fresh, batch_notes(batch_id))
 
@@ -47,6 +51,7 @@ def _placed_edits(changes: DataFrame) -> DataFrame:
     return changes.select(
         "change_id",
         F.timestamp_seconds(start).alias("window_start"),
+        F.floor(start / timedelta(days=1).total_seconds()).alias("day"),
         "fuente",
         strip_key("pais").alias("pais"),
         F.lit(1).alias("n_changes"),
@@ -55,10 +60,8 @@ def _placed_edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def _in_stretch_of(batch: DataFrame, counted: DataFrame) -> DataFrame:
-    start = F.unix_seconds("window_start")
-    first, last = (F.timestamp_seconds(F.lit(second)) for second in batch.agg(F.min(start), F.max(start)).first())
-    return counted.where(F.col("window_start").between(first, last))
+def _on_days_of(batch: DataFrame, counted: Table) -> DataFrame:
+    return counted.read_groups([day for (day,) in batch.select("day").distinct().collect()])
 
 
 def _unseen(rows: DataFrame, earlier: DataFrame | None, key: list[str], scratch: Scratch) -> DataFrame:

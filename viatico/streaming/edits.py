@@ -14,7 +14,8 @@ from viatico.functions.costs import daily_total, flat_costs
 from viatico.functions.numbers import round_measure
 from viatico.functions.times import utc_stamp
 from viatico.jobs.extraction import MALFORMED_REPORT, run_extracts
-from viatico.operators.columns import filter_not_null
+from viatico.operators import running_means
+from viatico.operators.columns import filter_not_null, union_by_name
 from viatico.operators.ranking import bottom_k, with_place
 from viatico.plans.changes import (
     EDIT_ORDER,
@@ -26,13 +27,13 @@ from viatico.plans.changes import (
     winning_records,
 )
 from viatico.plans.extracts import Sources
-from viatico.plans.insights import ANALYST_ROWS, continent_means
+from viatico.plans.insights import ANALYST_ROWS, country_measures
 from viatico.plans.integration import COUNT_COLUMNS, joins, joins_once, repeats
 from viatico.schemas import COST_SOURCE, INTEGRATED, PRICE, STAMP
 from viatico.session import run_concurrently
 from viatico.storage.scratch import Scratch
 from viatico.storage.tables import DELETED, Table
-from viatico.streaming.inbox import Schedule, apply_batches, state_table
+from viatico.streaming.inbox import Schedule, apply_batches, batch_notes, lacks_batch, state_table
 
 log = logging.getLogger(__name__)
 
@@ -67,13 +68,24 @@ def maintain_warehouse(changes: DataFrame, sources: Sources, target: Table, sche
 def maintain_continent_summary(changes: DataFrame, target: Table, schedule: Schedule | None = None) -> None:
     """Keep the unrounded continent summary of the countries that the edits have put in all three sources.
 
-    The means are taken afresh from the maintained countries, because running sums would drift.
+    A batch takes the old values of its countries out of exact running sums and puts their new ones in.
     """
-    winners, countries = state_table(target, "winners"), state_table(target, "countries")
-
-    def apply(batch: DataFrame, _: int) -> None:
-        _upsert_countries(as_line_up(_advance(winners, batch)), countries)
-        target.replace(continent_means(countries.read()))
+    winners, countries, sums = (state_table(target, name) for name in ("winners", "countries", "sums"))
+    measures = {"num_paises": F.lit(1), **country_measures()}
+
+    def terms(rows: DataFrame, sign: int) -> DataFrame:
+        return running_means.terms(filter_not_null(rows, ["continente"]), "continente", measures, sign)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = as_line_up(_advance(winners, batch))
+        # The sums go first: until they are written, a replay still finds the countries' old values.
+        if lacks_batch(sums, batch_id):
+            parts = [terms(touched.where(joins_once()), 1)]
+            if countries.exists():
+                parts += [sums.read(), terms(countries.read().join(touched, "pais", "left_semi"), -1)]
+            sums.replace(running_means.add_up(union_by_name(parts), "continente"), notes=batch_notes(batch_id))
+        _upsert_countries(touched, countries)
+        target.replace(running_means.counts_and_means(sums.read(), "continente", "num_paises", country_measures()))
 
     apply_batches(edited_records(changes), target, apply, schedule)
 
@@ -81,17 +93,32 @@ def maintain_continent_summary(changes: DataFrame, target: Table, schedule: Sche
 def maintain_cheapest_destinations(
     changes: DataFrame, target: Table, schedule: Schedule | None = None, k: int = ANALYST_ROWS
 ) -> None:
-    """Keep the ``k`` cheapest destinations. All countries are remembered, as any may have to move up."""
+    """Keep the ``k`` cheapest destinations.
+
+    A batch's countries compete with the listed ones. The others are only ranked again when a listed country gets
+    dearer or leaves, as any of them may then move up.
+    """
     winners = state_table(target, "winners")
     cost = "costo_diario_minimo_usd"
     budget = F.when(~F.col("is_delete"), daily_total("bajo")).alias(cost)
     edits = named_changes(changes.where(F.col("fuente") == COST_SOURCE)).withColumns(flat_costs(F.col("costos")))
     records = edits.select("pais", F.struct(*EDIT_ORDER, "continente", "region", budget).alias("edit"))
 
+    def priced(rows: DataFrame) -> DataFrame:
+        flat = rows.select("pais", "edit.continente", "edit.region", round_measure(F.col("edit")[cost]).alias(cost))
+        return filter_not_null(flat, [cost])
+
+    def contenders(touched: DataFrame) -> DataFrame:
+        if target.exists():
+            listed = target.read().drop("place")
+            now = touched.select("pais", round_measure(F.col("edit")[cost]).alias("now"))
+            if listed.join(now, "pais").where(f"now IS NULL OR now > {cost}").isEmpty():
+                edited = touched.join(listed, "pais", "left_semi")
+                return priced(touched).unionByName(listed.join(edited, "pais", "left_anti"))
+        return priced(winners.read())
+
     def apply(batch: DataFrame, _: int) -> None:
-        _advance(winners, batch)
-        listed = filter_not_null(winners.read().select("pais", "edit.*"), [cost]).drop(*EDIT_ORDER)
-        target.replace(with_place(bottom_k(listed.withColumn(cost, round_measure(cost)), F.col(cost), k, "pais")))
+        target.replace(with_place(bottom_k(contenders(_advance(winners, batch)), F.col(cost), k, "pais")))
 
     apply_batches(records, target, apply, schedule)
 

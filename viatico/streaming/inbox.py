@@ -1,19 +1,19 @@
 """How the streaming jobs run: land each micro-batch in Parquet, then apply it to the tables.
 
-Spark's file sink lands every input row exactly once, stamped with its micro-batch. The caller's own thread
-hands each landed batch to a function of ``(rows, batch_id)`` and then records it as applied. A run that
-stops in between offers the same batch again, so such a function must be safe to repeat. Unlike
-``foreachBatch``, this needs no connection from the JVM back into Python, and the inbox doubles as a log of
-what was applied.
+Spark's file sink lands every input row exactly once, and numbers the micro-batches in its log. The caller's own
+thread hands each landed batch to a function of ``(rows, batch_id)`` and then moves a high-water mark past it. A
+run that stops in between offers the same batch again, so such a function must be safe to repeat. Unlike
+``foreachBatch``, this needs no connection from the JVM back into Python. Applied files are never opened again.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from threading import Event
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viatico.session import local_frame
 from viatico.storage.filesystem import Location
@@ -78,22 +78,31 @@ def apply_batches(
     If nothing has ever arrived, one empty batch is applied so that the target exists.
     """
     folder = f"{target.path}/inbox"
-    applied = Location(target.spark, f"{folder}/applied")
-    # In a stream this is the time of the micro-batch, which the checkpoint keeps for a replay.
-    stamped = stream.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
-    done = set(map(int, filter(str.isdigit, applied.children())))
+    log, mark = Location(target.spark, f"{folder}/rows/_spark_metadata"), Table(target.spark, f"{folder}/applied")
 
     def apply_pending() -> None:
-        landed = read_written(stamped, folder)
-        pending = landed.select(_BATCH).where(~F.col(_BATCH).isin(*done)).distinct()
-        for (batch_id,) in sorted(pending.collect()):
-            apply(landed.where(F.col(_BATCH) == batch_id).drop(_BATCH), batch_id)
-            (applied / str(batch_id)).create_text("")
-            done.add(batch_id)
-
-    write_stream(stamped, folder, [_BATCH], schedule, apply_pending)
-    if not done and not target.exists():
-        apply(local_frame(target.spark, [], stream.schema), 0)
+        notes = mark.version().notes
+        batch_id, n_applied = notes.get("next_batch", 0), notes.get("n_files", 0)
+        while (files := _files_of_batch(log, batch_id, n_applied)) is not None:
+            if files:
+                apply(target.spark.read.schema(stream.schema).parquet(*files), batch_id)
+            batch_id, n_applied = batch_id + 1, n_applied + len(files)
+            mark.note({"next_batch": batch_id, "n_files": n_applied})
+
+    write_stream(stream, folder, [], schedule, apply_pending)
+    if not target.exists():
+        apply(local_frame(target.spark, [], stream.schema), -1)
+
+
+def _files_of_batch(log: Location, batch_id: int, n_earlier: int) -> list[str] | None:
+    """The files that the sink's log lists for a batch, or None if it has not landed yet.
+
+    After a line with its version, an entry has a line for each file. A compacted one starts with all earlier files.
+    """
+    for name, skipped in [(str(batch_id), 0), (f"{batch_id}.compact", n_earlier)]:
+        if log.has_child(name):
+            return [unquote(json.loads(line)["path"]) for line in (log / name).read_text().split("\n")[1 + skipped :]]
+    return None
 
 
 def state_table(target: Table, name: str) -> Table:
