@@ -227,7 +227,7 @@ class _Maker(random.Random):
             population = [{**self.population_row(name), "_id": key} for key, name in zip(keys, names)]
             files.append(("poblacion_costos", self.csv_text(header, population)))
         damaged = ["", "\n\r\n", "\ufeff", "pais\n", 'pais\n""']
-        damaged += ["pais,PAIS\na,b", "pais\na,b", 'pais\n"a', 'pais\n"a"b']
+        damaged += ["pais,PAIS\na,b", "pais\na,b", 'pais\n"a', 'pais\n"a"b', 'pais,x\na"b,"c"",\n"d"\ne"']
         files += [(table, text) for text in damaged for table in ("envejecimiento", "poblacion_costos")]
         files += [files[0], files[1], ("otra", "a\n1")]
         return [

@@ -1,11 +1,14 @@
 import json
 
+import pytest
+
 from tests.helpers import assert_rows
 from tests.six_countries import COSTS, PRICES, RATES
 from viatico.cli import main
 from viatico.jobs.staged_refresh import TASKS
 from viatico.queries.catalog import all_queries
 from viatico.schemas import AGEING, PRICE, STAMP
+from viatico.storage.store import Store
 from viatico.storage.tables import read_table
 
 
@@ -54,3 +57,15 @@ def test_landed_files_are_added_to_a_loaded_collection(spark, tmp_path):
         (landing / name).write_text(json.dumps([{"_id": given} for given in ids], indent=1))
         assert main(["ingest-json", f"asia={landing}", *store]) == 0
     assert_rows(read_table(spark, tmp_path / "store/documents").select("_id"), [("a",), ("b",), ("c",)])
+
+
+@pytest.mark.parametrize(
+    "name", ["refresh_warehouse", "refresh_warehouse_staged", "merge_warehouse", "files_to_insights"]
+)
+def test_a_refused_run_fails(spark, empty_dir, name):
+    assert main(["run", name, "--data", empty_dir]) == 1
+
+
+def test_a_refused_run_does_not_summarise_the_old_warehouse(spark, empty_dir, sample_dir, tmp_path):
+    Store(spark, tmp_path).warehouse_starting_from(f"{sample_dir}/datos_integrados.parquet")
+    assert all_queries()["files_to_insights"](spark, empty_dir, tmp_path).collect() == []

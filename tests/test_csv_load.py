@@ -5,14 +5,17 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, frame, settings, tuples
 from viatico.cli import main
 from viatico.errors import SchemaMismatch
+from viatico.jobs.delivery_load import load_paths
 from viatico.jobs.relational_load import bulk_load_table, load_relational_sources
 from viatico.plans.table_rules import AGEING_RULES, POPULATION_RULES
-from viatico.schemas import AGEING, DATASETS, POPULATION_COSTS
-from viatico.sources.csv_files import read_csv, split_files
+from viatico.schemas import AGEING, COST_COLLECTIONS, DATASETS, POPULATION_COSTS
+from viatico.sources.bulk_csv import read_csv
+from viatico.sources.csv_files import split_files, split_record, unquote
 from viatico.sources.deliveries import read_csv_delivery
 from viatico.storage.store import Store
 
@@ -25,7 +28,8 @@ def delivery(spark, files):
 
 def split(spark, texts):
     files = split_files(delivery(spark, [("t", text) for text in texts]))
-    return tuples(files.orderBy("file_id").select("problem", "header", "records"))
+    records = F.transform("records", lambda record: F.transform(split_record(record), unquote))
+    return tuples(files.orderBy("file_id").select("problem", "header", records))
 
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
@@ -41,6 +45,24 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
     assert split(spark, texts) == [(None, list("xyz"), records) for records in tables]
 
 
+def test_stray_quotes_are_text_in_both_readers(spark, tmp_path):
+    rng = random.Random(4)
+    header = ",".join("abcdefghijklmnopqrstuvwxyz")
+    bodies = ["".join(rng.choices(['"', '"', ",", "a", "\n", "\r\n"], k=20)) for _ in range(150)]
+    # A last line that Python's reader finds on its own shows that no quote was left open.
+    texts = [f"{header}\n{body}\nend" for body in bodies]
+    tables = [list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:] for text in texts]
+    expected = [records if records[-1] == ["end"] else None for records in tables]
+    assert [records for *_, records in split(spark, texts)] == expected
+
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:03}.csv").write_bytes(text.encode())
+    found = read_csv(spark, [str(tmp_path)]).where("record_no > 0").withColumn("fields", F.transform("fields", unquote))
+    records = F.sort_array(F.collect_list(F.struct("record_no", "fields")))["fields"]
+    files = found.groupBy("file_id").agg(F.when(F.count("problem") == 0, records))
+    assert sorted(tuples(files)) == list(enumerate(expected, 1))
+
+
 def test_marks_blank_lines_and_short_records(spark):
     text = '\ufeff\r\n" A b ",C\n\n1\r\n"x\n\ny",\n \n""'
     assert split(spark, [text]) == [(None, ["a_b", "c"], [["1"], ["x\n\ny", ""], [" "], [""]])]
@@ -53,9 +75,8 @@ def test_unreadable_files_name_their_problem(spark):
         "\ufeff\n\r\n": "no_header",
         "a b,A_B\n1,2": "repeated_column",
         "a,b\n1,2,": "overlong_record",
-        'a\n"cut off': "broken_quoting",
-        'a\n"x"y': "broken_quoting",
-        'a\nx"y"': "broken_quoting",
+        'a\n"cut off': "unclosed_quote",
+        'a\n"x""y\nz': "unclosed_quote",
     }
     assert [(problem, records) for problem, _, records in split(spark, problems)] == [
         (problem, None) for problem in problems.values()
@@ -66,7 +87,7 @@ def test_long_files_and_long_cells_are_read_whole(spark):
     cell = 'línea "una", \n' * 40_000
     many, long = "a,b\n" + '"1",2\n' * 100_000, 'a\n"' + cell.replace('"', '""') + '"'
     (_, _, many_records), (_, _, long_records), (problem, _, _) = split(spark, [many, long, long[:-1]])
-    assert many_records == [["1", "2"]] * 100_000 and long_records == [[cell]] and problem == "broken_quoting"
+    assert many_records == [["1", "2"]] * 100_000 and long_records == [[cell]] and problem == "unclosed_quote"
 
 
 def test_load_judges_files_and_reports(spark, tmp_path):
@@ -118,13 +139,13 @@ def test_files_on_disk_become_a_delivery(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_large_uniform_files_go_through_sparks_reader(spark, tmp_path, quoted_line_breaks):
+def test_large_files_are_read_line_by_line(spark, tmp_path, quoted_line_breaks):
     name = 'Isla "Sur",\nla' if quoted_line_breaks else 'Isla "Sur", la'
     with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
         header = [" Pais ", "Costo Bajo Hospedaje", "Notas"]
         csv.writer(file).writerows([header, [name, "12.0", "x"], ["NA", "1.5", ""]])
     texts = read_csv(spark, [str(tmp_path / "big.csv")], quoted_line_breaks)
-    assert texts.columns == ["pais", "costo_bajo_hospedaje", "notas"]
+    assert texts.first().header == ["pais", "costo_bajo_hospedaje", "notas"]
     loaded = bulk_load_table(texts, POPULATION_RULES, Store(spark, tmp_path / "store")).read()
     assert loaded.schema == POPULATION_COSTS
     assert_rows(loaded.select("pais", "costo_bajo_hospedaje", "_id"), [(name, 12, None), (None, None, None)])
@@ -139,3 +160,60 @@ def test_a_bulk_load_generates_keys_and_is_refused_whole(spark, tmp_path):
     assert [main([*command, str(tmp_path / pattern)]) for pattern in ("a.csv", "*.csv")] == [0, 1]
     loaded = Store(spark, tmp_path / "store").ageing
     assert_rows(loaded.select("id_pais", "nombre_pais"), [(8, "Alfa"), (7, "Beta"), (9, "Gama")])
+
+
+def test_records_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n\nn\n" + "".join(f"{n}\r\n" + "\n" * (n % 3) for n in range(1, 3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_csv(spark, [str(tmp_path)], quoted_line_breaks=False)
+    assert_rows(records.select("record_no", "fields"), [(None, ["n"]), *((n, [str(n)]) for n in range(1, 3000))])
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["load-csv envejecimiento={}", "load-bulk-csv envejecimiento {}", "load-bulk-csv envejecimiento {} --split"],
+)
+def test_every_load_reports_unfit_values_and_spares_the_store_from_a_bad_file(spark, tmp_path, command):
+    store = Store(spark, tmp_path / "store")
+    ageing, population = store.table("envejecimiento"), store.table("poblacion_costos", POPULATION_COSTS)
+    population.replace(frame(spark, "pais string", [("Alfa",)]))
+
+    def load(name: str, record: str | None, encoding: str = "utf-8") -> int:
+        if record:
+            (tmp_path / name).write_text(f"{AGEING_HEADER}\n{record}\n", encoding)
+        return main([*command.format(tmp_path / name).split(), "--store", store.path])
+
+    assert load("sound.csv", "1,Perú,,,,s/d,9") == 0
+    assert_rows(ageing.report("unfit_values").read(), [(1, 1, "poblacion", "s/d")])
+    assert ("poblacion", 1, 0, 0, 1) in tuples(ageing.report("columns").read())
+
+    assert load("overlong.csv", "2,Corea, Sur,Seúl,Asia,Este,51,17") == 1
+    assert load("unclosed.csv", '2,"Corea') == 1
+    assert load("mistyped.csv", None) == 1
+    assert load("latin.csv", "2,Japón", "latin-1") == 1
+    assert_rows(ageing.read().select("id_pais", "nombre_pais"), [(1, "Perú")])
+    assert ageing.version().number == population.version().number == 1
+
+
+def test_a_delivery_stops_for_an_absent_csv_file_but_only_skips_other_faults(spark, tmp_path):
+    texts = {"a.csv": "_id,pais\n1,Perú", "b.csv": "_id,pais\n1,Chile", "c.json": '{"país": "Perú"}', "d.json": "{}"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, "latin-1")
+    store, csv_files = Store(spark, tmp_path / "store"), [("poblacion_costos", tmp_path / "*.csv")]
+    json_files = [(collection, tmp_path / f"{name}.json") for collection, name in zip(COST_COLLECTIONS, "cde")]
+
+    with pytest.raises(FileNotFoundError, match="typo.csv"):
+        load_paths(store, [*csv_files, ("envejecimiento", tmp_path / "typo.csv")], json_files)
+    assert not (tmp_path / "store").exists()
+
+    assert_rows(
+        load_paths(store, csv_files, json_files),
+        [
+            ("poblacion_costos", "replaced", 1, 2, 1, 1),
+            ("europa", "kept", 0, 1, 1, 1),
+            ("africa", "replaced", 1, 1, 0, 0),
+            ("america", "kept", 0, 1, 1, 0),
+            *((name, "kept", 0, 0, 0, 0) for name in ("envejecimiento", "asia", "big_mac")),
+        ],
+    )
+    assert_rows(store.documents.report("files").read().select("status"), [("not_utf8",), ("loaded",), ("missing",)])

@@ -13,23 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatico.errors import DatabaseError, LoadRefused, SchemaMismatch
 from viatico.jobs import refresh
+from viatico.jobs.delivery_load import load_paths
 from viatico.jobs.document_load import load_document_collections
 from viatico.jobs.exports import publish_report
 from viatico.jobs.live_refresh import refresh_from_live_databases
-from viatico.jobs.relational_load import bulk_load_table, load_relational_sources
+from viatico.jobs.relational_load import bulk_load_table
 from viatico.jobs.staged_refresh import TASKS, StagedRefresh
 from viatico.plans.insights import sql_report
 from viatico.plans.table_rules import ALL_RULES
 from viatico.queries.catalog import all_queries
 from viatico.session import build_session
-from viatico.sources.csv_files import read_csv
+from viatico.sources.bulk_csv import read_csv
 from viatico.sources.databases import JdbcDatabase, MongoDatabase
-from viatico.sources.deliveries import (
-    read_csv_delivery,
-    read_json_delivery,
-    read_json_lines_delivery,
-    stream_json_delivery,
-)
+from viatico.sources.deliveries import read_json_delivery, read_json_lines_delivery, stream_json_delivery
 from viatico.storage.store import Store
 from viatico.storage.tables import Table
 from viatico.streaming.documents import ingest_json_files, ingest_totals
@@ -63,16 +59,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the tables and collections for which a CSV or JSON file loads."""
+    csv_files = [entry for entry in options.files if entry[0] in _TABLES]
+    json_files = [entry for entry in options.files if entry[0] not in _TABLES]
+    _show_outcomes(load_paths(Store(spark, options.store), csv_files, json_files), options)
+
+
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the relational tables from CSV files."""
-    verdicts = load_relational_sources(read_csv_delivery(spark, options.files), Store(spark, options.store))
-    _show(verdicts.groupBy("tabla", "status").count().orderBy("tabla", "status"), options)
+    """Replace the relational tables for which a CSV file loads."""
+    _show_outcomes(load_paths(Store(spark, options.store), csv_files=options.files), options)
+
+
+def _show_outcomes(outcomes: DataFrame, options: argparse.Namespace) -> None:
+    _show(outcomes.orderBy("dataset"), options)
+    if in_vain := [row.dataset for row in outcomes.where("n_files > 0 AND outcome = 'kept'").collect()]:
+        raise LoadRefused(f"no file could be loaded into {', '.join(sorted(in_vain))}")
 
 
 def _load_bulk_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace one relational table from large CSV files that share a header."""
-    texts = read_csv(spark, options.paths, quoted_line_breaks=not options.split)
-    _show(bulk_load_table(texts, _TABLES[options.table], Store(spark, options.store)).read(), options)
+    """Replace one relational table from CSV files of any size."""
+    records = read_csv(spark, options.paths, quoted_line_breaks=not options.split)
+    _show(bulk_load_table(records, _TABLES[options.table], Store(spark, options.store)).read(), options)
 
 
 def _load_json(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,8 +107,8 @@ def _task(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.store)
     run = StagedRefresh(store, store.warehouse, store.run_dir(options.time), options.time)
     run.run_task(options.name)
-    if options.name == "load" and (refusal := run.outcome()["refusal"]):
-        raise LoadRefused(refusal)
+    if options.name == "load":
+        run.raise_if_refused()
 
 
 def _refresh_live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,6 +145,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         "run_time": options.time,
         "moment": options.time,
         "schedule": Schedule(options.every),
+        "raise_if_refused": True,
     }
     accepted = inspect.signature(query).parameters
     result = query(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
@@ -174,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--store", required=True, help="the folder that holds the tables")
         return sub
 
+    add("load", _load).add_argument("files", nargs="+", type=_manifest_entry, metavar="DATASET=PATH")
     add("load-csv", _load_csv).add_argument("files", nargs="+", type=_manifest_entry, metavar="TABLE=PATH")
 
     sub = add("load-bulk-csv", _load_bulk_csv)

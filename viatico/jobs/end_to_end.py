@@ -13,13 +13,23 @@ from viatico.storage.store import Store
 
 
 def files_to_insights(
-    csv_files: DataFrame, json_files: DataFrame, store: Store, run_time: datetime | None = None
+    csv_files: DataFrame,
+    json_files: DataFrame,
+    store: Store,
+    run_time: datetime | None = None,
+    raise_if_refused: bool = False,
 ) -> DataFrame:
-    """Load both deliveries, refresh the store's warehouse from them, and summarise it by continent."""
+    """Load both deliveries, refresh the store's warehouse from them, and summarise it by continent.
+
+    If the refresh is refused there is nothing new to summarise, and the result has no rows.
+    """
     run_concurrently(
         store.spark,
         lambda: load_relational_sources(csv_files, store),
         lambda: load_document_collections(json_files, store),
     )
-    refresh_warehouse(store, store.warehouse, run_time)
-    return continent_summary(store.warehouse.read())
+    report = refresh_warehouse(store, store.warehouse, run_time)
+    if raise_if_refused:
+        report.raise_if_refused()
+    warehouse = store.warehouse.read()
+    return continent_summary(warehouse.limit(0) if report.refusal else warehouse)

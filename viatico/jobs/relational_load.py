@@ -1,80 +1,93 @@
 """Load delivered CSV files into the two typed relational tables. A file loads whole or not at all."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from viatico.operators.columns import select_required, union_by_name
+from viatico.errors import LoadRefused, SchemaMismatch
+from viatico.operators.columns import filter_not_null, union_by_name
 from viatico.operators.keys import fill_missing_keys, require_unique
 from viatico.operators.profiling import preview
 from viatico.plans.table_rules import ALL_RULES, TableRules, judge_files
 from viatico.session import run_concurrently
-from viatico.sources.csv_files import parse_columns, value_profile
+from viatico.sources.csv_files import typed_records, unfit_values, value_profile
 from viatico.storage.scratch import Scratch
 from viatico.storage.store import Store
-from viatico.storage.tables import Table
+from viatico.storage.tables import Check, Table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 3
 
 
-def load_relational_sources(files: DataFrame, store: Store) -> DataFrame:
+def load_relational_sources(files: DataFrame, store: Store, keep_if_none_loads: bool = False) -> DataFrame:
     """Replace both tables from a delivery, and return each file's ``status``, ``n_records`` and ``n_loaded``."""
-    tables = run_concurrently(store.spark, *(partial(load_table, files, rules, store) for rules in ALL_RULES))
+    loads = [partial(load_table, files, rules, store, keep_if_none_loads) for rules in ALL_RULES]
+    verdicts = run_concurrently(store.spark, *loads)
     misaddressed = files.where(~F.col("tabla").isin(*(rules.name for rules in ALL_RULES))).select(
         "file_id", "tabla", F.lit("unknown_table").alias("status"), F.lit(0).alias("n_loaded")
     )
-    verdicts = union_by_name([*(table.report("files").read() for table in tables), misaddressed])
-    return verdicts.select("file_id", "tabla", "status", "n_records", "n_loaded")
+    return union_by_name([*verdicts, misaddressed]).select("file_id", "tabla", "status", "n_records", "n_loaded")
 
 
-def load_table(files: DataFrame, rules: TableRules, store: Store) -> Table:
-    """Replace one table by the records of those of its files that keep its rules.
+def load_table(files: DataFrame, rules: TableRules, store: Store, keep_if_none_loads: bool = False) -> DataFrame:
+    """Replace one table by the records of those of its files that keep its rules, and return the verdicts.
 
     The table's reports are ``files`` (every verdict), ``columns`` (absent, missing and unfit values per
-    column) and ``unfit_values`` (each cell that became null).
+    column) and ``unfit_values`` (each cell that became null). With ``keep_if_none_loads`` the table is never
+    emptied for want of a sound file, and if it has no file at all its reports stay too.
     """
     table = store.table(rules.name, rules.schema)
+    if keep_if_none_loads and files.where(F.col("tabla") == rules.name).isEmpty():
+        return judge_files(rules.records_in(files.limit(0)), rules)
+
+    def load_sound_files() -> DataFrame:
+        totals, is_loaded = Observation(), F.col("status") == "loaded"
+        counts = [F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("refused")]
+        verdicts = table.report("files").replace(judge_files(records, rules).observe(totals, *counts))
+        if n_refused := totals.get["refused"]:
+            log.warning("%s: refused %d files, listed in %s", rules.name, n_refused, table.report("files").path)
+        if totals.get["loaded"] or not keep_if_none_loads:
+            _replace_rows(records.join(verdicts.where(~is_loaded), "file_id", "left_anti"), rules, table)
+        return verdicts
+
     with Scratch(store.spark) as scratch:
         records = scratch.save(rules.records_in(files))
-        unfit = records.select("file_id", "record_no", F.explode("unfit").alias("column_name", "cell"))
-        run_concurrently(
-            store.spark,
-            lambda: _load_sound_files(records, rules, table),
-            lambda: table.report("columns").replace(value_profile(records, rules.schema)),
-            lambda: table.report("unfit_values").replace(unfit),
-        )
-    return table
+        return run_concurrently(store.spark, load_sound_files, *_value_reports(records, rules, table))[0]
 
 
-def bulk_load_table(texts: DataFrame, rules: TableRules, store: Store) -> Table:
-    """Replace one table by the rows of ``read_csv``, for files too large to be parsed whole.
+def bulk_load_table(written: DataFrame, rules: TableRules, store: Store) -> Table:
+    """Replace one table and its value reports by the records of ``bulk_csv.read_csv``.
 
-    The files stand or fall together: a missing required column or a repeated key refuses the load.
+    The files stand or fall together: whatever would refuse one of them in ``load_table`` refuses the load.
     """
     table = store.table(rules.name, rules.schema)
-    checked = select_required(texts, rules.schema.names) if rules.requires_all_columns else texts
-    rows = parse_columns(checked, rules.schema)
     with Scratch(store.spark) as scratch:
-        if rules.generates_keys:
-            # The upper bits of this id number the split of the input, and the lower 33 the row within it.
-            row_id = F.monotonically_increasing_id()
-            places = {"split": F.spark_partition_id(), "record": row_id.bitwiseAND(2**33 - 1)}
-            rows = fill_missing_keys(scratch.save(rows.withColumns(places)), rules.key, *places).drop(*places)
-        table.replace(rows, check=partial(require_unique, keys=[rules.key]))
+        records = scratch.save(typed_records(written, rules.schema))
+        if not filter_not_null(records, ["problem"]).isEmpty():
+            fault = filter_not_null(written, ["problem"]).orderBy("file_id", "record_no").first()
+            raise LoadRefused(f"{fault.file_name} is unreadable at record {fault.record_no or 0}: {fault.problem}")
+        if rules.requires_all_columns and (lacking := records.where(F.size("absent") > 0).first()):
+            raise SchemaMismatch(f"required columns are absent: {lacking.absent}")
+        _replace_rows(records, rules, table, check=partial(require_unique, keys=[rules.key]))
+        verdicts = partial(table.report("files").replace, judge_files(records, rules))
+        run_concurrently(store.spark, verdicts, *_value_reports(records, rules, table))
     return table
 
 
-def _load_sound_files(records: DataFrame, rules: TableRules, table: Table) -> None:
-    verdicts = table.report("files").replace(judge_files(records, rules))
-    refused = verdicts.where(F.col("status") != "loaded")
-    rows = records.where(F.col("record_no").isNotNull()).join(refused, "file_id", "left_anti")
+def _value_reports(records: DataFrame, rules: TableRules, table: Table) -> list[Callable[[], DataFrame]]:
+    return [
+        lambda: table.report("columns").replace(value_profile(records, rules.schema)),
+        lambda: table.report("unfit_values").replace(unfit_values(records)),
+    ]
+
+
+def _replace_rows(records: DataFrame, rules: TableRules, table: Table, check: Check | None = None) -> None:
+    rows = filter_not_null(records, ["record_no"])
     if rules.generates_keys:
         rows = fill_missing_keys(rows, rules.key, "file_id", "record_no")
-    loaded = table.replace(rows.select(rules.schema.names))
-    if n_refused := refused.count():
-        log.warning("%s: refused %d files, listed in %s", rules.name, n_refused, table.report("files").path)
+    loaded = table.replace(rows.select(rules.schema.names), check)
     log.info("%s holds %d rows, such as %s", rules.name, loaded.count(), preview(loaded, PREVIEW_ROWS).collect())

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Observation
 
 from viatico.errors import LoadRefused
 from viatico.jobs.extraction import MALFORMED_REPORT, set_aside_malformed
-from viatico.jobs.refresh import load_warehouse, observed_counts, require_loadable
+from viatico.jobs.refresh import load_warehouse, observed_counts, report_blocking_countries, require_loadable
 from viatico.plans.extracts import Extracts, Sources, extract_ageing, flatten_costs, flatten_prices
-from viatico.plans.integration import STAGES, line_up, source_rows, stage_totals, unique_matches
+from viatico.plans.integration import STAGES, integrate, line_up, source_rows, stage_totals, unique_matches
 from viatico.schemas import INTEGER, TEXT, struct_of
 from viatico.session import local_frame, run_concurrently
 from viatico.storage.filesystem import Location
@@ -82,17 +82,31 @@ class StagedRefresh:
         """The counts of a finished run, and its ``refusal`` if it had one."""
         return json.loads(self._outcome.read_text())
 
+    def raise_if_refused(self) -> None:
+        if refusal := self.outcome()["refusal"]:
+            raise LoadRefused(refusal)
+
     def _save_documents(self, task: str, flattened: DataFrame) -> None:
         saved = self._saved[task]
         with Scratch(self._spark) as scratch:
             saved.replace(set_aside_malformed(flattened, saved.report(MALFORMED_REPORT), scratch))
 
     def _integrate(self) -> None:
-        """The rows of repeated countries are counted but not built, since the load will refuse them."""
+        """Save all integrated rows. One aggregation gives them unless a country repeats, which takes the join."""
         extracts = Extracts(**{task: self._saved[task].read() for task in EXTRACT_TASKS})
-        totals = Observation()
-        rows = unique_matches(line_up(source_rows(extracts)).observe(totals, *stage_totals()))
-        self._saved["integrate"].replace(rows, check=lambda _: observed_counts(totals))
+        lined_up, totals = line_up(source_rows(extracts)), Observation()
+
+        def counts_if_complete(_: DataFrame) -> dict[str, int]:
+            counts = observed_counts(totals)
+            report_blocking_countries(lined_up, counts["repeated"], self._target)
+            require_loadable(counts)
+            return counts
+
+        saved = self._saved["integrate"]
+        try:
+            saved.replace(unique_matches(lined_up.observe(totals, *stage_totals())), check=counts_if_complete)
+        except LoadRefused:
+            saved.replace(integrate(extracts), notes=observed_counts(totals))
 
     def _load(self) -> None:
         integrated = self._saved["integrate"]

@@ -6,15 +6,14 @@ As in SQL databases, a null key never counts as a repeat.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatico.errors import LoadRefused
 from viatico.operators.columns import filter_not_null
-from viatico.operators.ordered import with_row_number
 
-# Spark can number no more rows than this within an array or a partition.
-_MAX_RECORDS_PER_FILE = 2**33
+# Missing keys are numbered in stretches of a file this long, so that even one large file is shared among tasks.
+_STRETCH_RECORDS = 1 << 20
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,9 +51,13 @@ def repeated_positions(rows: DataFrame, keys: Sequence[str], position: Sequence[
 
 def fill_missing_keys(rows: DataFrame, key: str, file: str, record: str) -> DataFrame:
     """Give rows without an integer key the next ones after the largest, by file and then by record number."""
-    largest = rows.agg(F.max(key)).first()[0] or 0
-    # With the record as a fraction, even one large file is shared among tasks.
-    position = F.col(file) + F.col(record) / _MAX_RECORDS_PER_FILE
-    numbered = with_row_number(rows.where(F.col(key).isNull()), position, [file, record], "_number")
-    generated = numbered.withColumn(key, F.col("_number") + largest).drop("_number")
-    return rows.where(F.col(key).isNotNull()).unionByName(generated)
+    places, is_missing = [file, "_stretch"], F.col(key).isNull()
+    placed = rows.withColumn("_stretch", F.floor(F.col(record) / _STRETCH_RECORDS))
+    stretches = placed.groupBy(*places).agg(F.count_if(is_missing).alias("n"), F.max(key).alias("largest"))
+    # Only this one row for each stretch meets the others in a single task.
+    in_order = Window.orderBy(*places)
+    largest = F.max("largest").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    taken = F.coalesce(largest, F.lit(0)) + F.sum("n").over(in_order) - F.col("n")
+    numbered = placed.where(is_missing).withColumn(key, F.row_number().over(Window.partitionBy(places).orderBy(record)))
+    generated = numbered.join(stretches.select(*places, taken.alias("_taken")), places)
+    return rows.where(~is_missing).union(generated.withColumn(key, F.col(key) + F.col("_taken")).select(rows.columns))

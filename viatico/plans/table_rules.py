@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viatico.operators.keys import repeats_per_file
+from viatico.operators.columns import union_by_name
 from viatico.schemas import AGEING, INTEGER, POPULATION_COSTS
-from viatico.sources.csv_files import split_files, typed_records
+from viatico.sources.csv_files import records_of, split_files, typed_records
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class TableRules:
 
     def records_in(self, files: DataFrame) -> DataFrame:
         """The ``typed_records`` of those files."""
-        return typed_records(self.files_in(files), self.schema)
+        return typed_records(records_of(self.files_in(files)), self.schema)
 
 
 AGEING_RULES = TableRules("envejecimiento", AGEING, key="id_pais", requires_all_columns=True)
@@ -42,13 +42,19 @@ ALL_RULES = (AGEING_RULES, POPULATION_RULES)
 def judge_files(records: DataFrame, rules: TableRules) -> DataFrame:
     """One verdict per file. A key counts as taken even if the file that first held it is refused."""
     status = (
-        F.when(F.col("problem").isNotNull(), "unreadable")
+        F.when(F.col("problem") == "not_utf8", "not_utf8")
+        .when(F.col("problem").isNotNull(), "unreadable")
         .when(F.lit(rules.requires_all_columns) & (F.size("absent") > 0), "missing_column")
         .when(F.col("n_repeats") > 0, "repeated_key")
         .otherwise("loaded")
     )
-    files = records.groupBy("file_id", "problem", "absent").agg(F.count("record_no").alias("n"))
-    return files.join(repeats_per_file(records, [rules.key], "file_id"), "file_id", "left").select(
+    # Every keyed record counts as a repeat, and the first file to hold a key is given one back.
+    is_keyed = F.col(rules.key).isNotNull()
+    own = records.select("file_id", "problem", "absent", "record_no", is_keyed.cast("int").alias("n"))
+    firsts = records.where(is_keyed).groupBy(rules.key).agg(F.min("file_id").alias("file_id"))
+    files = union_by_name([own, firsts.select("file_id", F.lit(-1).alias("n"))]).groupBy("file_id")
+    totals = [F.count("record_no").alias("n"), F.sum("n").alias("n_repeats")]
+    return files.agg(F.max("problem").alias("problem"), F.max("absent").alias("absent"), *totals).select(
         "file_id",
         F.lit(rules.name).alias("tabla"),
         status.alias("status"),

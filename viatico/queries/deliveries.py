@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viatico.jobs import document_load, end_to_end, relational_load
 from viatico.operators.columns import union_by_name
 from viatico.plans import delivery_checks
-from viatico.plans.table_rules import AGEING_RULES, POPULATION_RULES
+from viatico.plans.table_rules import AGEING_RULES, POPULATION_RULES, TableRules
 from viatico.sources import csv_files, json_files
 from viatico.sources.datasets import DataFolder
 from viatico.storage.scratch import materialize
@@ -58,14 +58,12 @@ def load_relational_sources(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def load_ageing_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the ageing table from its CSV files, generating missing keys, and read it back."""
-    files = DataFolder(spark, data_dir).read("csv_files")
-    return relational_load.load_table(files, AGEING_RULES, Store(spark, out_dir)).read()
+    return _load_one_table(DataFolder(spark, data_dir), AGEING_RULES, Store(spark, out_dir))
 
 
 def load_population_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the population and cost table from its CSV files, and read it back."""
-    files = DataFolder(spark, data_dir).read("csv_files")
-    return relational_load.load_table(files, POPULATION_RULES, Store(spark, out_dir)).read()
+    return _load_one_table(DataFolder(spark, data_dir), POPULATION_RULES, Store(spark, out_dir))
 
 
 def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +94,18 @@ def manifest_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return document_load.load_document_collections(data.read("json_files"), store)
 
 
-def files_to_insights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_to_insights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_if_refused: bool = False
+) -> DataFrame:
     """Run everything, from the raw files through both stores and the warehouse to the continent summary."""
     data = DataFolder(spark, data_dir)
     store = _store_with_standing_collections(data, out_dir)
-    return end_to_end.files_to_insights(data.read("csv_files"), data.read("json_files"), store)
+    return end_to_end.files_to_insights(data.read("csv_files"), data.read("json_files"), store, None, raise_if_refused)
+
+
+def _load_one_table(data: DataFolder, rules: TableRules, store: Store) -> DataFrame:
+    relational_load.load_table(data.read("csv_files"), rules, store)
+    return store.table(rules.name).read()
 
 
 def _store_with_standing_collections(data: DataFolder, out_dir: str | None) -> Store:

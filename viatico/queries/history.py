@@ -35,12 +35,16 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_churn(data.read("snapshot_notices"), data.read("snapshot_records"), Scratch(spark))
 
 
-def refresh_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_with_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_if_refused: bool = False
+) -> DataFrame:
     """Load the newest announced snapshot, setting repeated countries aside instead of refusing it."""
     data, target = DataFolder(spark, data_dir), Store(spark, out_dir).warehouse
     if newest := next(snapshots.newest_first(data.read("snapshot_notices")), None):
         sources = snapshots.snapshot_sources(data.read("snapshot_records"), newest.snapshot_id)
-        refresh.refresh_with_quarantine(sources, target, newest.taken_at)
+        report = refresh.refresh_with_quarantine(sources, target, newest.taken_at)
+        if raise_if_refused:
+            report.raise_if_refused()
     return target.read()
 
 

@@ -1,19 +1,20 @@
 -- Common table expressions: every file's lines, the readable files, and their cells.
 csv_lines AS (
     SELECT file_id, tabla, regexp_replace(file_text, '^\x{FEFF}', '') AS body,
-        list_transform(regexp_extract_all(body, '(?:"[^"]*"|[^"\n])*(?:\n|$)'),
+        regexp_full_match(body, '(?:' || ${csv_field} || '[,\n])*' || ${csv_field}) AS is_closed,
+        list_transform(regexp_extract_all(body, '(?:' || ${csv_field} || ',)*' || ${csv_field} || '(?:\n|$)'),
             lambda line: regexp_replace(line, '\r?\n$', '')) AS all_lines,
         list_transform(list_filter(all_lines, lambda line: line <> ''), lambda line:
-            list_transform(regexp_extract_all(line || ',', '((?:"[^"]*")+|[^,]*),', 1), lambda field:
-                if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field))) AS lines,
+            list_transform(regexp_extract_all(line || ',', '(' || ${csv_field} || '),', 1), lambda field:
+                replace(regexp_extract(field, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                    || regexp_replace(field, '^"(?:[^"]|"")*"', ''))) AS lines,
         list_transform(lines[1], lambda name: replace(lower(trim(name, white_space)), ' ', '_')) AS header
     FROM (SELECT *, ${white_space} AS white_space FROM csv_files)
 ),
 readable AS (
     SELECT file_id, tabla, header, lines[2:] AS records
     FROM csv_lines
-    WHERE regexp_full_match(body, '(?:(?:(?:"[^"]*")+|[^",\n]*)(?:,|\r?\n))*(?:(?:"[^"]*")+|[^",\n]*)')
-        AND len(list_distinct(header)) = len(header)
+    WHERE is_closed AND len(list_distinct(header)) = len(header)
         AND list_max(list_transform(lines, lambda line: len(line))) = len(header)
 ),
 cells AS (

@@ -68,6 +68,6 @@ def temporary_view(rows: DataFrame, name: str) -> Iterator[None]:
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps to the cluster at once and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

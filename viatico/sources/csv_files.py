@@ -1,57 +1,54 @@
 """CSV deliveries in which every file has its own header and is read whole or not at all.
 
-Spark's CSV reader assumes one header for all files, cannot number the records of a file and repairs
-broken quoting in silence. Delivered files are therefore split with Spark's string functions, many files
-in parallel. ``read_csv`` is for the other case: large files that share a header.
+Spark's CSV reader assumes one header for all files, cannot number the records of a file, and drops surplus
+fields and repairs unclosed quotes in silence. Delivered files are therefore split with Spark's string functions,
+many files in parallel. ``bulk_csv`` applies the same rules to files that are too large to be one value.
+
+A field is quoted only if its first character is a quote. Any other quote is text, and so is whatever follows
+the closing one. Lines end in LF or CRLF.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from viatico.functions.numbers import parse_double, parse_long
 from viatico.functions.text import header_name, null_if_missing
-from viatico.operators.columns import (
-    conform,
-    normalize_headers,
-    normalize_nulls,
-    select_available,
-    stack,
-    with_column_once,
-)
+from viatico.operators.columns import normalize_nulls, stack, with_column_once
 from viatico.schemas import INTEGER, REAL, TEXT
 
-# RFC 4180, with LF or CRLF endings. Possessive quantifiers keep matching linear and off the stack.
-_QUOTED = r'(?:"[^"]*+")++'
-_UNQUOTED = r'(?:[^",\r\n]++|\r(?!\n))*+'
-_FIELD = rf"(?>{_QUOTED}|{_UNQUOTED})"
-_WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
+# Possessive quantifiers keep matching linear and off the stack.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# A quote that is never closed takes the rest of the file into its record.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by the normalised ``header``, the data ``records`` and any ``problem``.
+    """Replace ``file_text`` by the normalised ``header``, the texts of the data ``records`` and any ``problem``.
 
     A file with a problem is unreadable and has null records.
     """
-    raw, text = F.col("file_text"), F.col("_text")
-    lines, header = F.col("_lines"), F.col("header")
-    rows = files.withColumn(
-        "_text", F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
-    )
-    well_quoted = ~text.contains('"') | text.rlike(_WELL_QUOTED_FILE)
-    split = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_record)
-    rows = with_column_once(rows, "_lines", F.when(well_quoted, split))
-    rows = with_column_once(rows, "header", F.transform(F.get(lines, 0), header_name))
+    raw, lines, header = F.col("file_text"), F.col("_lines"), F.col("header")
+    text = F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    rows = with_column_once(files, "_lines", F.when(F.is_valid_utf8(raw), records))
+    rows = with_column_once(rows, "header", header_of(F.get(lines, 0)))
+    surplus_field = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), F.size(header).cast("string"), F.lit("}"))
+    rows = with_column_once(rows, "_surplus_field", surplus_field)
     problem = (
         F.when(raw.isNull(), "not_found")
-        .when(lines.isNull(), "broken_quoting")
+        .when(lines.isNull(), "not_utf8")
         .when(header.isNull(), "no_header")
-        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
-        .when(F.exists(lines, lambda fields: F.size(fields) > F.size(header)), "overlong_record")
+        .when(~is_closed(F.element_at(lines, -1)), "unclosed_quote")
+        .when(F.exists(lines, lambda line: F.regexp_like(line, "_surplus_field")), "overlong_record")
+        .otherwise(header_problem(header))
     )
-    return rows.withColumn("problem", problem).select(
+    return with_column_once(rows, "problem", problem).select(
         *(name for name in files.columns if name != "file_text"),
         "problem",
         "header",
@@ -59,13 +56,28 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_record(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_closed(record: Column) -> Column:
+    """Whether a text that starts outside quotes also ends there."""
+    return ~record.contains('"') | record.rlike(_CLOSED_RECORD)
+
+
+def split_record(record: Column) -> Column:
+    """The fields of a record as they are written, quotes included."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+def header_of(record: Column) -> Column:
+    return F.transform(split_record(record), lambda field: header_name(unquote(field)))
+
+
+def header_problem(header: Column) -> Column:
+    return F.when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
 
 
 def unreadable(split: DataFrame) -> DataFrame:
@@ -73,46 +85,51 @@ def unreadable(split: DataFrame) -> DataFrame:
     return split.where(F.col("problem").isNotNull()).drop("records")
 
 
+def records_of(split: DataFrame) -> DataFrame:
+    """``file_id``, ``problem``, ``header``, ``record_no`` and the written ``fields`` of each record.
+
+    A file without records keeps one row, with a null ``record_no``.
+    """
+    kept = ["file_id", "problem", "header"]
+    records = split.select(*kept, F.posexplode_outer("records").alias("index", "record"))
+    number = (F.col("index") + 1).cast("bigint")
+    return records.select(*kept, number.alias("record_no"), split_record(F.col("record")).alias("fields"))
+
+
 def cells(split: DataFrame) -> DataFrame:
     """One row per record and header column of the readable files. Missing values are null."""
-    records = split.select("file_id", "header", F.posexplode("records").alias("index", "fields"))
-    columns = records.select("file_id", "index", "fields", F.posexplode("header").alias("at", "column_name"))
-    return columns.select(
-        "file_id",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        "column_name",
-        null_if_missing(F.get("fields", "at")).alias("cell"),
-    )
+    records = records_of(split).where(F.col("record_no").isNotNull())
+    columns = records.select("file_id", "record_no", "fields", F.posexplode("header").alias("at", "column_name"))
+    values = columns.select("file_id", "record_no", "column_name", unquote(F.get("fields", "at")).alias("cell"))
+    return values.withColumn("cell", null_if_missing(F.col("cell")))
 
 
-def typed_records(split: DataFrame, schema: StructType) -> DataFrame:
-    """The records under a table's schema, found by column name, with what went wrong on the way.
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The ``records_of`` under a table's schema, found by column name, with what went wrong on the way.
 
     Besides the schema's columns there are ``file_id``, ``record_no``, the file's ``problem`` and
-    ``absent`` columns, and ``unfit``: the cells, by column, that became null for not fitting their type.
-    A file without records keeps one row, with a null ``record_no``.
+    ``absent`` columns, and ``unfit``: by numeric column, the cell if it became null for not fitting its type.
+    Nothing here takes a lambda, which would keep Spark from generating code for it.
     """
-    names = F.lit(schema.names)
-    located = split.select(
-        "file_id",
-        "problem",
-        "records",
-        F.array_except(names, "header").alias("absent"),
-        F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
-    )
-    records = located.select("*", F.posexplode_outer("records").alias("index", "fields"))
-    origin = ["file_id", "record_no", "problem", "absent"]
-    texts = records.withColumn("record_no", (F.col("index") + 1).cast("bigint")).select(
-        *origin, F.transform("places", lambda at: null_if_missing(F.get("fields", at))).alias("_cells")
+    origin, cell = ["file_id", "record_no", "problem"], {name: F.col(name) for name in schema.names}
+    places = {name: F.array_position("header", name).cast("int") - 1 for name in schema.names}
+    written = [F.when(F.col("record_no").isNotNull(), F.get("fields", at)).alias(name) for name, at in places.items()]
+    is_complete = F.least(*places.values()) >= 0
+    absent = F.when(is_complete, F.array()).otherwise(F.array_except(F.lit(schema.names), "header"))
+    texts = records.select(*origin, absent.alias("absent"), *written)
+    texts = normalize_nulls(texts.withColumns({name: unquote(text) for name, text in cell.items()}))
+    numeric = [field.name for field in schema if field.dataType != TEXT]
+    typed = texts.withColumns(
+        {"unfit": F.struct(*numeric), **{name: parse_cell(cell[name], schema[name].dataType) for name in numeric}}
     )
-    cell = {name: F.col("_cells")[index] for index, name in enumerate(schema.names)}
-    typed = texts.withColumns({field.name: parse_cell(cell[field.name], field.dataType) for field in schema})
-    unfit = [
-        F.when(cell[name].isNotNull() & F.col(name).isNull(), F.struct(F.lit(name), cell[name]))
-        for name in schema.names
-        if schema[name].dataType != TEXT
-    ]
-    return typed.select(*origin, *schema.names, F.map_from_entries(F.array_compact(F.array(*unfit))).alias("unfit"))
+    unfit = [F.when(cell[name].isNull(), F.col("unfit")[name]).alias(name) for name in numeric]
+    return typed.withColumn("unfit", F.struct(*unfit))
+
+
+def unfit_values(records: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no``, ``column_name`` and ``cell`` of each unfit value of ``typed_records``."""
+    origin = ["file_id", "record_no"]
+    return records.select(*origin, "unfit.*").unpivot(origin, None, "column_name", "cell").where("cell IS NOT NULL")
 
 
 def parse_cell(text: Column, data_type: DataType) -> Column:
@@ -129,7 +146,7 @@ def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
     counts = [
         F.struct(
             F.count_if(F.array_contains("absent", name)).alias("absent"),
-            F.count_if(F.map_contains_key("unfit", name)).alias("unfit"),
+            F.count(F.lit(None) if schema[name].dataType == TEXT else F.col("unfit")[name]).alias("unfit"),
             F.count_if(F.col(name).isNull()).alias("nulls"),
         ).alias(name)
         for name in schema.names
@@ -145,19 +162,3 @@ def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
         for name in schema.names
     }
     return totals.select(stack("column_name", per_column))
-
-
-def read_csv(spark: SparkSession, paths: list[str], quoted_line_breaks: bool = True) -> DataFrame:
-    """Stream CSV files of any size that share one header through Spark's own reader, as cleaned text columns.
-
-    Turn ``quoted_line_breaks`` off if no value spans lines: Spark can then split one file among many tasks.
-    """
-    raw = spark.read.csv(paths, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
-    return normalize_nulls(normalize_headers(raw))
-
-
-def parse_columns(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Text columns under a schema. Other columns are dropped; absent ones and unfit values are null."""
-    found = select_available(texts, schema.names)
-    typed = {name: parse_cell(F.col(name), schema[name].dataType) for name in found.columns}
-    return conform(found.withColumns(typed), schema)

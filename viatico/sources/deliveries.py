@@ -72,7 +72,8 @@ def _read_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
         return listing.select(*columns, no_text)
 
     contents = spark.read.load(paths, "binaryFile").withColumn("file_name", F.input_file_name())
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    # The cast keeps the bytes as they are, so that the loads can refuse a file that is not UTF-8.
+    text = F.col("content").cast("string").alias("file_text")
     # Spark's scan passes over files of no length. Finding them takes a second scan, of the names alone.
     hollow = listing.join(contents.select("file_name"), "file_name", "left_anti")
     return contents.join(listing, "file_name").select(*columns, text).unionByName(hollow.select(*columns, no_text))
