@@ -1,5 +1,7 @@
 """NumPy helpers for ragged data and 64-bit hashes, used inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # The odd number nearest to 2^64 divided by the golden ratio, and the two multipliers of SplitMix64.
@@ -20,11 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_rows(columns, size: int) -> np.ndarray:
-    """One hash for each of ``size`` rows of 64-bit columns. Without columns all rows hash alike."""
+def hash_rows(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
+    """A multilinear hash of each of ``size`` rows of 64-bit columns. Only its high bits are well mixed."""
     hashes = np.zeros(size, np.uint64)
-    for column in columns:
-        hashes = mix(hashes ^ column.view(np.uint64))
+    for column, factor in zip(columns, mix(np.arange(len(columns))) | 1):
+        hashes += column.view(np.uint64) * factor
     return hashes
 
 
@@ -89,35 +91,61 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return order if (ordered[:-1] <= ordered[1:]).all() else order[np.argsort(ordered, kind="stable")]
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct hash first occurs, and how often it does."""
-    order = hash_order(hashes)
-    starts, counts = runs(hashes[order])
-    return order[starts], counts
+def first_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """For each of some evenly spread hashes, the position of the first that equals it."""
+    return _fill_slots(hashes)[1]
+
+
+def distinct_hashes(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The rising positions at which the distinct hashes first occur, and their counts or total weights."""
+    firsts = first_occurrences(hashes)
+    is_first = firsts == np.arange(len(hashes), dtype=np.int32)
+    totals, later = np.ones(len(hashes), np.int64) if weights is None else weights.copy(), np.flatnonzero(~is_first)
+    np.add.at(totals, firsts[later], totals[later])
+    rows = np.flatnonzero(is_first)
+    return rows, totals[rows]
+
+
+def _fill_slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash table of positions, with linear probing, and the position that stands in it for each hash.
+
+    All hashes take their slots at once, and those that lose theirs to another move on together.
+    """
+    slots = np.full(1 << max((3 * len(hashes)).bit_length(), 16), -1, np.int32)
+    at = _home_slots(hashes, slots)
+    slots[at[::-1]] = np.arange(len(hashes) - 1, -1, -1, dtype=np.int32)
+    holders = slots[at]
+    waiting = np.flatnonzero(hashes.take(holders) != hashes)[::-1]
+    at = at[waiting]
+    while len(waiting):
+        at = (at + 1) & (len(slots) - 1)
+        is_free = slots[at] < 0
+        slots[at[is_free]] = waiting[is_free]
+        holders[waiting] = found = slots[at]
+        is_other = hashes.take(found) != hashes[waiting]
+        waiting, at = waiting[is_other], at[is_other]
+    return slots, holders
+
+
+def _home_slots(hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (hashes >> 65 - len(slots).bit_length()).view(np.int64)
 
 
 class HashIndex:
     """Finds many evenly spread hashes at once among a fixed array of them."""
 
     def __init__(self, hashes: np.ndarray):
-        order = hash_order(hashes)
-        bits = max(len(hashes).bit_length() + 1, 16)
-        self._shift = 64 - bits
-        self._hashes = np.append(hashes[order], ~np.uint64(0))
-        self._positions = np.append(order, -1).astype(np.int32)
-        self._slots = offsets_of(np.bincount(self._slot_of(self._hashes[:-1]), minlength=1 << bits)).astype(np.int32)
+        self._slots, self._hashes = _fill_slots(hashes)[0], np.append(hashes, np.uint64(0))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The first position of each hash in the indexed array, or -1."""
-        at = self._slots[self._slot_of(hashes)].astype(np.int64)
-        seen = self._hashes[at]
-        behind = np.flatnonzero(seen < hashes)
-        while len(behind):
-            at[behind] += 1
-            seen[behind] = following = self._hashes[at[behind]]
-            behind = behind[following < hashes[behind]]
-        at[seen != hashes] = -1
-        return self._positions[at].astype(np.int64)
-
-    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> self._shift).view(np.int64)
+        at = _home_slots(hashes, self._slots)
+        found = self._slots[at].astype(np.int64)
+        searching = np.flatnonzero((self._hashes[found] != hashes) & (found >= 0))
+        at = at[searching]
+        while len(searching):
+            at = (at + 1) & (len(self._slots) - 1)
+            found[searching] = holders = self._slots[at]
+            is_other = (self._hashes.take(holders) != hashes[searching]) & (holders >= 0)
+            searching, at = searching[is_other], at[is_other]
+        return found

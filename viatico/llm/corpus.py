@@ -35,8 +35,8 @@ class Corpus:
     def __init__(self, docs: DataFrame):
         self.spark = docs.sparkSession
         doc_id = F.col("doc_id").cast("long")
-        ids = docs.groupBy(doc_id.alias("doc_id")).count()
-        self._has_unique_ids = ids.where("count > 1 OR doc_id IS NULL").isEmpty()
+        self.n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(doc_id)).first()
+        self._has_unique_ids = n_ids == self.n_rows
         key = doc_id if self._has_unique_ids else F.xxhash64(doc_id, doc_id.isNull(), text_or_empty())
         self.rows = docs.select(
             key.alias("key"), doc_id.alias("doc_id"), text_or_empty().alias("text"), F.struct("*").alias("row")

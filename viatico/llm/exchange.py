@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,27 +20,28 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from viatico.llm.arrays import changes, runs
+from viatico.llm.arrays import changes, first_occurrences, mix, offsets_of
 
 Records = list[np.ndarray]
 
 BLOCKS = "shard long, block binary"
 
-# A block describes a column of numbers by one of these, and a matrix of bytes by its width.
-_PLAIN, _STEPS = 0, -1
+# How a block holds a column: a matrix of bytes, every number, or only where the numbers change and to or by what.
+_BYTES, _EVERY, _CHANGES, _STEPS = range(4)
 
 _WIDE = (1 << 24) - 1
-_RELAY_RECORDS = 500_000
+_CHUNK_RECORDS = 750_000
 
 
 def pack(records: Sequence[np.ndarray]) -> bytes:
     """Compress records. Small numbers, rising numbers and repeats of the previous value take little space."""
     header, sections = [len(records[0]), len(records)], []
     for column in records:
-        kind, *own = (column.shape[1], column.ravel()) if column.ndim == 2 else _number_sections(column)
-        header.append(kind)
-        sections += own
+        kind, width, *own = (_BYTES, column.shape[1], column.ravel()) if column.ndim == 2 else _number_sections(column)
+        header += [kind, width]
+        sections += [section for section in own if len(section)]
     sections.insert(0, np.array(header, "<i4"))
     writer = zstandard.ZstdCompressor(level=1).compressobj(sum(section.nbytes for section in sections))
     # A flush after each section gives it an entropy table of its own.
@@ -49,15 +50,18 @@ def pack(records: Sequence[np.ndarray]) -> bytes:
 
 
 def _number_sections(column: np.ndarray) -> list:
-    """How the column is coded, where its value changes, three planes of low bytes, and the values that need more."""
-    column = column.view(np.uint64)
-    changed = changes(column)
-    values = column[changed]
-    is_rising = 8 * np.count_nonzero(values[1:] < values[:-1]) < len(values)
+    """The kind, the number of byte planes, where the value changes, up to three planes and the values beyond them."""
+    kind, values, places = _EVERY, column.view(np.uint64), ()
+    changed = changes(values)
+    is_rising = 16 * np.count_nonzero(values[1:] < values[:-1]) < np.count_nonzero(changed)
+    if is_rising or 4 * np.count_nonzero(changed) < 3 * len(values):
+        kind, values, places = _STEPS if is_rising else _CHANGES, values[np.flatnonzero(changed)], np.packbits(changed)
     if is_rising:
         values[1:] = values[1:] - values[:-1]
-    planes = np.minimum(values, _WIDE).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
-    return [_STEPS if is_rising else _PLAIN, np.packbits(changed), *planes.copy(), values[values >= _WIDE]]
+    low = np.minimum(values, _WIDE).astype("<u4")
+    n_planes = (int(low.max(initial=0)).bit_length() + 7) // 8
+    planes = [(low >> 8 * plane).astype(np.uint8) for plane in range(n_planes)]
+    return [kind, n_planes, places, *planes, values[np.flatnonzero(low == _WIDE)]]
 
 
 def unpack(block: bytes) -> Records:
@@ -70,18 +74,28 @@ def unpack(block: bytes) -> Records:
         position += section.nbytes
         return section
 
-    def read_column(size: int, kind: int) -> np.ndarray:
-        if kind not in (_PLAIN, _STEPS):
-            return read("u1", size * kind).reshape(size, kind)
-        changed = np.unpackbits(read("u1", (size + 7) // 8), count=size)
-        low, middle, high = read("u1", 3 * np.count_nonzero(changed)).reshape(3, -1).astype(np.int32)
-        values = (low | middle << 8 | high << 16).astype(np.int64)
-        wide = np.flatnonzero(values == _WIDE)
+    def read_numbers(count: int, n_planes: int) -> np.ndarray:
+        low = np.zeros(count, np.uint32)
+        for plane in read("u1", n_planes * count).reshape(n_planes, count)[::-1]:
+            low <<= 8
+            low |= plane
+        values, wide = low.astype(np.int64), np.flatnonzero(low == _WIDE)
         values[wide] = read("<i8", len(wide))
-        return (values.cumsum() if kind == _STEPS else values)[changed.cumsum(dtype=np.int64) - 1]
+        return values
+
+    def read_column(size: int, kind: int, width: int) -> np.ndarray:
+        if kind == _BYTES:
+            return read("u1", size * width).reshape(size, width)
+        if kind == _EVERY:
+            return read_numbers(size, width)
+        changed = np.unpackbits(read("u1", (size + 7) // 8), count=size + 1).view(bool)
+        changed[size] = True
+        edges = np.flatnonzero(changed)
+        values = read_numbers(len(edges) - 1, width)
+        return np.repeat(values.cumsum() if kind == _STEPS else values, edges[1:] - edges[:-1])
 
     size, n_columns = read("<i4", 2).tolist()
-    return [read_column(size, kind) for kind in read("<i4", n_columns).tolist()]
+    return [read_column(size, kind, width) for kind, width in read("<i4", 2 * n_columns).reshape(-1, 2).tolist()]
 
 
 def concatenate(parts: Iterable[Sequence[np.ndarray]]) -> Records:
@@ -92,17 +106,22 @@ def take(records: Sequence[np.ndarray], rows: np.ndarray | slice) -> Records:
     return [column[rows] for column in records]
 
 
-def unpack_in_chunks(blocks: Iterable[bytes], size: int) -> Iterator[Records]:
-    """The records of many blocks, about ``size`` at a time."""
+def in_chunks(parts: Iterable[Records], size: int) -> Iterator[Records]:
+    """The same records, about ``size`` at a time."""
     held, n_held = [], 0
-    for block in blocks:
-        held.append(unpack(block))
-        n_held += len(held[-1][0])
+    for part in parts:
+        held.append(part)
+        n_held += len(part[0])
         if n_held >= size:
             chunk, held, n_held = concatenate(held), [], 0
             yield chunk
     if held:
-        yield concatenate(held)
+        chunk, held = concatenate(held), []
+        yield chunk
+
+
+def unpack_in_chunks(blocks: Iterable[bytes], size: int) -> Iterator[Records]:
+    return in_chunks(map(unpack, blocks), size)
 
 
 def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
@@ -133,15 +152,13 @@ class Exchange:
 
     def send(self, shard: np.ndarray, records: Sequence[np.ndarray]) -> pa.RecordBatch:
         """In a task: rows of ``BLOCKS`` that take each record to its shard. A block keeps the records' order."""
-        return self._split(shard, records, self._first_span)
+        return self._split(shard, records, self._spans[0])
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
         """Relay what ``send`` made until every block belongs to a single shard."""
-        span = self._first_span
-        while span > 1:
+        for wider, span in itertools.pairwise(self._spans):
             # As many tasks share a range as it has shards.
-            shared = blocks.repartition(F.col("shard") + F.pmod(F.xxhash64("block"), F.lit(span)))
-            span //= self.fan_out
+            shared = blocks.repartition(F.col("shard") + F.pmod(F.xxhash64("block"), F.lit(wider)))
             blocks = shared.sortWithinPartitions("shard").mapInArrow(partial(self._relay, span), BLOCKS)
         return blocks
 
@@ -150,21 +167,70 @@ class Exchange:
         return self.deliver(blocks).repartition(partitions, "shard").sortWithinPartitions("shard")
 
     @property
-    def _first_span(self) -> int:
-        span = 1
-        while span * self.fan_out < self.shards:
-            span *= self.fan_out
-        return span
+    def _spans(self) -> list[int]:
+        """How many shards a block may be meant for after each hop. The hops fan out about equally."""
+        hops = next(hops for hops in itertools.count(1) if self.fan_out**hops >= self.shards)
+        return [math.ceil(self.shards ** (1 / hops)) ** later for later in reversed(range(hops))]
 
     def _relay(self, span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, blocks in by_shard(batches):
-            for *records, shard in unpack_in_chunks(blocks, _RELAY_RECORDS):
+            for *records, shard in unpack_in_chunks(blocks, _CHUNK_RECORDS):
                 yield self._split(shard, records, span)
 
     def _split(self, shard: np.ndarray, records: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
-        target = shard // span
-        order = np.argsort(target.astype(np.uint16), kind="stable")
-        target, records = target[order], take(records if span == 1 else [*records, shard], order)
-        starts, lengths = runs(target)
-        blocks = [pack(take(records, slice(start, start + length))) for start, length in zip(starts, lengths)]
-        return pa.record_batch({"shard": target[starts] * span, "block": pa.array(blocks, pa.binary())})
+        target = shard if span == 1 else shard // span
+        # Writing each record to its place touches one spot in memory per block, which is kinder to the cache.
+        places = np.empty(len(shard), np.int64)
+        places[np.argsort(target.astype(np.uint16), kind="stable")] = np.arange(len(shard))
+        records = [_placed(column, places) for column in (records if span == 1 else [*records, shard])]
+        lowest = target.min(initial=self.shards)
+        ends = offsets_of(np.bincount(target - lowest))
+        used = np.flatnonzero(np.diff(ends))
+        blocks = [pack(take(records, slice(ends[number], ends[number + 1]))) for number in used]
+        return pa.record_batch({"shard": (lowest + used) * span, "block": pa.array(blocks, pa.binary())})
+
+
+def _placed(column: np.ndarray, places: np.ndarray) -> np.ndarray:
+    placed = np.empty(column.shape, column.dtype)
+    placed[places] = column
+    return placed
+
+
+def sum_by_key(
+    source: DataFrame,
+    read: Callable[[Iterable[pa.RecordBatch]], Iterator[Records]],
+    schema: StructType,
+    n_keys: int,
+    partitions: int,
+) -> DataFrame:
+    """One row per key, with the sums of the other columns of the records that ``read`` finds in the source.
+
+    Every shard has something to add for nearly every document, so these partial sums also travel packed.
+    """
+    exchange = Exchange(max(partitions, math.ceil(4 * n_keys / _CHUNK_RECORDS)))
+    types = [np.float64 if field.dataType == DoubleType() else np.int64 for field in schema.fields[1:]]
+
+    def added_up(records: Records) -> Records:
+        keys, *columns = records
+        firsts = first_occurrences(mix(keys))
+        rows = np.flatnonzero(firsts == np.arange(len(keys)))
+        sums = (np.bincount(firsts, column.view(type_))[rows].astype(type_) for column, type_ in zip(columns, types))
+        return [keys[rows], *sums]
+
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in map(added_up, in_chunks(read(batches), _CHUNK_RECORDS)):
+            yield exchange.send(exchange.shard_of(mix(sums[0])), sums)
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blocks in by_shard(batches):
+            yield pa.record_batch(fold_blocks(blocks, added_up), schema.names)
+
+    return exchange.gather(source.mapInArrow(scatter, BLOCKS), partitions).mapInArrow(finish, schema)
+
+
+def fold_blocks(blocks: Iterable[bytes], merge: Callable[[Records], Records]) -> Records:
+    """Merge the records of a shard as they arrive, so that the repeats of a hot key are never held together."""
+    held = []
+    for arrived in unpack_in_chunks(blocks, 2 * _CHUNK_RECORDS):
+        held = [merge(concatenate([*held, arrived]) if held else arrived)]
+    return held[0]

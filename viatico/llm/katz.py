@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +24,37 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm.arrays import HashIndex, mix, owners_of, runs
+from viatico.llm.arrays import HashIndex, owners_of, runs
 from viatico.llm.corpus import Corpus, text_or_empty
-from viatico.llm.exchange import BLOCKS, Exchange, Records, pack, take, unpack, unpack_in_chunks
-from viatico.llm.ngram_counts import (
-    CHUNK_RECORDS,
-    Codebook,
-    Counts,
-    Layout,
-    count_ngrams,
-    history_keys,
-    ngram_keys,
-    stored_ngrams,
+from viatico.llm.exchange import (
+    BLOCKS,
+    Exchange,
+    Records,
+    concatenate,
+    pack,
+    sum_by_key,
+    take,
+    unpack,
+    unpack_in_chunks,
 )
+from viatico.llm.ngram_counts import Codebook, Counts, Layout, count_ngrams, history_keys, ngram_keys, stored_ngrams
 from viatico.llm.runtime import BATCH_BYTES, Steps, broadcast
 from viatico.llm.texts import list_array, small_batches
+from viatico.operators.columns import union_by_name
+from viatico.schemas import INTEGER, REAL, struct_of
+from viatico.session import shuffle_partitions
 
 MAX_DISCOUNTED_COUNT = 5
-SHARD_TEXT_BYTES = 3 << 20
+SHARD_TEXT_BYTES = 5 << 20
 BROADCAST_NGRAMS = 1 << 18
 
+_CACHE_BYTES = 1 << 19
+_CHUNK_RECORDS = 400_000
+
 _TABLE = """shard long, ngrams binary, histories binary,
     frequent array<struct<key: long, count: long, history: long, total: double>>,
     split array<struct<history: long, count: long, freed: double, lower_mass: double>>"""
+_SUMS = struct_of(key=INTEGER, n_tokens=INTEGER, n_known=INTEGER, base_score=REAL, score=REAL)
 
 
 def good_turing_discounts(count_of_counts: dict[int, int], limit: int = MAX_DISCOUNTED_COUNT) -> np.ndarray:
@@ -92,6 +100,9 @@ class _Summary:
         found = self.frequent.find(ngram_keys(words))
         return self.counts[found], self.probabilities[found]
 
+    def lacks(self, words: Records) -> np.ndarray:
+        return self.frequent.find(ngram_keys(words)) < 0
+
 
 class _Shard:
     """One row of an order's table, or none, ready to be searched."""
@@ -100,19 +111,26 @@ class _Shard:
         nothing = np.zeros(0, np.int64)
         counts, *words = unpack(rows["ngrams"][0].as_py()) if len(rows) else [nothing] * (order + 1)
         firsts, totals, weights = unpack(rows["histories"][0].as_py()) if len(rows) else [nothing] * 3
-        self._summary = summary
-        self._ngrams, self._counts = HashIndex(ngram_keys(words)), np.append(counts, 0)
-        self._histories = HashIndex(history_keys(take(words, firsts)))
-        self._totals, self._weights = np.append(totals, 1.0), np.append(weights.view(float), 1.0)
+        histories = history_keys(take(words, firsts))
+        shared = summary.split.find(histories)
+        totals = np.repeat(np.where(shared < 0, totals, summary.totals[shared]), np.diff(firsts, append=len(counts)))
+        self._summary, self._ngrams, self._counts = summary, HashIndex(ngram_keys(words)), np.append(counts, 0)
+        self._probabilities = np.append(_discounted(counts, summary.discounts) / totals, 0.0)
+        self._history_keys, self._weights = histories, np.append(weights.view(float), 1.0)
 
     def look_up(self, words: Records) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's count, and its probability if it was seen or else the weight of its history."""
-        summary, keys = self._summary, history_keys(words)
-        own, shared = self._histories.find(keys), summary.split.find(keys)
-        totals = np.where(shared < 0, self._totals[own], summary.totals[shared])
-        weights = np.where(shared < 0, self._weights[own], summary.weights[shared])
-        counts = self._counts[self._ngrams.find(ngram_keys(words))]
-        return counts, np.where(counts > 0, _discounted(counts, summary.discounts) / totals, weights)
+        found = self._ngrams.find(ngram_keys(words))
+        factors, unseen = self._probabilities[found], np.flatnonzero(found < 0)
+        if len(unseen):
+            keys = history_keys(take(words, unseen))
+            own, shared = self._histories.find(keys), self._summary.split.find(keys)
+            factors[unseen] = np.where(shared < 0, self._weights[own], self._summary.weights[shared])
+        return self._counts[found], factors
+
+    @cached_property
+    def _histories(self) -> HashIndex:
+        return HashIndex(self._history_keys)
 
 
 @dataclass(frozen=True)
@@ -132,7 +150,7 @@ class Level:
             if not len(blocks):
                 return pa.table({})
             shard = _Shard(rows, summary.value, order)
-            chunks = unpack_in_chunks((block.as_py() for block in blocks["block"]), CHUNK_RECORDS // 2)
+            chunks = unpack_in_chunks((block.as_py() for block in blocks["block"]), _CHUNK_RECORDS)
             return pa.concat_tables(reply(shard, chunk) for chunk in chunks)
 
         delivered = self.layout.exchange.deliver(requests)
@@ -162,9 +180,9 @@ def train_katz(
     if order < 1:
         raise ValueError("order must be positive")
     spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()
+    n_texts, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     # At some six bytes a word, one history may fill a fifth of a shard.
-    layout = Layout(Exchange.sized_for(n_bytes, shard_text_bytes), max(shard_text_bytes // 30, 1))
+    layout = Layout(Exchange.sized_for(n_bytes + n_texts, shard_text_bytes), max(shard_text_bytes // 30, 1))
 
     with Steps(spark) as passing:
         hashed = count_ngrams(texts, _reader(broadcast(spark, Codebook()), 1), layout, passing)
@@ -208,7 +226,7 @@ def _build_level(
         lower_mass = np.zeros(len(firsts))
         if lower_summary:
             lower_mass += np.add.reduceat(lower_summary.value.look_up(words[1:])[1], firsts)
-        for owner, mass in unpack_in_chunks(answers["block"].to_pylist(), CHUNK_RECORDS):
+        for owner, mass in unpack_in_chunks(answers["block"].to_pylist(), _CHUNK_RECORDS):
             lower_mass += np.bincount(owner & 0xFFFFFFFF, mass.view(float), len(firsts))
         sums = [np.add.reduceat(seen, firsts), np.add.reduceat(seen - _discounted(seen, discounts), firsts), lower_mass]
         totals, weights = _normalize(*sums)
@@ -260,7 +278,7 @@ def _lower_order_mass(counts: Counts, lower: Level) -> DataFrame:
         for batch in batches:
             for shard, (_, *words) in zip(batch["shard"].to_pylist(), stored_ngrams([batch])):
                 owners = shard << 32 | owners_of(runs(history_keys(words))[1])
-                asked = np.flatnonzero(summary.value.look_up(words[1:])[0] == 0)
+                asked = np.flatnonzero(summary.value.lacks(words[1:]))
                 yield layout.send(take(words[1:], asked), owners[asked])
 
     def reply(shard: _Shard, requests: Records) -> pa.Table:
@@ -279,68 +297,81 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> Da
     word. A null text is empty. Repeated rows give repeated results, other columns are ignored, and no rows give no
     rows.
     """
-    corpus, mass = Corpus(docs), model.n_tokens + smoothing * (model.n_distinct + 1)
-    katz = _sum_over_tokens(corpus, model.codebook, model.levels, lambda _, factor: np.log10(factor))
-    base = _sum_over_tokens(corpus, model.codebook, model.levels[:1], lambda n, _: np.log10((n + smoothing) / mass))
-    scores = katz.select("key", F.col("total").alias("score"))
-    return corpus.per_row(base.withColumnRenamed("total", "base_score").join(scores, "key"))
-
-
-Term = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def _sum_over_tokens(corpus: Corpus, codebook: Broadcast, levels: list[Level], term: Term) -> DataFrame:
-    """Per ``key`` the ``total`` of a term of count and factor, over every step of every token's recursion.
-
-    A request is a key, two zeros and an n-gram. The tokens of a text that the broadcast settles travel as one
-    request that has their number and total in place of the zeros.
-    """
-    order, layout, summary = levels[-1].order, levels[-1].layout, levels[-1].summary
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
-            words, n_tokens = codebook.value.ngrams(batch["text"], order)
-            keys, doc = batch["key"].to_numpy(), owners_of(n_tokens)
-            counts, probabilities = summary.value.look_up(words)
-            found, asked = np.flatnonzero(counts), np.flatnonzero(counts == 0)
-            yield layout.send(take(words, asked), keys[doc[asked]], *[np.zeros_like(asked)] * 2)
-            firsts, n_found = runs(doc[found])
-            totals, blank = np.add.reduceat(term(counts[found], probabilities[found]), firsts), np.zeros_like(firsts)
-            anywhere = blank + layout.exchange.shard_of(mix(keys[:1]))
-            yield layout.exchange.send(anywhere, [keys[doc[found[firsts]]], n_found, totals, *[blank] * order])
-
-    def read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *numbers, totals in (unpack(block.as_py()) for batch in batches for block in batch["block"]):
-            yield pa.record_batch([*numbers, totals.view(float)], ["key", "n_tokens", "n_known", "total"])
-
+    corpus, unigrams, highest = Corpus(docs), model.levels[0], model.levels[-1]
+    mass = model.n_tokens + smoothing * (model.n_distinct + 1)
+    scorer = _Scorer(model.codebook, highest.order, highest.layout, highest.summary, unigrams.summary, smoothing, mass)
+    texts = corpus.distinct.select("key", "text")
     with Steps(corpus.spark) as steps:
-        requests, settled = corpus.distinct.select("key", "text").mapInArrow(ask, BLOCKS), []
-        for level in reversed(levels):
-            replies = steps.save(level.answer(requests, _backoff_step(layout, term), BLOCKS))
-            requests = replies.where("shard IS NOT NULL")
-            settled.append(replies.where("shard IS NULL"))
-        schema = "key long, n_tokens long, n_known long, total double"
-        sums = reduce(lambda some, more: some.union(more), settled).mapInArrow(read_sums, schema)
-        return Steps(corpus.spark).save(sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:])))
+        requests, replies = texts.mapInArrow(scorer.ask, BLOCKS), []
+        for level in reversed(model.levels):
+            replies.append(steps.save(level.answer(requests, scorer.back_off, BLOCKS)))
+            requests = replies[-1].where("shard IS NOT NULL")
+        at_hand = steps.save(texts.mapInArrow(scorer.settle_frequent, BLOCKS))
+        rare_words = steps.save(unigrams.answer(at_hand.where("shard IS NOT NULL"), scorer.settle_rare_words, BLOCKS))
+        sums = union_by_name([*replies, at_hand, rare_words]).where("shard IS NULL")
+        totals = sum_by_key(sums, _read_blocks, _SUMS, corpus.n_rows, shuffle_partitions(corpus.spark))
+        return corpus.per_row(Steps(corpus.spark).save(totals))
 
 
-def _backoff_step(layout: Layout, term: Term) -> Callable[[_Shard, Records], pa.Table]:
-    """A reply of one block of sums, which has no shard, and the requests that go on to the next lower order."""
+@dataclass(frozen=True)
+class _Scorer:
+    """The tasks of scoring. They emit requests, each a text's key and an n-gram, and sums, which have no shard."""
 
-    def reply(shard: _Shard, requests: Records) -> pa.Table:
-        keys, n_settled, totals, *words = requests
+    codebook: Broadcast
+    order: int
+    layout: Layout
+    frequent_ngrams: Broadcast
+    frequent_words: Broadcast
+    smoothing: float
+    mass: float
+
+    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Start the recursion of every token whose n-gram is not broadcast."""
+        for keys, words in self._tokens(batches, BATCH_BYTES):
+            asked = np.flatnonzero(self.frequent_ngrams.value.lacks(words))
+            yield self.layout.send(take(words, asked), keys[asked])
+
+    def back_off(self, shard: _Shard, requests: Records) -> pa.Table:
+        """One step of the recursion: take the probability, or take the weight and go on with a shorter history."""
+        keys, *words = requests
         counts, factors = shard.look_up(words)
-        is_open = n_settled == 0
-        is_unseen = is_open & (counts == 0)
-        n_known = n_settled + (is_open & ~is_unseen)
-        n_tokens = n_known + (is_unseen & (len(words) == 1))
-        totals = np.where(is_open, term(counts, factors), totals.view(float))
-        firsts, _ = runs(keys)
-        sums = pack([keys[firsts], *(np.add.reduceat(column, firsts) for column in (n_tokens, n_known, totals))])
-        blocks = [pa.record_batch({"shard": pa.nulls(1, pa.int64()), "block": [sums]})]
-        if len(words) > 1:
-            onward = np.flatnonzero(is_unseen)
-            blocks.append(layout.send(take(words[1:], onward), keys[onward], *[np.zeros_like(onward)] * 2))
-        return pa.Table.from_batches(blocks)
-
-    return reply
+        unseen = np.flatnonzero(counts == 0)
+        onward = [self.layout.send(take(words[1:], unseen), keys[unseen])] if len(words) > 1 else []
+        return pa.Table.from_batches([_sums(keys, score=np.log10(factors)), *onward])
+
+    def settle_frequent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the tokens, sum what the broadcasts can tell, and ask for the counts of the other words."""
+        for batch in small_batches(batches, BATCH_BYTES):
+            rare = []
+            for keys, words in self._tokens([batch], _CACHE_BYTES):
+                counts, probabilities = self.frequent_ngrams.value.look_up(words)
+                seen, _ = self.frequent_words.value.look_up(words[-1:])
+                score = np.log10(probabilities, out=np.zeros(len(keys)), where=counts > 0)
+                base = self._base_score(seen) * (seen > 0)
+                yield _sums(keys, n_tokens=np.ones_like(keys), n_known=np.sign(seen), base_score=base, score=score)
+                rare.append(take([keys, words[-1]], np.flatnonzero(seen == 0)))
+            keys, word = concatenate(rare)
+            yield self.layout.send([word], keys)
+
+    def settle_rare_words(self, shard: _Shard, requests: Records) -> pa.Table:
+        seen, _ = shard.look_up(requests[1:])
+        return pa.Table.from_batches([_sums(requests[0], n_known=np.sign(seen), base_score=self._base_score(seen))])
+
+    def _base_score(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + self.smoothing) / self.mass)
+
+    def _tokens(self, batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[np.ndarray, Records]]:
+        for batch in small_batches(batches, max_bytes):
+            words, n_tokens = self.codebook.value.ngrams(batch["text"], self.order)
+            yield np.repeat(batch["key"].to_numpy(), n_tokens), words
+
+
+def _sums(keys: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
+    """A block of ``_SUMS`` for each run of a key. What is not given is zero."""
+    firsts, _ = runs(keys)
+    sums = [np.add.reduceat(terms[name], firsts) if name in terms else 0 * firsts for name in _SUMS.names[1:]]
+    return pa.record_batch({"shard": pa.nulls(1, pa.int64()), "block": [pack([keys[firsts], *sums])]})
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    return (unpack(block.as_py()) for batch in batches for block in batch["block"])

@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm.arrays import HashIndex, hash_order, hash_rows, mix, runs
-from viatico.llm.exchange import BLOCKS, Exchange, Records, by_shard, concatenate, pack, take, unpack, unpack_in_chunks
+from viatico.llm.arrays import GOLDEN, HashIndex, distinct_hashes, first_occurrences, hash_rows
+from viatico.llm.exchange import BLOCKS, Exchange, Records, by_shard, concatenate, fold_blocks, pack, take, unpack
 from viatico.llm.runtime import Steps
-from viatico.llm.texts import Words
+from viatico.llm.texts import Words, text_slices
 from viatico.session import shuffle_partitions
 
 END = 0
-CHUNK_RECORDS = 500_000
+
+_CACHE_BYTES = 1 << 19
 
 
 class Codebook:
@@ -36,12 +37,17 @@ class Codebook:
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[Records, np.ndarray]:
         """The n-gram that ends at each token of the texts, and how many tokens each text has."""
-        words = Words.of(texts)
-        columns = [np.insert(self.shorten((words.hashes() | 1 << 63).view(np.int64)), words.offsets[1:], END)]
+        tokens, n_tokens = concatenate(self._tokens(texts[rows]) for rows in text_slices(texts, _CACHE_BYTES))
+        columns = [tokens]
         for distance in range(1, order):
             earlier = np.roll(columns[0], 1)
             columns.insert(0, earlier if distance == 1 else np.where(columns[0] == END, END, earlier))
-        return columns, np.diff(words.offsets) + 1
+        return columns, n_tokens
+
+    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        codes = self.shorten((words.hashes() | 1 << 63).view(np.int64))
+        return np.insert(codes, words.offsets[1:], END), np.diff(words.offsets) + 1
 
 
 def ngram_keys(words: Records) -> np.ndarray:
@@ -49,9 +55,12 @@ def ngram_keys(words: Records) -> np.ndarray:
 
 
 def history_keys(words: Records) -> np.ndarray:
-    """A hash of all words but the last. In its order, histories with the same last word lie close together."""
-    keys = hash_rows(words[:-1], len(words[-1]))
-    return keys if len(words) < 3 else mix(words[-2]) << 58 | keys >> 6
+    return hash_rows(words[:-1], len(words[-1]))
+
+
+def _spread(words: np.ndarray, among: np.ndarray | int) -> np.ndarray:
+    """A number below ``among`` for each word."""
+    return (words.view(np.uint64) * GOLDEN >> 33).view(np.int64) * among >> 31
 
 
 @dataclass(frozen=True)
@@ -80,11 +89,13 @@ class Layout:
 
     def shard_of(self, words: Records) -> np.ndarray:
         *history, word = words
-        shard = self.exchange.shard_of(mix(history[-1] if history else word))
+        shard, rows = _spread(history[-1] if history else word, self.exchange.shards), np.arange(len(word))
         for length in range(1, len(history) + 1):
-            splitter = history[-length - 1] if length < len(history) else word
-            shard += (mix(splitter) >> 40).view(np.int64) * self.splits(history[-length:]) >> 24
-        return shard % self.exchange.shards
+            splits = self.splits(take(history[-length:], rows if length > 1 else slice(None)))
+            is_hot = np.flatnonzero(splits > 1)
+            rows, splitter = rows[is_hot], history[-length - 1] if length < len(history) else word
+            shard[rows] = (shard[rows] + _spread(splitter[rows], splits[is_hot])) % self.exchange.shards
+        return shard
 
     def send(self, words: Records, *before: np.ndarray) -> pa.RecordBatch:
         """Blocks that take n-grams to their shards, each after the values of ``before``."""
@@ -133,14 +144,13 @@ def count_ngrams(
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, blocks in by_shard(batches):
-            held = []
-            for arrived in unpack_in_chunks(blocks, 2 * CHUNK_RECORDS):
-                held = [_merged(concatenate([*held, arrived]))]
-            records = take(held[0], hash_order(history_keys(held[0][1:])))
+            records = fold_blocks(blocks, _merged)
+            records = take(records, _by_history(records[1:]))
             counts, n_ngrams = np.unique(records[0], return_counts=True)
             yield pa.record_batch({"shard": [shard], "ngrams": [pack(records)], "count": [counts], "n": [n_ngrams]})
 
-    shards = layout.exchange.gather(source.mapInArrow(scatter, BLOCKS), shuffle_partitions(source.sparkSession))
+    partitions = shuffle_partitions(source.sparkSession)
+    shards = layout.exchange.gather(source.mapInArrow(scatter, BLOCKS), partitions)
     schema = "shard long, ngrams binary, count array<long>, n array<long>"
     table = steps.save_bucketed(shards.mapInArrow(add_up, schema), "shard")
     # The distinct counts add up to at most the number of tokens, so they are fewer than the root of twice that.
@@ -150,7 +160,12 @@ def count_ngrams(
 
 def _merged(records: Records) -> Records:
     counts, *words = records
-    keys = ngram_keys(words)
-    order = hash_order(keys)
-    starts, _ = runs(keys[order])
-    return [np.add.reduceat(counts[order], starts), *take(words, order[starts])]
+    rows, totals = distinct_hashes(ngram_keys(words), counts)
+    return [totals, *take(words, rows)]
+
+
+def _by_history(words: Records) -> np.ndarray:
+    """An order that keeps each history's n-grams together. Histories that end alike lie close, which compresses."""
+    last_word = _spread(words[-2], 128) if len(words) > 1 else 0
+    history = first_occurrences(history_keys(words)).astype(np.int64)
+    return np.sort(last_word << 56 | history << 28 | np.arange(len(history))) & (1 << 28) - 1

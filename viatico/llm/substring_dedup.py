@@ -193,7 +193,7 @@ def _routed_segments(
 def _fingerprints(segments: Segments) -> np.ndarray:
     words = segments.text.view(np.uint64)
     weights = mix(np.arange(words.shape[1])) | 1
-    return hash_rows([words @ weights, segments.length], len(words))
+    return mix(hash_rows([words @ weights, segments.length], len(words)))
 
 
 def _with_copies_lost(segments: Segments) -> Segments:

@@ -256,7 +256,7 @@ def _windows(batch: pa.RecordBatch, index: HashIndex, is_alphanumeric: np.ndarra
     tags = tokens.within(batch["spans"])[ragged_range(starts, ends - starts)]
     return pa.record_batch(
         {
-            "lot": hash_rows([batch["seed"].to_numpy()[doc], centres - low], len(doc)).view(np.int64),
+            "lot": mix(batch["seed"].to_numpy()[doc] + centres - low).view(np.int64),
             "tags": list_array(offsets_of(ends - starts), tags),
             "places": list_array(offsets, token[entries] - np.repeat(starts, last - first)),
             "features": list_array(offsets, feature[entries]),
