@@ -32,9 +32,16 @@ from viatico.llm.corpus import text_or_empty
 from viatico.llm.crf import ChainCrf, Features
 from viatico.llm.exchange import concatenate
 from viatico.llm.runtime import Steps, broadcast
-from viatico.llm.texts import SPACE, Words, character_table, code_points, list_array, list_offsets
-from viatico.llm.texts import small_batches, text_slices
-from viatico.operators.joins import splittable
+from viatico.llm.texts import (
+    SPACE,
+    Words,
+    character_table,
+    code_points,
+    list_array,
+    list_offsets,
+    small_batches,
+    text_slices,
+)
 
 PREFIX_LENGTHS = range(3, 8)
 
@@ -115,12 +122,16 @@ class SpanTagger:
         return tagged(text)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and boolean ``toxic`` of the rows whose ``doc_id`` has labels 0 or 1 that agree."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """``text`` and boolean ``toxic`` of the rows whose ``doc_id`` has labels 0 or 1 that agree.
+
+    Of more than ``max_labels`` such ids a uniform, repeatable sample is taken. They can then be broadcast, and the
+    corpus is not shuffled to meet them.
+    """
     votes = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
     agreed = votes.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(splittable(agreed, "doc_id"), "doc_id").select("text", "toxic")
+    sample = F.broadcast(agreed.orderBy(F.xxhash64("doc_id")).limit(max_labels))
+    return docs.select("doc_id", "text").join(sample, "doc_id").select(text_or_empty().alias("text"), "toxic")
 
 
 def mark_spans(labelled: DataFrame, min_support: int = 3, max_cues: int = 200_000) -> DataFrame:
@@ -264,10 +275,13 @@ def _windows(batch: pa.RecordBatch, index: HashIndex, is_alphanumeric: np.ndarra
     )
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> SpanTagger:
-    """A tagger from ``labels`` of whole documents (``doc_id``, ``toxic``). Null and contradictory ones are ignored."""
+def learn_from_labels(docs: DataFrame, labels: DataFrame, max_labels: int = 250_000) -> SpanTagger:
+    """A tagger from at most ``max_labels`` labels of whole documents (``doc_id``, ``toxic``).
+
+    Null and contradictory labels are ignored.
+    """
     with Steps(docs.sparkSession) as steps:
-        return train_tagger(mark_spans(steps.save(labelled_texts(docs, labels))))
+        return train_tagger(mark_spans(steps.save(labelled_texts(docs, labels, max_labels))))
 
 
 def score_toxicity(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.5) -> DataFrame:
