@@ -25,20 +25,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm.arrays import GOLDEN, changes, distinct_hashes, mix, offsets_of, owners_of, ragged_range
+from viatico.llm.arrays import GOLDEN, changes, distinct_hashes, mix, offsets_of, owners_of, ragged_range, runs
 from viatico.llm.corpus import Corpus, let
-from viatico.llm.exchange import BLOCKS, Exchange, by_shard, concatenate, unpack_in_chunks
+from viatico.llm.exchange import BLOCKS, Exchange, Records, by_shard, concatenate, fold_blocks, sum_by_key
 from viatico.llm.runtime import BATCH_BYTES, Steps
-from viatico.llm.texts import Words, list_array, list_offsets, small_batches
+from viatico.llm.texts import Words, list_array, list_offsets, small_batches, text_slices
 from viatico.operators.components import connected_components
 from viatico.operators.joins import splittable
+from viatico.schemas import INTEGER, struct_of
 from viatico.session import shuffle_partitions
 
 GROUP_SETS = 256
 GROUP_TOKENS = 1 << 17
 
 _SHARD_TEXT_BYTES = 6 << 20
-_CHUNK_TOKENS = 1 << 20
+_CACHE_BYTES = 1 << 19
 _PRODUCT_COLUMNS = 4096
 
 # In the matrix, the top bits of a token hold the binary logarithm of its frequency, so rare tokens sort first.
@@ -97,8 +98,12 @@ def _classes(corpus: Corpus, shingle_words: int, min_percent: int, group_sets: i
         return Steps(corpus.spark).save(linked.select(columns).union(alone.select(columns)))
 
 
-def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> Records:
     """The sorted distinct shingle hashes of each text end to end, and how many each text has."""
+    return concatenate(_shingle_slice(texts[rows], shingle_words) for rows in text_slices(texts, _CACHE_BYTES))
+
+
+def _shingle_slice(texts: pa.Array, shingle_words: int) -> Records:
     words = Words.of(texts)
     n_words, hashes = np.diff(words.offsets), words.hashes()
     counts = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
@@ -114,7 +119,7 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
         shingles[start:end].sort()
     is_new = changes(shingles)
     is_new[offsets[:-1][counts > 0]] = True
-    return shingles[is_new], np.diff(offsets_of(is_new)[offsets])
+    return [shingles[is_new], np.diff(offsets_of(is_new)[offsets])]
 
 
 def _count_own_shingles(corpus: Corpus, shingle_words: int) -> DataFrame:
@@ -133,28 +138,26 @@ def _count_own_shingles(corpus: Corpus, shingle_words: int) -> DataFrame:
             tags = (shingles[rows] >> 32).astype(np.uint32).view(np.uint8).reshape(-1, 4)
             yield exchange.send(exchange.shard_of(shingles[rows]), [keys[rows], is_shared, tags])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(records: Records) -> Records:
+        keys, is_shared, tags = records
+        rows, is_shared = _first_of_each(tags.view(np.uint32).ravel().astype(np.uint64) << 32, is_shared)
+        return [keys[rows], is_shared, tags[rows]]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for _, blocks in by_shard(batches):
-            seen = []
-            for arrived in unpack_in_chunks(blocks, _CHUNK_TOKENS):
-                keys, is_shared, tags = concatenate([*seen, arrived])
-                rows, is_shared = _first_of_each(tags.view(np.uint32).ravel().astype(np.uint64) << 32, is_shared)
-                seen = [(keys[rows], is_shared, tags[rows])]
-            keys, n_own = np.unique(seen[0][0][is_shared == 0], return_counts=True)
-            yield pa.record_batch({"key": keys, "n_own": n_own})
+            keys, is_shared, _ = fold_blocks(blocks, merged)
+            firsts, n_own = runs(owners := keys[is_shared == 0])
+            yield [owners[firsts], n_own]
 
-    blocks = corpus.rows.select("key", "text").mapInArrow(scatter, BLOCKS)
-    counts = exchange.gather(blocks, shuffle_partitions(corpus.spark)).mapInArrow(count, "key long, n_own long")
-    return counts.groupBy("key").agg(F.sum("n_own").alias("n_own"))
+    partitions = shuffle_partitions(corpus.spark)
+    shards = exchange.gather(corpus.rows.select("key", "text").mapInArrow(scatter, BLOCKS), partitions)
+    return sum_by_key(shards, count, struct_of(key=INTEGER, n_own=INTEGER), corpus.n_rows, partitions)
 
 
 def _first_of_each(hashes: np.ndarray, is_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row of each hash, in the order of the rows, and whether it is shared now or was before."""
-    firsts, counts = distinct_hashes(hashes)
-    occurrences = np.zeros(len(hashes), np.int64)
-    occurrences[firsts] = counts
-    rows = np.flatnonzero(occurrences)
-    return rows, is_shared[rows] | (occurrences[rows] > 1)
+    rows, occurrences = distinct_hashes(hashes)
+    return rows, is_shared[rows] | (occurrences > 1)
 
 
 def _shingle_sets(corpus: Corpus, own_counts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -238,7 +241,7 @@ def reachable_groups(groups: DataFrame, min_percent: int, group_sets: int) -> Da
     The column of a frequent token is cut into slices, so that its product is shared among tasks.
     """
     n_slices = F.ceil(F.pow(2.0, _rarity_level(F.col("token"))) / (16 * group_sets))
-    matrix = groups.select(F.col("group").alias("target"), "smallest", "largest", F.explode("token_union").alias("token"))
+    matrix = groups.selectExpr("group AS target", "smallest", "largest", "explode(token_union) AS token")
     matrix = matrix.withColumn("slice", F.pmod("target", n_slices))
     probes = groups.select("group", "smallest", "largest", F.explode("probes")).toDF("query", "low", "high", "token")
     probes = probes.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
@@ -295,11 +298,12 @@ def _search_group(
     overlap = _overlaps(queries._replace(owner=queries.owner[asked], tokens=queries.tokens[asked]), members)
     linked = 100 * overlap >= min_percent * (queries.size[:, None] + members.size - overlap)
     if is_same:
-        linked &= queries.id[:, None] < members.id
-    ids = np.concatenate([queries.id, members.id])
-    n_links = np.concatenate([linked @ members.copies, queries.copies @ linked])
+        np.fill_diagonal(linked, False)
+        ids, n_links = queries.id, linked @ members.copies
+    else:
+        ids, n_links = np.append(queries.id, members.id), np.append(linked @ members.copies, queries.copies @ linked)
     left, right = np.nonzero(linked)
-    roots = _roots(len(ids), left, right + len(queries.id))
+    roots = _roots(len(ids), left, right + len(ids) - len(members.id))
     return [column[n_links > 0] for column in (ids, ids[roots], n_links)]
 
 
@@ -335,13 +339,16 @@ def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _label_sets(sets: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
-    """For each set's ``digest`` the ``first`` row of its component and the ``n_links`` of each of its rows."""
-    components = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")), steps)
+    """For each set's ``digest`` the ``first`` row of its component and the ``n_links`` of each of its rows.
+
+    Only roots that share a set remain to be connected, and a component that lies within one group has none.
+    """
+    homes = steps.save(links.groupBy("id").agg(F.min("root").alias("home"), F.sum("n_links").alias("n_links")))
+    bridges = links.join(homes, "id").select(F.col("root").alias("a"), F.col("home").alias("b"))
+    linked = homes.join(connected_components(bridges, steps).toDF("home", "component"), "home", "left")
     labelled = steps.save(
-        sets.join(components.toDF("id", "component"), "id", "left")
-        .join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-        .select(
-            *("digest", "first", F.coalesce("component", "id").alias("component")),
+        sets.join(linked, "id", "left").select(
+            *("digest", "first", F.coalesce("component", "home", "id").alias("component")),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
