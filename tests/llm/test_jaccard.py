@@ -58,7 +58,7 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = (prose(random.Random(seed), 200) for seed in (1, 2))
-    rows = [(7, text), (3, f"{text} ka"), (3, f"{text} ka"), (None, text), (3, other), (8, None), (9, None), (None, "x")]
+    rows = [(7, text), *[(3, f"{text} ka")] * 2, (None, text), (3, other), (8, None), (9, None), (None, "x")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

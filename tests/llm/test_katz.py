@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from math import log10
 
@@ -8,8 +9,9 @@ import pytest
 
 from tests.helpers import assert_rows, read_records, tuples
 from tests.llm.corpora import documents, lower_words, prose, with_odd_rows
-from viatico.llm import queries
+from viatico.llm import katz, queries
 from viatico.llm.katz import good_turing_discounts, score_texts, train_katz
+from viatico.llm.ngram_counts import Layout
 from viatico.llm.runtime import Steps
 
 
@@ -77,6 +79,17 @@ def test_scores_match_the_definition_when_histories_are_split_over_many_shards(s
         assert sum(plain.probability(ngram[:-1], word) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
 
+def test_a_small_model_scores_a_much_larger_corpus_over_relays(spark, monkeypatch):
+    monkeypatch.setattr(katz, "Layout", lambda exchange, load: Layout(replace(exchange, fan_out=2), load))
+    chance = random.Random(5)
+    rows = [(number, prose(chance, 40)) for number in range(120)]
+    with Steps(spark) as steps:
+        model = train_katz(documents(spark, rows[:20]), steps, order=2, shard_text_bytes=1000, broadcast_ngrams=5)
+        result = score_texts(documents(spark, rows).repartition(7), model)
+    plain = PlainKatz([text for _, text in rows[:20]], 2)
+    assert_rows(result, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_empty_tables(spark):
     with Steps(spark) as steps:
         model = train_katz(documents(spark, []), steps, order=2)

@@ -28,7 +28,8 @@ def base_measures(text: str | None) -> tuple:
 
 def test_base_measures_match_plain_python_on_odd_rows(spark):
     chance = random.Random(1)
-    texts = [prose(chance, n, 8) for n in (3, 4, 5, 49, 50, 300)] + [prose(chance, 60_000), "a #|\n\n \n \na #|\r\na #|"]
+    texts = [prose(chance, n, 8) for n in (3, 4, 5, 49, 50, 300)]
+    texts += [prose(chance, 60_000), "a #|\n\n \n \na #|\r\na #|"]
     rows = with_odd_rows(texts)
     result = judge_quality(documents(spark, [(*row, None) for row in rows], DOCS), frame(spark, LABELS, []))
     assert_rows(result.select(BASE), [(doc_id, *base_measures(text)) for doc_id, text in rows])

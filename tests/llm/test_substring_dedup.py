@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows, read_records, tuples
+from tests.helpers import assert_rows, read_records
 from tests.llm.corpora import documents, prose, with_odd_rows
 from viatico.llm import queries
 from viatico.llm.arrays import GOLDEN

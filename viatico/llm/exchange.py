@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -131,6 +131,11 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
         yield shard, (block for _, block in group)
 
 
+def sender_salt(among: int) -> Column:
+    """A number by which to spread blocks. A retried task may pack its records otherwise, but salts them alike."""
+    return (F.spark_partition_id() % among).cast("int")
+
+
 @dataclass(frozen=True)
 class Exchange:
     """Routes records to numbered shards.
@@ -158,7 +163,7 @@ class Exchange:
         """Relay what ``send`` made until every block belongs to a single shard."""
         for wider, span in itertools.pairwise(self._spans):
             # As many tasks share a range as it has shards.
-            shared = blocks.repartition(F.col("shard") + F.pmod(F.xxhash64("block"), F.lit(wider)))
+            shared = blocks.repartition(F.col("shard") + sender_salt(wider))
             blocks = shared.sortWithinPartitions("shard").mapInArrow(partial(self._relay, span), BLOCKS)
         return blocks
 

@@ -32,6 +32,7 @@ from viatico.llm.exchange import (
     Records,
     concatenate,
     pack,
+    sender_salt,
     sum_by_key,
     take,
     unpack,
@@ -142,8 +143,8 @@ class Level:
     table: DataFrame
     summary: Broadcast
 
-    def answer(self, requests: DataFrame, reply: Callable[[_Shard, Records], pa.Table], schema: str) -> DataFrame:
-        """Bring blocks of requests to their shards and reply to them there, a bounded chunk at a time."""
+    def answer(self, requests: DataFrame, reply: Callable[[_Shard, Records], pa.Table], copies: int = 1) -> DataFrame:
+        """Bring blocks of requests to their shards, or to so many copies of each, and reply with blocks."""
         summary, order = self.summary, self.order
 
         def in_shard(rows: pa.Table, blocks: pa.Table) -> pa.Table:
@@ -153,8 +154,11 @@ class Level:
             chunks = unpack_in_chunks((block.as_py() for block in blocks["block"]), _CHUNK_RECORDS)
             return pa.concat_tables(reply(shard, chunk) for chunk in chunks)
 
-        delivered = self.layout.exchange.deliver(requests)
-        return self.table.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(in_shard, schema)
+        table, delivered, keys = self.table, self.layout.exchange.deliver(requests), ["shard"]
+        if copies > 1:
+            table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            delivered, keys = delivered.withColumn("copy", sender_salt(copies)), ["shard", "copy"]
+        return table.groupBy(keys).cogroup(delivered.groupBy(keys)).applyInArrow(in_shard, BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -163,6 +167,7 @@ class KatzModel:
     levels: list[Level]
     n_tokens: int
     n_distinct: int
+    capacity_bytes: int
 
 
 def train_katz(
@@ -199,8 +204,9 @@ def train_katz(
             counts = count_ngrams(texts, _reader(codebook, higher), layout, passing)
             level, layout = _build_level(counts, level, layout, n_texts, broadcast_ngrams, steps)
         levels.append(level)
-    histogram = unigrams.count_of_counts
-    return KatzModel(codebook, levels, sum(count * n for count, n in histogram.items()), sum(histogram.values()))
+    n_tokens = sum(count * n for count, n in unigrams.count_of_counts.items())
+    n_distinct = sum(unigrams.count_of_counts.values())
+    return KatzModel(codebook, levels, n_tokens, n_distinct, layout.exchange.shards * shard_text_bytes)
 
 
 def _reader(codebook: Broadcast, order: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Records]]:
@@ -287,7 +293,7 @@ def _lower_order_mass(counts: Counts, lower: Level) -> DataFrame:
         mass = np.add.reduceat(shard.look_up(words)[1], firsts)
         return pa.Table.from_batches([layout.exchange.send(owners[firsts] >> 32, [owners[firsts], mass])])
 
-    return layout.exchange.deliver(lower.answer(counts.table.mapInArrow(ask, BLOCKS), reply, BLOCKS))
+    return layout.exchange.deliver(lower.answer(counts.table.mapInArrow(ask, BLOCKS), reply))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
@@ -300,14 +306,15 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> Da
     corpus, unigrams, highest = Corpus(docs), model.levels[0], model.levels[-1]
     mass = model.n_tokens + smoothing * (model.n_distinct + 1)
     scorer = _Scorer(model.codebook, highest.order, highest.layout, highest.summary, unigrams.summary, smoothing, mass)
-    texts = corpus.distinct.select("key", "text")
+    # The shards were sized for the training texts. A corpus many times as large is shared among copies of them.
+    texts, copies = corpus.distinct.select("key", "text"), corpus.n_bytes // model.capacity_bytes
     with Steps(corpus.spark) as steps:
         requests, replies = texts.mapInArrow(scorer.ask, BLOCKS), []
         for level in reversed(model.levels):
-            replies.append(steps.save(level.answer(requests, scorer.back_off, BLOCKS)))
+            replies.append(steps.save(level.answer(requests, scorer.back_off, copies)))
             requests = replies[-1].where("shard IS NOT NULL")
         at_hand = steps.save(texts.mapInArrow(scorer.settle_frequent, BLOCKS))
-        rare_words = steps.save(unigrams.answer(at_hand.where("shard IS NOT NULL"), scorer.settle_rare_words, BLOCKS))
+        rare_words = steps.save(unigrams.answer(at_hand.where("shard IS NOT NULL"), scorer.settle_rare_words, copies))
         sums = union_by_name([*replies, at_hand, rare_words]).where("shard IS NULL")
         totals = sum_by_key(sums, _read_blocks, _SUMS, corpus.n_rows, shuffle_partitions(corpus.spark))
         return corpus.per_row(Steps(corpus.spark).save(totals))

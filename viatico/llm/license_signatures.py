@@ -305,7 +305,7 @@ non-commercial for (?:personal (?:and )?)?non <commercial> (?:use|purposes) only
 non-commercial not for <commercial> use
 non-commercial for (?:academic|research|educational) <purposes> only
 no-training   text and data <mining> (?:[^ ]+ ){0,6}(?:reserved|prohibited)
-no-training   (?:may|must|shall) not be used (?:[^ ]+ ){0,4}<training> (?:of )?(?:ai|artificial intelligence|machine learning)
+no-training   not be used (?:[^ ]+ ){0,4}<training> (?:of )?(?:ai|artificial intelligence|machine learning)
 public-domain (?:released|placed|dedicated) (?:in|into|to) the public <domain>
 public-domain (?:is|are) in the public <domain>
 public-domain no known <copyright> restrictions

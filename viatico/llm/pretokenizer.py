@@ -55,7 +55,8 @@ class Pretokenizer:
         return binary_array(data, byte_offsets[starts]), np.diff(np.searchsorted(starts, offsets))
 
     def _special_spans(self, texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
-        rows = {row for token in self._specials for row in pc.indices_nonzero(pc.match_substring(texts, token)).tolist()}
+        holders = (pc.indices_nonzero(pc.match_substring(texts, token)) for token in self._specials)
+        rows = {row for some in holders for row in some.tolist()}
         pattern = "|".join(map(re.escape, self._specials))
         spans = [offsets[row] + match.span() for row in rows for match in re.finditer(pattern, texts[row].as_py())]
         return np.array(spans, np.int64).reshape(-1, 2)
