@@ -166,7 +166,7 @@ def test_records_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n\nn\n" + "".join(f"{n}\r\n" + "\n" * (n % 3) for n in range(1, 3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         records = read_csv(spark, [str(tmp_path)], quoted_line_breaks=False)
-    assert_rows(records.select("record_no", "fields"), [(None, ["n"]), *((n, [str(n)]) for n in range(1, 3000))])
+    assert_rows(records.select("record_no", "fields"), [(None, None), *((n, [str(n)]) for n in range(1, 3000))])
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ into a variant, being too large, too deep or repeating a name, gets a second rea
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from viatico.functions.numbers import DECIMAL, parse_double
 from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.schemas import FLAG, TEXT, struct_of
+from viatico.session import built_once
 
 # Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed inside an
 # envelope, with this marker after it: the text is one whole value only if the marker comes out next.
@@ -31,6 +32,8 @@ _SHORT_SCALAR = 500
 
 _SECOND_READING = struct_of(outline=TEXT, texts=MapType(TEXT, TEXT), names=ArrayType(TEXT))
 
+Paths = tuple[tuple[str, ...], ...]
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -78,21 +81,34 @@ class JsonValue:
         return F.when(self.cast("binary").isNull(), parse_double(self.literal()))
 
 
-def with_parsed_json(rows: DataFrame, column: str, paths: Iterable[Sequence[str]] = ()) -> tuple[DataFrame, JsonValue]:
+def with_parsed_json(rows: DataFrame, column: str, paths: Paths = ()) -> tuple[DataFrame, JsonValue]:
     """Parse a text column once per row. The root is absent unless the text is exactly one JSON value.
 
     ``paths`` lists the members that will be read. A second reading keeps no others.
     """
-    enclosed = F.try_parse_json(enclose("[", column, f',"{_END_MARKER}"]'))
+    enclosed, first, second, either = _parsing_steps(column, paths)
+    rows = with_column_once(rows.withColumn("_enclosed", enclosed), "_first", first).withColumn("_second", second)
+    return with_column_once(rows, "_parsed", either).drop("_enclosed", "_first"), parsed_root(column)
+
+
+@built_once
+def parsed_root(column: str) -> JsonValue:
+    """The root in the rows of ``with_parsed_json``."""
+    return JsonValue(F.col(column), F.col("_parsed"), F.col("_second"))
+
+
+@built_once
+def _parsing_steps(column: str, paths: Paths) -> tuple[Column, ...]:
     is_whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END_MARKER
-    rows = rows.withColumn("_enclosed", enclosed)
-    rows = with_column_once(rows, "_first", F.when(is_whole, F.col("_enclosed"))).drop("_enclosed")
-    rows = rows.withColumn("_second", _second_reading(F.when(F.col("_first").isNull(), F.col(column)), paths))
-    rows = with_column_once(rows, "_parsed", F.coalesce("_first", F.parse_json("_second.outline")))
-    return rows.drop("_first"), JsonValue(F.col(column), F.col("_parsed"), F.col("_second"))
+    return (
+        F.try_parse_json(enclose("[", column, f',"{_END_MARKER}"]')),
+        F.when(is_whole, F.col("_enclosed")),
+        _second_reading(F.when(F.col("_first").isNull(), F.col(column)), paths),
+        F.coalesce("_first", F.parse_json("_second.outline")),
+    )
 
 
-def _second_reading(text: Column, paths: Iterable[Sequence[str]]) -> Column:
+def _second_reading(text: Column, paths: Paths) -> Column:
     """An ``outline`` that fits a variant, the whole ``texts`` of the values at the paths, and the root's ``names``."""
     wanted = {}
     for path in paths:
@@ -151,13 +167,17 @@ def with_plain_json(rows: DataFrame, column: str, schema: StructType, name: str)
     A plain text is one whole object with no null in it, whose members have the schema's types. A null field
     then means an absent member, so a typed read loses nothing, and it is about twice as fast as a variant.
     """
+    enclosed, plain = _plain_steps(column, schema)
+    return with_column_once(rows.withColumn("_enclosed", enclosed), name, plain).drop("_enclosed")
+
+
+@built_once
+def _plain_steps(column: str, schema: StructType) -> tuple[Column, Column]:
     element = StructType([*schema.fields, StructField(_END_MARKER, FLAG)])
     text = enclose('{"values":[', column, ",{" + _END_MEMBER + "}]}")
     enclosed = F.when(~F.col(column).contains("null"), strict_from_json(text, struct_of(values=ArrayType(element))))
     values = F.col("_enclosed.values")
-    is_plain = F.col("_enclosed.error").isNull() & F.get(values, 1)[_END_MARKER]
-    rows = rows.withColumn("_enclosed", enclosed)
-    return with_column_once(rows, name, F.when(is_plain, values[0])).drop("_enclosed")
+    return enclosed, F.when(F.col("_enclosed.error").isNull() & F.get(values, 1)[_END_MARKER], values[0])
 
 
 def resolve_field(

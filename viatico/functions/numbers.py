@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal floats.
 DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DECIMAL_LITERAL = rf"\A{DECIMAL}\z"
-_INTEGER_LITERAL = r"\A[+-]?+\d++\z"
+_PLAINLY_WHOLE = r"\A[+-]?+\d++(?:\.0*+)?+\z"
 
 # Digits beyond this place are noise from binary arithmetic.
 SIGNIFICANT_PLACES = 8
@@ -24,7 +24,7 @@ def parse_long(text: Column) -> Column:
     nearest = F.when(is_in_range, text.try_cast("decimal(38,0)").try_cast("bigint"))
     digits = _significant_digits(text)
     return (
-        F.when(text.rlike(_INTEGER_LITERAL), text.try_cast("bigint"))
+        F.when(text.rlike(_PLAINLY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(~text.rlike(_DECIMAL_LITERAL), None)
         .when(digits == "", 0)
         .when(digits == _significant_digits(nearest.cast("string")), nearest)

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 
 from viatico.errors import SchemaMismatch
 from viatico.functions.text import MISSING_TOKENS, WHITE_SPACE, null_if_missing, strip_key
+from viatico.session import built_once
 
 
 def named(name: str) -> Column:
@@ -28,7 +29,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would repeat a parse for every mention. It pushes no filter below the generator that it tests.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def with_stripped_key(rows: DataFrame, key: str) -> DataFrame:
@@ -63,14 +64,15 @@ def normalize_headers(rows: DataFrame, strip_only: bool = False) -> DataFrame:
 
 def normalize_nulls(rows: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Turn missing-value tokens in text columns, and NaN in floating-point columns, into null."""
+    return rows.select([_without_missing_values(field, tokens) for field in rows.schema])
 
-    def cleaned(field: StructField) -> Column:
-        column = named(field.name)
-        if isinstance(field.dataType, StringType):
-            return null_if_missing(column, tokens)
-        return F.when(~F.isnan(column), column) if is_floating(field) else column
 
-    return rows.select([cleaned(field).alias(field.name) for field in rows.schema])
+@built_once
+def _without_missing_values(field: StructField, tokens: tuple[str, ...]) -> Column:
+    column = named(field.name)
+    if isinstance(field.dataType, StringType):
+        return null_if_missing(column, tokens).alias(field.name)
+    return F.when(~F.isnan(column), column).alias(field.name) if is_floating(field) else column
 
 
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:

@@ -11,11 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.functions.costs import flat_costs
-from viatico.functions.json_values import JsonValue, resolve_field, with_parsed_json, with_plain_json
+from viatico.functions.json_values import (
+    JsonValue,
+    Paths,
+    parsed_root,
+    resolve_field,
+    with_parsed_json,
+    with_plain_json,
+)
 from viatico.functions.numbers import parse_double
 from viatico.functions.text import strip_key
 from viatico.operators.columns import filter_not_null, normalize_headers, select_required, with_column_once
 from viatico.schemas import CATEGORIES, PRICE, RATE, REAL, TEXT, TIERS, nested_costs, struct_of, tier_member
+from viatico.session import built_once
 
 # Member names in the documents. Of several spellings, the first that is present wins.
 COUNTRY_MEMBER = ("país", "pais")
@@ -31,11 +39,11 @@ _PLAIN_COSTS = struct_of(
     **{COSTS_MEMBER: nested_costs(REAL)},
 )
 
-_COST_PATHS = [
-    *([name] for name in _PLAIN_COSTS.names),
-    *([COSTS_MEMBER, category, tier_member(tier)] for category in CATEGORIES for tier in TIERS),
-]
-_PRICE_PATHS = [[name] for name in (*COUNTRY_MEMBER, PRICE)]
+_COST_PATHS = (
+    *((name,) for name in _PLAIN_COSTS.names),
+    *((COSTS_MEMBER, category, tier_member(tier)) for category in CATEGORIES for tier in TIERS),
+)
+_PRICE_PATHS = tuple((name,) for name in (*COUNTRY_MEMBER, PRICE))
 
 # Read as text, a value that is no string comes out as JSON, which starts like this.
 _MAY_BE_NO_STRING = r'\A(?:[-\d"\[{]|true|false)'
@@ -91,41 +99,52 @@ def flatten_costs(docs: DataFrame) -> DataFrame:
     A text member that is absent gives '' and an unusable number gives null; neither is a reason. Most
     documents are plain and are read under a schema. Only the others go through ``inspect_costs``.
     """
-    plain, odd_text, inspected = F.col("_plain"), F.col("_odd_text"), F.col("_inspected")
+    odd_text, findings, flat = _choice_of_readings()
+    rows = with_plain_json(docs, "doc", _PLAIN_COSTS, "_plain").withColumn("_odd_text", odd_text)
+    rows = inspect_costs(rows, "_odd_text").withColumn("_findings", findings)
+    # This keeps the two readings in separate generated methods; as one they are too large for the JIT compiler.
+    return with_column_once(rows, "_inspected", F.col("_findings")).select(*docs.columns, *flat)
+
+
+@built_once
+def _choice_of_readings() -> tuple[Column, Column, list[Column]]:
+    """The text if it needs inspecting, what that found, and the flat columns from either reading."""
+    plain, inspected = F.col("_plain"), F.col("_inspected")
     quick = _read_plain_costs(plain)
     is_odd = plain.isNull() | _first_of(plain, COUNTRY_MEMBER).rlike(_MAY_BE_NO_STRING)
-    rows = with_plain_json(docs, "doc", _PLAIN_COSTS, "_plain")
-    rows = inspect_costs(rows.withColumn("_odd_text", F.when(is_odd, F.coalesce("doc", F.lit("")))), "_odd_text")
-    rows = rows.withColumn("_findings", F.when(odd_text.isNotNull(), F.struct(*quick)))
-    # This keeps the two readings in separate generated methods; as one they are too large for the JIT compiler.
-    rows = with_column_once(rows, "_inspected", F.col("_findings"))
-    flat = [F.when(inspected.isNull(), value).otherwise(inspected[name]).alias(name) for name, value in quick.items()]
-    return rows.select(*docs.columns, *flat)
+    return (
+        F.when(is_odd, F.coalesce("doc", F.lit(""))),
+        F.when(F.col("_odd_text").isNotNull(), F.struct(*quick)),
+        [F.when(inspected.isNull(), value).otherwise(inspected[name]).alias(name) for name, value in quick.items()],
+    )
 
 
 def inspect_costs(docs: DataFrame, column: str = "doc", read_number: NumberReader = parse_double) -> DataFrame:
     """``flatten_costs`` member by member, which copes with any text in the column."""
-    rows, doc = _with_country(docs, column, _COST_PATHS)
+    amounts, numbers, flat = _inspection(column, read_number)
+    rows = _with_country(docs, column, _COST_PATHS).withColumn("_amounts", amounts).withColumn("_numbers", numbers)
+    return rows.select(*docs.columns, *flat)
+
+
+@built_once
+def _inspection(column: str, read_number: NumberReader) -> tuple[Column, Column, list[Column]]:
+    """The costs as nested texts, all numbers as an array, and the flat columns."""
+    doc = parsed_root(column)
     costs = doc[COSTS_MEMBER]
     reason = (
         _unusable(doc)
         .when(_is_other_than_object(costs), "bad_costs")
         .when(reduce(or_, (_is_other_than_object(costs[name]) for name in CATEGORIES)), "bad_category")
     )
-    population = resolve_field(doc, POPULATION_MEMBER, JsonValue.literal)
-    texts = {"poblacion": population, **flat_costs(F.col("_amounts"))}
-    numbers = F.when(doc.is_object(), F.transform(F.array(*texts.values()), read_number))
-    rows = rows.withColumn("_amounts", costs.cast(nested_costs(TEXT).simpleString())).withColumn("_numbers", numbers)
-    return rows.select(
-        *docs.columns,
+    texts = {"poblacion": resolve_field(doc, POPULATION_MEMBER, JsonValue.literal), **flat_costs(F.col("_amounts"))}
+    flat = [
         reason.alias("reason"),
-        "pais",
-        *(
-            resolve_field(doc, spellings, JsonValue.any_text, default="").alias(name)
-            for name, spellings in TEXT_MEMBERS.items()
-        ),
+        F.col("pais"),
+        *(resolve_field(doc, names, JsonValue.any_text, "").alias(name) for name, names in TEXT_MEMBERS.items()),
         *(F.col("_numbers")[index].alias(name) for index, name in enumerate(texts)),
-    )
+    ]
+    numbers = F.when(doc.is_object(), F.transform(F.array(*texts.values()), read_number))
+    return costs.cast(nested_costs(TEXT).simpleString()), numbers, flat
 
 
 def flatten_prices(docs: DataFrame, keep_empty: bool = False, read_number: NumberReader = parse_double) -> DataFrame:
@@ -133,10 +152,14 @@ def flatten_prices(docs: DataFrame, keep_empty: bool = False, read_number: Numbe
 
     A document without a name is malformed unless ``keep_empty``. One without a usable price is not.
     """
-    rows, doc = _with_country(docs, "doc", _PRICE_PATHS)
+    return _with_country(docs, "doc", _PRICE_PATHS).select(*docs.columns, *_price_columns(keep_empty, read_number))
+
+
+@built_once
+def _price_columns(keep_empty: bool, read_number: NumberReader) -> list[Column]:
+    doc = parsed_root("doc")
     reason = _unusable(doc) if keep_empty else _unusable(doc).when(F.col("pais") == "", "blank_country")
-    price = read_number(doc[PRICE].literal())
-    return rows.select(*docs.columns, reason.alias("reason"), "pais", price.alias(PRICE))
+    return [reason.alias("reason"), F.col("pais"), read_number(doc[PRICE].literal()).alias(PRICE)]
 
 
 def accepted(flattened: DataFrame) -> DataFrame:
@@ -163,11 +186,14 @@ def _first_of(plain: Column, spellings: tuple[str, ...], default: str | None = N
     return F.coalesce(*(plain[name] for name in spellings), F.lit(default))
 
 
-def _with_country(docs: DataFrame, column: str, paths: list[list[str]]) -> tuple[DataFrame, JsonValue]:
+def _with_country(docs: DataFrame, column: str, paths: Paths) -> DataFrame:
     """Parse the documents and add ``pais``: '' if they name no country, null if it is no string."""
-    rows, doc = with_parsed_json(docs, column, paths)
-    country = strip_key(resolve_field(doc, COUNTRY_MEMBER, JsonValue.string, default=""))
-    return with_column_once(rows, "pais", country), doc
+    return with_column_once(with_parsed_json(docs, column, paths)[0], "pais", _country(column))
+
+
+@built_once
+def _country(column: str) -> Column:
+    return strip_key(resolve_field(parsed_root(column), COUNTRY_MEMBER, JsonValue.string, default=""))
 
 
 def _unusable(doc: JsonValue) -> Column:

@@ -25,6 +25,7 @@ from viatico.schemas import (
     STAMP,
     VALUE_COLUMNS,
 )
+from viatico.session import built_once
 
 # The column of a line-up that counts the rows of each source.
 COUNT_COLUMNS = {COST_SOURCE: "n_costs", PRICE_SOURCE: "n_prices", AGEING_SOURCE: "n_ageing"}
@@ -86,20 +87,26 @@ def line_up(rows: DataFrame, by: Sequence[str] = ("pais",), extra: Sequence[Colu
 
     The values are the name's integrated row where ``joins_once`` holds, and mean nothing elsewhere.
     """
+    return rows.groupBy(*by).agg(*_line_up_aggregates(), *extra).select("*", "_costs.*").drop("_costs")
+
+
+@built_once
+def _line_up_aggregates() -> list[Column]:
     counts = [
         F.sum(F.when(F.col("fuente") == source, F.col("n_rows")).otherwise(0)).alias(name)
         for source, name in COUNT_COLUMNS.items()
     ]
     cost_values = F.when(F.col("fuente") == COST_SOURCE, F.struct(*SOURCE_COLUMNS[COST_SOURCE]))
-    values = [F.any_value(cost_values, True).alias("_costs"), F.max(PRICE).alias(PRICE), F.max(RATE).alias(RATE)]
-    return rows.groupBy(*by).agg(*counts, *values, *extra).select("*", "_costs.*").drop("_costs")
+    return [*counts, F.any_value(cost_values, True).alias("_costs"), F.max(PRICE).alias(PRICE), F.max(RATE).alias(RATE)]
 
 
+@built_once
 def joins() -> Column:
     """Whether a lined-up name is in all three sources."""
     return F.least(*COUNT_COLUMNS.values()) > 0
 
 
+@built_once
 def repeats() -> Column:
     """Whether a lined-up name occurs several times in some source."""
     return F.greatest(*COUNT_COLUMNS.values()) > 1
@@ -125,6 +132,7 @@ def unique_matches(lined_up: DataFrame) -> DataFrame:
     return lined_up.where(joins_once()).select(INTEGRATED.names)
 
 
+@built_once
 def stage_totals() -> list[Column]:
     """Aggregates of a line-up: the rows after each extract and each join, and the names that multiply."""
     per_name = {

@@ -131,7 +131,7 @@ def _by_source(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     source = F.col("fuente")
     carried = [name for name in records.columns if name not in ("fuente", "doc")]
     docs = records.select(*carried, source.alias("coleccion"), F.lit(None).cast("string").alias("_id"), "doc")
-    rows, doc = with_parsed_json(records.where(source == AGEING_SOURCE), "doc", [["nombre_pais"], [RATE]])
+    rows, doc = with_parsed_json(records.where(source == AGEING_SOURCE), "doc", (("nombre_pais",), (RATE,)))
     ageing = rows.select(
         *carried, strip_key(doc["nombre_pais"].string()).alias("nombre_pais"), doc[RATE].number().alias(RATE)
     )

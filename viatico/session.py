@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the column expressions that a function builds from hashable arguments.
+
+    Every operator in an expression takes several calls to the JVM, and jobs and streams need the same ones again.
+    """
+    cached = lru_cache(maxsize=64)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -71,3 +81,12 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run a step during a block that does not need its result, and wait for it at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+        future.result()

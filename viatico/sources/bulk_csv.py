@@ -45,7 +45,8 @@ def read_csv(spark: SparkSession, paths: list[str], quoted_line_breaks: bool = T
     numbered = rows.join(scratch.save(blocks), ["file_name", "block"]).withColumns(
         {"record_no": F.nullif(F.col("line") + F.col("shift"), F.lit(0)), "fields": split_record(text)}
     )
-    return numbered.select("file_id", "file_name", problem.alias("problem"), "header", "record_no", "fields")
+    fields = F.when(F.col("record_no").isNotNull(), F.col("fields")).alias("fields")
+    return numbered.select("file_id", "file_name", problem.alias("problem"), "header", "record_no", fields)
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:

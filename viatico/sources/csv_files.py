@@ -16,6 +16,7 @@ from viatico.functions.numbers import parse_double, parse_long
 from viatico.functions.text import header_name, null_if_missing
 from viatico.operators.columns import normalize_nulls, stack, with_column_once
 from viatico.schemas import INTEGER, REAL, TEXT
+from viatico.session import built_once
 
 # Possessive quantifiers keep matching linear and off the stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -33,27 +34,39 @@ def split_files(files: DataFrame) -> DataFrame:
 
     A file with a problem is unreadable and has null records.
     """
+    rows, lines = files, F.col("_lines")
+    for name, value in _splitting_steps().items():
+        rows = with_column_once(rows, name, value)
+    return rows.select(
+        *(name for name in files.columns if name != "file_text"),
+        "problem",
+        "header",
+        F.when(F.col("problem").isNull(), F.slice(lines, 2, F.size(lines))).alias("records"),
+    )
+
+
+@built_once
+def _splitting_steps() -> dict[str, Column]:
     raw, lines, header = F.col("file_text"), F.col("_lines"), F.col("header")
     text = F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    rows = with_column_once(files, "_lines", F.when(F.is_valid_utf8(raw), records))
-    rows = with_column_once(rows, "header", header_of(F.get(lines, 0)))
-    surplus_field = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), F.size(header).cast("string"), F.lit("}"))
-    rows = with_column_once(rows, "_surplus_field", surplus_field)
     problem = (
         F.when(raw.isNull(), "not_found")
         .when(lines.isNull(), "not_utf8")
         .when(header.isNull(), "no_header")
         .when(~is_closed(F.element_at(lines, -1)), "unclosed_quote")
-        .when(F.exists(lines, lambda line: F.regexp_like(line, "_surplus_field")), "overlong_record")
+        .when(F.exists(lines, lambda line: _has_more_fields(line, F.size(header))), "overlong_record")
         .otherwise(header_problem(header))
     )
-    return with_column_once(rows, "problem", problem).select(
-        *(name for name in files.columns if name != "file_text"),
-        "problem",
-        "header",
-        F.when(F.col("problem").isNull(), F.slice(lines, 2, F.size(lines))).alias("records"),
-    )
+    return {
+        "_lines": F.when(F.is_valid_utf8(raw), F.regexp_extract_all(text, F.lit(_RECORD), 0)),
+        "header": header_of(F.get(lines, 0)),
+        "problem": problem,
+    }
+
+
+def _has_more_fields(record: Column, n_fields: Column) -> Column:
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (n_commas >= n_fields) & (F.size(split_record(record)) > n_fields)
 
 
 def is_closed(record: Column) -> Column:
@@ -68,8 +81,9 @@ def split_record(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    """A field's value. Inside the quotes two quotes stand for one, and a single one closes them."""
+    value = F.regexp_replace(F.substr(field, F.lit(2)), r'(?s)"(?:(")|(.*))', "$1$2")
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def header_of(record: Column) -> Column:
@@ -109,21 +123,26 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
 
     Besides the schema's columns there are ``file_id``, ``record_no``, the file's ``problem`` and
     ``absent`` columns, and ``unfit``: by numeric column, the cell if it became null for not fitting its type.
-    Nothing here takes a lambda, which would keep Spark from generating code for it.
     """
-    origin, cell = ["file_id", "record_no", "problem"], {name: F.col(name) for name in schema.names}
-    places = {name: F.array_position("header", name).cast("int") - 1 for name in schema.names}
-    written = [F.when(F.col("record_no").isNotNull(), F.get("fields", at)).alias(name) for name, at in places.items()]
-    is_complete = F.least(*places.values()) >= 0
-    absent = F.when(is_complete, F.array()).otherwise(F.array_except(F.lit(schema.names), "header"))
-    texts = records.select(*origin, absent.alias("absent"), *written)
-    texts = normalize_nulls(texts.withColumns({name: unquote(text) for name, text in cell.items()}))
-    numeric = [field.name for field in schema if field.dataType != TEXT]
-    typed = texts.withColumns(
-        {"unfit": F.struct(*numeric), **{name: parse_cell(cell[name], schema[name].dataType) for name in numeric}}
+    places, written, unquoted, typed, unfit = _typing_steps(schema)
+    texts = records.withColumn("_places", places).withColumns(written).withColumns(unquoted).drop("header", "fields")
+    return normalize_nulls(texts).withColumns(typed).withColumn("unfit", unfit).drop("_places")
+
+
+@built_once
+def _typing_steps(schema: StructType) -> tuple:
+    """The columns' places in the header, their cells as written, unquoted and typed, and the unfit ones."""
+    cell = {name: F.col(name) for name in schema.names}
+    typed = {field.name: parse_cell(cell[field.name], field.dataType) for field in schema if field.dataType != TEXT}
+    # Beside a lambda, the parses become small generated methods. Fused into one they are too large to be compiled.
+    absent = F.filter(F.lit(schema.names), lambda _, index: F.col("_places")[index] < 0)
+    return (
+        F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names)),
+        {name: F.get("fields", F.col("_places")[index]) for index, name in enumerate(schema.names)},
+        {name: unquote(text) for name, text in cell.items()},
+        {"absent": absent, "unfit": F.struct(*typed), **typed},
+        F.struct(*(F.when(cell[name].isNull(), F.col("unfit")[name]).alias(name) for name in typed)),
     )
-    unfit = [F.when(cell[name].isNull(), F.col("unfit")[name]).alias(name) for name in numeric]
-    return typed.withColumn("unfit", F.struct(*unfit))
 
 
 def unfit_values(records: DataFrame) -> DataFrame:
@@ -143,6 +162,12 @@ def parse_cell(text: Column, data_type: DataType) -> Column:
 
 def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
     """Per column of ``typed_records``: how many records lack it, leave it empty, or hold an unfit value."""
+    counts, rows = _profile_columns(schema)
+    return records.where(F.col("record_no").isNotNull()).agg(*counts).select(rows)
+
+
+@built_once
+def _profile_columns(schema: StructType) -> tuple[list[Column], Column]:
     counts = [
         F.struct(
             F.count_if(F.array_contains("absent", name)).alias("absent"),
@@ -151,7 +176,6 @@ def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
         ).alias(name)
         for name in schema.names
     ]
-    totals = records.where(F.col("record_no").isNotNull()).agg(F.count("*").alias("n_records"), *counts)
     per_column = {
         name: {
             "n_records": F.col("n_records"),
@@ -161,4 +185,4 @@ def value_profile(records: DataFrame, schema: StructType) -> DataFrame:
         }
         for name in schema.names
     }
-    return totals.select(stack("column_name", per_column))
+    return [F.count("*").alias("n_records"), *counts], stack("column_name", per_column)

@@ -17,6 +17,7 @@ from viatico.functions.text import enclose
 from viatico.operators.columns import with_column_once
 from viatico.operators.keys import repeats_per_file
 from viatico.schemas import TEXT, struct_of
+from viatico.session import built_once
 
 # The opening quote of a string that starts with a bracket, plain or escaped.
 _STRING_LIKE_A_LIST = r'"(?=\[|\\u005[bB])'
@@ -36,18 +37,11 @@ def unwrap_files(files: DataFrame) -> DataFrame:
     A file that gives no document keeps one row, with a null ``doc_no`` and a status that tells why:
     'missing', 'not_utf8', 'invalid', 'empty' or 'not_documents'. All other rows have the status 'loaded'.
     """
-    text, listed, quick = F.col("file_text"), F.col("_listed"), F.col("_quick")
-    unreadable = F.when(text.isNull(), "missing").when(~F.is_valid_utf8(text), "not_utf8")
-    is_plain = F.col("status").isNull() & ~text.rlike(_DECIMAL_BEYOND_A_DOUBLE) & is_one_json_value(text)
-    rows = with_column_once(files.withColumn("status", unreadable), "_listed", F.when(is_plain, _document_list(text)))
-    rows = with_column_once(rows, "_quick", F.when(_holds_only_objects(listed), F.from_json(listed, "array<string>")))
-    careful = _read_carefully(F.when(quick.isNull() & F.col("status").isNull(), text)).alias("_careful")
-
-    status = F.coalesce("status", F.when(quick.isNotNull(), "loaded"), "_careful.status", F.lit("invalid"))
-    no_ids = F.array().cast("array<string>").alias("given_id")
-    documents = F.coalesce(F.arrays_zip(quick.alias("doc"), no_ids), "_careful.documents")
+    unreadable, listed, quick, careful, status, documents = _unwrapping_steps()
+    rows = with_column_once(files.withColumn("status", unreadable), "_listed", listed)
+    rows = with_column_once(rows, "_quick", quick)
     file_columns = ["file_id", "coleccion", "status"]
-    judged = rows.select(*file_columns, quick, careful).withColumn("status", status)
+    judged = rows.select(*file_columns, "_quick", careful.alias("_careful")).withColumn("status", status)
     return judged.select(*file_columns, F.posexplode_outer(documents)).select(
         *file_columns,
         (F.col("pos") + 1).cast("bigint").alias("doc_no"),
@@ -56,6 +50,21 @@ def unwrap_files(files: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _unwrapping_steps() -> tuple[Column, ...]:
+    """Why a file cannot be read at all, its list, Spark's reading, the careful one, and their status and documents."""
+    text, listed, quick, is_readable = F.col("file_text"), F.col("_listed"), F.col("_quick"), F.col("status").isNull()
+    no_ids = F.array().cast("array<string>").alias("given_id")
+    return (
+        F.when(text.isNull(), "missing").when(~F.is_valid_utf8(text), "not_utf8"),
+        F.when(is_readable & ~text.rlike(_DECIMAL_BEYOND_A_DOUBLE) & is_one_json_value(text), _document_list(text)),
+        F.when(_holds_only_objects(listed), F.from_json(listed, "array<string>")),
+        _read_carefully(F.when(is_readable & quick.isNull(), text)),
+        F.coalesce("status", F.when(quick.isNotNull(), "loaded"), "_careful.status", F.lit("invalid")),
+        F.coalesce(F.arrays_zip(quick.alias("doc"), no_ids), "_careful.documents"),
+    )
+
+
 def _holds_only_objects(listed: Column) -> Column:
     """Whether a JSON array has elements and all are objects. Read as empty structs, they are skipped quickly."""
     outline = strict_from_json(enclose('{"all":', listed, "}"), struct_of(all=ArrayType(struct_of())))

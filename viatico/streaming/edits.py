@@ -58,8 +58,8 @@ def maintain_warehouse(changes: DataFrame, sources: Sources, target: Table, sche
             log.warning("held back %d countries with repeated rows, listed in %s", n_held, held_back.path)
 
     if not winners.exists():
-        with Scratch(target.spark) as scratch:
-            winners.replace(initial_records(run_extracts(sources, target.report(MALFORMED_REPORT), scratch)))
+        with run_extracts(sources, target.report(MALFORMED_REPORT)) as extracts:
+            winners.replace(initial_records(extracts))
     if not (target.exists() and held_back.exists()):
         publish(winners.read())
     apply_batches(edited_records(changes), target, lambda batch, _: publish(_advance(winners, batch)), schedule)
