@@ -24,6 +24,9 @@ REFRESH_INTERVAL = timedelta(minutes=30)
 _BATCH = "batch_id"
 _POLL_SECONDS = 1
 
+# An entry of the sink's log with this ending lists the files of all earlier batches before its own.
+_COMPACTED = ".compact"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -82,27 +85,31 @@ def apply_batches(
 
     def apply_pending() -> None:
         notes = mark.version().notes
-        batch_id, n_applied = notes.get("next_batch", 0), notes.get("n_files", 0)
-        while (files := _files_of_batch(log, batch_id, n_applied)) is not None:
+        n_applied = notes.get("n_files", 0)
+        for batch_id, entry in _log_entries(log, notes.get("next_batch", 0)):
+            files = _listed_files(log / entry)[n_applied if entry.endswith(_COMPACTED) else 0 :]
             if files:
                 apply(target.spark.read.schema(stream.schema).parquet(*files), batch_id)
-            batch_id, n_applied = batch_id + 1, n_applied + len(files)
-            mark.note({"next_batch": batch_id, "n_files": n_applied})
+            n_applied += len(files)
+            mark.note({"next_batch": batch_id + 1, "n_files": n_applied})
 
     write_stream(stream, folder, [], schedule, apply_pending)
     if not target.exists():
         apply(local_frame(target.spark, [], stream.schema), -1)
 
 
-def _files_of_batch(log: Location, batch_id: int, n_earlier: int) -> list[str] | None:
-    """The files that the sink's log lists for a batch, or None if it has not landed yet.
+def _log_entries(log: Location, first_batch: int) -> list[tuple[int, str]]:
+    """The number and entry of each landed batch from a given one on.
 
-    After a line with its version, an entry has a line for each file. A compacted one starts with all earlier files.
+    Spark keeps only the last hundred or so. The files of older batches are in the first entry that is left.
     """
-    for name, skipped in [(str(batch_id), 0), (f"{batch_id}.compact", n_earlier)]:
-        if log.has_child(name):
-            return [unquote(json.loads(line)["path"]) for line in (log / name).read_text().split("\n")[1 + skipped :]]
-    return None
+    numbered = ((name.removesuffix(_COMPACTED), name) for name in log.children())
+    return sorted((int(number), name) for number, name in numbered if number.isdigit() and int(number) >= first_batch)
+
+
+def _listed_files(entry: Location) -> list[str]:
+    _version, *lines = entry.read_text().split("\n")
+    return [unquote(json.loads(line)["path"]) for line in lines]
 
 
 def state_table(target: Table, name: str) -> Table:
