@@ -167,9 +167,15 @@ class Exchange:
             blocks = shared.sortWithinPartitions("shard").mapInArrow(partial(self._relay, span), BLOCKS)
         return blocks
 
-    def gather(self, blocks: DataFrame, partitions: int) -> DataFrame:
-        """Bring the blocks of each shard together, for ``by_shard``."""
-        return self.deliver(blocks).repartition(partitions, "shard").sortWithinPartitions("shard")
+    def gather(self, blocks: DataFrame, partitions: int, like_buckets: bool = False) -> DataFrame:
+        """Bring the blocks of each shard together, for ``by_shard``.
+
+        Shards are dealt to the partitions in turn, or else by the hash that a table bucketed by shard uses.
+        """
+        delivered = self.deliver(blocks)
+        if like_buckets:
+            return delivered.repartition(partitions, "shard").sortWithinPartitions("shard")
+        return delivered.repartitionById(partitions, F.col("shard").cast("int")).sortWithinPartitions("shard")
 
     @property
     def _spans(self) -> list[int]:

@@ -150,7 +150,7 @@ def count_ngrams(
             yield pa.record_batch({"shard": [shard], "ngrams": [pack(records)], "count": [counts], "n": [n_ngrams]})
 
     partitions = shuffle_partitions(source.sparkSession)
-    shards = layout.exchange.gather(source.mapInArrow(scatter, BLOCKS), partitions)
+    shards = layout.exchange.gather(source.mapInArrow(scatter, BLOCKS), partitions, like_buckets=True)
     schema = "shard long, ngrams binary, count array<long>, n array<long>"
     table = steps.save_bucketed(shards.mapInArrow(add_up, schema), "shard")
     # The distinct counts add up to at most the number of tokens, so they are fewer than the root of twice that.
