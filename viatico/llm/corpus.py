@@ -49,7 +49,7 @@ class Corpus:
 
     @cached_property
     def n_bytes(self) -> int:
-        return self.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return self.rows.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
 
     def per_row(self, results: DataFrame) -> DataFrame:
         """The ``doc_id`` of every row, with the result for its key or else nulls."""

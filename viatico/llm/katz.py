@@ -348,15 +348,16 @@ class _Scorer:
 
     def settle_frequent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the tokens, sum what the broadcasts can tell, and ask for the counts of the other words."""
+        ngrams, unigrams = self.frequent_ngrams.value, self.frequent_words.value
+        scores = np.append(np.log10(ngrams.probabilities[:-1]), 0.0)
+        base_scores = np.append(self._base_score(unigrams.counts[:-1]), 0.0)
         for batch in small_batches(batches, BATCH_BYTES):
             rare = []
             for keys, words in self._tokens([batch], _CACHE_BYTES):
-                counts, probabilities = self.frequent_ngrams.value.look_up(words)
-                seen, _ = self.frequent_words.value.look_up(words[-1:])
-                score = np.log10(probabilities, out=np.zeros(len(keys)), where=counts > 0)
-                base = self._base_score(seen) * (seen > 0)
-                yield _sums(keys, n_tokens=np.ones_like(keys), n_known=np.sign(seen), base_score=base, score=score)
-                rare.append(take([keys, words[-1]], np.flatnonzero(seen == 0)))
+                ngram, word = ngrams.frequent.find(ngram_keys(words)), unigrams.frequent.find(ngram_keys(words[-1:]))
+                counts = {"n_tokens": np.ones_like(keys), "n_known": (word >= 0).astype(np.int64)}
+                yield _sums(keys, **counts, base_score=base_scores[word], score=scores[ngram])
+                rare.append(take([keys, words[-1]], np.flatnonzero(word < 0)))
             keys, word = concatenate(rare)
             yield self.layout.send([word], keys)
 

@@ -166,6 +166,8 @@ def _merged(records: Records) -> Records:
 
 def _by_history(words: Records) -> np.ndarray:
     """An order that keeps each history's n-grams together. Histories that end alike lie close, which compresses."""
-    last_word = _spread(words[-2], 128) if len(words) > 1 else 0
-    history = first_occurrences(history_keys(words)).astype(np.int64)
-    return np.sort(last_word << 56 | history << 28 | np.arange(len(history))) & (1 << 28) - 1
+    history = first_occurrences(history_keys(words)).astype(np.uint64)
+    bits = len(history).bit_length()
+    last_word = np.minimum(words[-2].view(np.uint64), (1 << 64 - 2 * bits) - 1) if len(words) > 1 else 0
+    ranks = np.sort((last_word << bits | history) << bits | np.arange(len(history), dtype=np.uint64))
+    return (ranks & (1 << bits) - 1).view(np.int64)
