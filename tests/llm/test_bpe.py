@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.helpers import assert_rows, frame, plan_of, read_records, tuples
 from tests.llm.corpora import documents, prose, with_odd_rows
 from viatico.llm import queries
-from viatico.llm.bpe import BpeTokenizer, WordTrie, decode_ids, encode_texts
+from viatico.llm.bpe import BpeTokenizer, WordTrie, decode_ids, encode_texts, round_trip
 
 PIECES = ["'", "'s", "'ll", "re", "l", "d", "S", " ", "  ", "\n", " ", "\x1c", "7", "½", "é", "🙂", "!", "<|"]
 
@@ -57,6 +57,7 @@ def test_odd_rows_come_back_as_they_were(spark, tokenizer, library):
     ids = library_ids(library, [text for _, text in rows])
     expected = [(doc_id, own, text or "", "extra") for (doc_id, text), own in zip(rows, ids)]
     assert_rows(result.select("doc_id", "token_ids", "decoded", "key"), expected)
+    assert_rows(round_trip(documents(spark, rows), tokenizer), [row[:3] for row in expected])
     assert not tuples(decode_ids(encode_texts(documents(spark, []), tokenizer), tokenizer))
 
 

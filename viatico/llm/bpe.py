@@ -17,14 +17,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatico.llm.arrays import changes, offsets_of, owners_of, ragged_range
 from viatico.llm.corpus import text_or_empty
 from viatico.llm.pretokenizer import Pretokenizer
 from viatico.llm.runtime import BATCH_BYTES, broadcast
-from viatico.llm.texts import binary_array, list_array, list_offsets, text_slices, utf8_bytes
+from viatico.llm.texts import list_array, list_offsets, text_slices, utf8_bytes
 
 _CACHE_BYTES = 1 << 18
 _MAX_REMEMBERED_PAIRS = 500_000
@@ -167,13 +167,16 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for batch in (texts[rows] for rows in text_slices(texts, BATCH_BYTES)):
-            words, counts = zip(*(self._pretokenizer.split(batch[rows]) for rows in text_slices(batch, _CACHE_BYTES)))
-            words = pa.concat_arrays(words).dictionary_encode()
-            ids = self.encode_words(words.dictionary).take(words.indices)
-            parts.append(list_array(ids.offsets.to_numpy()[offsets_of(np.concatenate(counts))], ids.values))
-        return pa.concat_arrays(parts)
+        parts = [self._encode_batch(texts[rows]) for rows in text_slices(texts, BATCH_BYTES)]
+        # Arrow would hold on to the space of the words, which NumPy cannot use, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    def _encode_batch(self, texts: pa.Array) -> pa.Array:
+        words, counts = zip(*(self._pretokenizer.split(texts[rows]) for rows in text_slices(texts, _CACHE_BYTES)))
+        words = pa.concat_arrays(words).dictionary_encode()
+        ids = self.encode_words(words.dictionary).take(words.indices)
+        return list_array(ids.offsets.to_numpy()[offsets_of(np.concatenate(counts))], ids.values)
 
 
 def _require_plain_byte_bpe(spec: dict) -> None:
@@ -209,9 +212,29 @@ def decode_ids(rows: DataFrame, tokenizer: BpeTokenizer, ids: str = "token_ids",
 
     @F.arrow_udf("binary")
     def spelled(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(shared.value)))
-        data, offsets = utf8_bytes(shared.value.take(known))
-        return binary_array(data, offsets[list_offsets(lists)])
+        return _spell(lists, shared.value)
+
+    return rows.withColumn(into, _as_text(spelled(ids)))
+
+
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``decoded``, as from ``encode_texts`` and ``decode_ids`` but in one worker."""
+    shared = broadcast(docs.sparkSession, tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, spelled binary")
+    def encoded(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, _spell(ids, shared.value.spellings)], ["token_ids", "spelled"])
+
+    coded = docs.select("doc_id", encoded(text_or_empty()).alias("coded"))
+    return coded.select("doc_id", "coded.token_ids", _as_text(F.col("coded.spelled")).alias("decoded"))
+
+
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    pieces = spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))).fill_null(b"")
+    return pc.binary_join(list_array(list_offsets(lists), pieces), b"")
+
 
-    return rows.withColumn(into, F.make_valid_utf8(spelled(ids).cast("string")))
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))

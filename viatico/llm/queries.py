@@ -65,9 +65,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each text, and give its number of tokens and digests of the ids and of the decoded text."""
-    tokenizer = bpe.BpeTokenizer.from_file(TOKENIZER_FILE)
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(docs, bpe.BpeTokenizer.from_file(TOKENIZER_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
