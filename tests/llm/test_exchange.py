@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 from tests.helpers import tuples
 from tests.llm.corpora import lower_words
 from viatico.llm.arrays import HashIndex, hash_order, mix
-from viatico.llm.exchange import BLOCKS, Exchange, by_shard, pack, unpack, unpack_in_chunks
+from viatico.llm.exchange import BLOCKS, Exchange, by_shard, open_parcels, pack, parcel, unpack, unpack_in_chunks
 from viatico.llm.texts import Words
 
 integers = st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3) | st.integers(2**24 - 2, 2**24))
@@ -56,3 +58,17 @@ def test_records_reach_their_shard_over_any_number_of_relays(spark, fan_out):
     shards = exchange.gather(spark.range(5000).mapInArrow(scatter, BLOCKS), 4)
     arrived = tuples(shards.mapInArrow(receive, "number long, shard long"))
     assert sorted(arrived) == list(enumerate(exchange.shard_of(mix(np.arange(5000))).tolist()))
+
+
+def test_parcels_cross_relays_unopened_and_apart_from_other_blocks(spark):
+    exchange = Exchange(9, fan_out=3)
+
+    def scatter(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield exchange.send(numbers, [numbers])
+            yield parcel(pa.record_batch({"shard": [numbers[0], None], "block": [b"request", b"sum"]}))
+            yield parcel(exchange.send(numbers[:0], [numbers[:0]]))
+
+    opened = open_parcels(exchange.deliver(spark.range(0, 9, 1, 3).mapInArrow(scatter, BLOCKS)))
+    assert Counter(tuples(opened)) == {(0, b"request"): 1, (3, b"request"): 1, (6, b"request"): 1, (None, b"sum"): 3}

@@ -90,6 +90,17 @@ def test_a_small_model_scores_a_much_larger_corpus_over_relays(spark, monkeypatc
     assert_rows(result, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+def test_scores_do_not_depend_on_the_sample_that_lays_out_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_SIGHTINGS", 3)
+    chance = random.Random(6)
+    rows = [(number, f"lo né {prose(chance, 30)}") for number in range(150)]
+    with Steps(spark) as steps:
+        model = train_katz(documents(spark, rows), steps, order=3, shard_text_bytes=2000, broadcast_ngrams=20)
+        result = score_texts(documents(spark, rows), model)
+    plain = PlainKatz([text for _, text in rows], 3)
+    assert_rows(result, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_empty_tables(spark):
     with Steps(spark) as steps:
         model = train_katz(documents(spark, []), steps, order=2)

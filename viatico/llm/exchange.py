@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -27,6 +28,7 @@ from viatico.llm.arrays import changes, first_occurrences, mix, offsets_of
 Records = list[np.ndarray]
 
 BLOCKS = "shard long, block binary"
+_ARROW_BLOCKS = pa.schema({"shard": pa.int64(), "block": pa.binary()})
 
 # How a block holds a column: a matrix of bytes, every number, or only where the numbers change and to or by what.
 _BYTES, _EVERY, _CHANGES, _STEPS = range(4)
@@ -136,6 +138,25 @@ def sender_salt(among: int) -> Column:
     return (F.spark_partition_id() % among).cast("int")
 
 
+def parcel(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """In a task: wrap rows of ``BLOCKS`` that are meant for a later step, so that one scan can feed two shuffles.
+
+    A parcel has a negative shard that stands for its sender. Relays and receivers pass it on unopened.
+    """
+    sender = TaskContext.get().partitionId()
+    return pa.record_batch([[-1 - sender], [blocks.serialize().to_pybytes()]], _ARROW_BLOCKS)
+
+
+def open_parcels(blocks: DataFrame) -> DataFrame:
+    """The rows that were wrapped in the parcels among these blocks."""
+
+    def unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (pa.ipc.read_record_batch(wrapped.as_py(), _ARROW_BLOCKS) for wrapped in batch["block"])
+
+    return blocks.where("shard < 0").mapInArrow(unwrap, BLOCKS)
+
+
 @dataclass(frozen=True)
 class Exchange:
     """Routes records to numbered shards.
@@ -184,7 +205,10 @@ class Exchange:
         return [math.ceil(self.shards ** (1 / hops)) ** later for later in reversed(range(hops))]
 
     def _relay(self, span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, blocks in by_shard(batches):
+        for first_shard, blocks in by_shard(batches):
+            if first_shard < 0:
+                yield from (pa.record_batch([[first_shard], [block]], _ARROW_BLOCKS) for block in blocks)
+                continue
             for *records, shard in unpack_in_chunks(blocks, _CHUNK_RECORDS):
                 yield self._split(shard, records, span)
 

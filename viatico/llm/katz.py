@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,32 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm.arrays import HashIndex, owners_of, runs
+from viatico.llm.arrays import HashIndex, offsets_of, owners_of, runs
 from viatico.llm.corpus import Corpus, text_or_empty
 from viatico.llm.exchange import (
     BLOCKS,
     Exchange,
     Records,
-    concatenate,
+    open_parcels,
     pack,
+    parcel,
     sender_salt,
     sum_by_key,
     take,
     unpack,
     unpack_in_chunks,
 )
-from viatico.llm.ngram_counts import Codebook, Counts, Layout, count_ngrams, history_keys, ngram_keys, stored_ngrams
+from viatico.llm.ngram_counts import (
+    END,
+    Codebook,
+    Counts,
+    Layout,
+    count_ngrams,
+    history_keys,
+    ngram_keys,
+    stored_ngrams,
+    stored_suffixes,
+)
 from viatico.llm.runtime import BATCH_BYTES, Steps, broadcast
 from viatico.llm.texts import list_array, small_batches
 from viatico.operators.columns import union_by_name
@@ -49,9 +60,11 @@ MAX_DISCOUNTED_COUNT = 5
 SHARD_TEXT_BYTES = 5 << 20
 BROADCAST_NGRAMS = 1 << 18
 
-_CACHE_BYTES = 1 << 19
 _CHUNK_RECORDS = 400_000
 
+# How often a history that is just too frequent for one shard is expected in the sample that lays out the shards.
+_SIGHTINGS = 1000
+
 _TABLE = """shard long, ngrams binary, histories binary,
     frequent array<struct<key: long, count: long, history: long, total: double>>,
     split array<struct<history: long, count: long, freed: double, lower_mass: double>>"""
@@ -144,12 +157,14 @@ class Level:
     summary: Broadcast
 
     def answer(self, requests: DataFrame, reply: Callable[[_Shard, Records], pa.Table], copies: int = 1) -> DataFrame:
-        """Bring blocks of requests to their shards, or to so many copies of each, and reply with blocks."""
+        """Bring blocks of requests to their shards, or to so many copies of each, and reply with blocks. Parcels pass."""
         summary, order = self.summary, self.order
 
         def in_shard(rows: pa.Table, blocks: pa.Table) -> pa.Table:
             if not len(blocks):
                 return pa.table({})
+            if blocks["shard"][0].as_py() < 0:
+                return blocks.select(["shard", "block"])
             shard = _Shard(rows, summary.value, order)
             chunks = unpack_in_chunks((block.as_py() for block in blocks["block"]), _CHUNK_RECORDS)
             return pa.concat_tables(reply(shard, chunk) for chunk in chunks)
@@ -180,7 +195,8 @@ def train_katz(
     """Learn from the whole ``text`` of every row, repeated ones included, and keep the tables in ``steps``.
 
     A null text is empty, and so is one end token. With no rows every token is unknown and has probability 1. The
-    last two parameters shape the plan and not the model.
+    last two parameters shape the plan and not the model. The texts are tokenized twice, for their words and for the
+    highest order. The orders between are added up from that.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -191,24 +207,42 @@ def train_katz(
 
     with Steps(spark) as passing:
         hashed = count_ngrams(texts, _reader(broadcast(spark, Codebook()), 1), layout, passing)
-        codebook = broadcast(spark, Codebook(hashed.frequent_words(4 * broadcast_ngrams)))
+        frequent = hashed.most_frequent(4 * broadcast_ngrams)
+        codebook = broadcast(spark, Codebook(*frequent, n_texts))
 
         def recoded(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
             return ([counts, codebook.value.shorten(words)] for counts, words in stored_ngrams(batches))
 
         unigrams = count_ngrams(hashed.table, recoded, layout, passing)
-        level, layout = _build_level(unigrams, None, layout, n_texts, broadcast_ngrams, steps)
-    levels = [level]
-    for higher in range(2, order + 1):
+        lowest = _build_level(unigrams, None, layout, broadcast_ngrams, steps)
+
+    def build_levels(source: DataFrame, read: Callable, layouts: list[Layout]) -> list[Level]:
+        if len(layouts) == 1:
+            return [lowest]
         with Steps(spark) as passing:
-            counts = count_ngrams(texts, _reader(codebook, higher), layout, passing)
-            level, layout = _build_level(counts, level, layout, n_texts, broadcast_ngrams, steps)
-        levels.append(level)
+            counts = count_ngrams(source, read, layouts[-1], passing)
+            lower = build_levels(counts.table, stored_suffixes, layouts[:-1])
+            return [*lower, _build_level(counts, lower[-1], layouts[-1], broadcast_ngrams, steps)]
+
+    levels = build_levels(texts, _reader(codebook, order), _lay_out(docs, codebook, layout, order, broadcast_ngrams))
     n_tokens = sum(count * n for count, n in unigrams.count_of_counts.items())
     n_distinct = sum(unigrams.count_of_counts.values())
     return KatzModel(codebook, levels, n_tokens, n_distinct, layout.exchange.shards * shard_text_bytes)
 
 
+def _lay_out(docs: DataFrame, codebook: Broadcast, lowest: Layout, order: int, most_hot: int) -> list[Layout]:
+    """A layout for each order. A sample finds the hot histories of several words; it affects no count or score."""
+    word_counts, stride = codebook.value.counts, max(lowest.max_load // _SIGHTINGS, 1)
+    n_texts, sample = word_counts[END], docs.sample(1 / stride, seed=0).select(text_or_empty().alias("text"))
+    layouts = [lowest, lowest.with_histories(word_counts, [np.arange(len(word_counts))], n_texts)]
+    for length in range(2, order):
+        with Steps(docs.sparkSession) as passing:
+            sampled = count_ngrams(sample, _reader(codebook, length), layouts[-1], passing)
+            counts, *words = sampled.most_frequent(most_hot)
+        layouts.append(layouts[-1].with_histories(counts * stride, words, n_texts))
+    return layouts[:order]
+
+
 def _reader(codebook: Broadcast, order: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Records]]:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch in small_batches(batches, BATCH_BYTES):
@@ -218,10 +252,8 @@ def _reader(codebook: Broadcast, order: int) -> Callable[[Iterable[pa.RecordBatc
     return read
 
 
-def _build_level(
-    counts: Counts, lower: Level | None, layout: Layout, n_texts: int, broadcast_ngrams: int, steps: Steps
-) -> tuple[Level, Layout]:
-    """Discount and weigh the counts of one order. Also gives the layout for the next."""
+def _build_level(counts: Counts, lower: Level | None, layout: Layout, broadcast_ngrams: int, steps: Steps) -> Level:
+    """Discount and weigh the counts of one order."""
     discounts, threshold = good_turing_discounts(counts.count_of_counts), counts.threshold_for(broadcast_ngrams)
     lower_summary = lower and lower.summary
 
@@ -263,8 +295,7 @@ def _build_level(
     probabilities = _discounted(seen, discounts) / np.where(shared < 0, own_totals, totals[shared])
     frequent = HashIndex(keys), np.append(seen, 0), np.append(probabilities, 0.0)
     summary = broadcast(table.sparkSession, _Summary(discounts, *frequent, split, totals, weights))
-    level = Level(len(layout.hot) + 1, layout, table.select("shard", "ngrams", "histories"), summary)
-    return level, layout.with_histories(keys, seen, n_texts)
+    return Level(layout.order, layout, table.select("shard", "ngrams", "histories"), summary)
 
 
 def _one_list(columns: Records, names: list[str]) -> pa.Array:
@@ -305,16 +336,16 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> Da
     """
     corpus, unigrams, highest = Corpus(docs), model.levels[0], model.levels[-1]
     mass = model.n_tokens + smoothing * (model.n_distinct + 1)
-    scorer = _Scorer(model.codebook, highest.order, highest.layout, highest.summary, unigrams.summary, smoothing, mass)
+    scorer = _Scorer(model.codebook, highest.layout, highest.summary, smoothing, mass)
     # The shards were sized for the training texts. A corpus many times as large is shared among copies of them.
     texts, copies = corpus.distinct.select("key", "text"), corpus.n_bytes // model.capacity_bytes
     with Steps(corpus.spark) as steps:
-        requests, replies = texts.mapInArrow(scorer.ask, BLOCKS), []
+        requests, replies = texts.mapInArrow(scorer.start, BLOCKS), []
         for level in reversed(model.levels):
             replies.append(steps.save(level.answer(requests, scorer.back_off, copies)))
-            requests = replies[-1].where("shard IS NOT NULL")
-        at_hand = steps.save(texts.mapInArrow(scorer.settle_frequent, BLOCKS))
-        rare_words = steps.save(unigrams.answer(at_hand.where("shard IS NOT NULL"), scorer.settle_rare_words, copies))
+            requests = replies[-1].where("shard >= 0")
+        at_hand = steps.save(open_parcels(replies[0]))
+        rare_words = steps.save(unigrams.answer(at_hand.where("shard >= 0"), scorer.settle_rare_words, copies))
         sums = union_by_name([*replies, at_hand, rare_words]).where("shard IS NULL")
         totals = sum_by_key(sums, _read_blocks, _SUMS, corpus.n_rows, shuffle_partitions(corpus.spark))
         return corpus.per_row(Steps(corpus.spark).save(totals))
@@ -325,18 +356,30 @@ class _Scorer:
     """The tasks of scoring. They emit requests, each a text's key and an n-gram, and sums, which have no shard."""
 
     codebook: Broadcast
-    order: int
     layout: Layout
     frequent_ngrams: Broadcast
-    frequent_words: Broadcast
     smoothing: float
     mass: float
 
-    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Start the recursion of every token whose n-gram is not broadcast."""
-        for keys, words in self._tokens(batches, BATCH_BYTES):
-            asked = np.flatnonzero(self.frequent_ngrams.value.lacks(words))
-            yield self.layout.send(take(words, asked), keys[asked])
+    def start(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Start the recursion of every token whose n-gram is not broadcast.
+
+        What the broadcasts can tell, and the requests for the counts of rare words, go along in parcels.
+        """
+        codebook, ngrams = self.codebook.value, self.frequent_ngrams.value
+        scores = np.append(np.log10(ngrams.probabilities[:-1]), 0.0)
+        base_scores, is_known = np.append(self._base_score(codebook.counts), 0.0), np.append(codebook.counts > 0, False)
+        for batch in small_batches(batches, BATCH_BYTES):
+            words, n_tokens = codebook.ngrams(batch["text"], self.layout.order)
+            keys, per_text = batch["key"].to_numpy(), partial(np.add.reduceat, indices=offsets_of(n_tokens)[:-1])
+            ngram, rank = ngrams.frequent.find(ngram_keys(words)), np.maximum(words[-1], -1)
+            terms = {"n_known": per_text(is_known[rank]), "base_score": per_text(base_scores[rank])}
+            yield parcel(_sums(keys, n_tokens=n_tokens, **terms, score=per_text(scores[ngram])))
+
+            keys, rare, asked = np.repeat(keys, n_tokens), np.flatnonzero(rank < 0), np.flatnonzero(ngram < 0)
+            yield parcel(self.layout.send([words[-1][rare]], keys[rare]))
+            keys, *words = take([keys, *words], asked)
+            yield self.layout.send(words, keys)
 
     def back_off(self, shard: _Shard, requests: Records) -> pa.Table:
         """One step of the recursion: take the probability, or take the weight and go on with a shorter history."""
@@ -346,21 +389,6 @@ class _Scorer:
         onward = [self.layout.send(take(words[1:], unseen), keys[unseen])] if len(words) > 1 else []
         return pa.Table.from_batches([_sums(keys, score=np.log10(factors)), *onward])
 
-    def settle_frequent(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the tokens, sum what the broadcasts can tell, and ask for the counts of the other words."""
-        ngrams, unigrams = self.frequent_ngrams.value, self.frequent_words.value
-        scores = np.append(np.log10(ngrams.probabilities[:-1]), 0.0)
-        base_scores = np.append(self._base_score(unigrams.counts[:-1]), 0.0)
-        for batch in small_batches(batches, BATCH_BYTES):
-            rare = []
-            for keys, words in self._tokens([batch], _CACHE_BYTES):
-                ngram, word = ngrams.frequent.find(ngram_keys(words)), unigrams.frequent.find(ngram_keys(words[-1:]))
-                counts = {"n_tokens": np.ones_like(keys), "n_known": (word >= 0).astype(np.int64)}
-                yield _sums(keys, **counts, base_score=base_scores[word], score=scores[ngram])
-                rare.append(take([keys, words[-1]], np.flatnonzero(word < 0)))
-            keys, word = concatenate(rare)
-            yield self.layout.send([word], keys)
-
     def settle_rare_words(self, shard: _Shard, requests: Records) -> pa.Table:
         seen, _ = shard.look_up(requests[1:])
         return pa.Table.from_batches([_sums(requests[0], n_known=np.sign(seen), base_score=self._base_score(seen))])
@@ -368,11 +396,6 @@ class _Scorer:
     def _base_score(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + self.smoothing) / self.mass)
 
-    def _tokens(self, batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[np.ndarray, Records]]:
-        for batch in small_batches(batches, max_bytes):
-            words, n_tokens = self.codebook.value.ngrams(batch["text"], self.order)
-            yield np.repeat(batch["key"].to_numpy(), n_tokens), words
-
 
 def _sums(keys: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
     """A block of ``_SUMS`` for each run of a key. What is not given is zero."""

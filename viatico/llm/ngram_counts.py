@@ -23,12 +23,17 @@ from viatico.session import shuffle_partitions
 END = 0
 
 _CACHE_BYTES = 1 << 19
+_NOTHING = np.zeros(0, np.int64)
 
 
 class Codebook:
-    """Codes the most frequent words by their rank, which compresses well, and all others by a 63-bit hash."""
+    """Codes the most frequent words by their rank, which compresses well, and all others by a negative hash.
 
-    def __init__(self, frequent: np.ndarray = np.zeros(0, np.int64)):
+    ``counts`` tells how often the word of each rank occurs, beginning with ``END``.
+    """
+
+    def __init__(self, counts: np.ndarray = _NOTHING, frequent: np.ndarray = _NOTHING, n_texts: int = 0):
+        self.counts = np.append(n_texts, counts[frequent != END])
         self._index = HashIndex(np.append(END, frequent[frequent != END]).view(np.uint64) << 1)
 
     def shorten(self, hashed: np.ndarray) -> np.ndarray:
@@ -76,10 +81,14 @@ class Layout:
     max_load: int
     hot: tuple[tuple[HashIndex, np.ndarray], ...] = ()
 
-    def with_histories(self, keys: np.ndarray, counts: np.ndarray, n_texts: int) -> Layout:
-        """The layout for the next order, given the most frequent n-grams of this one."""
-        start_of_text = ngram_keys([np.array([END])] * (len(self.hot) + 1))
-        keys, counts = np.append(start_of_text, keys), np.append(n_texts, counts)
+    @property
+    def order(self) -> int:
+        return len(self.hot) + 1
+
+    def with_histories(self, counts: np.ndarray, words: Records, n_texts: int) -> Layout:
+        """The layout for the next order, given the most frequent n-grams of this one and about how many they are."""
+        start_of_text = ngram_keys([np.array([END])] * self.order)
+        keys, counts = np.append(start_of_text, ngram_keys(words)), np.append(n_texts, counts)
         splits = np.minimum(-(-counts // self.max_load), self.exchange.shards)
         return replace(self, hot=(*self.hot, (HashIndex(keys[splits > 1]), np.append(splits[splits > 1], 1))))
 
@@ -106,6 +115,7 @@ class Layout:
 class Counts:
     """A table with a block of counts and ``ngrams`` per ``shard``, and how many n-grams have each count."""
 
+    order: int
     table: DataFrame
     count_of_counts: dict[int, int]
 
@@ -117,22 +127,27 @@ class Counts:
                 return count + 1
         return 1
 
-    def frequent_words(self, most: int) -> np.ndarray:
-        """At most this many of the counted words, the most frequent first."""
-        threshold = self.threshold_for(most)
+    def most_frequent(self, most: int) -> Records:
+        """The counts and words of at most this many n-grams, the most frequent first."""
+        threshold, names = self.threshold_for(most), ["count", *(f"word_{at}" for at in range(self.order))]
 
         def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in stored_ngrams(batches):
-                yield pa.record_batch(take(records, records[0] >= threshold), ["count", "word"])
+                yield pa.record_batch(take(records, records[0] >= threshold), names)
 
-        frequent = self.table.select("ngrams").mapInArrow(select, "count long, word long").toArrow()
-        return frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+        frequent = self.table.select("ngrams").mapInArrow(select, ", ".join(f"{name} long" for name in names)).toArrow()
+        return [column.to_numpy() for column in frequent.sort_by([(name, "descending") for name in names]).columns]
 
 
 def stored_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     return (unpack(block.as_py()) for batch in batches for block in batch["ngrams"])
 
 
+def stored_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    """Counted n-grams less their first word. Every token ends one of each order, so these add up to the next lower."""
+    return ([counts, *words] for counts, _, *words in stored_ngrams(batches))
+
+
 def count_ngrams(
     source: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterator[Records]], layout: Layout, steps: Steps
 ) -> Counts:
@@ -155,7 +170,7 @@ def count_ngrams(
     table = steps.save_bucketed(shards.mapInArrow(add_up, schema), "shard")
     # The distinct counts add up to at most the number of tokens, so they are fewer than the root of twice that.
     histogram = table.select(F.inline(F.arrays_zip("count", "n"))).groupBy("count").agg(F.sum("n")).toArrow()
-    return Counts(table.select("shard", "ngrams"), dict(zip(*histogram.to_pydict().values())))
+    return Counts(layout.order, table.select("shard", "ngrams"), dict(zip(*histogram.to_pydict().values())))
 
 
 def _merged(records: Records) -> Records:
