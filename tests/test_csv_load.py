@@ -136,6 +136,16 @@ def test_files_on_disk_become_a_delivery(spark, tmp_path):
         [(1, "uno", None), (2, "dos", "x"), (3, "dos", "\ufeffñ\r\n"), (4, "dos", ""), (5, "tres", "x")],
     )
     assert_rows(read_csv_delivery(spark, manifest[:1]).drop("file_name"), [(1, "uno", None)])
+    assert read_csv_delivery(spark, []).isEmpty()
+
+
+def test_files_are_numbered_without_gaps_when_many_tasks_share_the_listing(spark, tmp_path):
+    texts = [str(number) * (number % 7) for number in range(60)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02d} 100%.csv").write_text(text)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delivery = read_csv_delivery(spark, [("uno", tmp_path), ("dos", tmp_path / "5*")])
+        assert_rows(delivery.select("file_id", "file_text"), enumerate(texts + texts[50:], 1))
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])

@@ -1,23 +1,23 @@
 """Turning files on a file system into a delivery: one row per file, numbered in the order of delivery."""
 
-import re
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatico.functions.text import enclose
 from viatico.operators.columns import union_by_name
+from viatico.operators.ordered import with_row_number
 from viatico.schemas import FLAG, INTEGER, TEXT, struct_of
 from viatico.session import local_frame
 from viatico.storage.filesystem import Location
+from viatico.storage.scratch import materialize
 
 # A target table or collection, and a file, folder or glob pattern with files for it.
 Manifest = Iterable[tuple[str, str]]
 
-_LISTING = struct_of(file_id=INTEGER, target=TEXT, file_name=TEXT, is_found=FLAG)
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_LISTING = struct_of(entry=INTEGER, target=TEXT, file_name=TEXT, is_found=FLAG)
+_FILE = ["entry", "file_name"]
 
 
 def read_csv_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
@@ -63,23 +63,37 @@ def stream_json_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
 
 def _read_delivery(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """Files are numbered by manifest entry and then by name. An entry that finds nothing has a null text."""
-    entries = [(target, *file) for target, pattern in manifest for file in _list_files(spark, str(pattern))]
-    listing = local_frame(spark, [(number, *entry) for number, entry in enumerate(entries, 1)], _LISTING)
-    paths = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(name)) for _, name, is_found in entries if is_found})
-    columns = ["file_id", "target", "file_name"]
-    no_text = F.when(F.col("is_found"), "").alias("file_text")
-    if not paths:
-        return listing.select(*columns, no_text)
-
-    contents = spark.read.load(paths, "binaryFile").withColumn("file_name", F.input_file_name())
+    unmatched, listings, scans = [], [], []
+    for number, (target, pattern) in enumerate(manifest):
+        if not Location(spark, pattern).matches_anything():
+            unmatched.append((number, target, str(pattern), False))
+            continue
+        scan, entry = spark.read.load(str(pattern), "binaryFile"), F.lit(number).alias("entry")
+        listings.append(_file_names(scan).select(entry, F.lit(target), "value", F.lit(True)).toDF(*_LISTING.names))
+        scans.append(scan.select(entry, F.input_file_name().alias("file_name"), "content"))
+
+    listing = union_by_name([local_frame(spark, unmatched, _LISTING), *listings])
+    columns, no_text = ["file_id", "target", "file_name"], F.when(F.col("is_found"), "").alias("file_text")
+    if not scans:
+        return listing.withColumn("file_id", F.col("entry") + 1).select(*columns, no_text)
+
+    listing, contents = _numbered(listing), union_by_name(scans)
     # The cast keeps the bytes as they are, so that the loads can refuse a file that is not UTF-8.
     text = F.col("content").cast("string").alias("file_text")
     # Spark's scan passes over files of no length. Finding them takes a second scan, of the names alone.
-    hollow = listing.join(contents.select("file_name"), "file_name", "left_anti")
-    return contents.join(listing, "file_name").select(*columns, text).unionByName(hollow.select(*columns, no_text))
+    hollow = listing.join(contents.select(_FILE), _FILE, "left_anti")
+    return contents.join(listing, _FILE).select(*columns, text).unionByName(hollow.select(*columns, no_text))
 
 
-def _list_files(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
-    if not Location(spark, pattern).matches_anything():
-        return [(pattern, False)]
-    return [(name, True) for name in sorted(spark.read.text(pattern).inputFiles())]
+def _file_names(scan: DataFrame) -> DataFrame:
+    """The files of a scan as rows of ``value``. They stay in the JVM; ``inputFiles()`` would fetch them one by one."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+
+
+def _numbered(listing: DataFrame) -> DataFrame:
+    """Add ``file_id``. Each step is saved, so a retried task cannot renumber and Spark knows the size for a join."""
+    ordered = materialize(listing.orderBy(_FILE).withColumn("place", F.monotonically_increasing_id()))
+    return materialize(with_row_number(ordered, F.col("place"), [], "file_id"))
