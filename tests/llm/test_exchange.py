@@ -72,3 +72,20 @@ def test_parcels_cross_relays_unopened_and_apart_from_other_blocks(spark):
 
     opened = open_parcels(exchange.deliver(spark.range(0, 9, 1, 3).mapInArrow(scatter, BLOCKS)))
     assert Counter(tuples(opened)) == {(0, b"request"): 1, (3, b"request"): 1, (6, b"request"): 1, (None, b"sum"): 3}
+
+
+@pytest.mark.parametrize("shards, fan_out, border", [(70_000, 1024, 1 << 16), (1_000_000, 100, 3 << 16)])
+def test_relays_route_shards_beyond_sixteen_bits(shards, fan_out, border):
+    exchange = Exchange(shards, fan_out)
+    numbers = np.random.default_rng(0).permutation(np.arange(border - 300, border + 300))
+    batches = [exchange.send(numbers, [numbers])]
+    for span in exchange._spans[1:]:
+        batches = list(exchange._relay(span, batches))
+    arrived = [(shard, n) for shard, blocks in by_shard(batches) for block in blocks for n in unpack(block)[0].tolist()]
+    assert sorted(arrived) == [(n, n) for n in sorted(numbers.tolist())]
+
+
+def test_a_fan_out_beyond_sixteen_bits_routes_in_one_hop():
+    numbers = np.array([69_999, 5, 65_536, 65_535, 0])
+    sent = by_shard([Exchange(70_000, fan_out=70_000).send(numbers, [numbers])])
+    assert {shard: unpack(next(blocks))[0].tolist() for shard, blocks in sent} == {n: [n] for n in numbers.tolist()}

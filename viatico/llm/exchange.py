@@ -214,12 +214,15 @@ class Exchange:
 
     def _split(self, shard: np.ndarray, records: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
         target = shard if span == 1 else shard // span
+        lowest = target.min(initial=self.shards)
+        # Counted from the lowest, the targets stay below the fan-out, so they fit a narrow type that sorts quickly.
+        relative = target - lowest
+        relative = relative.astype(np.min_scalar_type(relative.max(initial=0)))
         # Writing each record to its place touches one spot in memory per block, which is kinder to the cache.
         places = np.empty(len(shard), np.int64)
-        places[np.argsort(target.astype(np.uint16), kind="stable")] = np.arange(len(shard))
+        places[np.argsort(relative, kind="stable")] = np.arange(len(shard))
         records = [_placed(column, places) for column in (records if span == 1 else [*records, shard])]
-        lowest = target.min(initial=self.shards)
-        ends = offsets_of(np.bincount(target - lowest))
+        ends = offsets_of(np.bincount(relative))
         used = np.flatnonzero(np.diff(ends))
         blocks = [pack(take(records, slice(ends[number], ends[number + 1]))) for number in used]
         return pa.record_batch({"shard": (lowest + used) * span, "block": pa.array(blocks, pa.binary())})
