@@ -19,22 +19,22 @@ def folded(text: str | None) -> str:
     return re.sub(r"[\W_]+", " ", (text or "").lower()).lstrip()
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The full alignment table, with a free start and end in the text."""
-    characters, across = np.array([ord(character) for character in text]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
-        stepped = row + 1
-        stepped[1:] = np.minimum(stepped[1:], row[:-1] + (characters != ord(character)))
-        row = np.minimum.accumulate(stepped - across) + across
-    return int(row.min())
+def fewest_edits(passages: set[str], text: str) -> list[int]:
+    """The full alignment table of each of some equally long passages, with a free start and end in the text."""
+    characters, across = np.array([ord(character) for character in text]), np.arange(len(text) + 1, dtype=np.int32)
+    rows = np.zeros((len(passages), len(text) + 1), np.int32)
+    for wanted in np.array([[ord(character) for character in passage] for passage in passages]).T:
+        stepped = rows + 1
+        stepped[:, 1:] = np.minimum(stepped[:, 1:], rows[:, :-1] + (characters != wanted[:, None]))
+        rows = np.minimum.accumulate(stepped - across, axis=1) + across
+    return rows.min(axis=1).tolist()
 
 
 def leaks_by_full_alignment(text: str | None, items: list[tuple], rule: MatchRule) -> list[tuple]:
     leaks, size = [], rule.passage_chars
     for item_id, item in ((item_id, folded(item).rstrip()) for item_id, item in items):
-        passages = {item[at : at + size] for at in range(0, len(item) - size, size // 2)} | {item[-size:]}
-        edits = [fewest_edits(passage, folded(text)) for passage in passages if len(item) >= rule.min_chars]
+        passages = {item[at : at + size] for at in range(max(len(item) - size, 0) + 1)}
+        edits = fewest_edits(passages, folded(text)) if len(item) >= rule.min_chars else []
         if within := [n for n in edits if n <= rule.edit_budget(min(len(item), size))]:
             leaks.append((item_id, len(within), min(within)))
     return leaks
@@ -64,10 +64,31 @@ def test_leaks_match_full_alignment(spark, rule, block_passages):
     assert 30 < sum(bool(leaks) for _, leaks in found) < len(rows) - 30
 
 
+@pytest.mark.parametrize("n_edits", [0, 8])
+def test_excerpts_are_found_at_every_offset(spark, n_edits):
+    # The item and its deliberately corrupted excerpts are made up for the test.
+    chance = random.Random(8)
+    item = prose(chance, 80).replace(" ", "x")[:230]
+    rows = [(at, f"{'9' * (at % 11)}{corrupted(chance, item[at : at + 80], n_edits)}77") for at in range(151)]
+    result = find_leaks(documents(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    found = [(doc_id, [tuple(leak.values())[:3] for leak in leaks]) for doc_id, leaks in tuples(result)]
+    assert sum(bool(leaks) for _, leaks in found) == len(rows)
+    assert_rows(found, [(doc_id, leaks_by_full_alignment(text, [(1, item)], MatchRule())) for doc_id, text in rows])
+
+
+def test_a_long_item_keeps_every_passage_and_counts_its_repeats_once(spark):
+    once = prose(random.Random(9), 400).replace(" ", "x")[:1500]
+    item = once + once[:700]
+    rows = [(-1, item), *((at, item[at : at + 80]) for at in range(len(item) - 79))]
+    found = dict(tuples(find_leaks(documents(spark, rows), frame(spark, ITEMS, [(1, item)]), block_passages=15)))
+    assert found.pop(-1) == [{"item_id": 1, "n_passages": len(once), "edits": 0, "start": 0, "end": len(once) + 79}]
+    assert all([leak["edits"] for leak in leaks] == [0] for leaks in found.values())
+
+
 def test_offsets_point_into_a_very_long_text(spark):
     before = "🙂 " + prose(random.Random(7), 300_000) + " ... "
     result = find_leaks(documents(spark, [(1, f"{before}{QUESTION} ka")]), frame(spark, ITEMS, [(None, QUESTION)]))
-    leak = {"item_id": None, "n_passages": 2, "edits": 0, "start": len(before), "end": len(before + QUESTION) - 1}
+    leak = {"item_id": None, "n_passages": 20, "edits": 0, "start": len(before), "end": len(before + QUESTION) - 1}
     assert tuples(result) == [(1, [leak])]
 
 

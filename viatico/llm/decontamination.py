@@ -2,8 +2,9 @@
 
 An edit spoils at most q of a passage's q-grams and moves its alignment by at most one diagonal. So where a passage
 of m characters occurs with at most k edits, at least m + 1 - q (k + 1) of its q-grams occur within k + 1 adjacent
-diagonals (Jokinen and Ukkonen, 1991). As in SWIFT (Rasmussen, Stoye and Myers, 2006), shared q-grams are counted
-in overlapping bands of diagonals, and only the bands that reach this count are aligned. No match is missed.
+diagonals (Jokinen and Ukkonen, 1991). As in SWIFT (Rasmussen, Stoye and Myers, 2006), an item's q-grams are indexed
+once, and those it shares with a text are counted in overlapping bands of diagonals, over a range that slides along
+the item. Only the passages that reach this count in a band are aligned there. No match is missed.
 
 The documents are only scanned. The benchmark is broadcast in blocks of a bounded size, one scan for each.
 """
@@ -22,26 +23,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm.arrays import changes, offsets_of, owners_of, ragged_range, window_hashes
+from viatico.llm.arrays import changes, offsets_of, owners_of, ragged_range, runs, window_hashes
 from viatico.llm.corpus import Corpus, text_or_empty
-from viatico.llm.exchange import concatenate, take
+from viatico.llm.exchange import Records, concatenate, take
 from viatico.llm.runtime import broadcast
 from viatico.llm.texts import SPACE, character_table, code_points, list_array, list_offsets, small_batches
 from viatico.storage.scratch import Scratch
 
+# A block of the benchmark has about as many characters as this many passages laid end to end.
 BLOCK_PASSAGES = 30_000
 
 _SLICE_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 14
+_CANDIDATES_AT_ONCE = 1 << 18
+_BANDS_AT_ONCE = 1 << 12
+_PIECE_PASSAGES = 1 << 10
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as holding a benchmark item.
 
-    Texts are compared in lower case, with one space for each run of characters other than letters and digits. An
-    item is cut into passages of ``passage_chars`` that overlap by half, and is found if any of them occurs with at
+    Texts are compared in lower case, with one space for each run of characters other than letters and digits. Any
+    ``passage_chars`` consecutive characters of an item are a passage, and the item is found if one occurs with at
     most ``edit_percent`` edits. A shorter item is one passage, with no more edits than leave one q-gram whole. An
     item of under ``min_chars`` is no evidence of anything and is ignored.
     """
@@ -78,27 +82,46 @@ class _Folded(NamedTuple):
         origins = np.flatnonzero(in_word | after_word[:-1])
         return cls(np.where(in_word, points, SPACE)[origins], np.searchsorted(origins, offsets), origins, offsets)
 
+    def given_span(self, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Records:
+        """Where stretches of ``points`` start and end in their given texts."""
+        before = self.given_offsets[doc]
+        return [self.origins[start] - before, self.origins[end - 1] + 1 - before]
+
+
+def _slices(sizes: np.ndarray, total: int, overlap: int = 0) -> list[slice]:
+    """Ranges of rows whose sizes add up to about ``total``, each with ``overlap`` more rows."""
+    ends = offsets_of(sizes)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], total)), len(sizes)))
+    return [slice(start, stop + overlap) for start, stop in zip(cuts[:-1], cuts[1:])]
+
+
+def _best(matches: Records) -> Records:
+    """Of the matches of a text and a passage, the first with the fewest edits. They come sorted by those two."""
+    matches = take(matches, np.lexsort(matches[::-1]))
+    return take(matches, changes(*matches[:2]))
+
 
 class PassageIndex:
-    """A block of passages and, by a hash of each q-gram, the places where they have it."""
-
-    def __init__(self, passages: pa.Table, rule: MatchRule):
-        self.rule, self.item_ids = rule, passages["item_id"].combine_chunks()
-        lists = passages["points"].combine_chunks()
-        points, offsets = lists.flatten().to_numpy(), list_offsets(lists)
-        self.lengths = np.diff(offsets)
-        self.budgets = rule.edit_budget(self.lengths)
-        self.points = np.zeros((rule.passage_chars, len(lists)), np.int32)
-        self.points[ragged_range(0, self.lengths), owners_of(self.lengths)] = points
-        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
+    """Pieces of items end to end, their passages and, by a hash of each q-gram, the places that have it."""
+
+    def __init__(self, pieces: pa.Table, rule: MatchRule):
+        self.rule, self.item_ids = rule, pieces["item_id"].combine_chunks()
+        lists, starts = pieces["points"].combine_chunks(), pieces["starts"].combine_chunks()
+        self.points, offsets = lists.flatten().to_numpy(), list_offsets(lists)
+        sizes = np.diff(offsets)
+        lengths = np.minimum(sizes, rule.passage_chars)
+        self.budgets = rule.edit_budget(lengths)
+        self.piece = owners_of(np.diff(list_offsets(starts)))
+        self.starts = offsets[self.piece] + starts.flatten().to_numpy()
+        self.ends = self.starts + lengths[self.piece]
         # A band is two stripes, so the diagonals of any alignment within the budget lie in one band.
         self.stripe = max(int(rule.edit_budget(rule.passage_chars)), 1)
 
-        n_grams = self.lengths - rule.q + 1
-        self._bits = min(int(n_grams.sum()).bit_length() + 3, 23)
-        slots = self._slots(points)[ragged_range(offsets[:-1], n_grams)]
-        order = np.argsort(slots, kind="stable")
-        self._passage, self._place = owners_of(n_grams)[order], ragged_range(0, n_grams)[order]
+        self._needed = np.repeat((lengths + 1 - rule.q * (self.budgets + 1)).astype(np.int16), sizes)
+        places = ragged_range(offsets[:-1], sizes - rule.q + 1)
+        self._bits = min(len(places).bit_length() + 4, 23)
+        slots = self._slots(self.points)[places]
+        self._place = places[np.argsort(slots, kind="stable")].astype(np.int32)
         self._sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)
         self._firsts = offsets_of(self._sizes).astype(np.int32)
 
@@ -106,112 +129,153 @@ class PassageIndex:
         """Different q-grams may share a slot. That adds to the counts and so loses no band."""
         return (window_hashes(points.astype(np.uint8), self.rule.q) >> 64 - self._bits).view(np.int64)
 
-    def bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of each band with enough shared q-grams.
+    def candidates(self, points: np.ndarray) -> Iterator[Records]:
+        """In bounded parts, each passage with the first diagonal of each band in which it shares enough q-grams.
 
-        A diagonal is the position in the text at which the passage would begin.
+        A diagonal is a position in the text less the place in the pieces that lies against it.
         """
         slots = self._slots(points)
         positions = np.flatnonzero(self._sizes[slots])
         slots = slots[positions]
-        hits = offsets_of(self._sizes[slots])
-        cuts = np.append(np.searchsorted(hits, np.arange(0, max(hits[-1], 1), _HITS_AT_ONCE)), len(slots))
-        overlap = self.rule.passage_chars + 2 * self.stripe
-        parts = [slice(start, stop + overlap) for start, stop in zip(cuts[:-1], cuts[1:])]
-        cells = np.unique(np.concatenate([self._dense_cells(positions[part], slots[part]) for part in parts]))
-        return cells >> 32, ((cells & 0xFFFFFFFF) - self.rule.passage_chars - 1) * self.stripe
-
-    def _dense_cells(self, positions: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Bands as ``passage << 32 | stripe``, with the stripes shifted so that none is negative."""
+        for part in _slices(self._sizes[slots], _HITS_AT_ONCE, self.rule.passage_chars + 2 * self.stripe):
+            ranges = self._dense_ranges(positions[part], slots[part])
+            for some in _slices(ranges[1], _CANDIDATES_AT_ONCE):
+                first, count, diagonal = take(ranges, some)
+                yield [ragged_range(first, count), np.repeat(diagonal, count)]
+
+    def _dense_ranges(self, positions: np.ndarray, slots: np.ndarray) -> Records:
+        """Ranges of passages with enough hits in a band: the first, their number and the band's first diagonal."""
         sizes = self._sizes[slots]
-        entries = ragged_range(self._firsts[slots], sizes)
-        stripes = (np.repeat(positions, sizes) - self._place[entries]) // self.stripe + self.rule.passage_chars + 1
-        cells = np.sort(self._passage[entries] << 32 | stripes)
-        # A band has n hits if the hit n - 1 places after one of them lies in the same stripe or the next.
-        ahead = np.append(cells, np.full(self.rule.passage_chars, np.iinfo(np.int64).max))
-        spread = ahead[np.arange(len(cells)) + self.needed[cells >> 32] - 1] - cells
-        return np.concatenate([cells[spread <= 1], cells[spread == 0] - 1])
-
-    def align(self, texts: _Folded, doc: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> list[np.ndarray]:
-        """The fewest edits of each passage against a stretch of its text within its band, and where that lies.
-
-        A cell holds its edits and, below them, the diagonal on which its alignment began.
+        places = self._place[ragged_range(self._firsts[slots], sizes)]
+        hits = (np.repeat(positions, sizes) - places) // self.stripe << 32 | places
+        # As ``band << 32 | place``, a hit counts in the band that its stripe begins and in the one that it ends.
+        hits = np.sort(np.concatenate([hits, hits - (1 << 32)]))
+        # A passage has n hits if it holds some hit and the one that comes n - 1 after it in the same band.
+        ahead = np.arange(len(hits)) + self._needed[hits & 0xFFFFFFFF] - 1
+        spread = hits.take(ahead, mode="clip") - hits
+        dense = np.flatnonzero((spread <= self.rule.passage_chars - self.rule.q) & (ahead < len(hits)))
+        band, place = hits[dense] >> 32, hits[dense] & 0xFFFFFFFF
+        first = np.searchsorted(self.ends, place + spread[dense] + self.rule.q)
+        stop = np.searchsorted(self.starts, place, "right")
+        first = np.where(changes(band), first, np.maximum(first, np.roll(stop, 1)))
+        return take([first, stop - first, band * self.stripe], first < stop)
+
+    def align(self, texts: _Folded, bands: Records) -> Records:
+        """The fewest edits of stretches of the pieces within their bands, and where in the texts those lie.
+
+        A band is given by its text, its first diagonal, and the start and end of its stretch.
         """
-        width, lengths = 2 * self.stripe, self.lengths[passage]
-        places = diagonal + np.arange(self.rule.passage_chars + width)[:, None]
+        parts = (slice(at, at + _BANDS_AT_ONCE) for at in range(0, max(len(bands[0]), 1), _BANDS_AT_ONCE))
+        return concatenate(self._align_part(texts, take(bands, part)) for part in parts)
+
+    def _align_part(self, texts: _Folded, bands: Records) -> Records:
+        """A cell holds its edits and, below them, the diagonal on which its alignment began."""
+        doc, diagonal, starts, ends = bands
+        width, lengths, origin = 2 * self.stripe, ends - starts, diagonal + starts
+        n_rows = lengths.max(initial=0)
+        places = origin + np.arange(n_rows + width)[:, None]
         is_inside = (places >= texts.offsets[doc]) & (places < texts.offsets[doc + 1])
         text = np.where(is_inside, texts.points.view(np.int32).take(places, mode="clip"), -1)
-        wanted, across = self.points[:, passage], np.arange(width, dtype=np.int32)[:, None]
-        cells, last_row = np.repeat(across, len(doc), axis=1), np.zeros((width, len(doc)), np.int32)
-        for row in range(lengths.max(initial=0)):
-            stepped = cells + np.int32(width) * (text[row : row + width] != wanted[row])
-            np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - across * width) + across * width
-            last_row[:, lengths == row + 1] = cells[:, lengths == row + 1]
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(doc), axis=1)
+        last_row = np.zeros_like(cells)
+        shifts = [1 << bit for bit in range((width - 1).bit_length())]
+        for row in range(n_rows):
+            differs = text[row : row + width] != self.points.take(starts + row, mode="clip")
+            above, cells = cells, cells + np.int32(width) * differs
+            np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
+            for shift in shifts:
+                np.minimum(cells[shift:], cells[:-shift] + shift * width, out=cells[shift:])
+            ended = np.flatnonzero(lengths == row + 1)
+            last_row[:, ended] = cells[:, ended]
         edits, began = np.divmod(last_row.min(axis=0).astype(np.int64), width)
-        start = np.maximum(diagonal + began, texts.offsets[doc])
-        return [edits, start, np.minimum(diagonal + last_row.argmin(axis=0) + lengths, texts.offsets[doc + 1])]
-
-    def search(self, texts: _Folded) -> list[np.ndarray]:
-        """For each text and passage that it holds: their numbers, and the edits, start and end of the best match."""
-        passage, diagonal = self.bands(texts.points)
+        start = np.maximum(origin + began, texts.offsets[doc])
+        return [edits, start, np.minimum(origin + last_row.argmin(axis=0) + lengths, texts.offsets[doc + 1])]
+
+    def _verified(self, texts: _Folded, passage: np.ndarray, diagonal: np.ndarray) -> Records:
+        """The text, passage, edits, start and end of the candidates that are within their budget."""
+        # Nearby passages have a core in common, which needs no more edits than any of them and is aligned first.
+        piece, starts, ends = self.piece[passage], self.starts[passage], self.ends[passage]
+        head, size = runs(diagonal, piece, starts // max(self.rule.passage_chars // 2, 1))
         # The texts lie end to end, so a band is aligned with each text that it touches.
-        reach = np.minimum(diagonal + self.lengths[passage] + 2 * self.stripe, len(texts.points)) - 1
-        first, last = (np.searchsorted(texts.offsets, at, "right") - 1 for at in (np.maximum(diagonal, 0), reach))
+        begin = np.maximum(diagonal[head] + starts[head], 0)
+        reach = np.minimum(diagonal[head] + ends[head + size - 1] + 2 * self.stripe, len(texts.points)) - 1
+        first, last = (np.searchsorted(texts.offsets, at, "right") - 1 for at in (begin, reach))
         n_docs = np.maximum(last - first + 1, 0)
-        bands = [ragged_range(first, n_docs), np.repeat(passage, n_docs), np.repeat(diagonal, n_docs)]
-        parts = (slice(at, at + _BANDS_AT_ONCE) for at in range(0, max(len(bands[0]), 1), _BANDS_AT_ONCE))
-        matches = [*bands[:2], *concatenate(self.align(texts, *take(bands, part)) for part in parts)]
-        matches = take(matches, matches[2] <= self.budgets[matches[1]])
-        matches = take(matches, np.lexsort(matches[::-1]))
-        doc, passage, edits, start, end = take(matches, changes(*matches[:2]))
-        before = texts.given_offsets[doc]
-        return [doc, passage, edits, texts.origins[start] - before, texts.origins[end - 1] + 1 - before]
+        doc, head, size = ragged_range(first, n_docs), np.repeat(head, n_docs), np.repeat(size, n_docs)
+        core_edits, *_ = self.align(texts, [doc, diagonal[head], starts[head + size - 1], ends[head]])
+        doc, head, size = take([doc, head, size], core_edits <= self.budgets[piece[head]])
+
+        doc, rows = np.repeat(doc, size), ragged_range(head, size)
+        matches = [doc, passage[rows], *self.align(texts, [doc, *take([diagonal, starts, ends], rows)])]
+        return take(matches, matches[2] <= self.budgets[piece[rows]])
+
+    def search(self, texts: _Folded) -> Records:
+        """For each text and piece: their numbers, the count and fewest edits of the passages found, and their span."""
+        matches = [np.zeros(0, np.int64)] * 5
+        for candidates in self.candidates(texts.points):
+            matches = _best(concatenate([matches, self._verified(texts, *candidates)]))
+        doc, passage, edits, start, end = matches
+        head, size = runs(doc, self.piece[passage])
+        edits, start = np.minimum.reduceat(edits, head), np.minimum.reduceat(start, head)
+        return [doc[head], self.piece[passage[head]], size, edits, start, np.maximum.reduceat(end, head)]
 
 
-def _passages(benchmark: DataFrame, rule: MatchRule, is_alphanumeric: np.ndarray) -> DataFrame:
+def _pieces(benchmark: DataFrame, rule: MatchRule, is_alphanumeric: np.ndarray) -> DataFrame:
+    """The folded items in numbered pieces of a bounded size, which overlap so that each passage is whole in one."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stride = max(rule.passage_chars // 2, 1)
         for batch in small_batches(batches, _SLICE_BYTES):
             points, offsets, *_ = _Folded.of(batch["text"], is_alphanumeric)
             lengths = np.diff(offsets) - (np.append(0, points)[offsets[1:]] == SPACE)
             spare = np.maximum(lengths - rule.passage_chars, 0)
-            counts = np.where(lengths >= rule.min_chars, 1 - (-spare // stride), 0)
-            item = owners_of(counts)
-            starts = offsets[item] + np.minimum(stride * ragged_range(0, counts), spare[item])
-            sizes = np.minimum(lengths[item], rule.passage_chars)
-            lists = list_array(offsets_of(sizes), points[ragged_range(starts, sizes)].astype(np.int32))
+            counts = np.where(lengths >= rule.min_chars, 1 + spare // _PIECE_PASSAGES, 0)
+            item, skipped = owners_of(counts), _PIECE_PASSAGES * ragged_range(0, counts)
+            sizes = np.minimum(lengths[item] - skipped, _PIECE_PASSAGES + rule.passage_chars - 1)
+            lists = list_array(offsets_of(sizes), points[ragged_range(offsets[item] + skipped, sizes)].astype(np.int32))
             yield pa.record_batch({"item_id": batch["item_id"].take(item), "points": lists})
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))
-    return items.mapInArrow(cut, "item_id long, points array<int>").distinct()
+    pieces = items.mapInArrow(cut, "item_id long, points array<int>").distinct()
+    return pieces.withColumn("piece", F.monotonically_increasing_id())
+
+
+def _with_passages(pieces: DataFrame, rule: MatchRule) -> DataFrame:
+    """The pieces with the rising ``starts`` of their passages. A passage that an item repeats is listed once."""
+    last_start = F.greatest(F.size("points") - rule.passage_chars, F.lit(0))
+    passages = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+    equal = passages.groupBy("item_id", F.slice("points", F.col("start") + 1, rule.passage_chars))
+    firsts = equal.agg(F.min(F.struct("piece", "start")).alias("first")).select("first.*")
+    return pieces.join(firsts.groupBy("piece").agg(F.sort_array(F.collect_list("start")).alias("starts")), "piece")
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, rule: MatchRule, block_passages: int) -> DataFrame:
     """A row per ``key`` and ``item_id`` that it holds."""
     scratch, is_alphanumeric = Scratch(corpus.spark), character_table(pc.utf8_is_alnum)
-    passages = scratch.save(_passages(benchmark, rule, is_alphanumeric))
-    n_blocks = max(math.ceil(passages.count() / block_passages), 1)
+    pieces = scratch.save(_with_passages(scratch.save(_pieces(benchmark, rule, is_alphanumeric)), rule))
+    n_chars = pieces.agg(F.sum(F.size("points"))).first()[0] or 0
+    n_blocks = max(math.ceil(n_chars / (block_passages * rule.passage_chars)), 1)
+    names = ["key", "item_id", "n_passages", "edits", "start", "end"]
 
     def scan_for(block: int) -> DataFrame:
-        chosen = passages.where(F.pmod(F.xxhash64("item_id", "points"), F.lit(n_blocks)) == block)
+        chosen = pieces.where(F.pmod(F.xxhash64("item_id", "points"), F.lit(n_blocks)) == block)
         shared = broadcast(corpus.spark, (PassageIndex(chosen.toArrow(), rule), is_alphanumeric))
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, table = shared.value
             for batch in small_batches(batches, _SLICE_BYTES):
-                doc, passage, *match = index.search(_Folded.of(batch["text"], table))
-                columns = [batch["key"].take(doc), index.item_ids.take(passage), *match]
-                yield pa.record_batch(columns, ["key", "item_id", "edits", "start", "end"])
+                folded = _Folded.of(batch["text"], table)
+                doc, piece, n_passages, edits, start, end = index.search(folded)
+                ids = [batch["key"].take(doc), index.item_ids.take(piece)]
+                yield pa.record_batch([*ids, n_passages, edits, *folded.given_span(doc, start, end)], names)
 
         texts = corpus.distinct.select("key", "text")
-        matches = scratch.save(texts.mapInArrow(scan, "key long, item_id long, edits long, start long, end long"))
+        matches = scratch.save(texts.mapInArrow(scan, ", ".join(f"{name} long" for name in names)))
         shared.destroy()
         return matches
 
     matches = reduce(lambda some, more: some.union(more), map(scan_for, range(n_blocks)))
     return matches.groupBy("key", "item_id").agg(
-        F.count("*").alias("n_passages"),
+        F.sum("n_passages").alias("n_passages"),
         F.min("edits").alias("edits"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
