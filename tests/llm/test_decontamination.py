@@ -34,7 +34,10 @@ def leaks_by_full_alignment(text: str | None, items: list[tuple], rule: MatchRul
     leaks, size = [], rule.passage_chars
     for item_id, item in ((item_id, folded(item).rstrip()) for item_id, item in items):
         passages = {item[at : at + size] for at in range(max(len(item) - size, 0) + 1)}
-        edits = fewest_edits(passages, folded(text)) if len(item) >= rule.min_chars else []
+        if len(item) >= rule.min_chars:
+            edits = fewest_edits(passages, folded(text))
+        else:
+            edits = [0] if item and f" {item} " in f" {folded(text)} " else []
         if within := [n for n in edits if n <= rule.edit_budget(min(len(item), size))]:
             leaks.append((item_id, len(within), min(within)))
     return leaks
@@ -85,6 +88,29 @@ def test_a_long_item_keeps_every_passage_and_counts_its_repeats_once(spark):
     assert all([leak["edits"] for leak in leaks] == [0] for leaks in found.values())
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    # The questions and texts are made up for the test.
+    items = [(1, "Who rang the bell?"), (2, "Pi?"), (3, "灯台はどこですか。"), (4, "?!"), (5, "who rang"), (6, "PI")]
+    spans = {
+        "So: WHO rang -- the bell? Who rang?": [(1, 4, 24), (5, 4, 12)],
+        "who rang the bells": [(5, 0, 8)],
+        "who sang the bell": [],
+        "ask who ": [],
+        "rang the bell": [],
+        "pi": [(2, 0, 2), (6, 0, 2)],
+        "spin a pipe, api ?!": [],
+        "pie, pi, pi": [(2, 5, 7), (6, 5, 7)],
+        "すみません灯台はどこですかと聞いた": [(3, 5, 13)],
+        "灯台はここですか": [],
+        "圆周率pi是": [(2, 3, 5), (6, 3, 5)],
+        "": [],
+    }
+    docs, benchmark = documents(spark, list(enumerate(spans))), frame(spark, ITEMS, items)
+    found = {doc_id: [tuple(leak.values()) for leak in leaks] for doc_id, leaks in tuples(find_leaks(docs, benchmark))}
+    assert found == {n: [(item, 1, 0, *span) for item, *span in some] for n, some in enumerate(spans.values())}
+    assert_rows(drop_contaminated(docs, benchmark).select("text"), [(text,) for text in spans if not spans[text]])
+
+
 def test_offsets_point_into_a_very_long_text(spark):
     before = "🙂 " + prose(random.Random(7), 300_000) + " ... "
     result = find_leaks(documents(spark, [(1, f"{before}{QUESTION} ka")]), frame(spark, ITEMS, [(None, QUESTION)]))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from viatico.llm.arrays import changes, offsets_of, owners_of, ragged_range, runs, window_hashes
 from viatico.llm.corpus import Corpus, text_or_empty
 from viatico.llm.exchange import Records, concatenate, take
+from viatico.llm.phrases import PhraseIndex
 from viatico.llm.runtime import broadcast
 from viatico.llm.texts import SPACE, character_table, code_points, list_array, list_offsets, small_batches
 from viatico.storage.scratch import Scratch
@@ -47,7 +48,8 @@ class MatchRule:
     Texts are compared in lower case, with one space for each run of characters other than letters and digits. Any
     ``passage_chars`` consecutive characters of an item are a passage, and the item is found if one occurs with at
     most ``edit_percent`` edits. A shorter item is one passage, with no more edits than leave one q-gram whole. An
-    item of under ``min_chars`` is no evidence of anything and is ignored.
+    item of under ``min_chars`` must occur without edits and as whole words; in scripts without spaces, such as
+    Chinese, a word may begin anywhere. An item without letters or digits is empty and matches nothing.
     """
 
     passage_chars: int = 80
@@ -220,6 +222,24 @@ class PassageIndex:
         return [doc[head], self.piece[passage[head]], size, edits, start, np.maximum.reduceat(end, head)]
 
 
+class ShortItemIndex:
+    """Items that are too short to allow edits. Each is one piece and one passage."""
+
+    def __init__(self, pieces: pa.Table):
+        self.item_ids, lists = pieces["item_id"].combine_chunks(), pieces["points"].combine_chunks()
+        self._phrases = PhraseIndex(lists.flatten().to_numpy(), list_offsets(lists))
+
+    def search(self, texts: _Folded) -> Records:
+        """The same columns as ``PassageIndex.search`` gives."""
+        doc, piece, start, end = self._phrases.search(texts.points, texts.offsets)
+        return [doc, piece, np.ones_like(doc), np.zeros_like(doc), start, end]
+
+
+def _indexes(pieces: pa.Table, rule: MatchRule) -> tuple[PassageIndex, ShortItemIndex]:
+    is_short = pc.less(pc.list_value_length(pieces["points"]), rule.min_chars)
+    return PassageIndex(pieces.filter(pc.invert(is_short)), rule), ShortItemIndex(pieces.filter(is_short))
+
+
 def _pieces(benchmark: DataFrame, rule: MatchRule, is_alphanumeric: np.ndarray) -> DataFrame:
     """The folded items in numbered pieces of a bounded size, which overlap so that each passage is whole in one."""
 
@@ -228,7 +248,7 @@ def _pieces(benchmark: DataFrame, rule: MatchRule, is_alphanumeric: np.ndarray)
             points, offsets, *_ = _Folded.of(batch["text"], is_alphanumeric)
             lengths = np.diff(offsets) - (np.append(0, points)[offsets[1:]] == SPACE)
             spare = np.maximum(lengths - rule.passage_chars, 0)
-            counts = np.where(lengths >= rule.min_chars, 1 + spare // _PIECE_PASSAGES, 0)
+            counts = np.where(lengths > 0, 1 + spare // _PIECE_PASSAGES, 0)
             item, skipped = owners_of(counts), _PIECE_PASSAGES * ragged_range(0, counts)
             sizes = np.minimum(lengths[item] - skipped, _PIECE_PASSAGES + rule.passage_chars - 1)
             lists = list_array(offsets_of(sizes), points[ragged_range(offsets[item] + skipped, sizes)].astype(np.int32))
@@ -258,15 +278,16 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, rule: MatchRule, block_passages
 
     def scan_for(block: int) -> DataFrame:
         chosen = pieces.where(F.pmod(F.xxhash64("item_id", "points"), F.lit(n_blocks)) == block)
-        shared = broadcast(corpus.spark, (PassageIndex(chosen.toArrow(), rule), is_alphanumeric))
+        shared = broadcast(corpus.spark, (_indexes(chosen.toArrow(), rule), is_alphanumeric))
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, table = shared.value
+            indexes, table = shared.value
             for batch in small_batches(batches, _SLICE_BYTES):
                 folded = _Folded.of(batch["text"], table)
-                doc, piece, n_passages, edits, start, end = index.search(folded)
-                ids = [batch["key"].take(doc), index.item_ids.take(piece)]
-                yield pa.record_batch([*ids, n_passages, edits, *folded.given_span(doc, start, end)], names)
+                for index in indexes:
+                    doc, piece, n_passages, edits, start, end = index.search(folded)
+                    ids = [batch["key"].take(doc), index.item_ids.take(piece)]
+                    yield pa.record_batch([*ids, n_passages, edits, *folded.given_span(doc, start, end)], names)
 
         texts = corpus.distinct.select("key", "text")
         matches = scratch.save(texts.mapInArrow(scan, ", ".join(f"{name} long" for name in names)))

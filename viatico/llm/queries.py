@@ -91,7 +91,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each document that holds 80 characters of a benchmark item with at most a tenth of them edited."""
+    """Flag each document that holds 80 characters of a benchmark item with at most a tenth of them edited.
+
+    A shorter item counts as a whole, and one of under 30 characters only without edits and as whole words.
+    """
     found = decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
     n_items = F.size("leaks").cast("long")
     return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
