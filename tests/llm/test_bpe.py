@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,25 @@ def test_the_trie_holds_a_shared_prefix_once():
     assert trie.ends_word.tolist() == [True, False, True, True, True] and trie.order.tolist() == [3, 2, 0, 1]
 
 
+def test_a_large_trie_is_built_in_a_few_times_the_memory_of_its_words():
+    words = pa.array([f"a common stem {number:05}".encode() for number in range(100_000)])
+    tracemalloc.start()
+    try:
+        trie = WordTrie(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(trie.byte) == len("a common stem ") + 111_110
+    assert peak < 8 * words.nbytes
+
+
+def test_a_large_batch_of_many_distinct_words_gets_the_ids_of_the_library(spark, tokenizer, library):
+    chance = random.Random(5)
+    texts = [prose(chance, 1000, 10**7) for _ in range(80)]
+    coded = round_trip(documents(spark, list(enumerate(texts))).coalesce(1), tokenizer)
+    assert_rows(coded, list(zip(range(80), library_ids(library, texts), texts)))
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.text() | st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=12).map("".join)))
 def test_any_texts_get_the_ids_of_the_library(tokenizer, library, texts):

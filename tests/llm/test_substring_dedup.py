@@ -3,17 +3,21 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, read_records
 from tests.llm.corpora import documents, prose, with_odd_rows
 from viatico.llm import queries
-from viatico.llm.arrays import GOLDEN
-from viatico.llm.substring_dedup import cut_repeats, remove_repeats
+from viatico.llm.arrays import GOLDEN, HashIndex
+from viatico.llm.exchange import Exchange, unpack
+from viatico.llm.substring_dedup import Segments, _Segmenter, _send_segments, cut_repeats, remove_repeats
 from viatico.llm.suffix_sort import Suffixes
 
 
@@ -79,6 +83,38 @@ def test_removal_keeps_the_columns_and_whole_characters(spark):
     assert_rows(cut.select("doc_id", "text"), [(1, "a shared lineé"), (2, "so: !"), (3, None), (4, "")])
 
 
+@pytest.mark.parametrize("operator", [cut_repeats, remove_repeats])
+def test_the_sort_is_spread_over_shards_by_the_size_of_the_texts(spark, monkeypatch, operator):
+    shard_bytes, gather = [], Exchange.gather
+
+    def weighing(exchange, blocks, partitions):
+        shard_bytes.extend(size for _, size in blocks.groupBy("shard").agg(F.sum(F.length("block"))).collect())
+        return gather(exchange, blocks, partitions)
+
+    monkeypatch.setattr(Exchange, "gather", weighing)
+    chance = random.Random(3)
+    rows = [(doc_id, chance.randbytes(1000).hex()) for doc_id in range(50)]
+    operator(documents(spark, rows), shard_windows=10_000)
+    assert len(shard_bytes) == 10
+    assert max(shard_bytes) < 0.15 * sum(shard_bytes)
+
+
+def test_a_batch_is_sent_as_one_block_a_shard_without_a_copy_of_all_its_segments():
+    chance, shards, n_windows = random.Random(4), [], 0
+    ids, texts = np.arange(2000), [chance.randbytes(1000).hex() for _ in range(2000)]
+    batch = pa.record_batch({"key": ids, "doc_id": ids, "text": texts})
+    tracemalloc.start()
+    try:
+        for blocks in _send_segments(batch, _Segmenter(50, 13), HashIndex(np.zeros(0, np.uint64)), Exchange(100)):
+            shards += blocks["shard"].to_pylist()
+            n_windows += sum((Segments(*unpack(block.as_py())).length - 49).sum() for block in blocks["block"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shards == list(range(100)) and n_windows == 2000 * 1951
+    assert peak < 13 * batch["text"].nbytes
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "short"), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert_rows(cut_repeats(documents(spark, rows)), cut_by_dictionary(rows, 50))

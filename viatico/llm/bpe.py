@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,7 @@ from viatico.llm.runtime import BATCH_BYTES, broadcast
 from viatico.llm.texts import list_array, list_offsets, text_slices, utf8_bytes
 
 _CACHE_BYTES = 1 << 18
+_CACHE_WORDS = 1 << 13
 _MAX_REMEMBERED_PAIRS = 500_000
 _NEVER = 1 << 30
 
@@ -43,10 +46,12 @@ class WordTrie:
         data, offsets = utf8_bytes(words.take(self.order))
         lengths = np.diff(offsets)
         shared = np.minimum(lengths, np.append(0, lengths)[:-1])
-        word, depth = owners_of(shared), ragged_range(0, shared)
-        mismatches = np.flatnonzero(data[offsets[word] + depth] != data[offsets[word - 1] + depth])
-        forks = mismatches[changes(word[mismatches])]
-        shared[word[forks]] = depth[forks]
+        for first in range(0, len(shared), _CACHE_WORDS):
+            limits = shared[first : first + _CACHE_WORDS]
+            word, depth = first + owners_of(limits), ragged_range(0, limits)
+            mismatches = np.flatnonzero(data[offsets[word] + depth] != data[offsets[word - 1] + depth])
+            forks = mismatches[changes(word[mismatches])]
+            shared[word[forks]] = depth[forks]
 
         self.depth = ragged_range(shared + 1, lengths - shared)
         self.byte = data[ragged_range(offsets[:-1] + shared, lengths - shared)]
@@ -123,13 +128,13 @@ class BpeTokenizer:
             self._endings.append(((tokens[prefix],) if prefix in tokens else ()) + self._endings[fallback])
         self._remembered: dict[int, bool] = {}
 
-    def _walk(self, trie: WordTrie) -> tuple[list[int], list[int]]:
+    def _walk(self, trie: WordTrie) -> tuple[array, array]:
         """The tokens of the trie's words end to end, each word from its last token back, and their offsets."""
         moves, fallbacks, endings, sizes = self._moves, self._fallbacks, self._endings, self._sizes
         remembered = self._remembered
         states, last = ([0] * (trie.depth.max(initial=0) + 1) for _ in range(2))
-        tokens, offsets = [], [0]
-        for depth, byte, ends_word in zip(trie.depth.tolist(), trie.byte.tolist(), trie.ends_word.tolist()):
+        tokens, offsets = array("i"), array("q", [0])
+        for depth, byte, ends_word in zip(trie.depth.data, trie.byte.data, trie.ends_word.data):
             state = states[depth - 1]
             while (moved := moves.get(state << 8 | byte)) is None:
                 state = fallbacks[state]
@@ -156,7 +161,7 @@ class BpeTokenizer:
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words."""
         trie = WordTrie(words)
-        tokens, offsets = (np.array(values, np.int64) for values in self._walk(trie))
+        tokens, offsets = map(np.asarray, self._walk(trie))
         # Read backwards, the words come in reverse order and the tokens of each in the right one.
         encodings = list_array(offsets[-1] - offsets[::-1], self._ids[tokens[::-1]])
         places = np.empty(len(words), np.int64)
@@ -167,16 +172,22 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        parts = [self._encode_batch(texts[rows]) for rows in text_slices(texts, BATCH_BYTES)]
+        parts = [part for rows in text_slices(texts, BATCH_BYTES) for part in self._encode_batch(texts[rows])]
         # Arrow would hold on to the space of the words, which NumPy cannot use, for as long as the worker lives.
         pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
-    def _encode_batch(self, texts: pa.Array) -> pa.Array:
-        words, counts = zip(*(self._pretokenizer.split(texts[rows]) for rows in text_slices(texts, _CACHE_BYTES)))
-        words = pa.concat_arrays(words).dictionary_encode()
-        ids = self.encode_words(words.dictionary).take(words.indices)
-        return list_array(ids.offsets.to_numpy()[offsets_of(np.concatenate(counts))], ids.values)
+    def _encode_batch(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of each text, a few texts at a time. The distinct words are encoded once for all of them."""
+        split = (self._pretokenizer.split(texts[rows]) for rows in text_slices(texts, _CACHE_BYTES))
+        parts = [(words.dictionary_encode(), counts) for words, counts in split]
+        distinct = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        encodings, first = self.encode_words(distinct.dictionary), 0
+        for words, counts in parts:
+            ids = encodings.take(distinct.indices[first:].take(words.indices))
+            first += len(words.dictionary)
+            yield list_array(ids.offsets.to_numpy()[offsets_of(counts)], ids.values)
 
 
 def _require_plain_byte_bpe(spec: dict) -> None:
@@ -224,7 +235,9 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     @F.arrow_udf("token_ids array<int>, spelled binary")
     def encoded(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([ids, _spell(ids, shared.value.spellings)], ["token_ids", "spelled"])
+        parts = [_spell(ids[rows], shared.value.spellings) for rows in text_slices(texts, _CACHE_BYTES)]
+        spelled = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        return pa.StructArray.from_arrays([ids, spelled], ["token_ids", "spelled"])
 
     coded = docs.select("doc_id", encoded(text_or_empty()).alias("coded"))
     return coded.select("doc_id", "coded.token_ids", _as_text(F.col("coded.spelled")).alias("decoded"))

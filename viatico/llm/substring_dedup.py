@@ -50,6 +50,7 @@ _SAMPLE_FRACTION = 0.02
 _MAX_HOT_ANCHORS = 1 << 18
 
 _CACHE_BYTES = 1 << 16
+_SEND_BYTES = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -117,7 +118,9 @@ class _Segmenter:
         """Stretches of the data as the rows of a matrix, padded with zeros to a multiple of eight bytes."""
         width = (self.reach + self.window + 6) // 8 * 8
         rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
-        rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
+        masks, at_once = np.tri(width + 1, width, -1, np.uint8), _CACHE_BYTES // width + 1
+        for row in range(0, len(rows), at_once):
+            rows[row : row + at_once] *= masks[lengths[row : row + at_once]]
         return rows
 
 
@@ -132,8 +135,7 @@ def find_repeats(corpus: Corpus, min_length: int, shard_windows: int = SHARD_WIN
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            for anchors, segments in _routed_segments(batch, segmenter, hot.value):
-                yield exchange.send(exchange.shard_of(anchors), segments)
+            yield from _send_segments(batch, segmenter, hot.value, exchange)
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, blocks in by_shard(batches):
@@ -161,10 +163,10 @@ def _hot_anchors(texts: DataFrame, segmenter: _Segmenter, min_windows: int) -> H
     return HashIndex(hottest["anchor"].to_numpy().view(np.uint64))
 
 
-def _routed_segments(
-    batch: pa.RecordBatch, segmenter: _Segmenter, hot: HashIndex
-) -> Iterator[tuple[np.ndarray, Segments]]:
-    """The segments of a batch, each with the hash that picks its shard."""
+def _send_segments(
+    batch: pa.RecordBatch, segmenter: _Segmenter, hot: HashIndex, exchange: Exchange
+) -> Iterator[pa.RecordBatch]:
+    """The blocks that take the segments of a batch to their shards."""
     data, offsets = utf8_bytes(batch["text"])
     doc_ids, keys = batch["doc_id"].to_numpy(), batch["key"].to_numpy()
 
@@ -173,21 +175,26 @@ def _routed_segments(
         places = doc_ids[doc], (keys ^ doc_ids)[doc], starts - offsets[doc], lengths
         return _with_copies_lost(Segments(*places, np.zeros_like(starts), segmenter.texts(data, starts, lengths)))
 
-    def routed(hashes: np.ndarray, segments: Segments) -> tuple[np.ndarray, Segments]:
+    def send(segments: Segments, hashes: np.ndarray, is_chosen: np.ndarray | bool = True) -> Iterator[pa.RecordBatch]:
         # What is lost already only passes through a shard, and any will do.
-        return np.where(segments.lost, mix(segments.doc_id + segments.start), hashes), segments
+        shard = exchange.shard_of(np.where(segments.lost, mix(segments.doc_id + segments.start), hashes))
+        # Packing copies the segments, which are several times the text, so a few shards are served at a time.
+        turn = shard * (segments.text.nbytes // _SEND_BYTES + 1) // exchange.shards
+        for number in np.unique(turn):
+            rows = np.flatnonzero((turn == number) & is_chosen)
+            yield exchange.send(shard[rows], segments.take(rows))
 
     starts, n_windows, anchors = segmenter.runs(data, offsets)
     segments = cut(starts, n_windows)
     is_split = (hot.find(anchors) >= 0) & (segments.lost == 0)
-    segments = segments.take(np.flatnonzero(~is_split))
-    yield routed(anchors[~is_split], segments)
+    yield from send(segments, anchors, ~is_split)
+    del segments
 
     positions, at_once = ragged_range(starts[is_split], n_windows[is_split]), max(len(starts), 1)
     for first in range(0, len(positions), at_once):
         some = positions[first : first + at_once]
         windows = cut(some, np.ones_like(some))
-        yield routed(_fingerprints(windows), windows)
+        yield from send(windows, _fingerprints(windows))
 
 
 def _fingerprints(segments: Segments) -> np.ndarray:
@@ -208,14 +215,18 @@ def _with_copies_lost(segments: Segments) -> Segments:
 def _lost_windows(segments: Segments, window: int) -> pa.RecordBatch:
     """The runs of windows that an earlier document has in any of these segments."""
     n_windows, width = segments.length - window + 1, segments.text.shape[1]
-    rows, columns, firsts = owners_of(n_windows), ragged_range(0, n_windows), offsets_of(n_windows)
-    fingerprints = np.empty(len(rows), np.uint64)
+    firsts = offsets_of(n_windows)
+    fingerprints = np.empty(firsts[-1], np.uint64)
     at_once = _CACHE_BYTES // width + 1
     for row in range(0, len(n_windows), at_once):
-        part = slice(firsts[row], firsts[min(row + at_once, len(n_windows))])
+        counts = n_windows[row : row + at_once]
+        part = slice(firsts[row], firsts[row + len(counts)])
         hashes = window_hashes(segments.text[row : row + at_once].ravel(), window)
-        fingerprints[part] = hashes[(rows[part] - row) * width + columns[part]]
-    rows, columns = take([rows, columns], _may_repeat(fingerprints, segments.doc_id[rows]))
+        fingerprints[part] = hashes[ragged_range(np.arange(len(counts)) * width, counts)]
+    suspects = _may_repeat(fingerprints, np.repeat(segments.doc_id, n_windows))
+    del fingerprints
+    rows = np.searchsorted(firsts, suspects, "right") - 1
+    columns = suspects - firsts[rows]
     rows, columns = take([rows, columns], _loses(segments, rows, columns, np.full(len(rows), window)))
     starts, lengths = runs(rows, columns - np.arange(len(columns)))
     return segments.spans(rows[starts], columns[starts], lengths + window - 1)
@@ -242,8 +253,8 @@ def _loses(segments: Segments, rows: np.ndarray, columns: np.ndarray, lengths: n
     return segments.doc_id[rows] > earliest[ranks]
 
 
-def _cut(corpus: Corpus, min_length: int, shard_windows: int, whole_characters: bool) -> DataFrame:
-    """The rows of the corpus with ``cut``: the bytes that are ``kept`` and the merged ``spans`` that are not."""
+def _cut(rows: DataFrame, repeats: DataFrame, whole_characters: bool) -> DataFrame:
+    """The rows of a corpus with ``cut``: the bytes that are ``kept`` and the merged ``spans`` that are not."""
 
     @F.arrow_udf("kept binary, spans array<struct<start: long, end: long>>")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -265,9 +276,8 @@ def _cut(corpus: Corpus, min_length: int, shard_windows: int, whole_characters:
         merged = pa.StructArray.from_arrays([starts - offsets[doc], ends - offsets[doc]], ["start", "end"])
         return pa.StructArray.from_arrays([kept, list_array(first_span, merged)], ["kept", "spans"])
 
-    repeats = find_repeats(corpus, min_length, shard_windows)
     spans = repeats.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return corpus.rows.join(spans, "key", "left").withColumn("cut", without("text", "spans"))
+    return rows.join(spans, "key", "left").withColumn("cut", without("text", "spans"))
 
 
 def cut_repeats(docs: DataFrame, min_length: int = 50, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
@@ -277,7 +287,8 @@ def cut_repeats(docs: DataFrame, min_length: int = 50, shard_windows: int = SHAR
     what is left. A null text is empty. Rows with equal ids take nothing from each other, and a null id comes after
     all others. Repeated rows give repeated results, other columns are ignored, and no rows give no rows.
     """
-    cut = _cut(Corpus(docs), min_length, shard_windows, whole_characters=False)
+    corpus = Corpus(docs)
+    cut = _cut(corpus.rows, find_repeats(corpus, min_length, shard_windows), whole_characters=False)
     return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.spans")
 
 
@@ -288,7 +299,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, shard_windows: int = S
     """
     corpus = Corpus(docs)
     # Only whether the text was null travels in the row, so that the text is not shuffled twice.
-    corpus.rows = corpus.rows.withColumn("row", F.col("row").withField("text", F.col("row.text").isNotNull()))
+    rows = corpus.rows.withColumn("row", F.col("row").withField("text", F.col("row.text").isNotNull()))
     text = F.when(F.col("row.text"), F.col("cut.kept").cast("string"))
-    cut = _cut(corpus, min_length, shard_windows, whole_characters=True)
+    cut = _cut(rows, find_repeats(corpus, min_length, shard_windows), whole_characters=True)
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
